@@ -54,7 +54,8 @@ def unloadable(rows: DataFrame, needs: Sequence[str]) -> DataFrame:
 
 def subscription_events(subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
     """One ``subscription_created`` event per subscription, with the customer's channel and country in its payload."""
-    origins = first_per_key(customers.select("customer_id", "channel", "country"), ["customer_id"], ["channel", "country"])
+    origin = ["channel", "country"]
+    origins = first_per_key(customers.select("customer_id", *origin), ["customer_id"], origin)
     rows = lookup_join(subscriptions, origins, ["customer_id"], "left", spread_by="subscription_id")
     payload = to_payload("subscription_id", "customer_id", "plan_id", "start_date", "channel", "country")
     return _events(rows, BILLING_LOG, SUBSCRIPTION_CREATED, ["subscription_id"], utc_midnight("start_date"), payload)
@@ -84,7 +85,8 @@ def payment_terminal_events(invoices: DataFrame) -> DataFrame:
     """One ``payment_succeeded`` or ``payment_failed`` event per invoice, at the time of its last attempt."""
     rows = _charges(invoices).withColumns({"attempt_number": F.col("attempts"), "status": F.col("final_status")})
     name = F.when(F.col("status") == FAILED, PAYMENT_FAILED).otherwise(PAYMENT_SUCCEEDED)
-    return _events(rows, PAYMENT_LOG, name, ["invoice_id"], _attempt_time(), _charge_payload("attempts", "final_status"))
+    payload = _charge_payload("attempts", "final_status")
+    return _events(rows, PAYMENT_LOG, name, ["invoice_id"], _attempt_time(), payload)
 
 
 def _charges(invoices: DataFrame) -> DataFrame:
@@ -114,5 +116,6 @@ def _events(
             "raw_payload": payload,
         }
     )
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in log.event_fields if field.name not in events.columns}
+    present = set(events.columns)
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in log.event_fields if field.name not in present}
     return events.withColumns(absent).select(*log.event_columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.identifiers import numbered_id
 from tallyhouse.operators.grouping import union_all
-from tallyhouse.operators.joins import hot_key_hashes, lookup_join
+from tallyhouse.operators.joins import find_hot_keys, lookup_join
 from tallyhouse.operators.running import row_numbers
 from tallyhouse.operators.sampling import sample_exactly
 from tallyhouse.session import materialize
@@ -23,8 +23,9 @@ def assign_entity_ids(customers: DataFrame, users: DataFrame) -> DataFrame:
         "customer_id", numbered_id("CUST-", "number", digits=6).alias("new_customer_id")
     )
     distinct_users = users.select("user_id", "customer_id", "created_date").distinct()
-    numbered_users = row_numbers(distinct_users, ["customer_id"], [F.asc_nulls_last("created_date"), "user_id"], "number")
-    large_customers = hot_key_hashes(users, ["customer_id"])
+    oldest_first = [F.asc_nulls_last("created_date"), "user_id"]
+    numbered_users = row_numbers(distinct_users, ["customer_id"], oldest_first, "number")
+    large_customers = find_hot_keys(users, ["customer_id"])
     known_users = lookup_join(numbered_users, customer_ids, ["customer_id"], "inner", "user_id", large_customers)
 
     new_user_id = numbered_id(F.concat("new_customer_id", F.lit("-U")), "number", digits=3)

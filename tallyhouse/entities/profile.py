@@ -31,7 +31,8 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """For each column, the table's ``row_count`` and the column's ``null_values``."""
-    counts = rows.agg(F.count("*").alias("row_count"), *[F.count_if(F.isnull(name)).alias(name) for name in rows.columns])
+    nulls = [F.count_if(F.isnull(name)).alias(name) for name in rows.columns]
+    counts = rows.agg(F.count("*").alias("row_count"), *nulls)
     return counts.unpivot("row_count", rows.columns, "column_name", "null_values")
 
 

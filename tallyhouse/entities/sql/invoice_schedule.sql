@@ -1,7 +1,8 @@
 WITH steps AS (
     SELECT *, unnest(range(12))::INTEGER AS step FROM (SELECT DISTINCT * FROM subscriptions)
 )
-SELECT 'INV-' || md5(json_object('0', subscription_id, '1', step::VARCHAR)::VARCHAR) AS invoice_id,
+SELECT 'INV-' || md5(concat_ws('|', strlen(subscription_id), strlen(step::VARCHAR), subscription_id, step))
+           AS invoice_id,
        subscription_id, step, customer_id,
        date_trunc('month', date_trunc('month', start_date)::DATE + 30 * step)::DATE AS invoice_date,
        customers.plan_id, country, channel,

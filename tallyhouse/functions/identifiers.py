@@ -3,13 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.payloads import to_payload
+
+def joined_unambiguously(*values: Column) -> Column:
+    """The values as one text for hashing. Their lengths lead, so no separator or null can make two lists look alike."""
+    texts = [value.cast("string") for value in values]
+    return F.concat_ws("|", *[F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts], *texts)
 
 
 def derived_id(prefix: str, *natural_key: Column) -> Column:
-    """``prefix`` and a 128-bit digest of the key. Its parts are quoted, so ("a", "bc") and ("ab", "c") differ."""
-    parts = [part.cast("string").alias(str(position)) for position, part in enumerate(natural_key)]
-    return F.concat(F.lit(prefix), F.md5(to_payload(*parts)))
+    """``prefix`` and a 128-bit digest of the key."""
+    return F.concat(F.lit(prefix), F.md5(joined_unambiguously(*natural_key)))
 
 
 def numbered_id(prefix: Column | str, number: Column | str, digits: int) -> Column:

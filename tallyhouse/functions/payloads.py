@@ -1,27 +1,29 @@
 """Checking, repairing, reading and building the JSON payloads of events.
 
-The patterns use possessive quantifiers throughout, so they take linear time and no stack on payloads of any length.
+The patterns never backtrack, so they take linear time and no stack on payloads of any length.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_PLAIN_CHARACTERS = r'(?>[^"\\\x00-\x1f]*)'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_STRING = f'"{_PLAIN_CHARACTERS}(?:{_ESCAPE}{_PLAIN_CHARACTERS})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one value in strict JSON; null for null.
+    """Whether the text is exactly one value in strict JSON; false for null.
 
     Spark's JSON readers overlook single quotes, control characters and whatever follows the first value. The pattern
-    rules out the first two. For the last, the text must read as one array element, and an element put after it must
-    be seen as well.
+    rules out the first two. For the last, the text must read as one array element, and must not have closed that
+    array itself: an element put after it has to be seen as well.
     """
-    quoted_properly = text.rlike(rf"""\A(?:[^"']++|{_STRING})*+\z""")
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.when(text.isNotNull(), quoted_properly & alone.eqNullSafe(1) & followed.eqNullSafe(2))
+    quoted_properly = text.rlike(rf"""\A(?:(?>[^'\x00-\x1f]*)|(?:[^"']++|{_STRING})*+)\z""")
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    stays_open = ~text.contains("]") | F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+    return is_one_value & stays_open & quoted_properly
 
 
 def nan_to_json_null(payload: Column) -> Column:

@@ -31,10 +31,14 @@ def log_inventory(store: EventStore) -> DataFrame:
         store.read(log.name).select(F.lit(log.name).alias("log_name"), "event_id", "customer_id", "event_ts")
         for log in EVENT_LOGS
     )
-    return events.groupBy("log_name", event_month()).agg(
+    # Two distinct counts in one aggregation would triple the rows; apart, only the event ids cross the network.
+    ids = events.groupBy("log_name", event_month()).agg(F.count_distinct("event_id").alias("event_ids"))
+    months = events.groupBy("log_name", event_month()).agg(
         F.count("*").alias("event_count"),
-        F.count_distinct("event_id").alias("event_ids"),
         F.count_distinct("customer_id").alias("customer_ids"),
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),
     )
+    return months.join(ids, ["log_name", "month"]).select(
+        "log_name", "month", "event_count", "event_ids", "customer_ids", "first_event_ts", "last_event_ts"
+    )

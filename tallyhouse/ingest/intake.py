@@ -3,13 +3,16 @@
 Every step is idempotent, so a job that stopped anywhere is repaired by running it again.
 """
 
+import json
 import logging
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.functions.numbers import total_count
 from tallyhouse.functions.times import utc_month
 from tallyhouse.ingest.validation import PROBLEMS, Gate
 from tallyhouse.operators.grouping import first_per_key, union_all
@@ -25,7 +28,8 @@ logger = logging.getLogger(__name__)
 def quarantine(store: EventStore, log: EventLog) -> InsertOnlyTable:
     """The log's rejected deliveries, whole and with their problems, by the month in which they arrived."""
     schema = StructType([*log.inbox_schema, PROBLEMS, StructField("received_month", DATE)])
-    return InsertOnlyTable(store.spark, f"{store.root}/quarantine/{log.name}", schema, ["delivery_id"], "received_month")
+    path = f"{store.root}/quarantine/{log.name}"
+    return InsertOnlyTable(store.spark, path, schema, ["delivery_id"], "received_month")
 
 
 def quarantine_rejects(store: EventStore, gate: Gate, deliveries: DataFrame) -> DataFrame:
@@ -57,13 +61,43 @@ def ingest_batches(store: EventStore, log: EventLog, deliveries: DataFrame) -> D
     accepted = lookup_join(deliveries, refused_batches, ["batch_id"], "left_anti", spread_by="delivery_id")
     offered = _first_deliveries(gate.typed(accepted))
     ingested_ts = store.append(log, offered)
-
-    # Insertions are counted in the log itself, so a receipt cannot claim more than was written.
-    written = store.read(log.name).where(F.col("ingested_ts") == F.lit(ingested_ts)).select("event_id")
-    receipts = _receipts(submitted=deliveries, invalid=rejected, inserted=offered.join(written, "event_id"))
+    inserted = offered.join(_written(store, log, ingested_ts), "event_id")
+    receipts = _receipts(submitted=deliveries, invalid=rejected, inserted=inserted)
     return _keep_receipts(store, log, receipts, ingested_ts)
 
 
+def receipt_totals(receipts: DataFrame) -> dict[str, int]:
+    """A run's receipts summed up: deliveries by fate, and refused batches."""
+    fates = [total_count(fate).alias(fate) for fate in ("submitted", "invalid", "inserted", "skipped")]
+    return receipts.agg(*fates, F.count_if(~F.col("accepted")).alias("refused_batches")).first().asDict()
+
+
+def submit_event(store: EventStore, log: EventLog, event: Mapping[str, object]) -> bool:
+    """Add one event given as Python values, such as a correction by hand, and return whether its id was new.
+
+    An invalid event raises ``ValueError``. Each call reads the log's ids, so anything in bulk belongs in an inbox.
+    """
+    if unknown := set(event) - set(log.event_columns):
+        raise ValueError(f"{log.name} takes no {', '.join(sorted(unknown))}.")
+    as_text = {name: _as_text(event.get(name)) for name in log.inbox_schema.names}
+    delivery = store.spark.createDataFrame([as_text], log.inbox_schema)
+    gate = Gate(log, repair_nan=False)
+    if rejected := gate.rejected(delivery).first():
+        raise ValueError(", ".join(f"{fault.column_name} is {fault.problem}" for fault in rejected.problems))
+    return not _written(store, log, store.append(log, gate.typed(delivery))).isEmpty()
+
+
+def _as_text(value: object) -> str | None:
+    if isinstance(value, Mapping):
+        return json.dumps(value, default=str)
+    return None if value is None else str(value)
+
+
+def _written(store: EventStore, log: EventLog, ingested_ts: datetime) -> DataFrame:
+    """The ids that one append added, read from the log itself so that no count can claim more than was written."""
+    return store.read_ingested(log, ingested_ts, ingested_ts + datetime.resolution).select("event_id")
+
+
 def _first_deliveries(events: DataFrame) -> DataFrame:
     return materialize(first_per_key(events, ["event_id"], ["delivery_id"]))
 

@@ -6,7 +6,8 @@ WITH deliveries AS (
     UNION ALL BY NAME SELECT 'product_events' AS log_name, * FROM product_inbox
 ), split AS (
     SELECT *,
-           regexp_extract(event_ts, '^ *(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-][\d:]+)? *$',
+           regexp_extract(trim(event_ts, ' '),
+                          '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-][\d:]+)?$',
                           ['minute', 'seconds', 'zone']) AS clock,
            regexp_replace(raw_payload, '"([^"\\]|\\.)*"', '""', 'g') AS bare
     FROM deliveries

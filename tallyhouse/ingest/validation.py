@@ -47,7 +47,8 @@ class Gate:
 
     def typed(self, deliveries: DataFrame) -> DataFrame:
         """Deliveries that are known to be valid, as events with their ``delivery_id`` and ``batch_id``."""
-        return deliveries.select("delivery_id", "batch_id", *[value.alias(name) for name, value in self._values.items()])
+        values = [value.alias(name) for name, value in self._values.items()]
+        return deliveries.select("delivery_id", "batch_id", *values)
 
     @cached_property
     def _values(self) -> dict[str, Column]:

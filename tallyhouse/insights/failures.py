@@ -97,9 +97,8 @@ def failure_streaks(billing: DataFrame, payments: DataFrame, min_length: int = 2
     invoices = issued_invoices(billing, "subscription_id", "amount_usd").dropna(subset=["subscription_id"])
     failed = F.isnotnull("mark")
     ends_run = (~failed).cast("long")
-    counted = running_totals(
-        invoices.join(failures, "invoice_id", "left"), ["subscription_id"], ["event_ts", "invoice_id"], {"ends": ends_run}
-    )
+    marked = invoices.join(failures, "invoice_id", "left")
+    counted = running_totals(marked, ["subscription_id"], ["event_ts", "invoice_id"], {"ends": ends_run})
     # A run is its failed invoices and the good one that ends it, so a run without one is still going on.
     first = F.min(F.when(failed, F.struct("event_ts", "invoice_id")))
     runs = counted.groupBy("subscription_id", (F.col("ends") - ends_run).alias("run")).agg(

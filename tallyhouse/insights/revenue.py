@@ -35,9 +35,10 @@ def executive_kpis(billing: DataFrame, payments: DataFrame, product: DataFrame)
 
 def revenue_trend(billing: DataFrame) -> DataFrame:
     """Revenue and billed customers per month, with growth on the calendar month before (null across a gap)."""
-    months = billed_rows(billing).groupBy("month")
     return (
-        months.agg(total_usd("amount_usd").alias("revenue_usd"), F.count_distinct("customer_id").alias("paying_customers"))
+        billed_rows(billing)
+        .groupBy("month")
+        .agg(total_usd("amount_usd").alias("revenue_usd"), F.count_distinct("customer_id").alias("paying_customers"))
         .withColumn("previous_revenue_usd", in_other_month("revenue_usd", -1))
         .withColumn("growth_rate", ratio(F.col("revenue_usd") - F.col("previous_revenue_usd"), "previous_revenue_usd"))
     )
@@ -74,7 +75,7 @@ def revenue_bridge(billing: DataFrame) -> DataFrame:
         {
             "month_before": in_other_month("revenue_usd", -1, ["customer_id"]),
             "month_after": in_other_month("revenue_usd", 1, ["customer_id"]),
-            "is_first": F.col("month") == F.min("month").over(Window.partitionBy("customer_id")),
+            "is_first": F.lag("month").over(Window.partitionBy("customer_id").orderBy("month")).isNull(),
         }
     )
     movements = {

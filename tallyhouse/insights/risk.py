@@ -1,4 +1,4 @@
-"""Which customers are at risk, and whether payment failures go with disengagement. All read the ``customer_360`` mart."""
+"""From the ``customer_360`` mart: who is at risk, and whether payment failures go with disengagement."""
 
 from functools import reduce
 from operator import add
@@ -20,7 +20,11 @@ def customer_risk_segments(customer_360: DataFrame) -> DataFrame:
     signs = has_failure + F.col("has_cancel_intent")
     segment = F.when(signs == 2, HIGH).when(signs == 1, MEDIUM).otherwise(LOW)
     return customer_360.select(
-        *CUSTOMER_MONTH, has_failure.alias("has_failure"), "has_cancel_intent", segment.alias("risk_segment"), "revenue_usd"
+        *CUSTOMER_MONTH,
+        has_failure.alias("has_failure"),
+        "has_cancel_intent",
+        segment.alias("risk_segment"),
+        "revenue_usd",
     )
 
 
@@ -128,8 +132,9 @@ def risk_state_outlook(customer_360: DataFrame, months: int = 12) -> DataFrame:
         F.array(*map(chances_from, RISK_STATES)).alias("chances"),
     )
     expected = F.aggregate(F.array_repeat(F.lit(0), "months_ahead"), "today", one_month_on)
-    by_state = F.explode(F.map_from_arrays(F.lit(list(RISK_STATES)), expected)).alias("risk_state", "expected_customers")
-    return chain.withColumn("months_ahead", F.explode(F.sequence(F.lit(0), F.lit(months)))).select("months_ahead", by_state)
+    by_state = F.map_from_arrays(F.lit(list(RISK_STATES)), expected)
+    horizons = chain.withColumn("months_ahead", F.explode(F.sequence(F.lit(0), F.lit(months))))
+    return horizons.select("months_ahead", F.explode(by_state).alias("risk_state", "expected_customers"))
 
 
 def _with_latest_month(summary: DataFrame) -> DataFrame:

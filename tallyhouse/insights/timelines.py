@@ -15,14 +15,14 @@ def failure_to_cancel_lead_time(payments: DataFrame, product: DataFrame) -> Data
     """Each cancel intent with the customer's payment failures up to then, and the warning that the latest gave."""
     intents = product.where(named(CANCEL_INTENT)).select("event_id", "customer_id", "event_ts")
     failures = payments.where(named(PAYMENT_FAILED)).select(
-        "customer_id", "event_ts", F.lit(1).alias("prior_failures"), F.struct(*EVENT_ORDER, "invoice_id").alias("latest")
+        "customer_id", "event_ts", F.lit(1).alias("failures"), F.struct(*EVENT_ORDER, "invoice_id").alias("latest")
     )
-    warned = totals_as_of(intents, failures, ["customer_id"], "event_ts", ["prior_failures"], ["latest"], inclusive=True)
+    warned = totals_as_of(intents, failures, ["customer_id"], "event_ts", ["failures"], ["latest"], inclusive=True)
     return warned.select(
         F.col("event_id").alias("cancel_event_id"),
         "customer_id",
         F.col("event_ts").alias("cancel_ts"),
-        "prior_failures",
+        F.col("failures").alias("prior_failures"),
         F.col("latest.invoice_id").alias("failed_invoice_id"),
         F.col("latest.event_ts").alias("failure_ts"),
         hours_between("latest.event_ts", "event_ts").alias("lead_hours"),

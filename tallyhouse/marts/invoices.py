@@ -17,7 +17,7 @@ from tallyhouse.vocabulary import (
 
 
 def billed_rows(billing: DataFrame) -> DataFrame:
-    """Every ``invoice_created`` event, with its ``month``. Revenue counts these rows, so a repeated one counts again."""
+    """Every ``invoice_created`` event, with its ``month``. Revenue counts these rows, repeated ones included."""
     return billing.where(named(INVOICE_CREATED)).select("*", event_month())
 
 
@@ -84,7 +84,7 @@ def lost_invoices(payments: DataFrame) -> DataFrame:
 
 
 def first_attempts(payments: DataFrame, *columns: str) -> DataFrame:
-    """``invoice_payments`` with the given columns of the invoice's earliest attempt, and whether it was ``declined``."""
+    """``invoice_payments`` with the given columns of the earliest attempt, and whether that was ``declined``."""
     attempt = F.when(named(PAYMENT_ATTEMPTED), F.struct(*EVENT_ORDER, "status", *columns))
     invoices = invoice_payments(payments, F.min(attempt).alias("attempt"))
     declined = F.col("attempt.status").eqNullSafe(FAILED).alias("declined")

@@ -30,17 +30,18 @@ class Stage:
         shown = [column for column in self.log.event_columns if column not in self.hidden]
         return [f"{self.normalised[column]} AS {column}" if column in self.normalised else column for column in shown]
 
-    def apply(self, events: DataFrame) -> DataFrame:
-        """Stage a batch or a stream of the log's rows."""
-        return events.where(self.condition).selectExpr(*self.expressions)
+    def apply(self, events: DataFrame, *also: str) -> DataFrame:
+        """Stage a batch or a stream of the log's rows, keeping any hidden columns that are named in ``also``."""
+        return events.where(self.condition).selectExpr(*self.expressions, *also)
 
     def publish(self, store: EventStore) -> DataFrame:
-        """Publish the view over the store's log and return it. Nothing is stored, so new events show at once."""
-        store.publish(self.log)
+        """Publish the view over the store's log and return it. Nothing is stored, so new events need no rebuild."""
         catalog = store.catalog
-        source = catalog.qualified(self.log.name)
-        catalog.publish_view(self.name, f"SELECT {', '.join(self.expressions)} FROM {source} WHERE {self.condition}")
-        return store.spark.table(catalog.qualified(self.name))
+        query = f"SELECT {', '.join(self.expressions)} FROM {catalog.qualified(self.log.name)} WHERE {self.condition}"
+        with catalog.lock:
+            store.publish(self.log)
+            catalog.publish_view(self.name, query)
+            return store.spark.table(catalog.qualified(self.name))
 
 
 STAGE_BILLING = Stage(

@@ -1,54 +1,66 @@
 """Joins for keys that can be hot or null."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 200_000
+HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 SALTS = 2_048
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_PER_HOT_KEY = 20
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark a narrow table for broadcast if it is counted to be small; a larger one is joined by shuffling."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of those values of ``columns`` that are too frequent to leave to one task each."""
+
+    columns: Sequence[str]
+    hashes: Sequence[int]
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def matches(self) -> Column:
+        return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> list[int]:
-    """Hashes of the largest keys with about ``hot_key_rows`` rows or more, estimated from a thin sample.
+def find_hot_keys(rows: DataFrame, columns: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> HotKeys:
+    """The largest keys with about ``min_rows`` rows or more, at the cost of one pass over the key columns.
 
-    A key beyond the largest ``MAX_HOT_KEYS`` holds under a thousandth of the rows and needs no splitting.
+    Sizes are estimated from a thin sample. That only steers how work is spread and never affects a result. A key
+    beyond the largest ``MAX_HOT_KEYS`` holds under a thousandth of the rows and needs no splitting.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    largest = sizes.where(F.col("count") >= hot_key_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.key_hash for row in largest.collect()]
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    sizes = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns).alias("key_hash")).count()
+    largest = sizes.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return HotKeys(columns, [row.key_hash for row in largest.collect()])
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark a narrow table for broadcast if it is counted to be small; a larger one is joined by shuffling."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    spread_by: str,
-    hot_keys: Sequence[int] | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Join many facts per key to a table with one row per key, splitting hot keys over many tasks.
 
     The rows are exactly those of ``facts.join(lookup, keys, how)`` for an inner or any left join. The facts of a hot
     key are salted by ``spread_by``, a column that varies within the key, and only that key's lookup row is copied to
-    every salt. Without hot keys this is the plain join. Unless ``hot_keys`` is given, finding them costs one pass
-    over the facts' key columns.
+    every salt. Without hot keys this is the plain join. Pass ``hot`` if something cheaper than ``facts`` shows them.
+
+    Spark's own skew handling is no substitute: it does not apply when a side is aggregated on the join key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows.")
-    if hot_keys is None:
-        hot_keys = hot_key_hashes(facts, keys)
-    if not hot_keys:
+    if hot is None:
+        hot = find_hot_keys(facts, keys)
+    if not hot:
         return facts.join(lookup, list(keys), how)
-    salts = F.when(F.xxhash64(*keys).isin(*hot_keys), SALTS).otherwise(1)
+    salts = F.when(hot.matches(), SALTS).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

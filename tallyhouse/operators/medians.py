@@ -1,53 +1,50 @@
 """Exact medians of durations for groups of any size.
 
-Spark's own ``median`` gathers every distinct value of a group in one task's memory. Here the durations are first
-counted per whole second, and then only the second that holds the middle is counted per microsecond. Both counts are
-combined before they are shuffled, and their length depends on the clock, not on the number of rows.
+Spark's own ``median`` gathers every distinct value of a group in one task's memory. Here the middle is found by
+zooming in: durations are counted in wide buckets, then only those in the bucket that holds the middle are counted in
+narrower ones, down to single microseconds. Counts are combined before they are shuffled, and how many there are per
+group depends on the bucket widths, not on the number of rows.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import MICROS_PER_SECOND
-from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.joins import broadcast_if_small, null_safe_join
 from tallyhouse.session import materialize
 
+# In microseconds: nearly three hours, a tenth of a second, and the value itself.
+BUCKET_WIDTHS = (10**10, 10**5, 1)
+
 
 def median_duration(rows: DataFrame, keys: Sequence[str], micros: str) -> DataFrame:
     """One row per group with a non-null duration: its keys and ``median_micros``.
 
-    For an even count the median is the mean of the two middle values. ``rows`` is read twice.
+    For an even count the median is the mean of the two middle values. ``rows`` is read once per bucket width.
     """
-    durations = rows.where(F.col(micros).isNotNull()).select(
-        *keys, micros, F.floor(F.col(micros) / MICROS_PER_SECOND).alias("_second")
-    )
-    size = F.sum("count").over(Window.partitionBy(*keys))
-    per_second = (
-        durations.groupBy(*keys, "_second")
-        .count()
-        .withColumns({"_size": size, "_before": _rows_before(keys, "_second")})
-        .withColumn("_middle", F.explode(F.expr("sequence((_size + 1) div 2, _size div 2 + 1)")))
-        .withColumn("_rank", F.col("_middle") - F.col("_before"))
-    )
-    # One or two rows per group. Once they are stored Spark knows their size: it broadcasts them if they are small,
-    # and otherwise splits skewed partitions of the join by itself.
-    middle_seconds = materialize(
-        per_second.where(F.col("_rank").between(1, F.col("count"))).select(*keys, "_second", "_rank")
-    )
 
-    target = [*keys, "_second", "_rank"]
-    per_micro = (
-        null_safe_join(durations, middle_seconds, [*keys, "_second"], "inner")
-        .groupBy(*target, micros)
+    def bucket(width: int) -> Column:
+        return F.floor(F.col(micros) / width)
+
+    durations = rows.where(F.isnotnull(micros)).select(*keys, micros)
+    # ``_middle`` is a position in the sorted group, and ``_rank`` the same position within the bucket zoomed into.
+    counts = (
+        durations.groupBy(*keys, bucket(BUCKET_WIDTHS[0]).alias("_bucket"))
         .count()
-        .withColumn("_before", _rows_before(target, micros))
+        .withColumn("_size", F.sum("count").over(Window.partitionBy(*keys)))
+        .withColumn("_middle", F.explode(F.expr("sequence((_size + 1) div 2, _size div 2 + 1)")))
+        .withColumn("_rank", F.col("_middle"))
     )
-    middles = per_micro.where((F.col("_rank") - F.col("_before")).between(1, F.col("count")))
-    return middles.groupBy(*keys).agg(F.avg(micros).alias("median_micros"))
+    for wide, narrow in pairwise(BUCKET_WIDTHS):
+        targets = broadcast_if_small(materialize(_bucket_holding_rank(counts, keys)))
+        inside = null_safe_join(durations.withColumn("_bucket", bucket(wide)), targets, [*keys, "_bucket"], "inner")
+        counts = inside.groupBy(*keys, "_middle", "_rank", bucket(narrow).alias("_bucket")).count()
+    return _bucket_holding_rank(counts, keys).groupBy(*keys).agg(F.avg("_bucket").alias("median_micros"))
 
 
-def _rows_before(keys: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("count").over(so_far) - F.col("count")
+def _bucket_holding_rank(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    earlier = Window.partitionBy(*keys, "_middle").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("_rank", F.col("_rank") - F.zeroifnull(F.sum("count").over(earlier)))
+    return ranked.where(F.col("_rank").between(1, F.col("count"))).select(*keys, "_middle", "_rank", "_bucket")

@@ -10,8 +10,12 @@ from tallyhouse.functions.times import month_number
 
 def in_other_month(column: str, months_later: int, keys: Sequence[str] = ()) -> Column:
     """The column's value a number of calendar months later, or earlier if negative; null if that month has no row."""
-    that_month = Window.partitionBy(*keys).orderBy(month_number("month")).rangeBetween(months_later, months_later)
-    return F.first(column).over(that_month)
+    by_month = Window.partitionBy(*keys).orderBy("month")
+    wanted = F.add_months("month", months_later)
+    # Months can be missing, so the wanted row may be any of the next few.
+    offsets = range(months_later, 0) if months_later < 0 else range(1, months_later + 1)
+    nearby = [(F.lead("month", rows).over(by_month), F.lead(column, rows).over(by_month)) for rows in offsets]
+    return F.coalesce(*[F.when(month == wanted, value) for month, value in nearby])
 
 
 def fill_missing_months(rows: DataFrame, keys: Sequence[str] = (), through: Column | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from tallyhouse.operators.grouping import union_all
 from tallyhouse.schemas import ENTITY_SCHEMAS
 from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.entity_files import read_entity_file, write_entity_file
-from tallyhouse.sources.folders import Folder
 
 
 def prepare_entity_files(spark: SparkSession, raw_dir: str, base_dir: str, as_of: date) -> DataFrame:
@@ -20,8 +19,6 @@ def prepare_entity_files(spark: SparkSession, raw_dir: str, base_dir: str, as_of
 
     Returns, per table and column, the rows and nulls of the base file as read back and the values that were changed.
     """
-    if Folder(spark, raw_dir).is_same(Folder(spark, base_dir)):
-        raise ValueError("The base files would replace the raw files that they are made from.")
     rules = {"customers": customer_rules(HistoryWindow(as_of)), "invoices": invoice_rules()}
 
     def prepare(name: str) -> DataFrame:

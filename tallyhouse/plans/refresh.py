@@ -17,13 +17,17 @@ from tallyhouse.marts.reliability import mean_attempts, plan_reliability_counter
 from tallyhouse.marts.staging import STAGE_BILLING, STAGE_PAYMENTS, STAGES, Stage
 from tallyhouse.marts.warehouse import PLAN_MONTH
 from tallyhouse.operators.grouping import union_all
-from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.session import materialize
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.vocabulary import CHARGE_EVENTS, INVOICE_CREATED
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_INVOICE_COLUMNS = {
+    STAGE_BILLING.name: ("event_id", "event_ts", "event_name", "invoice_id", "plan_id"),
+    STAGE_PAYMENTS.name: ("event_id", "event_ts", "event_name", "invoice_id", "attempt_number"),
+}
 
 
 class IncrementalMart(ABC):
@@ -71,17 +75,11 @@ class IncrementalMart(ABC):
     def _merged_rows(self, since: datetime, until: datetime) -> DataFrame:
         """The new state of the rows that a later load affects."""
 
-    def _ingested(self, stage: Stage, since: datetime | None, until: datetime | None) -> DataFrame:
-        events = self.store.read(stage.log.name)
-        if since:
-            events = events.where(F.col("ingested_ts") >= F.lit(since))
-        return events.where(F.col("ingested_ts") < F.lit(until)) if until else events
-
     def _staged(self, since: datetime | None, until: datetime) -> list[DataFrame]:
-        return [stage.apply(self._ingested(stage, since, until)) for stage in self.inputs]
+        return [stage.apply(self.store.read_ingested(stage.log, since, until)) for stage in self.inputs]
 
     def _end_of_logs(self, since: datetime | None) -> datetime:
-        stamps = union_all(self._ingested(stage, since, None).select("ingested_ts") for stage in self.inputs)
+        stamps = union_all(self.store.read_ingested(stage.log, since).select("ingested_ts") for stage in self.inputs)
         latest = stamps.agg(F.unix_micros(F.max("ingested_ts"))).first()[0]
         return (since or _EPOCH) if latest is None else _EPOCH + timedelta(microseconds=latest + 1)
 
@@ -132,11 +130,15 @@ class IncrementalPlanReliability(IncrementalMart):
         mentions = [billing.where(named(INVOICE_CREATED)), payments.where(named(*CHARGE_EVENTS))]
         mentioned = materialize(union_all(events.select("invoice_id") for events in mentions).distinct())
 
-        def contribution(as_of: datetime) -> DataFrame:
-            logs = [events.join(mentioned, "invoice_id", "left_semi") for events in self._staged(None, as_of)]
-            return plan_reliability_counters(*logs)
+        def history(stage: Stage) -> DataFrame:
+            """All events of the mentioned invoices, found in one narrow pass over the log."""
+            events = self.store.read_ingested(stage.log, None, until)
+            staged = stage.apply(events, "ingested_ts").select("ingested_ts", *_INVOICE_COLUMNS[stage.name])
+            return materialize(lookup_join(staged, mentioned, ["invoice_id"], "left_semi", spread_by="event_id"))
 
-        before, after = contribution(since), contribution(until)
+        histories = run_together(self.store.spark, history, self.inputs)
+        before = plan_reliability_counters(*[events.where(F.col("ingested_ts") < F.lit(since)) for events in histories])
+        after = plan_reliability_counters(*histories)
         counters = [name for name in after.columns if name not in self.keys]
         stored = self.table.read().withColumn("shown", _shown_values())
         parts = union_all([stored, after, before.withColumns({name: -F.col(name) for name in counters})])
@@ -146,7 +148,7 @@ class IncrementalPlanReliability(IncrementalMart):
             F.bool_or(F.isnull("shown")).alias("affected"),
         )
         change = F.when(F.isnull("shown"), "inserted").when(F.col("shown") != _shown_values(), "updated")
-        return merged.where("affected").withColumn("last_change", change.otherwise("unchanged")).drop("shown", "affected")
+        return merged.where("affected").select(*after.columns, change.otherwise("unchanged").alias("last_change"))
 
 
 def _shown_values() -> Column:

@@ -106,14 +106,18 @@ def _fit_by_lbfgs(cells: DataFrame, names: list[str]) -> np.ndarray:
     """The same objective for any number of levels, at the price of many more passes over the cells."""
     counts = F.array(F.col("invoices") - F.col("failed_invoices"), "failed_invoices")
     outcomes = cells.select("terms", F.posexplode(counts).alias("label", "weight"))
+    # MLlib leaves out features that never vary, such as the baseline. A row without terms makes them vary, and its
+    # loss is the same for all coefficients.
+    total = cells.agg(F.sum("invoices")).first()[0]
+    blank = cells.agg(F.array().cast("array<string>"), F.lit(0), F.sum("invoices"))
     encoder = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="features")
     regression = LogisticRegression(
         weightCol="weight",
         family="binomial",
         fitIntercept=False,
         standardization=False,
-        regParam=1 / cells.agg(F.sum("invoices")).first()[0],
+        regParam=1 / (2 * total),
         tol=1e-12,
         maxIter=1_000,
     )
-    return regression.fit(encoder.transform(outcomes)).coefficients.toArray()
+    return regression.fit(encoder.transform(outcomes.union(blank))).coefficients.toArray()

@@ -76,7 +76,8 @@ def _outcome_cells(billing: DataFrame, payments: DataFrame, product: DataFrame,
         .withColumns({"churned": billed_later == 0, "showed_intent": intents > 0})
         .where((F.col("invoice_events") > 0) & (F.col("month") <= last_judged))
     )
-    failures = payments.where(named(PAYMENT_FAILED)).select(event_month(), "customer_id", *EVENT_ORDER, gateway_reason())
+    failed = payments.where(named(PAYMENT_FAILED))
+    failures = failed.select(event_month(), "customer_id", *EVENT_ORDER, gateway_reason())
     rating = CUSTOMER_BOUNDS["churn_propensity"].enforce("churn_propensity")
     return (
         months.join(customers.select("customer_id", "churn_propensity"), "customer_id", "left")

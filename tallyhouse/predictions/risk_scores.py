@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entities.cleaning import CUSTOMER_BOUNDS
 from tallyhouse.functions.events import named, normalised_reason
-from tallyhouse.functions.times import hours_between, month_number, start_of_day
+from tallyhouse.functions.times import hours_between, start_of_day
 from tallyhouse.marts.customers import CUSTOMER_MONTH, customer_months
 from tallyhouse.marts.invoices import first_attempts, invoice_payments, issued_invoices
 from tallyhouse.operators.grouping import union_all
-from tallyhouse.operators.joins import hot_key_hashes, lookup_join
+from tallyhouse.operators.joins import find_hot_keys, lookup_join
 from tallyhouse.operators.monthly import in_other_month
 from tallyhouse.operators.running import totals_as_of
 from tallyhouse.predictions.classifier import fit_and_score
@@ -58,10 +58,10 @@ def predict_payment_failure(billing: DataFrame, payments: DataFrame, customers:
     """For each invoice created from ``cutoff`` on, the chance that it fails, as seen at the moment of its creation."""
     first_decline = F.min(F.when(named(PAYMENT_ATTEMPTED) & (F.col("status") == FAILED), F.col("event_ts")))
     outcomes = invoice_payments(payments, first_decline.alias("first_declined_ts"))
-    invoices = materialize(issued_invoices(billing, "customer_id", "plan_id", "amount_usd").join(outcomes, "invoice_id", "left"))
-    rows = lookup_join(
-        _with_payment_record(invoices), _profiles(customers), _CUSTOMER, "left", "invoice_id", hot_key_hashes(invoices, _CUSTOMER)
-    )
+    issued = issued_invoices(billing, "customer_id", "plan_id", "amount_usd")
+    invoices = materialize(issued.join(outcomes, "invoice_id", "left"))
+    busy = find_hot_keys(invoices, _CUSTOMER)
+    rows = lookup_join(_with_payment_record(invoices), _profiles(customers), _CUSTOMER, "left", "invoice_id", busy)
 
     days_since_decline = hours_between("last_decline_ts", "event_ts") / 24
     features = {
@@ -95,8 +95,9 @@ def _with_payment_record(invoices: DataFrame) -> DataFrame:
 
 def predict_retry_recovery(payments: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
     """For each invoice declined at its first attempt from ``cutoff`` on, the chance that it is paid in the end."""
-    declined = first_attempts(payments, "customer_id", "attempt_number", "amount_usd", "failure_reason").where("declined")
-    rows = lookup_join(declined, _profiles(customers), _CUSTOMER, "left", "invoice_id", hot_key_hashes(payments, _CUSTOMER))
+    invoices = first_attempts(payments, "customer_id", "attempt_number", "amount_usd", "failure_reason")
+    busy = find_hot_keys(payments, _CUSTOMER)
+    rows = lookup_join(invoices.where("declined"), _profiles(customers), _CUSTOMER, "left", "invoice_id", busy)
     features = {
         "reason": normalised_reason(F.col("failure_reason")),
         "already_retried": F.col("attempt_number") > 1,
@@ -123,10 +124,11 @@ def predict_cancel_intent(
     """
     if cutoff.day != 1:
         raise ValueError("A monthly model's cutoff must be the first day of a month.")
-    so_far = Window.partitionBy("customer_id").orderBy(month_number("month"))
+    so_far = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    next_months_intents = F.zeroifnull(in_other_month("cancel_intents", 1, _CUSTOMER))
     rows = (
         customer_months(billing, payments, product)
-        .withColumn("cancels_next_month", (F.zeroifnull(in_other_month("cancel_intents", 1, _CUSTOMER)) > 0).cast("int"))
+        .withColumn("cancels_next_month", (next_months_intents > 0).cast("int"))
         .join(_profiles(customers), "customer_id", "left")
     )
     features = {

@@ -1,6 +1,6 @@
 """Behavioural customer segments."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tallyhouse.session import materialize, run_together
 
 BEHAVIOUR = ("invoice_events", "failure_events", "sessions", "feature_actions", "cancel_intents")
 SEEDS = (1, 2, 3, 4)
-POINTS_PER_TASK = 200_000
+POINTS_PER_TASK = 10_000
 
 
 def customer_behavior_clusters(
@@ -34,8 +34,9 @@ def customer_behavior_clusters(
     ordered = profiles.repartition(distinct // POINTS_PER_TASK + 1, *BEHAVIOUR).sortWithinPartitions(*BEHAVIOUR)
     points = ordered.withColumn("features", point)
 
-    def fit(seed: int):
-        return KMeans(k=clusters, seed=seed, weightCol="customers", predictionCol="cluster_id", maxIter=100, tol=1e-2).fit(points)
+    def fit(seed: int) -> KMeansModel:
+        means = KMeans(k=clusters, seed=seed, weightCol="customers", predictionCol="cluster_id", maxIter=100, tol=1e-2)
+        return means.fit(points)
 
     best = min(run_together(counts.sparkSession, fit, SEEDS), key=lambda model: round(model.summary.trainingCost, 6))
     return best.transform(counts.withColumn("features", point)).drop("features")

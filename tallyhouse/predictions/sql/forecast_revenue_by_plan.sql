@@ -1,5 +1,7 @@
 WITH revenue AS (
-    SELECT plan_id, datediff('month', DATE '2024-09-01', month) AS time, sum(usd) AS usd FROM {{billed_rows}} GROUP BY ALL
+    SELECT plan_id, datediff('month', DATE '2024-09-01', month) AS time, sum(usd) AS usd
+    FROM {{billed_rows}}
+    GROUP BY ALL
 ), series AS (
     SELECT grid.*, coalesce(usd, 0) AS usd
     FROM (SELECT plan_id, unnest(generate_series(greatest(min(time), -5), 3)) AS time

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.events import EVENT_ORDER, count_named, named
-from tallyhouse.functions.numbers import total_usd
 from tallyhouse.marts.invoices import first_time_of, highest_attempt, issued_invoices
 from tallyhouse.operators.grouping import first_per_key, union_all
 from tallyhouse.schemas import AMOUNT_TOTAL, ENTITY_IDS
@@ -77,7 +76,7 @@ def billing_payment_reconciliation(billing: DataFrame, payments: DataFrame) -> D
     """What was billed against what was collected, per invoice. Only a second payment id collects twice."""
     successes = payments.where(named(PAYMENT_SUCCEEDED)).select("invoice_id", "payment_id", *EVENT_ORDER, "amount_usd")
     collections = first_per_key(successes, ["invoice_id", "payment_id"], EVENT_ORDER)
-    collected = collections.groupBy("invoice_id").agg(F.count("*").alias("payments"), total_usd("amount_usd").alias("usd"))
+    collected = collections.groupBy("invoice_id").agg(F.count("*").alias("payments"), F.sum("amount_usd").alias("usd"))
     billed = issued_invoices(billing, "amount_usd").withColumnRenamed("amount_usd", "billed_usd")
 
     collected_usd = F.zeroifnull("usd").cast(AMOUNT_TOTAL)

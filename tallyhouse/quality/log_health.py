@@ -5,14 +5,15 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.identifiers import joined_unambiguously
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.functions.payloads import payload_shape, shape_entries, to_payload
+from tallyhouse.functions.payloads import payload_shape, shape_entries
 from tallyhouse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, utc_date, utc_month
+from tallyhouse.operators.group_minimum import with_group_minimum
 from tallyhouse.operators.grouping import union_all
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import find_hot_keys
 from tallyhouse.operators.medians import median_duration
 from tallyhouse.schemas import AMOUNT
-from tallyhouse.session import materialize
 
 
 def _stack(logs: Mapping[str, DataFrame], columns: Callable[[DataFrame], list[Column | str]]) -> DataFrame:
@@ -20,27 +21,26 @@ def _stack(logs: Mapping[str, DataFrame], columns: Callable[[DataFrame], list[Co
 
 
 def _fingerprinted(events: DataFrame) -> list[Column | str]:
-    content = [name for name in events.columns if name not in ("event_id", "ingested_ts", "event_ts")]
-    # JSON keeps only milliseconds of a timestamp.
-    text = to_payload(F.unix_micros("event_ts").alias("event_ts"), *content)
-    amount = F.col("amount_usd") if "amount_usd" in content else F.lit(None).cast(AMOUNT)
-    fingerprint = F.unhex(F.sha2(text, 256)).alias("fingerprint")
-    return [fingerprint, "event_id", "ingested_ts", "event_name", "customer_id", amount.alias("amount_usd")]
+    shown = ["event_id", "ingested_ts", "customer_id", "event_ts"]
+    rest = joined_unambiguously(*[F.col(name) for name in events.columns if name not in shown])
+    amount = F.col("amount_usd") if "amount_usd" in events.columns else F.lit(None).cast(AMOUNT)
+    return [*shown, "event_name", amount.alias("amount_usd"), F.unhex(F.sha2(rest, 256)).alias("fingerprint")]
 
 
 def resent_events(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Events that repeat an earlier-stored event of their log in everything but the id, each with that original.
 
-    Events are compared by a SHA-256 of their whole content, so payloads are read once and never shuffled.
+    Customer and time are compared as they are and the rest by its SHA-256, so payloads are never shuffled.
     """
-    keys = ["log_name", "fingerprint"]
-    events = materialize(_stack(logs, _fingerprinted))
-    groups = events.groupBy(*keys).agg(
-        F.count("*").alias("copies"), F.min(F.struct("ingested_ts", "event_id"))["event_id"].alias("original_event_id")
-    )
-    copies = lookup_join(events, groups.where("copies > 1"), keys, "inner", spread_by="event_id")
-    return copies.where("event_id != original_event_id").select(
-        "log_name", "event_id", "original_event_id", "event_name", "customer_id", "amount_usd"
+    events = _stack(logs, _fingerprinted)
+    # Copies share their customer and time, so two narrow columns reveal any huge group of them.
+    moment = ["event_ts", "customer_id"]
+    age = F.struct("ingested_ts", "event_id")
+    hot = find_hot_keys(events, moment)
+    compared = with_group_minimum(events, [*moment, "log_name", "fingerprint"], age, "original", hot, "event_id")
+    original = F.col("original.event_id")
+    return compared.where(F.col("event_id") != original).select(
+        "log_name", "event_id", original.alias("original_event_id"), "event_name", "customer_id", "amount_usd"
     )
 
 
@@ -68,7 +68,8 @@ def payload_key_profile(logs: Mapping[str, DataFrame]) -> DataFrame:
     shapes = events.groupBy(*kind, "shape").agg(
         F.count("*").alias("events"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
     )
-    entries = shapes.withColumn("entries", shape_entries(F.col("shape"))).select("*", F.inline(_last_per_key("entries")))
+    parsed = shapes.withColumn("entries", shape_entries(F.col("shape")))
+    entries = parsed.select("*", F.inline(_last_per_key("entries")))
     profile = entries.groupBy(*kind, F.col("key").alias("payload_key"), "json_type").agg(
         F.sum("events").alias("event_count"),
         F.min("first_ts").alias("first_event_ts"),
@@ -88,5 +89,5 @@ def payload_key_profile(logs: Mapping[str, DataFrame]) -> DataFrame:
 def _last_per_key(entries: str) -> Column:
     """Where a payload repeats a key, only its last value counts."""
     keys = F.col(f"{entries}.key")
-    last_ones = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]))
+    last_ones = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key))
     return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_ones).otherwise(F.col(entries))

@@ -89,7 +89,8 @@ def check_revenue_not_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_failure_rate_not_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plans whose monthly payment failure rate never varies. A plan with a single month is one of them."""
-    flat = NotFlat("failure_rate_pct", per="plan_id").violations(compute_mart(spark, data_dir, "payment_reliability_by_plan"))
+    mart = compute_mart(spark, data_dir, "payment_reliability_by_plan")
+    flat = NotFlat("failure_rate_pct", per="plan_id").violations(mart)
     return flat.withColumnRenamed("flat_value", "flat_failure_rate")
 
 

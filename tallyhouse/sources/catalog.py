@@ -1,6 +1,7 @@
 """Names under which logs, views and marts can be read in SQL."""
 
 from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,9 @@ class Catalog:
     spark: SparkSession
     database: str | None = None
 
+    # Stores in one session share the temporary names. Hold this to publish a name and read it back undisturbed.
+    lock = RLock()
+
     def qualified(self, name: str) -> str:
         """The name as it is written in SQL."""
         return f"{_identifier(self.database)}.{_identifier(name)}" if self.database else _identifier(name)
@@ -23,7 +27,9 @@ class Catalog:
     def publish_table(self, name: str, path: str, schema: StructType, partition_by: str | None = None) -> None:
         """Make ``name`` read the Parquet files that are at ``path`` now."""
         if not self.database:
-            self.spark.read.schema(schema).parquet(path).createOrReplaceTempView(name)
+            files = self.spark.read.schema(schema).parquet(path)
+            with self.lock:
+                files.createOrReplaceTempView(name)
             return
         table, location = self.qualified(name), _literal(path)
         layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""

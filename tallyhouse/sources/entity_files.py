@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.schemas import DOUBLE, ENTITY_SCHEMAS
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.versioned import Versions
 
 ROWS_PER_FILE = 1_000_000
 
 # RFC 4180: a quote is escaped by doubling it, and spaces are part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Unless it is named, the reader takes NUL for the character that escapes an escape, and drops it from values.
+_READING = {"charToEscapeQuoteEscaping": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 
 def entity_path(folder: str, name: str) -> str:
@@ -20,13 +24,14 @@ def entity_path(folder: str, name: str) -> str:
 
 
 def read_entity_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the entity table ``name`` from ``path``.
+    """Read the entity table ``name`` from a CSV file, a folder of them, or the latest export to ``path``.
 
     A header that names other columns, or a value that does not fit its type, fails the job rather than being taken
     for missing.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return _without_nan(reader.schema(ENTITY_SCHEMAS[name]).csv(path))
+    export = Versions(Folder(spark, path)).current()
+    files = f"{path}/{export.versions[-1]}" if export else path
+    return _without_nan(spark.read.options(**_DIALECT, **_READING).schema(ENTITY_SCHEMAS[name]).csv(files))
 
 
 def read_entity_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,12 +39,15 @@ def read_entity_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_entity_csv(spark, entity_path(folder, name), name)
 
 
-def write_entity_file(rows: DataFrame, folder: str, name: str) -> None:
-    """Export the entity table ``name`` to ``folder`` in place of its last export. Nothing else there is touched."""
+def write_entity_file(rows: DataFrame, folder: str, name: str) -> str:
+    """Export the entity table ``name`` to ``folder``, and return the subfolder that holds the new CSV files.
+
+    Once complete, the export replaces the last one for every reader here. The earlier files are kept, not deleted.
+    """
     if name not in ENTITY_SCHEMAS or rows.columns != ENTITY_SCHEMAS[name].names:
         raise ValueError(f"{name} with columns {rows.columns} is not an entity table.")
     writer = _without_nan(rows).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(entity_path(folder, name))
+    return Versions(Folder(rows.sparkSession, entity_path(folder, name))).add(writer.csv)
 
 
 def _without_nan(rows: DataFrame) -> DataFrame:

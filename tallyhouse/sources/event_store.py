@@ -1,4 +1,9 @@
-"""The three event logs: typed, insert-only, unique by ``event_id`` and partitioned by the month of the event."""
+"""The three event logs: typed, insert-only and unique by ``event_id``.
+
+They are partitioned by the month of ingestion, not of the event. An append then goes to one partition without a
+shuffle however late its events are, and incremental jobs skip all older partitions. Since most events arrive
+promptly, Parquet's own statistics still skip most files for a filter on ``event_ts``.
+"""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -13,7 +18,7 @@ from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.insert_only import InsertOnlyTable
 from tallyhouse.sources.tables import read_table, table_path
 
-_MONTH = StructField("event_month", DATE)
+_MONTH = StructField("ingest_month", DATE)
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,18 @@ class EventStore:
         """The log called ``name`` as it is now, with its declared columns even while it is empty."""
         return read_table(self.spark, self.root, name)
 
+    def read_ingested(self, log: EventLog, since: datetime | None, until: datetime | None = None) -> DataFrame:
+        """The events that were ingested from ``since`` up to but not including ``until``; None leaves an end open."""
+        table = self._table(log)
+        partitioned = table.is_partitioned()
+        events = table.read() if partitioned else self.read(log.name).withColumn(_MONTH.name, utc_month("ingested_ts"))
+        stamp, month = F.col("ingested_ts"), F.col(_MONTH.name)
+        if since:
+            events = events.where((stamp >= F.lit(since)) & (month >= utc_month(F.lit(since))))
+        if until:
+            events = events.where((stamp < F.lit(until)) & (month <= utc_month(F.lit(until))))
+        return events.drop(_MONTH.name)
+
     def publish(self, log: EventLog) -> None:
         """Make the log, as it is now, readable in SQL under its name."""
         table = self._table(log)
@@ -59,7 +76,7 @@ class EventStore:
         The ids in ``history`` must be unique. A missing required value fails the write before anything is stored.
         """
         checked = history.selectExpr(*[_enforced(field) for field in log.schema])
-        self._table(log).insert_new(checked.withColumn(_MONTH.name, utc_month("event_ts")))
+        self._table(log).insert_new(checked.withColumn(_MONTH.name, utc_month("ingested_ts")))
         self.publish(log)
 
     def _table(self, log: EventLog) -> InsertOnlyTable:

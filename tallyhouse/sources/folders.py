@@ -36,10 +36,6 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def is_same(self, other: "Folder") -> bool:
-        """Whether two paths, however they are spelled, name one folder."""
-        return self._files.makeQualified(self._location).equals(other._files.makeQualified(other._location))
-
     def read_text(self, name: str) -> str | None:
         """A small file's content, or None if there is no such file."""
         location = self._inside(name)

@@ -1,5 +1,6 @@
 """Parquet tables to which rows are only ever added, and only if their key is new."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import materialize
 from tallyhouse.sources.folders import Folder
 
-# Keys are broadcast as 8-byte hashes, so this many take 16 MB however long the keys are.
+# Keys are broadcast as 8-byte hashes, so the broadcast is bounded however long the keys are.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -44,23 +46,24 @@ class InsertOnlyTable:
         entries = Folder(self.spark, self.path).names()
         if not self._all_partitions(entries):
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by}, so rows cannot be added to it.")
-        if entries:
-            rows = rows.join(self._stored_keys_like(rows), list(self.keys), "left_anti")
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        balanced = rows.selectExpr(*self.schema.names).hint("rebalance", self.partition_by)
-        balanced.write.mode("append").partitionBy(self.partition_by).parquet(self.path)
+        new_rows = self._without_stored(rows) if entries else rows
+        writer = new_rows.selectExpr(*self.schema.names).write.mode("append").partitionBy(self.partition_by)
+        # All writes stage their files as attempt 0 by default, so a commit would also publish whatever a killed
+        # application left there, and double those rows.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)
 
     def _all_partitions(self, entries: list[str]) -> bool:
         return all(entry.startswith(f"{self.partition_by}=") for entry in entries)
 
-    def _stored_keys_like(self, rows: DataFrame) -> DataFrame:
-        """The stored keys that ``rows`` must be compared with.
-
-        An anti join cannot broadcast its left side, so even a tiny delivery would shuffle every stored key. A
-        delivery that is counted to be small is used to filter them where they are read instead.
-        """
-        stored = self.read().select(*self.keys)
-        if rows.count() > MAX_BROADCAST_KEYS:
-            return stored
-        offered = F.broadcast(rows.select(F.xxhash64(*self.keys).alias("offered_hash")))
-        return stored.join(offered, F.xxhash64(*self.keys) == F.col("offered_hash"), "left_semi")
+    def _without_stored(self, rows: DataFrame) -> DataFrame:
+        keys = list(self.keys)
+        stored = self.read().select(*keys)
+        offered = rows.count()
+        if offered <= MAX_BROADCAST_KEYS:
+            # An anti join cannot broadcast its left side and would shuffle every stored key for the smallest delivery.
+            hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("offered_hash")))
+            suspects = stored.join(hashes, F.xxhash64(*keys) == F.col("offered_hash"), "left_semi")
+            return rows.join(suspects, keys, "left_anti")
+        # A bulk load is usually all new or all known, so keys are compared alone and whole rows rarely shuffled.
+        missing = materialize(rows.select(*keys).join(stored, keys, "left_anti"))
+        return rows if missing.count() == offered else rows.join(missing, keys, "left_semi")

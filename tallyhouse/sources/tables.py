@@ -22,7 +22,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream: the files that are there, oldest first, and then every file that is added."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
+    # By default a file that arrives with a modification time over a week old would be skipped without a word.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.

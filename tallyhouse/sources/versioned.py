@@ -1,9 +1,9 @@
-"""Result tables that are replaced or upserted without readers ever seeing half a write."""
+"""Outputs that are replaced or upserted without readers ever seeing half a write, and without deleting anything."""
 
 import json
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,64 @@ from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.sources.folders import Folder
 
 _COMMIT_FILE = "_commit.json"
+_VERSION = re.compile(r"v\d{9}")
+
+
+@dataclass(frozen=True)
+class Commit:
+    """The version folders that make up an output, oldest first, and whatever their writer noted about them."""
+
+    versions: list[str]
+    notes: dict
+
+
+@dataclass(frozen=True)
+class Versions:
+    """The successive writes of one output, by one writer at a time.
+
+    Every write goes to a new numbered folder and counts only once its small commit file is there. Earlier folders
+    stay, so a long-running reader keeps the version that it started with.
+    """
+
+    folder: Folder
+
+    def current(self) -> Commit | None:
+        """The last complete write, if there is one."""
+        for version in reversed(self._names()):
+            text = self.folder.child(version).read_text(_COMMIT_FILE)
+            if text is not None:
+                return Commit(**json.loads(text))
+        return None
+
+    def add(self, write: Callable[[str], None], on_top_of: Sequence[str] = (), **notes: object) -> str:
+        """Let ``write`` fill a new folder, commit it alone or on top of earlier versions, and return its path."""
+        taken = self.folder.names()
+        if not all(map(_VERSION.fullmatch, taken)):
+            raise FileExistsError(f"{self.folder.path} holds files that something else wrote, and is left as it is.")
+        version = f"v{int(taken[-1][1:]) + 1 if taken else 1:09d}"
+        target = self.folder.child(version)
+        write(target.path)
+        target.write_text(_COMMIT_FILE, json.dumps(asdict(Commit([*on_top_of, version], notes))))
+        return target.path
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced or abandoned writes, which can be expired once no reader uses them."""
+        commit = self.current()
+        if commit is None:
+            return []
+        unused = [name for name in self._names() if name < commit.versions[-1] and name not in commit.versions]
+        return [self.folder.child(name).path for name in unused]
+
+    def _names(self) -> list[str]:
+        return list(filter(_VERSION.fullmatch, self.folder.names()))
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A Parquet table with unique ``keys`` and one writer at a time.
+    """A Parquet table with unique ``keys``: a full build, and the changes since.
 
-    Every write goes to a new numbered folder and counts only once its small commit file is there. That file names
-    the folders that make up the table, a full build and the changes since, and carries the writer's ``progress``, so
-    data and progress move together. An upsert writes just the changed rows; after ``max_changes`` of them the table
-    is rewritten whole. Nothing is ever deleted, so a long-running reader keeps the version that it started with.
+    A writer's ``progress`` through its input is committed together with the rows. An upsert writes just the changed
+    rows; after ``max_changes`` of them the table is rewritten whole, which keeps reading cheap.
     """
 
     spark: SparkSession
@@ -31,27 +79,28 @@ class VersionedTable:
     keys: Sequence[str]
     max_changes: int = 8
 
-    def exists(self) -> bool:
-        return self._last_commit() is not None
+    @property
+    def versions(self) -> Versions:
+        return Versions(Folder(self.spark, self.path))
 
     def progress(self) -> dict | None:
         """What the last complete write recorded about its input; None before the first."""
-        commit = self._last_commit()
-        return commit["progress"] if commit else None
+        commit = self.versions.current()
+        return commit.notes["progress"] if commit else None
 
     def read(self) -> DataFrame:
         """The table as of its last complete write."""
-        commit = self._last_commit()
+        commit = self.versions.current()
         if commit is None:
             raise FileNotFoundError(f"{self.path} has not been built yet.")
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        full, *changes = [reader.parquet(f"{self.path}/{version}") for version in commit["versions"]]
+        reader = self.spark.read.schema(StructType.fromJson(commit.notes["schema"]))
+        full, *changes = [reader.parquet(f"{self.path}/{version}") for version in commit.versions]
         if not changes:
             return full
-        changed = union_all(rows.withColumn("_age", F.lit(position)) for position, rows in enumerate(changes))
+        changed = union_all(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(changes))
         untouched = null_safe_join(full, changed.select(*self.keys), self.keys, "left_anti")
-        newest = last_per_key(changed, self.keys, ["_age"]) if len(changes) > 1 else changed
-        return untouched.unionByName(newest.drop("_age"))
+        newest = last_per_key(changed, self.keys, ["_turn"]) if len(changes) > 1 else changed
+        return untouched.unionByName(newest.drop("_turn"))
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> str:
         """Make ``rows`` the whole table, and return the folder that holds them."""
@@ -59,36 +108,11 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Insert ``rows``, each in place of any stored row with its key. They are computed exactly once."""
-        commit = self._last_commit()
-        versions = commit["versions"] if commit else []
-        self._write(rows, versions, progress)
-        if len(versions) >= self.max_changes:
+        commit = self.versions.current()
+        earlier = commit.versions if commit else []
+        self._write(rows, earlier, progress)
+        if len(earlier) >= self.max_changes:
             self.replace(self.read(), progress)
 
-    def superseded(self) -> list[str]:
-        """Folders of older or abandoned writes, which can be expired once no reader uses them."""
-        commit = self._last_commit()
-        if commit is None:
-            return []
-        versions = self._versions()
-        older = versions[: versions.index(commit["versions"][-1])]
-        return [f"{self.path}/{version}" for version in older if version not in commit["versions"]]
-
-    def _write(self, rows: DataFrame, on_top_of: list[str], progress: Mapping | None) -> str:
-        taken = self._versions()
-        version = f"v{int(taken[-1][1:]) + 1 if taken else 1:09d}"
-        folder = Folder(self.spark, self.path).child(version)
-        rows.write.parquet(folder.path)
-        commit = {"versions": [*on_top_of, version], "schema": rows.schema.jsonValue(), "progress": progress or {}}
-        folder.write_text(_COMMIT_FILE, json.dumps(commit))
-        return folder.path
-
-    def _versions(self) -> list[str]:
-        return [name for name in Folder(self.spark, self.path).names() if re.fullmatch(r"v\d{9}", name)]
-
-    def _last_commit(self) -> dict | None:
-        for version in reversed(self._versions()):
-            text = Folder(self.spark, self.path).child(version).read_text(_COMMIT_FILE)
-            if text is not None:
-                return json.loads(text)
-        return None
+    def _write(self, rows: DataFrame, on_top_of: Sequence[str], progress: Mapping | None) -> str:
+        return self.versions.add(rows.write.parquet, on_top_of, schema=rows.schema.jsonValue(), progress=progress)

@@ -14,6 +14,8 @@ from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.runner import Pace, start_stream
 from tallyhouse.vocabulary import CANCEL_INTENT, PAYMENT_FAILED
 
+CHURN_ALERTS = "churn_alerts"
+
 _ALERT = StructType([StructField("month", DATE), StructField("customer_id", TEXT), StructField("known_ts", INSTANT)])
 
 
@@ -30,7 +32,7 @@ def churn_warnings(payment_log: DataFrame, product_log: DataFrame) -> DataFrame:
 
 def alert_table(spark: SparkSession, root: str) -> InsertOnlyTable:
     """The alerts raised so far."""
-    return InsertOnlyTable(spark, f"{root}/live/churn_alerts", _ALERT, CUSTOMER_MONTH, "month")
+    return InsertOnlyTable(spark, f"{root}/live/{CHURN_ALERTS}", _ALERT, CUSTOMER_MONTH, "month")
 
 
 def start_churn_alerts(spark: SparkSession, data_dir: str, root: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -40,5 +42,5 @@ def start_churn_alerts(spark: SparkSession, data_dir: str, root: str, pace: Pace
     """
     alerts = alert_table(spark, root).create()
     logs = [stream_table(spark, data_dir, log.name, pace.files_per_batch) for log in (PAYMENT_LOG, PRODUCT_LOG)]
-    checkpoint = f"{root}/checkpoints/churn_alerts"
+    checkpoint = f"{root}/checkpoints/{CHURN_ALERTS}"
     return start_stream(churn_warnings(*logs), lambda batch: alerts.insert_new(materialize(batch)), checkpoint, pace)

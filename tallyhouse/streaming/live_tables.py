@@ -108,8 +108,9 @@ class LiveTable:
 
     def start(self, spark: SparkSession, data_dir: str, root: str, pace: Pace = Pace()) -> StreamingQuery:
         """Follow the logs in ``data_dir``, keeping the table and the stream's checkpoint under ``root``."""
-        logs = [stage.apply(stream_table(spark, data_dir, stage.log.name, pace.files_per_batch)) for stage in self.inputs]
-        return start_stream(self.compute(*logs), self.table(spark, root).upsert, f"{root}/checkpoints/{self.name}", pace)
+        logs = [stream_table(spark, data_dir, stage.log.name, pace.files_per_batch) for stage in self.inputs]
+        rows = self.compute(*[stage.apply(log) for stage, log in zip(self.inputs, logs)])
+        return start_stream(rows, self.table(spark, root).upsert, f"{root}/checkpoints/{self.name}", pace)
 
 
 LIVE_REVENUE = LiveTable("revenue_monthly", running_revenue, (STAGE_BILLING,), PLAN_MONTH)
