@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of SQL that DuckDB runs over the same data folder."""
+"""Looking at results, and comparing them with SQL that DuckDB runs over the same data folder."""
 
 import math
 from pathlib import Path
@@ -36,8 +36,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows)
 
 
+def as_lines(rows: DataFrame) -> list[str]:
+    """The rows in their own order, each as its values separated by spaces, for comparing with a hand-written table."""
+    return [" ".join(map(str, row.values())) for row in rows.toArrow().to_pylist()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    return list(zip(table.column_names, kinds))
 
 
 def _sort_key(row: tuple) -> list:
