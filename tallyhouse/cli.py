@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a scheduler or a terminal.
 
-The exit status is 0 on success, and 1 if data tests failed or batches were refused.
+The exit status is 0 on success, 1 if the job broke, 2 if it was called wrongly, and 3 if it ran to the end but data
+tests failed or batches were refused.
 """
 
 import argparse
@@ -17,25 +18,31 @@ from tallyhouse.marts.warehouse import MARTS, Warehouse
 from tallyhouse.plans import entity_files, loading
 from tallyhouse.plans.refresh import INCREMENTAL_MARTS
 from tallyhouse.quality.report import QualityOutcome, check_warehouse
-from tallyhouse.reports import available_queries
+from tallyhouse.reports import available_queries, parse_options, query_options
 from tallyhouse.schemas import BILLING_LOG, PAYMENT_LOG, PRODUCT_LOG
 from tallyhouse.session import build_session
 from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.tables import read_table
-from tallyhouse.streaming.alerts import CHURN_ALERTS, start_churn_alerts
+from tallyhouse.streaming.alerts import CHURN_ALERTS, alert_table, start_churn_alerts
 from tallyhouse.streaming.ingest import start_ingest
 from tallyhouse.streaming.live_tables import LIVE_TABLES
 from tallyhouse.streaming.runner import Pace
 
 LOGS = {"billing": BILLING_LOG, "payment": PAYMENT_LOG, "product": PRODUCT_LOG}
+LIVE = (*LIVE_TABLES, CHURN_ALERTS)
 SHOWN_ROWS = 100
+FAULTY_DATA = 3
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return args.run(args) or 0
+    try:
+        return args.run(args) or 0
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
+        parser.error(str(error))
 
 
 def _prepare(args: argparse.Namespace) -> None:
@@ -70,7 +77,7 @@ def _ingest(args: argparse.Namespace) -> int:
     store, log = _store(args), LOGS[args.log]
     totals = receipt_totals(ingest_batches(store, log, read_table(store.spark, args.inbox_dir, log.inbox_name)))
     print(", ".join(f"{name.replace('_', ' ')}: {count}" for name, count in totals.items()))
-    return int(totals["refused_batches"] > 0)
+    return FAULTY_DATA if totals["refused_batches"] else 0
 
 
 def _stream_ingest(args: argparse.Namespace) -> None:
@@ -108,19 +115,30 @@ def _follow(args: argparse.Namespace) -> None:
 
 
 def _show(args: argparse.Namespace) -> None:
-    """Show or export a built mart in the order of its grain."""
-    _emit(_warehouse(args).read_sorted(args.mart), args)
+    """Show or export a stored table: a built mart in the order of its grain, an incremental mart or a live table."""
+    store = _store(args)
+    kind, _, name = args.table.rpartition("/")
+    if kind == "incremental":
+        rows = INCREMENTAL_MARTS[name](store, args.store).read()
+    elif kind == "live":
+        rows = (alert_table if name == CHURN_ALERTS else LIVE_TABLES[name].table)(store.spark, args.store).read()
+    else:
+        rows = Warehouse(store, args.store).read_sorted(name)
+    _emit(rows, args)
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run a report, audit or model on a store or any other data folder."""
-    _emit(available_queries()[args.name](build_session(args.master), args.data_dir), args)
+    query = available_queries()[args.name]
+    options = parse_options(query, args.set)
+    _emit(query(build_session(args.master), args.data_dir, **options), args)
 
 
 def _list(_: argparse.Namespace) -> None:
-    """List the names that the query command takes."""
+    """List the names and options that the query command takes."""
     for name, query in available_queries().items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        options = f" Options: {', '.join(query_options(query))}." if query_options(query) else ""
+        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}{options}")
 
 
 def _store(args: argparse.Namespace) -> EventStore:
@@ -143,9 +161,10 @@ def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _verdict(outcome: QualityOutcome) -> int:
-    if not outcome.passed:
-        outcome.report.where("NOT passed").show(outcome.failed_checks, truncate=False)
-    return int(not outcome.passed)
+    if outcome.passed:
+        return 0
+    outcome.report.where("NOT passed").show(outcome.failed_checks, truncate=False)
+    return FAULTY_DATA
 
 
 def _instant(text: str) -> datetime:
@@ -190,9 +209,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "store")
     refresh.add_argument("mart", choices=INCREMENTAL_MARTS)
     refresh.add_argument("--until", type=_instant, help="merge only events ingested before this time (UTC)")
-    command("follow", _follow, "store", options=pace).add_argument("table", choices=[*LIVE_TABLES, CHURN_ALERTS])
-    command("show", _show, "store", options=output).add_argument("mart", choices=MARTS)
+    command("follow", _follow, "store", options=pace).add_argument("table", choices=LIVE)
+    stored = [*MARTS, *[f"incremental/{name}" for name in INCREMENTAL_MARTS], *[f"live/{name}" for name in LIVE]]
+    command("show", _show, "store", options=output).add_argument("table", choices=stored)
     query = command("query", _query, "data_dir", options=output)
     query.add_argument("name", choices=available_queries(), metavar="name")
+    query.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="e.g. cutoff=2025-04-01")
     command("list", _list)
     return parser

@@ -43,7 +43,7 @@ CHARGE_NEEDS = (*INVOICE_NEEDS, "amount_usd")
 
 def loadable(rows: DataFrame, needs: Sequence[str]) -> DataFrame:
     """One complete row per id. Should rows with one id ever differ, the same one is chosen in every run."""
-    return first_per_key(rows.dropna(subset=list(needs)), needs[:1], rows.columns)
+    return first_per_key(rows.dropna(subset=list(needs)), needs[:1], order=())
 
 
 def unloadable(rows: DataFrame, needs: Sequence[str]) -> DataFrame:
@@ -54,8 +54,7 @@ def unloadable(rows: DataFrame, needs: Sequence[str]) -> DataFrame:
 
 def subscription_events(subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
     """One ``subscription_created`` event per subscription, with the customer's channel and country in its payload."""
-    origin = ["channel", "country"]
-    origins = first_per_key(customers.select("customer_id", *origin), ["customer_id"], origin)
+    origins = first_per_key(customers.select("customer_id", "channel", "country"), ["customer_id"], order=())
     rows = lookup_join(subscriptions, origins, ["customer_id"], "left", spread_by="subscription_id")
     payload = to_payload("subscription_id", "customer_id", "plan_id", "start_date", "channel", "country")
     return _events(rows, BILLING_LOG, SUBSCRIPTION_CREATED, ["subscription_id"], utc_midnight("start_date"), payload)

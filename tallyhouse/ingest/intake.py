@@ -115,5 +115,8 @@ def _receipts(**deliveries: DataFrame) -> DataFrame:
 def _keep_receipts(store: EventStore, log: EventLog, receipts: DataFrame, ingested_ts: datetime) -> DataFrame:
     path = f"{store.root}/receipts/{log.name}/run={ingested_ts:%Y%m%dT%H%M%S%f}"
     receipts.write.parquet(path)
-    logger.info("%s: the receipts of accepted and refused batches are in %s", log.name, path)
-    return store.spark.read.schema(receipts.schema).parquet(path)
+    kept = store.spark.read.schema(receipts.schema).parquet(path)
+    totals = receipt_totals(kept)
+    level = logging.WARNING if totals["refused_batches"] else logging.INFO
+    logger.log(level, "%s: %s; the receipts are in %s", log.name, totals, path)
+    return kept

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.entities.cleaning import invoice_failed
 from tallyhouse.functions.numbers import ratio, total_usd
 from tallyhouse.marts.invoices import billed_rows, invoice_payments, join_invoices, lost_rows
+from tallyhouse.operators.monthly import in_other_month
 from tallyhouse.schemas import AMOUNT_TOTAL
 from tallyhouse.session import materialize
 
@@ -22,8 +23,7 @@ def _split_amounts(classes: dict[str, Column]) -> list[Column]:
     return [total_usd("amount_usd").alias("billed_usd"), *parts]
 
 
-def retry_revenue_split(billing: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each month's billed revenue as paid first time, paid after retries, lost and still open."""
+def _months_by_outcome(billing: DataFrame, payments: DataFrame, *extra_aggregates: Column) -> DataFrame:
     classes = {
         "paid_first_time_usd": F.col("paid") & (F.zeroifnull("max_attempts") <= 1),
         "paid_after_retry_usd": F.col("paid"),
@@ -31,8 +31,44 @@ def retry_revenue_split(billing: DataFrame, payments: DataFrame) -> DataFrame:
         "open_usd": F.lit(True),
     }
     rows = join_invoices(billed_rows(billing), invoice_payments(payments), "left")
-    months = rows.groupBy("month").agg(*_split_amounts(classes))
-    return months.withColumn("retry_share", ratio("paid_after_retry_usd", "billed_usd"))
+    return rows.groupBy("month").agg(*_split_amounts(classes), *extra_aggregates)
+
+
+def retry_revenue_split(billing: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each month's billed revenue as paid first time, paid after retries, lost and still open."""
+    return _months_by_outcome(billing, payments).withColumn("retry_share", ratio("paid_after_retry_usd", "billed_usd"))
+
+
+def growth_attribution(billing: DataFrame, payments: DataFrame) -> DataFrame:
+    """Why each invoice month's paid revenue differs from that of the month before, in four parts that add up.
+
+    Paid revenue is customers, times billing per customer, times the shares paid at once and after retries. These are
+    moved to their new values in that order, and each is credited with the difference that it makes. The parts are
+    null if nothing was billed the month before.
+    """
+    measures = ["customers", "billed_usd", "paid_first_time_usd", "paid_after_retry_usd", "collected_usd"]
+    months = (
+        _months_by_outcome(billing, payments, F.count_distinct("customer_id").alias("customers"))
+        .withColumn("collected_usd", (F.col("paid_first_time_usd") + F.col("paid_after_retry_usd")).cast(AMOUNT_TOTAL))
+        .withColumn("now", F.struct(*measures))
+        .withColumn("was", in_other_month("now", -1))
+    )
+    billing_growth = ratio("now.billed_usd", "was.billed_usd")
+    customer_growth = F.when(billing_growth.isNotNull(), ratio("now.customers", "was.customers"))
+    collected_before = F.col("was.collected_usd")
+
+    def beyond_billing_growth(paid: str) -> Column:
+        return F.col(f"now.{paid}") - F.col(f"was.{paid}") * billing_growth
+
+    return months.select(
+        "month",
+        "collected_usd",
+        (F.col("collected_usd") - collected_before).cast(AMOUNT_TOTAL).alias("change_usd"),
+        (collected_before * (customer_growth - 1)).alias("from_customers_usd"),
+        (collected_before * (billing_growth - customer_growth)).alias("from_spend_usd"),
+        beyond_billing_growth("paid_first_time_usd").alias("from_first_attempts_usd"),
+        beyond_billing_growth("paid_after_retry_usd").alias("from_retries_usd"),
+    )
 
 
 def recoverable_revenue(billing: DataFrame, payments: DataFrame, recovery_rate: float = 1.0) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.insights import estimates, failures, leakage, retries, revenue, risk, timelines, usage
+from tallyhouse.insights import estimates, failures, leakage, lifecycle, retries, revenue, risk, timelines, usage
 from tallyhouse.marts.staging import StagedLogs
 from tallyhouse.marts.warehouse import PLAN_MONTH, compute_mart
 from tallyhouse.session import new_work_folder
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.versioned import VersionedTable
 
 
@@ -47,6 +47,12 @@ def retry_revenue_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return leakage.retry_revenue_split(logs.billing, logs.payments)
 
 
+def growth_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether paid revenue grows through more customers, higher spend, better first attempts or retries."""
+    logs = StagedLogs(spark, data_dir)
+    return leakage.growth_attribution(logs.billing, logs.payments)
+
+
 def recoverable_revenue(spark: SparkSession, data_dir: str, recovery_rate: float = 1.0) -> DataFrame:
     """The revenue that could be won back from lost invoices, per month and plan."""
     logs = StagedLogs(spark, data_dir)
@@ -149,6 +155,17 @@ def cancel_intent_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.cancel_intent_survival(logs.billing, logs.product)
 
 
+def cancellation_warnings(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
+    """How many of each month's cancellations a payment failure or cancel intent foretold, and how early."""
+    logs = StagedLogs(spark, data_dir)
+    return lifecycle.cancellation_warnings(logs.billing, logs.payments, logs.product, days)
+
+
+def plan_change_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly upgrades and downgrades between plans, and what they do to list revenue."""
+    return lifecycle.plan_change_flows(*read_tables(spark, data_dir, "billing_events", "plan_prices").values())
+
+
 def engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers, sessions and feature use per month."""
     return usage.engagement_trend(compute_mart(spark, data_dir, "engagement"))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,17 +17,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's lowest row in ``order``. Select the needed columns first: all of them are shuffled."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, F.min)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's highest row in ``order``. Select the needed columns first: all of them are shuffled."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, F.max)
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
+    # The remaining columns break ties, so a retried task cannot choose differently.
+    compared = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
+    chosen = rows.groupBy(*keys).agg(pick(F.struct(*compared)).alias("_row"))
     return chosen.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])

@@ -36,9 +36,9 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     in_use = {column for columns in FOREIGN_KEYS.values() for column in columns}
     known = _ids(tables, {table: (column,) for table, column in ENTITY_IDS.items() if column in in_use})
-    keys = ["table_name", "column_name", "missing_id"]
-    used = _ids(tables, FOREIGN_KEYS).groupBy(*keys).agg(F.count("*").alias("referring_rows"))
-    return used.join(known, ["column_name", "missing_id"], "left_anti").select(*keys, "referring_rows")
+    id_of = ["column_name", "missing_id"]
+    used = _ids(tables, FOREIGN_KEYS).groupBy("table_name", *id_of).agg(F.count("*").alias("referring_rows"))
+    return used.join(known.select(*id_of).distinct(), id_of, "left_anti").select(*used.columns)
 
 
 def _first_that_applies(findings: Mapping[str, Column]) -> Column:

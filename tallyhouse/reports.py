@@ -1,7 +1,8 @@
 """Every query that runs on a data folder, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from importlib import import_module
 from types import ModuleType
 
@@ -23,3 +24,26 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The queries of all packages."""
     modules = [import_module(f"tallyhouse.{package}.queries") for package in _PACKAGES]
     return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def query_options(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """A query's optional parameters and their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def parse_options(query: Callable[..., DataFrame], assignments: Iterable[str]) -> dict[str, object]:
+    """Turn ``name=value`` texts into a query's arguments, typed like their defaults. Lists are comma-separated."""
+    defaults, options = query_options(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} has no option {name}; it has: {', '.join(defaults) or 'none'}.")
+        options[name] = _parse_like(defaults[name], text)
+    return options
+
+
+def _parse_like(default: object, text: str) -> object:
+    if isinstance(default, tuple):
+        return tuple(_parse_like(default[0], part) for part in text.split(","))
+    return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)

@@ -6,6 +6,8 @@ from threading import RLock
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.folders import Folder
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -31,7 +33,7 @@ class Catalog:
             with self.lock:
                 files.createOrReplaceTempView(name)
             return
-        table, location = self.qualified(name), _literal(path)
+        table, location = self.qualified(name), _literal(Folder(self.spark, path).absolute_path())
         layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)}")
         self.spark.sql(

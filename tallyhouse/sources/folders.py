@@ -16,6 +16,10 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._location).toString()
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._location)

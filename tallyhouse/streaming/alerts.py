@@ -38,7 +38,8 @@ def alert_table(spark: SparkSession, root: str) -> InsertOnlyTable:
 def start_churn_alerts(spark: SparkSession, data_dir: str, root: str, pace: Pace = Pace()) -> StreamingQuery:
     """Follow the payment and product logs in ``data_dir``, keeping the alerts and the checkpoint under ``root``.
 
-    The stream emits a customer-month again whenever it gets another event; the table takes only the first.
+    The stream emits a customer-month again whenever it gets another event; the table takes only the first. An alert
+    is never revised, so its ``known_ts`` is exact as long as each log's files appear in the order of ingestion.
     """
     alerts = alert_table(spark, root).create()
     logs = [stream_table(spark, data_dir, log.name, pace.files_per_batch) for log in (PAYMENT_LOG, PRODUCT_LOG)]

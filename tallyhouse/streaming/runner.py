@@ -21,7 +21,7 @@ _settings_lock = Lock()
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is cut into micro-batches, which never changes its result.
+    """How a stream is cut into micro-batches.
 
     With an ``interval`` such as "1 minute" the stream runs until it is stopped; without one it takes what is there
     and ends. ``files_per_batch`` limits how many files of each input one micro-batch reads.

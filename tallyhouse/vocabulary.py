@@ -1,6 +1,8 @@
 """Event names and outcome values. They match exactly; the logs accept other names, which the models ignore."""
 
 SUBSCRIPTION_CREATED = "subscription_created"
+SUBSCRIPTION_CANCELLED = "subscription_cancelled"
+PLAN_CHANGED = "plan_changed"
 INVOICE_CREATED = "invoice_created"
 
 PAYMENT_ATTEMPTED = "payment_attempted"

@@ -97,7 +97,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ]
 
     billing_names = ["invoice_created"] * 6 + ["subscription_created"] * 2 + ["Invoice_Created", "payment_failed"]
-    billing = log(billing_names, 250, plan_id=PLANS, amount_usd=AMOUNTS)
+    billing_names += ["plan_changed", "subscription_cancelled"]
+    billing = log(billing_names, 300, plan_id=PLANS, old_plan_id=PLANS[:5], new_plan_id=PLANS[2:6], amount_usd=AMOUNTS)
     for row in random.sample(billing, 30):
         row[pick(["invoice_id", "subscription_id"])] = None
     return {

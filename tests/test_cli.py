@@ -1,7 +1,11 @@
 """A day's work done through the command line."""
 
-from tallyhouse.cli import main
-from tallyhouse.reports import available_queries
+from datetime import date
+
+import pytest
+
+from tallyhouse.cli import FAULTY_DATA, main
+from tallyhouse.reports import available_queries, parse_options
 from tallyhouse.schemas import ENTITY_SCHEMAS
 from tallyhouse.sources.entity_files import write_entity_file
 from tallyhouse.sources.tables import read_table
@@ -18,14 +22,37 @@ def test_from_raw_files_to_a_report(spark, data_root, tmp_path, capsys):
     assert main(["bootstrap", store]) == 0
     assert main(["load-billing", store, base]) == 0
     assert main(["load-payments", store, f"{base}/invoices.csv"]) == 0
-    assert main(["ingest", store, "product", data]) == 1
+    assert main(["ingest", store, "product", data]) == FAULTY_DATA
     assert "refused batches: " in capsys.readouterr().out
     assert main(["build", store]) == 0
 
     all_pass = all(run_sql("{{quality_report}}", store)["passed"].to_pylist())
-    assert main(["check", store]) == (0 if all_pass else 1)
-    assert main(["query", store, "executive_kpis", "--output", report]) == 0
-    assert_same_rows(spark.read.parquet(report), run_sql("{{executive_kpis}}", store))
+    assert main(["check", store]) == (0 if all_pass else FAULTY_DATA)
+    assert main(["query", store, "highest_risk_customers", "--set", "top=5", "--output", report]) == 0
+    assert_same_rows(spark.read.parquet(report), run_sql("FROM {{highest_risk_customers}} WHERE risk_rank <= 5", store))
+
+
+@pytest.mark.parametrize(("job", "table"), [("refresh", "incremental/customer_360"), ("follow", "live/engagement")])
+def test_tables_that_are_kept_current_can_be_exported(spark, data_root, tmp_path, job, table):
+    store, export, name = str(tmp_path / "store"), str(tmp_path / "export"), table.split("/")[1]
+    assert main(["bootstrap", store, "--history", str(data_root / "sf0.001")]) == 0
+    assert main([job, store, name]) == 0
+    assert main(["show", store, table, "--output", export]) == 0
+    assert_same_rows(spark.read.parquet(export).drop("last_load"), run_sql("{{" + name + "}}", store))
+
+
+def test_a_mart_that_was_never_built_is_a_usage_error(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["show", str(tmp_path), "engagement"])
+    assert "has not been built yet" in capsys.readouterr().err
+
+
+def test_options_are_typed_like_their_defaults():
+    queries = available_queries()
+    assert parse_options(queries["cap_users"], ["caps=5,10", "seed=1"]) == {"caps": (5, 10), "seed": 1}
+    assert parse_options(queries["clean_customers"], ["as_of=2025-03-31"]) == {"as_of": date(2025, 3, 31)}
+    with pytest.raises(ValueError, match="no option colour"):
+        parse_options(queries["cap_users"], ["colour=red"])
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

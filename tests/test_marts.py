@@ -1,5 +1,6 @@
 """The marts on a small ledger whose results were worked out by hand, and how the warehouse stores them."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -128,7 +129,7 @@ def test_null_plans_sort_last(spark, tmp_path):
 
 @pytest.mark.parametrize("database", [None, "growing"])
 def test_views_show_new_events_at_once_and_marts_after_a_rebuild(spark, ledger, tmp_path, database):
-    store = EventStore(spark, str(tmp_path / "it's here"), database).create_logs()
+    store = EventStore(spark, os.path.relpath(tmp_path / "it's here"), database).create_logs()
     warehouse = Warehouse(store, store.root).build(["revenue_monthly"])
 
     def rows_in(name):
