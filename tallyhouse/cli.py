@@ -22,7 +22,7 @@ from tallyhouse.reports import available_queries, parse_options, query_options
 from tallyhouse.schemas import BILLING_LOG, PAYMENT_LOG, PRODUCT_LOG
 from tallyhouse.session import build_session
 from tallyhouse.sources.event_store import EventStore
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import FORMAT_OPTIONS, read_table
 from tallyhouse.streaming.alerts import CHURN_ALERTS, alert_table, start_churn_alerts
 from tallyhouse.streaming.ingest import start_ingest
 from tallyhouse.streaming.live_tables import LIVE_TABLES
@@ -75,14 +75,15 @@ def _load_payments(args: argparse.Namespace) -> None:
 def _ingest(args: argparse.Namespace) -> int:
     """Submit an inbox to its log in all-or-nothing batches."""
     store, log = _store(args), LOGS[args.log]
-    totals = receipt_totals(ingest_batches(store, log, read_table(store.spark, args.inbox_dir, log.inbox_name)))
+    deliveries = read_table(store.spark, args.inbox_dir, log.inbox_name, args.format)
+    totals = receipt_totals(ingest_batches(store, log, deliveries))
     print(", ".join(f"{name.replace('_', ' ')}: {count}" for name, count in totals.items()))
     return FAULTY_DATA if totals["refused_batches"] else 0
 
 
 def _stream_ingest(args: argparse.Namespace) -> None:
     """Append an inbox's deliveries to its log as they arrive."""
-    start_ingest(_store(args), LOGS[args.log], args.inbox_dir, _pace(args)).awaitTermination()
+    start_ingest(_store(args), LOGS[args.log], args.inbox_dir, _pace(args), args.format).awaitTermination()
 
 
 def _build(args: argparse.Namespace) -> None:
@@ -203,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     for ingest in command("ingest", _ingest, "store"), command("stream-ingest", _stream_ingest, "store", options=pace):
         ingest.add_argument("log", choices=LOGS)
         ingest.add_argument("inbox_dir", help="data folder with the log's inbox")
+        ingest.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     command("build", _build, "store").add_argument("--mart", action="append", choices=MARTS, help="by default all")
     command("check", _check, "store")
     command("run", _run, "store", "entity_dir").add_argument("--product-dir", help="data folder with product events")

@@ -27,8 +27,11 @@ class Bounds:
     high: float
     decimals: int = 0
 
+    def bounded(self, column: str) -> Column:
+        return clamp(nan_to_null(column), self.default, self.low, self.high)
+
     def enforce(self, column: str) -> Column:
-        value = F.bround(clamp(nan_to_null(column), self.default, self.low, self.high), self.decimals)
+        value = F.bround(self.bounded(column), self.decimals)
         return value if self.decimals else value.cast("int")
 
 

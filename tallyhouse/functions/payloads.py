@@ -11,6 +11,8 @@ _PLAIN_CHARACTERS = r'(?>[^"\\\x00-\x1f]*)'
 _ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
 _STRING = f'"{_PLAIN_CHARACTERS}(?:{_ESCAPE}{_PLAIN_CHARACTERS})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Valid with and without quotes. Only within quotes does its space survive parsing, which tells strings from numbers.
+_PLACEHOLDER = " 0"
 
 
 def is_json(text: Column) -> Column:
@@ -47,14 +49,13 @@ def payload_text(payload: Column, key: str) -> Column:
 
 
 def payload_shape(payload: Column) -> Column:
-    """The payload with every string value as ``""`` and every number as ``0``.
+    """The payload with the content of every string value and number replaced by one placeholder.
 
     Keys, types and validity are kept, so millions of payloads collapse into a few shapes that are parsed once each.
     """
-    other = r'[^"]*+'
-    key = rf"{_STRING}\s*+:"
-    without_text = F.regexp_replace(payload, rf"\G({other}(?:{key}{other})*+){_STRING}", '$1""')
-    return F.regexp_replace(without_text, rf'\G((?:[^"\d-]++|{_STRING})*+){_NUMBER}(?=[\s,\]}}])', "$10")
+    keys_and_punctuation = rf'(?:[^"\d-]++|{_STRING}\s*+:)*+'
+    value = rf'(?=(")){_STRING}|{_NUMBER}(?=[\s,\]}}])'
+    return F.regexp_replace(payload, rf"\G({keys_and_punctuation})(?:{value})", f"$1$2{_PLACEHOLDER}$2")
 
 
 def shape_entries(shape: Column) -> Column:
@@ -64,7 +65,7 @@ def shape_entries(shape: Column) -> Column:
         value = entry["value"]
         json_type = (
             F.when(value.isNull(), "null")
-            .when(value == "", "string")
+            .when(value == _PLACEHOLDER, "string")
             .when(value.isin("true", "false"), "boolean")
             .when(value.startswith("{"), "object")
             .when(value.startswith("["), "array")

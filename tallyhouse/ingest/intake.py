@@ -3,9 +3,7 @@
 Every step is idempotent, so a job that stopped anywhere is repaired by running it again.
 """
 
-import json
 import logging
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 
 def quarantine(store: EventStore, log: EventLog) -> InsertOnlyTable:
-    """The log's rejected deliveries, whole and with their problems, by the month in which they arrived."""
+    """The log's rejected deliveries, whole and with their problems. An inbox must never reuse a delivery id."""
     schema = StructType([*log.inbox_schema, PROBLEMS, StructField("received_month", DATE)])
     path = f"{store.root}/quarantine/{log.name}"
     return InsertOnlyTable(store.spark, path, schema, ["delivery_id"], "received_month")
@@ -45,7 +43,7 @@ def ingest_events(store: EventStore, log: EventLog, deliveries: DataFrame) -> No
     refused = quarantine_rejects(store, gate, deliveries).count()
     if refused:
         logger.warning("%s: %d deliveries were refused and quarantined", log.name, refused)
-    store.append(log, _first_deliveries(gate.valid(deliveries)))
+    store.append(log, first_deliveries(gate.valid(deliveries)))
 
 
 def ingest_batches(store: EventStore, log: EventLog, deliveries: DataFrame) -> DataFrame:
@@ -59,9 +57,9 @@ def ingest_batches(store: EventStore, log: EventLog, deliveries: DataFrame) -> D
     rejected = quarantine_rejects(store, gate, deliveries)
     refused_batches = rejected.select("batch_id").distinct()
     accepted = lookup_join(deliveries, refused_batches, ["batch_id"], "left_anti", spread_by="delivery_id")
-    offered = _first_deliveries(gate.typed(accepted))
+    offered = first_deliveries(gate.typed(accepted))
     ingested_ts = store.append(log, offered)
-    inserted = offered.join(_written(store, log, ingested_ts), "event_id")
+    inserted = offered.join(store.appended_at(log, ingested_ts).select("event_id"), "event_id")
     receipts = _receipts(submitted=deliveries, invalid=rejected, inserted=inserted)
     return _keep_receipts(store, log, receipts, ingested_ts)
 
@@ -72,33 +70,8 @@ def receipt_totals(receipts: DataFrame) -> dict[str, int]:
     return receipts.agg(*fates, F.count_if(~F.col("accepted")).alias("refused_batches")).first().asDict()
 
 
-def submit_event(store: EventStore, log: EventLog, event: Mapping[str, object]) -> bool:
-    """Add one event given as Python values, such as a correction by hand, and return whether its id was new.
-
-    An invalid event raises ``ValueError``. Each call reads the log's ids, so anything in bulk belongs in an inbox.
-    """
-    if unknown := set(event) - set(log.event_columns):
-        raise ValueError(f"{log.name} takes no {', '.join(sorted(unknown))}.")
-    as_text = {name: _as_text(event.get(name)) for name in log.inbox_schema.names}
-    delivery = store.spark.createDataFrame([as_text], log.inbox_schema)
-    gate = Gate(log, repair_nan=False)
-    if rejected := gate.rejected(delivery).first():
-        raise ValueError(", ".join(f"{fault.column_name} is {fault.problem}" for fault in rejected.problems))
-    return not _written(store, log, store.append(log, gate.typed(delivery))).isEmpty()
-
-
-def _as_text(value: object) -> str | None:
-    if isinstance(value, Mapping):
-        return json.dumps(value, default=str)
-    return None if value is None else str(value)
-
-
-def _written(store: EventStore, log: EventLog, ingested_ts: datetime) -> DataFrame:
-    """The ids that one append added, read from the log itself so that no count can claim more than was written."""
-    return store.read_ingested(log, ingested_ts, ingested_ts + datetime.resolution).select("event_id")
-
-
-def _first_deliveries(events: DataFrame) -> DataFrame:
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """The earliest delivery of each event id, stored so that appending it does not validate it again."""
     return materialize(first_per_key(events, ["event_id"], ["delivery_id"]))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import ratio, total_usd, usd_or_zero
 from tallyhouse.functions.times import month_number
 from tallyhouse.marts.customers import activity_counters, customer_events
-from tallyhouse.marts.invoices import billed_rows, settlement_months
+from tallyhouse.marts.invoices import billed_rows, invoice_months
 from tallyhouse.operators.grouping import union_all
 from tallyhouse.operators.monthly import fill_missing_months, in_other_month
 from tallyhouse.schemas import AMOUNT_TOTAL
@@ -25,8 +25,14 @@ def executive_kpis(billing: DataFrame, payments: DataFrame, product: DataFrame)
         F.count_if(F.col("invoice_events") > 0).alias("paying_customers"),
         ratio(F.count_if(F.col("cancel_intents") > 0) * 100, F.count("*")).alias("cancel_intent_rate_pct"),
     )
-    payment_figures = settlement_months(payments).agg(
-        ratio(F.sum(F.size("failed_in")) * 100, F.sum(F.size("settled_in"))).alias("payment_failure_rate_pct"),
+    charged = invoice_months(payments).groupBy("invoice_id")
+    invoices = charged.agg(
+        F.count_if("failed").alias("failed_months"),
+        F.count_if(F.col("paid") | F.col("failed")).alias("settled_months"),
+        F.max("max_attempts").alias("max_attempts"),
+    )
+    payment_figures = invoices.agg(
+        ratio(F.sum("failed_months") * 100, F.sum("settled_months")).alias("payment_failure_rate_pct"),
         F.avg("max_attempts").alias("avg_payment_attempts"),
     )
     names = ["total_revenue_usd", "paying_customers", *payment_figures.columns, "cancel_intent_rate_pct"]

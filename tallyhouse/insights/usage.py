@@ -25,7 +25,8 @@ def session_summary(product: DataFrame) -> DataFrame:
     feature = F.when(named(FEATURE_USED), F.col("feature_name"))
     first_ts, last_ts = F.min("event_ts"), F.max("event_ts")
     events = product.where(named(*USAGE_EVENTS) & F.isnotnull("session_id"))
-    return events.groupBy("customer_id", "user_id", "session_id").agg(
+    # This aggregation sorts by its keys, which is fastest with the most distinctive one first.
+    sessions = events.groupBy("session_id", "user_id", "customer_id").agg(
         first_ts.alias("first_ts"),
         last_ts.alias("last_ts"),
         (micros_between(first_ts, last_ts) / MICROS_PER_SECOND).alias("duration_seconds"),
@@ -34,6 +35,7 @@ def session_summary(product: DataFrame) -> DataFrame:
         F.count_distinct(feature).alias("distinct_features"),
         F.min_by(feature, F.when(feature.isNotNull(), F.struct(*EVENT_ORDER))).alias("first_feature"),
     )
+    return sessions.select("customer_id", "user_id", "session_id", *sessions.columns[3:])
 
 
 def feature_adoption(product: DataFrame) -> DataFrame:

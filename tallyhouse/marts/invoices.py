@@ -63,17 +63,14 @@ def invoice_outcomes(payments: DataFrame) -> DataFrame:
     return invoice_payments(payments).withColumn("outcome", outcome).drop("paid", "failed")
 
 
-def settlement_months(payments: DataFrame) -> DataFrame:
-    """Per invoice: its highest attempt, and the months in which it was paid, failed, and either of the two.
-
-    These sets are bounded by the calendar however many events an invoice has, so one shuffle of the log suffices.
-    """
-    invoices = payments.where(named(*CHARGE_EVENTS)).groupBy("invoice_id")
-    return invoices.agg(
+def invoice_months(payments: DataFrame) -> DataFrame:
+    """Per invoice and month of its events: the highest attempt, and whether it was ``paid`` and ``failed`` then."""
+    months = payments.where(named(*CHARGE_EVENTS)).groupBy("invoice_id", event_month())
+    return months.agg(
         highest_attempt().alias("max_attempts"),
-        F.collect_set(F.when(named(PAYMENT_SUCCEEDED), event_month())).alias("paid_in"),
-        F.collect_set(F.when(named(PAYMENT_FAILED), event_month())).alias("failed_in"),
-    ).withColumn("settled_in", F.array_union("paid_in", "failed_in"))
+        F.bool_or(named(PAYMENT_SUCCEEDED)).alias("paid"),
+        F.bool_or(named(PAYMENT_FAILED)).alias("failed"),
+    )
 
 
 def lost_invoices(payments: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """The payment marts. Despite its name, ``failure_rate_pct`` is an unrounded fraction from 0 to 1 in all three."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.events import event_month, gateway_reason, named
 from tallyhouse.functions.numbers import ratio, rounded_ratio, total_count
-from tallyhouse.marts.invoices import billed_rows, settled_rows, settlement_months
+from tallyhouse.marts.invoices import billed_rows, invoice_months, settled_rows
 from tallyhouse.vocabulary import PAYMENT_FAILED, TERMINAL_EVENTS
 
 
@@ -37,13 +37,10 @@ def payment_reliability(payments: DataFrame) -> DataFrame:
     An invoice counts in every month in which it has a terminal event, and can count as both paid and failed. Its
     attempts are those of all time.
     """
-    month = F.col("month")
-    invoice_months = (
-        settlement_months(payments)
-        .withColumn("month", F.explode("settled_in"))
-        .withColumns({"paid": F.array_contains("paid_in", month), "failed": F.array_contains("failed_in", month)})
-    )
-    return reliability_measures(reliability_counters(invoice_months, "month"))
+    # At most one row per calendar month in this window, however many events an invoice has.
+    attempts_ever = F.max("max_attempts").over(Window.partitionBy("invoice_id"))
+    settled = invoice_months(payments).withColumn("max_attempts", attempts_ever).where("paid OR failed")
+    return reliability_measures(reliability_counters(settled, "month"))
 
 
 def plan_reliability_counters(billing: DataFrame, payments: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ MISSING_LEVEL = "(none)"
 MAX_NEWTON_LEVELS = 500
 # Each step squares the error, so after a step this short the coefficients are good to about ten digits.
 TOLERANCE = 1e-5
-MAX_NEWTON_STEPS = 100
+MAX_NEWTON_STEPS = 500
 
 
 def failure_odds(invoices: DataFrame, max_newton_levels: int = MAX_NEWTON_LEVELS) -> DataFrame:

@@ -33,7 +33,7 @@ def _profiles(customers: DataFrame) -> DataFrame:
 
 def _profile_features() -> dict[str, Column]:
     """What is known about a customer at signup. Unknown customers get the cleaning rules' defaults."""
-    cleaned = {column: bounds.enforce(column) for column, bounds in CUSTOMER_BOUNDS.items()}
+    cleaned = {column: bounds.bounded(column) for column, bounds in CUSTOMER_BOUNDS.items()}
     return {
         "country": F.upper("country"),
         "channel": F.lower("channel"),

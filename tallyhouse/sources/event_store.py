@@ -70,6 +70,10 @@ class EventStore:
         self.restore(log, events.withColumn("ingested_ts", F.lit(now)))
         return now
 
+    def appended_at(self, log: EventLog, ingested_ts: datetime) -> DataFrame:
+        """What one ``append`` added, read from the log itself so that no count can claim more than was written."""
+        return self.read_ingested(log, ingested_ts, ingested_ts + datetime.resolution)
+
     def restore(self, log: EventLog, history: DataFrame) -> None:
         """Add the events whose id the log lacks, keeping their ``ingested_ts``.
 

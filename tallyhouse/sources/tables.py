@@ -1,18 +1,25 @@
-"""Data folders: one Parquet file or folder per table, called ``<table>.parquet``, read with its declared schema."""
+"""Data folders: one file or folder per table, called ``<table>.parquet``, read with its declared schema.
+
+An inbox may also be ``<table>.json``, with one delivery per line, which is what senders most easily write.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import TABLE_SCHEMAS
 
+# A line that is not JSON has no delivery id to be quarantined under, so it stops the job instead of vanishing.
+FORMAT_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
+
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    return f"{data_dir}/{name}.{file_format}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
     """The table's declared columns."""
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
+    rows = spark.read.load(table_path(data_dir, name, file_format), file_format, schema, **FORMAT_OPTIONS[file_format])
+    return rows.selectExpr(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -20,11 +27,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The table as a stream: the files that are there, oldest first, and then every file that is added."""
     # By default a file that arrives with a modification time over a week old would be skipped without a word.
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **FORMAT_OPTIONS[file_format])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.load(table_path(data_dir, f"{{{name}}}", file_format), file_format, TABLE_SCHEMAS[name])

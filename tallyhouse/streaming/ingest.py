@@ -12,7 +12,12 @@ from tallyhouse.streaming.runner import Pace, start_stream
 
 
 def start_ingest(
-    store: EventStore, log: EventLog, inbox_dir: str, pace: Pace = Pace(), checkpoint: str | None = None
+    store: EventStore,
+    log: EventLog,
+    inbox_dir: str,
+    pace: Pace = Pace(),
+    file_format: str = "parquet",
+    checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Follow the log's inbox in ``inbox_dir``, whose files must appear in the order of their deliveries.
 
@@ -20,6 +25,6 @@ def start_ingest(
     and even a replay from a fresh checkpoint adds nothing.
     """
     store.create_logs(log)
-    deliveries = stream_table(store.spark, inbox_dir, log.inbox_name, pace.files_per_batch)
-    checkpoint = checkpoint or f"{store.root}/checkpoints/{log.inbox_name}"
+    deliveries = stream_table(store.spark, inbox_dir, log.inbox_name, pace.files_per_batch, file_format)
+    checkpoint = checkpoint or f"{store.root}/checkpoints/{log.inbox_name}_{file_format}"
     return start_stream(deliveries, partial(ingest_events, store, log), checkpoint, pace)

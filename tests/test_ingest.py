@@ -1,11 +1,14 @@
-"""Batch and single-event ingestion. The broken deliveries are made up for the tests."""
+"""Ingestion in batches. The broken deliveries are made up for the tests."""
 
+import json
 from datetime import UTC, datetime
 
 import pytest
 
+from tallyhouse.cli import main
 from tallyhouse.ingest.history import bootstrap
-from tallyhouse.ingest.intake import ingest_batches, quarantine, receipt_totals, submit_event
+from tallyhouse.ingest.intake import ingest_batches, quarantine, receipt_totals
+from tallyhouse.ingest.manual import submit_events
 from tallyhouse.ingest.validation import Gate
 from tallyhouse.schemas import EVENT_LOGS, PAYMENT_LOG, PRODUCT_LOG
 from tallyhouse.sources.event_store import EventStore
@@ -73,15 +76,25 @@ def test_every_delivery_is_valid_or_rejected_but_never_both(spark, awkward_data,
     assert sorted(valid + rejected) == rows_of(inbox.select("delivery_id"))
 
 
-def test_a_single_event_is_inserted_once(spark, tmp_path):
+def test_events_given_as_python_values_are_inserted_once(spark, tmp_path):
     store = EventStore(spark, str(tmp_path)).create_logs()
     values = event("user_signed_up", "2024-03-01", event_ts=at("2024-03-01"), raw_payload={"seats": 3})
     signup = {column: values[column] for column in PRODUCT_LOG.event_columns if column in values}
 
-    assert [submit_event(store, PRODUCT_LOG, signup) for _ in range(2)] == [True, False]
+    assert [submit_events(store, PRODUCT_LOG, [signup, signup]) for _ in range(2)] == [1, 0]
+    with pytest.raises(ValueError, match="Event 1: user_id is missing"):
+        submit_events(store, PRODUCT_LOG, [signup | {"event_id": "valid"}, signup | {"user_id": None}])
+    with pytest.raises(ValueError, match="takes no colour"):
+        submit_events(store, PRODUCT_LOG, [signup | {"colour": "red"}])
     kept = store.read(PRODUCT_LOG.name).select("event_ts", "raw_payload")
     assert rows_of(kept) == [(at("2024-03-01"), '{"seats": 3}')]
-    with pytest.raises(ValueError, match="user_id is missing"):
-        submit_event(store, PRODUCT_LOG, signup | {"user_id": None})
-    with pytest.raises(ValueError, match="takes no colour"):
-        submit_event(store, PRODUCT_LOG, signup | {"colour": "red"})
+
+
+@pytest.mark.parametrize("command", ["ingest", "stream-ingest"])
+def test_an_inbox_of_json_lines_may_hold_plain_numbers_and_objects(store, tmp_path, command):
+    sent = delivery(1, 1, "json") | {"amount_usd": 4.005, "attempt_number": 2, "raw_payload": {"seats": [1, 2]}}
+    (tmp_path / "payment_inbox.json").write_text(json.dumps(sent) + "\n")
+    assert main([command, store.root, "payment", str(tmp_path), "--format", "json"]) == 0
+    (added,) = store.read(PAYMENT_LOG.name).where("event_id = 'json'").collect()
+    assert (str(added.amount_usd), added.attempt_number) == ("4.01", 2)
+    assert json.loads(added.raw_payload) == sent["raw_payload"]
