@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.ingest.history import bootstrap
 from tallyhouse.ingest.intake import ingest_batches, receipt_totals
@@ -158,7 +159,7 @@ def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show(SHOWN_ROWS, truncate=False)
+        rows.orderBy(*map(F.asc_nulls_last, args.order_by or rows.columns)).show(SHOWN_ROWS, truncate=False)
 
 
 def _verdict(outcome: QualityOutcome) -> int:
@@ -181,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for all rows as Parquet; without it the first rows are shown")
+    output.add_argument("--order-by", action="append", metavar="COLUMN", help="order of the shown rows")
     pace = argparse.ArgumentParser(add_help=False)
     pace.add_argument("--interval", help='keep running, e.g. every "1 minute"; without it, catch up and stop')
     pace.add_argument("--files-per-batch", type=int, help="most files of each input in one micro-batch")

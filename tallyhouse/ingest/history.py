@@ -22,7 +22,7 @@ def bootstrap(store: EventStore, history_dir: str, logs: Sequence[EventLog] = EV
 
 def working_copy(spark: SparkSession, data_dir: str, *logs: EventLog) -> EventStore:
     """A store in a work folder that starts with a data folder's logs, for trying an ingest without touching them."""
-    return bootstrap(EventStore(spark, new_work_folder(spark)), data_dir, logs or EVENT_LOGS)
+    return bootstrap(EventStore(spark, new_work_folder(spark), scratch=True), data_dir, logs or EVENT_LOGS)
 
 
 def log_inventory(store: EventStore) -> DataFrame:

@@ -14,8 +14,9 @@ from tallyhouse.sources.tables import read_table
 
 
 def bootstrap_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly inventory of a new store after bootstrapping it twice, which shows that nothing is doubled."""
-    return log_inventory(bootstrap(working_copy(spark, data_dir), data_dir))
+    """The monthly inventory of a new, published store after bootstrapping it twice, which must double nothing."""
+    store = bootstrap(EventStore(spark, new_work_folder(spark)), data_dir)
+    return log_inventory(bootstrap(store, data_dir))
 
 
 def _log_after_batches(spark: SparkSession, data_dir: str, log: EventLog) -> DataFrame:

@@ -23,11 +23,15 @@ _MONTH = StructField("ingest_month", DATE)
 
 @dataclass(frozen=True)
 class EventStore:
-    """The logs under ``root``. The layout is that of a data folder, so every report can read a store directly."""
+    """The logs under ``root``. The layout is that of a data folder, so every report can read a store directly.
+
+    Creating a log or adding to it also brings its name in SQL up to date, unless the store is a ``scratch`` one.
+    """
 
     spark: SparkSession
     root: str
     database: str | None = None
+    scratch: bool = False
 
     @property
     def catalog(self) -> Catalog:
@@ -37,7 +41,7 @@ class EventStore:
         """Create the given logs, or all three, where they are absent. Existing ones keep their rows."""
         for log in logs or EVENT_LOGS:
             self._table(log).create()
-            self.publish(log)
+            self._changed(log)
         return self
 
     def read(self, name: str) -> DataFrame:
@@ -81,7 +85,11 @@ class EventStore:
         """
         checked = history.selectExpr(*[_enforced(field) for field in log.schema])
         self._table(log).insert_new(checked.withColumn(_MONTH.name, utc_month("ingested_ts")))
-        self.publish(log)
+        self._changed(log)
+
+    def _changed(self, log: EventLog) -> None:
+        if not self.scratch:
+            self.publish(log)
 
     def _table(self, log: EventLog) -> InsertOnlyTable:
         schema = StructType([*log.schema, _MONTH])

@@ -9,6 +9,7 @@ from tallyhouse.cli import main
 from tallyhouse.ingest.history import bootstrap
 from tallyhouse.ingest.intake import ingest_batches, quarantine, receipt_totals
 from tallyhouse.ingest.manual import submit_events
+from tallyhouse.ingest.queries import ingest_payment_batch
 from tallyhouse.ingest.validation import Gate
 from tallyhouse.schemas import EVENT_LOGS, PAYMENT_LOG, PRODUCT_LOG
 from tallyhouse.sources.event_store import EventStore
@@ -68,6 +69,11 @@ def test_a_rerun_after_a_stop_adds_the_rest_and_then_nothing(store, inbox):
     assert quarantine(store, PAYMENT_LOG).read().count() == 1
 
 
+def test_a_trial_ingest_leaves_the_real_log_and_its_name_alone(spark, store, data):
+    assert ingest_payment_batch(spark, data).count() == len(FINAL_LOG)
+    assert spark.table(PAYMENT_LOG.name).count() == read_table(spark, data, PAYMENT_LOG.name).count() == 1
+
+
 @pytest.mark.parametrize("log", EVENT_LOGS, ids=lambda log: log.name)
 def test_every_delivery_is_valid_or_rejected_but_never_both(spark, awkward_data, log):
     inbox, gate = read_table(spark, awkward_data, log.inbox_name), Gate(log, repair_nan=True)
