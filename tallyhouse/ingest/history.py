@@ -9,7 +9,7 @@ from tallyhouse.functions.events import event_month
 from tallyhouse.operators.grouping import union_all
 from tallyhouse.schemas import EVENT_LOGS, EventLog
 from tallyhouse.session import new_work_folder, run_together
-from tallyhouse.sources.event_store import EventStore
+from tallyhouse.sources.event_store import EventStore, TrialStore
 from tallyhouse.sources.tables import read_table
 
 
@@ -20,9 +20,9 @@ def bootstrap(store: EventStore, history_dir: str, logs: Sequence[EventLog] = EV
     return store
 
 
-def working_copy(spark: SparkSession, data_dir: str, *logs: EventLog) -> EventStore:
+def trial_store(spark: SparkSession, data_dir: str, *logs: EventLog) -> EventStore:
     """A store in a work folder that starts with a data folder's logs, for trying an ingest without touching them."""
-    return bootstrap(EventStore(spark, new_work_folder(spark), scratch=True), data_dir, logs or EVENT_LOGS)
+    return TrialStore(spark, new_work_folder(spark), base_dir=data_dir).create_logs(*logs)
 
 
 def log_inventory(store: EventStore) -> DataFrame:

@@ -1,9 +1,9 @@
-"""What ingesting a data folder's inboxes does to its logs. The jobs run on a working copy of the logs."""
+"""What ingesting a data folder's inboxes does to its logs. New events are stored in a work folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest.history import bootstrap, log_inventory, working_copy
+from tallyhouse.ingest.history import bootstrap, log_inventory, trial_store
 from tallyhouse.ingest.intake import ingest_batches, quarantine, quarantine_rejects
 from tallyhouse.ingest.validation import Gate
 from tallyhouse.operators.grouping import union_all
@@ -20,7 +20,7 @@ def bootstrap_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_after_batches(spark: SparkSession, data_dir: str, log: EventLog) -> DataFrame:
-    store = working_copy(spark, data_dir, log)
+    store = trial_store(spark, data_dir, log)
     ingest_batches(store, log, read_table(spark, data_dir, log.inbox_name))
     return store.read(log.name).drop("ingested_ts")
 
@@ -42,7 +42,7 @@ def ingest_product_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch's receipt, and how many rows it added when it was submitted again, which must be none."""
-    store = working_copy(spark, data_dir)
+    store = trial_store(spark, data_dir)
 
     def audit(log: EventLog) -> DataFrame:
         inbox = read_table(spark, data_dir, log.inbox_name)

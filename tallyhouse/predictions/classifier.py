@@ -45,5 +45,10 @@ def fit_and_score(
         maxIter=50,
         tol=1e-4,
     )
-    scored = regression.fit(hasher.transform(training)).transform(hasher.transform(scoring))
+    # Fitting reads its input twice, and hashing is the dearest step.
+    encoded = hasher.transform(training).select("_features", "_label").persist()
+    try:
+        scored = regression.fit(encoded).transform(hasher.transform(scoring))
+    finally:
+        encoded.unpersist()
     return scored.select(*rows.columns, vector_to_array(F.col("_chances"))[1].alias(output))

@@ -5,7 +5,7 @@ shuffle however late its events are, and incremental jobs skip all older partiti
 promptly, Parquet's own statistics still skip most files for a filter on ``event_ts``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +25,12 @@ _MONTH = StructField("ingest_month", DATE)
 class EventStore:
     """The logs under ``root``. The layout is that of a data folder, so every report can read a store directly.
 
-    Creating a log or adding to it also brings its name in SQL up to date, unless the store is a ``scratch`` one.
+    Creating a log or adding to it also brings its name in SQL up to date.
     """
 
     spark: SparkSession
     root: str
     database: str | None = None
-    scratch: bool = False
 
     @property
     def catalog(self) -> Catalog:
@@ -51,8 +50,7 @@ class EventStore:
     def read_ingested(self, log: EventLog, since: datetime | None, until: datetime | None = None) -> DataFrame:
         """The events that were ingested from ``since`` up to but not including ``until``; None leaves an end open."""
         table = self._table(log)
-        partitioned = table.is_partitioned()
-        events = table.read() if partitioned else self.read(log.name).withColumn(_MONTH.name, utc_month("ingested_ts"))
+        events = table.read() if table.is_partitioned() else _with_month(self.read(log.name))
         stamp, month = F.col("ingested_ts"), F.col(_MONTH.name)
         if since:
             events = events.where((stamp >= F.lit(since)) & (month >= utc_month(F.lit(since))))
@@ -84,18 +82,45 @@ class EventStore:
         The ids in ``history`` must be unique. A missing required value fails the write before anything is stored.
         """
         checked = history.selectExpr(*[_enforced(field) for field in log.schema])
-        self._table(log).insert_new(checked.withColumn(_MONTH.name, utc_month("ingested_ts")))
+        self._table(log).insert_new(_with_month(checked))
         self._changed(log)
 
     def _changed(self, log: EventLog) -> None:
-        if not self.scratch:
-            self.publish(log)
+        self.publish(log)
 
     def _table(self, log: EventLog) -> InsertOnlyTable:
         schema = StructType([*log.schema, _MONTH])
         return InsertOnlyTable(self.spark, table_path(self.root, log.name), schema, ["event_id"], _MONTH.name)
 
 
+@dataclass(frozen=True, kw_only=True)
+class TrialStore(EventStore):
+    """A store whose logs start with those of the data folder ``base_dir``, which is neither copied nor changed.
+
+    Only new events are written under ``root``, so trying an ingest costs no more than running it.
+    """
+
+    base_dir: str
+
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.base_dir, name).unionByName(super().read(name))
+
+    def publish(self, log: EventLog) -> None:
+        """Make the log readable under its name, for this session only."""
+        with self.catalog.lock:
+            self.read(log.name).createOrReplaceTempView(log.name)
+
+    def _changed(self, log: EventLog) -> None:
+        """A trial leaves the names to the real logs unless it is asked to publish."""
+
+    def _table(self, log: EventLog) -> InsertOnlyTable:
+        return replace(super()._table(log), underlay=_with_month(read_table(self.spark, self.base_dir, log.name)))
+
+
+def _with_month(events: DataFrame) -> DataFrame:
+    return events.withColumn(_MONTH.name, utc_month("ingested_ts"))
+
+
 def _enforced(field: StructField) -> str:
     """Parquet enforces neither types nor NOT NULL, so the write does."""
     value = f"CAST({field.name} AS {field.dataType.simpleString()})"

@@ -20,7 +20,7 @@ class InsertOnlyTable:
     """A partitioned table with non-null unique ``keys``, in which the first write of a key wins.
 
     Inserting is idempotent, so a job that stopped half way is repaired by running it again. Parquet has no locks:
-    a table must have one writer at a time.
+    a table must have one writer at a time. The rows of ``underlay``, which are kept elsewhere, count as stored.
     """
 
     spark: SparkSession
@@ -28,6 +28,7 @@ class InsertOnlyTable:
     schema: StructType
     keys: Sequence[str]
     partition_by: str
+    underlay: DataFrame | None = None
 
     def create(self) -> "InsertOnlyTable":
         """Make the table, empty, if it is absent."""
@@ -35,7 +36,8 @@ class InsertOnlyTable:
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+        return rows if self.underlay is None else rows.unionByName(self.underlay)
 
     def is_partitioned(self) -> bool:
         """False for plain files that were exported by something else, which can be read but not added to."""
@@ -46,7 +48,7 @@ class InsertOnlyTable:
         entries = Folder(self.spark, self.path).names()
         if not self._all_partitions(entries):
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by}, so rows cannot be added to it.")
-        new_rows = self._without_stored(rows) if entries else rows
+        new_rows = self._without_stored(rows) if entries or self.underlay is not None else rows
         writer = new_rows.selectExpr(*self.schema.names).write.mode("append").partitionBy(self.partition_by)
         # All writes stage their files as attempt 0 by default, so a commit would also publish whatever a killed
         # application left there, and double those rows.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.ingest.history import working_copy
+from tallyhouse.ingest.history import trial_store
 from tallyhouse.schemas import BILLING_LOG, PAYMENT_LOG, PRODUCT_LOG, EventLog
 from tallyhouse.session import new_work_folder
 from tallyhouse.streaming import live_tables
@@ -11,7 +11,7 @@ from tallyhouse.streaming.ingest import start_ingest
 
 
 def _log_after_stream(spark: SparkSession, data_dir: str, log: EventLog) -> DataFrame:
-    store = working_copy(spark, data_dir, log)
+    store = trial_store(spark, data_dir, log)
     start_ingest(store, log, data_dir).awaitTermination()
     return store.read(log.name).drop("ingested_ts")
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.ingest.history import trial_store
 from tallyhouse.marts.staging import STAGE_BILLING
 from tallyhouse.marts.warehouse import MARTS, Warehouse, compute_mart
 from tallyhouse.quality.report import check_warehouse
@@ -145,6 +146,14 @@ def test_views_show_new_events_at_once_and_marts_after_a_rebuild(spark, ledger,
         assert rows_in("revenue_monthly") == 4
 
 
+def test_marts_can_be_built_on_a_trial_ingest(spark, ledger, tmp_path):
+    store = trial_store(spark, ledger, BILLING_LOG)
+    events = read_table(spark, ledger, BILLING_LOG.name)
+    store.append(BILLING_LOG, events.union(events.where("plan_id = 'TEAM'").withColumn("event_id", F.lit("resent"))))
+    mart = Warehouse(store, str(tmp_path)).build(["revenue_monthly"]).read_sorted("revenue_monthly")
+    assert as_lines(mart) == [*EXPECTED["revenue_monthly"][:3], "2024-02-01 TEAM 1 498.00 249.00"]
+
+
 def test_a_build_that_fails_leaves_the_last_mart_in_place(spark, warehouse, monkeypatch):
     mart = MARTS["engagement"]
 
