@@ -34,7 +34,9 @@ def running_totals(
     blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
 
     so_far = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    in_block = blocks.withColumns({name: total.over(so_far) for name, total in aggregates.items()})
+    # One task per block, of which there is one per file. Hashing would pile several into some tasks.
+    spread = blocks.repartitionById(max(len(blocks.inputFiles()), 1), "_block")
+    in_block = spread.withColumns({name: total.over(so_far) for name, total in aggregates.items()})
     # At most two rows per shuffle partition, whatever the size of the data.
     carried = F.broadcast(_carried_into_blocks(blocks, keys, aggregates))
     return (

@@ -52,7 +52,7 @@ def test_row_numbers_are_gapless_without_keys(spark):
 
 def test_row_numbers_spread_a_hot_key(skewed, configure):
     configure("spark.sql.shuffle.partitions", "32")
-    assert largest_partition_share(row_numbers(skewed, ["key"], ["id"], "number")) < 0.25
+    assert largest_partition_share(row_numbers(skewed, ["key"], ["id"], "number")) < 0.06
 
 
 @pytest.mark.parametrize("inclusive", [False, True])
