@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 16 * 2**20
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 SALTS = 2_048
@@ -38,9 +39,10 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], min_rows: int = HOT_K
     return HotKeys(columns, [row.key_hash for row in largest.collect()])
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark a narrow table for broadcast if it is counted to be small; a larger one is joined by shuffling."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a table for broadcast if its rows, measured as JSON, are small; a larger one is joined by shuffling."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= max_bytes else rows
 
 
 def lookup_join(
@@ -56,6 +58,8 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows.")
+    if any(facts.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise TypeError("Keys of different types hash differently, so the two sides would not be salted alike.")
     if hot is None:
         hot = find_hot_keys(facts, keys)
     if not hot:

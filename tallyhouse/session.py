@@ -2,15 +2,16 @@
 
 import re
 import tempfile
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_step_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("step_folders", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; sizing is left to the cluster's configuration."""
@@ -49,7 +52,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession) -> str:
     """Make a fresh folder inside the shared one. It, and nothing else, is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary_child(f"tallyhouse-{uuid.uuid4().hex}").path
+    folder = TemporaryFolder(Folder(spark, shared_folder(spark)))
+    if (made_in_step := _step_folders.get()) is not None:
+        made_in_step.append(folder)
+    return folder.path
+
+
+@contextmanager
+def self_contained_step() -> Iterator[None]:
+    """Remove, at the end of the block, the work folders that this thread made in it. No DataFrame may outlive it."""
+    made: list[TemporaryFolder] = []
+    token = _step_folders.set(made)
+    try:
+        yield
+    finally:
+        _step_folders.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

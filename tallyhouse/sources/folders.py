@@ -1,5 +1,6 @@
 """The few file operations that jobs need besides reading and writing tables, on any file system Spark can reach."""
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,15 +25,6 @@ class Folder:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._location)
 
-    def create_temporary_child(self, name: str) -> "Folder":
-        """Make a new folder in this one, to be removed when the application ends."""
-        location = self._inside(name)
-        if self._files.exists(location):
-            raise FileExistsError(f"{self.path} already holds {name}.")
-        self._files.mkdirs(location)
-        self._files.deleteOnExit(location)
-        return self.child(name)
-
     def names(self) -> list[str]:
         """What the folder holds, less the hidden entries that Spark skips; nothing if it is absent."""
         if not self._files.exists(self._location):
@@ -72,3 +64,19 @@ class Folder:
     @cached_property
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent``, and the only kind that is ever removed.
+
+    It goes when the application ends, or earlier on request.
+    """
+
+    def __init__(self, parent: Folder) -> None:
+        super().__init__(parent.spark, parent.child(f"tallyhouse-{uuid.uuid4().hex}").path)
+        self.create()
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -8,6 +8,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import self_contained_step
+
 # Without a watermark the state keeps every key, so it belongs on disk and not on the executors' heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,10 +38,16 @@ def start_stream(rows: DataFrame, write: Callable[[DataFrame], None], checkpoint
 
     After a stop the last micro-batch can be handed over again, so ``write`` must be idempotent.
     """
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        # A stream may run for months, so its intermediate results cannot wait for the application to end.
+        with self_contained_step():
+            write(batch)
+
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     with _state_on_disk(rows.sparkSession):
-        return writer.foreachBatch(lambda batch, _: write(batch)).start()
+        return writer.foreachBatch(write_batch).start()
 
 
 @contextmanager

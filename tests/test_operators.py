@@ -101,15 +101,17 @@ def test_lookup_join_finds_hot_keys_by_itself(spark):
     assert largest_partition_share(lookup_join(facts, spark.range(9).toDF("key"), ["key"], "left", "id")) < 0.2
 
 
-def test_joins_that_would_repeat_lookup_rows_are_refused(skewed):
+def test_joins_that_salt_would_falsify_are_refused(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed, skewed, ["key"], "full", "id")
+    with pytest.raises(TypeError):
+        lookup_join(skewed, skewed.selectExpr("int(key) AS key"), ["key"], "inner", "id")
 
 
-def test_only_tables_counted_to_be_small_are_broadcast(spark, skewed):
+def test_only_tables_measured_to_be_small_are_broadcast(spark, skewed):
     lookup = spark.range(10).toDF("key")
-    assert "Broadcast" in physical_plan(skewed.join(broadcast_if_small(lookup, max_rows=10), "key"))
-    assert "Broadcast" not in physical_plan(skewed.join(broadcast_if_small(lookup, max_rows=9), "key"))
+    assert "Broadcast" in physical_plan(skewed.join(broadcast_if_small(lookup, max_bytes=90), "key"))
+    assert "Broadcast" not in physical_plan(skewed.join(broadcast_if_small(lookup, max_bytes=89), "key"))
 
 
 def test_group_minimum_is_the_same_for_hot_and_ordinary_groups(skewed):

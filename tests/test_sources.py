@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import ENTITY_SCHEMAS, EVENT_LOGS, PAYMENT_LOG
-from tallyhouse.session import materialize, shared_folder
+from tallyhouse.session import materialize, self_contained_step, shared_folder
 from tallyhouse.sources import insert_only
 from tallyhouse.sources.entity_files import read_entity_file, write_entity_file
 from tallyhouse.sources.event_store import EventStore
@@ -140,7 +140,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_folder(session)
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    (tmp_path / "precious").mkdir()
-    with pytest.raises(FileExistsError):
-        Folder(spark, str(tmp_path)).create_temporary_child("precious")
+def test_a_step_removes_its_own_work_folders_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.session.shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "not ours").mkdir()
+    earlier = materialize(spark.range(3))
+    before = set(tmp_path.iterdir())
+    with self_contained_step():
+        assert materialize(earlier).count() == 3
+        assert len(set(tmp_path.iterdir()) - before) == 1
+    assert set(tmp_path.iterdir()) == before
+    assert earlier.count() == 3
