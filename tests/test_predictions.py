@@ -170,6 +170,24 @@ def test_clusters_count_correctly_and_ignore_the_layout(spark, awkward_data, con
     assert_same_rows(customer_behavior_clusters(logs.billing, logs.payments, logs.product, customers), first)
 
 
+@pytest.mark.parametrize(("active", "groups"), [("", {"ABC"}), ("A", {"A", "BC"})])
+def test_fewer_kinds_of_customer_than_clusters(spark, tmp_path, active, groups):
+    sessions = [event("session_started", "2024-01-01", name) for name in active]
+    data = data_folder(tmp_path, customers=[{"customer_id": name} for name in "ABC"], product_events=sessions)
+    members = defaultdict(str)
+    for name, *_, cluster in rows_of(queries.customer_behavior_clusters(spark, data)):
+        members[cluster] += name
+    assert set(members.values()) == groups
+
+
+def test_a_new_plan_stays_level_and_no_forecast_is_negative(spark, tmp_path):
+    billed = [("2024-09-09", "NEW", "50"), ("2024-09-09", "CREDITS", "-50"), ("2023-01-01", "RETIRED", "50")]
+    events = [event("invoice_created", day, plan_id=plan, amount_usd=amount) for day, plan, amount in billed]
+    forecast = queries.forecast_revenue_by_plan(spark, data_folder(tmp_path, billing_events=events))
+    expected = [("CREDITS", 0.0), ("NEW", 50.0), ("RETIRED", 0.0)]
+    assert rows_of(forecast.select("plan_id", "forecast_usd")) == sorted(expected * 3)
+
+
 def test_forecast_is_within_ten_percent_and_blind_to_the_future(spark, large_data):
     billing = StagedLogs(spark, large_data).billing
     forecast = forecast_revenue_by_plan(billing, CUTOFF)
