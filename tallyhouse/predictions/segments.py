@@ -36,7 +36,8 @@ def customer_behavior_clusters(
 
     def fit(seed: int) -> KMeansModel:
         means = KMeans(k=clusters, seed=seed, weightCol="customers", predictionCol="cluster_id", maxIter=100, tol=1e-2)
-        return means.fit(points)
+        # The block solver crashes if the start finds fewer distinct centres than clusters.
+        return means.setSolver("row").fit(points)
 
     best = min(run_together(counts.sparkSession, fit, SEEDS), key=lambda model: round(model.summary.trainingCost, 6))
     return best.transform(counts.withColumn("features", point)).drop("features")
