@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,7 @@ class Decoder:
 
         self._model = model
         self._surfaces = pa.array(map(surface, model.pieces), pa.large_binary())
+        self._is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
         self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -75,10 +77,12 @@ class Decoder:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         data, byte_offsets = arrays.flat_bytes(self._surfaces.take(ids))
         offsets = arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist()
-        texts = [
-            _text(data[byte_offsets[start] + self._added_spaces(ids[start:end]) : byte_offsets[end]].tobytes())
-            for start, end in zip(offsets, offsets[1:])
-        ]
+        texts = []
+        for start, end in pairwise(offsets):
+            # A control piece ends a run of bytes, so that no character is put together across it.
+            cuts = byte_offsets[[start, *start + np.flatnonzero(self._is_control[ids[start:end]]), end]]
+            cuts = np.maximum(cuts, cuts[0] + self._added_spaces(ids[start:end]))
+            texts.append("".join(_text(data[left:right].tobytes()) for left, right in pairwise(cuts)))
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     def _added_spaces(self, ids: np.ndarray) -> int:

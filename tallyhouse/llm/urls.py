@@ -15,7 +15,7 @@ from tallyhouse.llm.corpus import unpack
 from tallyhouse.session import materialize
 
 NGRAM_SIZES = (3, 4, 5)
-HASH_SLOTS = 2**17
+HASH_SLOTS = 2**16
 _MAX_ITERATIONS = 200
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
