@@ -39,10 +39,14 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], min_rows: int = HOT_K
     return HotKeys(columns, [row.key_hash for row in largest.collect()])
 
 
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a table, measured as JSON, may be broadcast."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a table for broadcast if its rows, measured as JSON, are small; a larger one is joined by shuffling."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    """Mark a table for broadcast if it ``is_small``; a larger one is joined by shuffling."""
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows
 
 
 def lookup_join(

@@ -1,5 +1,6 @@
 """The probability model behind every risk score."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import materialize
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 200
 # Text features are hashed, so the model has this size however many different values they take.
 MODEL_SIZE = 2**14
 # The weight of a zero-centred prior on every coefficient, in examples. It steadies small data and fades on large.
@@ -42,13 +46,16 @@ def fit_and_score(
         predictionCol="",
         regParam=PRIOR_STRENGTH / count,
         standardization=False,
-        maxIter=50,
+        maxIter=MAX_ITERATIONS,
         tol=1e-4,
     )
     # Fitting reads its input twice, and hashing is the dearest step.
     encoded = hasher.transform(training).select("_features", "_label").persist()
     try:
-        scored = regression.fit(encoded).transform(hasher.transform(scoring))
+        model = regression.fit(encoded)
     finally:
         encoded.unpersist()
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        logger.warning("The model of %s had not settled after %d iterations", output, MAX_ITERATIONS)
+    scored = model.transform(hasher.transform(scoring))
     return scored.select(*rows.columns, vector_to_array(F.col("_chances"))[1].alias(output))

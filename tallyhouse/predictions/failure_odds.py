@@ -3,121 +3,147 @@
 The log odds of failure are a baseline plus one coefficient per factor. A penalty of half the summed squared
 coefficients makes the solution unique without dropping any level. Invoices are first reduced to one cell per
 combination of levels, so the iterations never touch them again.
+
+Uncleaned text can have any number of levels, so they and their coefficients stay in a table. Each step is Newton's
+within a subspace of fixed size. The most frequent levels are one direction each. All other levels of a factor move
+together: along their scaled gradient, along their last step (which makes this a conjugate-gradient method) and by a
+common shift. Only that subspace's matrix reaches the driver program.
 """
 
-import json
 import math
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.entities.cleaning import invoice_failed
+from tallyhouse.operators.joins import find_hot_keys, is_small, lookup_join
 from tallyhouse.session import materialize
 
 MISSING_LEVEL = "(none)"
-# Newton's method holds a matrix of levels by levels; with more levels than this, L-BFGS takes over.
-MAX_NEWTON_LEVELS = 500
-# Each step squares the error, so after a step this short the coefficients are good to about ten digits.
-TOLERANCE = 1e-5
-MAX_NEWTON_STEPS = 500
-
-
-def failure_odds(invoices: DataFrame, max_newton_levels: int = MAX_NEWTON_LEVELS) -> DataFrame:
-    """Per factor and level: its invoices, its failures and ``odds_factor``, by which it multiplies the odds."""
-    factors = {
-        "baseline": F.lit("all"),
-        "plan": F.upper("plan_id"),
-        "country": F.upper("country"),
-        "channel": F.lower("channel"),
-        "month": F.date_format("invoice_date", "yyyy-MM"),
-    }
-    terms = [F.concat(F.lit(f"{name}="), F.coalesce(level, F.lit(MISSING_LEVEL))) for name, level in factors.items()]
+FACTORS = {
+    "baseline": "'all'",
+    "plan": "upper(plan_id)",
+    "country": "upper(country)",
+    "channel": "lower(channel)",
+    "month": "date_format(invoice_date, 'yyyy-MM')",
+}
+OWN_DIRECTIONS = 256
+MAX_STEPS = 300
+# The largest gradient that any level may keep: so much, and the rounding error of summing its invoices.
+TOLERANCE = 1e-7
+_ROUNDING_PER_INVOICE = 1e-13
+_SHARED_DIRECTIONS = ("gradient / curvature", "last_step", "1D")
+
+
+def failure_odds(invoices: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Per factor and level: its invoices, its failures and ``odds_factor``, by which it multiplies the odds.
+
+    Raises ``RuntimeError`` if some gradient is not within the tolerance after ``max_steps``.
+    """
+    named_levels = [F.coalesce(F.expr(level), F.lit(MISSING_LEVEL)).alias(name) for name, level in FACTORS.items()]
     cells = materialize(
         invoices.select("invoice_id", "plan_id", "country", "channel", "invoice_date", "final_status")
         .distinct()
-        .groupBy(F.array(*terms).alias("terms"))
+        .groupBy(*named_levels)
         .agg(F.count("*").alias("invoices"), F.count_if(invoice_failed()).alias("failed_invoices"))
+        .withColumn("cell", F.monotonically_increasing_id())
+        .unpivot(["cell", "invoices", "failed_invoices"], list(FACTORS), "factor", "factor_level")
     )
-    levels = (
-        cells.withColumn("term", F.explode("terms"))
-        .groupBy("term")
-        .agg(F.sum("invoices").alias("invoices"), F.sum("failed_invoices").alias("failed_invoices"))
-    )
-    # The model itself: one name, and below one number, per level.
-    names = sorted(row.term for row in levels.select("term").collect())
-    fit = _fit_by_newton if len(names) <= max_newton_levels else _fit_by_lbfgs
-    odds = {name: math.exp(value) for name, value in zip(names, fit(cells, names))} if names else {}
-
-    entries = F.explode(_constant(odds, "map<string,double>")).alias("term", "odds_factor")
-    factor_and_level = F.split("term", "=", limit=2)
-    return levels.join(invoices.sparkSession.range(1, numPartitions=1).select(entries), "term").select(
-        factor_and_level[0].alias("factor"),
-        factor_and_level[1].alias("factor_level"),
-        "invoices",
-        "failed_invoices",
-        "odds_factor",
+    levels = _first_guess(cells)
+    design = _Design(cells, levels)
+    for _ in range(max_steps + 1):
+        levels = materialize(design.with_derivatives(levels))
+        if levels.where(F.abs("gradient") > TOLERANCE + _ROUNDING_PER_INVOICE * F.col("invoices")).isEmpty():
+            odds = F.exp("coefficient").alias("odds_factor")
+            return levels.select("factor", "factor_level", "invoices", "failed_invoices", odds)
+        levels = design.after_step(levels)
+    raise RuntimeError(f"The odds did not settle within {max_steps} steps.")
+
+
+def _first_guess(cells: DataFrame) -> DataFrame:
+    """The levels, with the overall log odds as the baseline. The most frequent ones get their ``own_direction``."""
+    counts = [F.sum(name).alias(name) for name in ("invoices", "failed_invoices")]
+    levels = materialize(cells.groupBy("factor", "factor_level").agg(*counts))
+    digest = F.xxhash64("factor", "factor_level")
+    frequent = levels.orderBy(F.desc("invoices"), digest).select(digest).take(OWN_DIRECTIONS)
+    place = F.array_position(F.lit([row[0] for row in frequent]).cast("array<long>"), digest)
+    overall = F.expr("if(factor = 'baseline', ln((failed_invoices + 1) / (invoices - failed_invoices + 1)), 0)")
+    return levels.withColumns(
+        {"own_direction": F.when(place > 0, place - 1), "coefficient": overall, "last_step": F.lit(0.0)}
     )
 
 
-def _constant(value: object, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def _fit_by_newton(cells: DataFrame, names: list[str]) -> np.ndarray:
-    """Each step is one aggregation over the cells and one small linear solve; a handful reach full precision."""
-    known = _constant(names, "array<string>")
-    indexed = cells.withColumn("at", F.transform("terms", lambda term: F.array_position(known, term).cast("int") - 1))
-    coefficients = np.zeros(len(names))
-    for _ in range(MAX_NEWTON_STEPS):
-        gradient, curvature = _derivatives(indexed, coefficients)
-        step = np.linalg.solve(curvature, gradient)
-        longest = np.abs(step).max()
-        # Far from the solution a full step can overshoot.
-        coefficients -= step / max(longest, 1.0)
-        if longest < TOLERANCE:
-            return coefficients
-    raise RuntimeError(f"The odds did not settle within {MAX_NEWTON_STEPS} steps.")
-
-
-def _derivatives(cells: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient and Hessian of the penalised negative log-likelihood."""
-    current = _constant(coefficients.tolist(), "array<double>")
-    log_odds = F.aggregate("at", F.lit(0.0), lambda total, position: total + current[position])
-    expected = F.col("invoices") * F.col("chance")
-    entries = (
-        cells.withColumn("chance", 1 / (1 + F.exp(-log_odds)))
-        .withColumn("row", F.explode("at"))
-        .withColumn("column", F.explode("at"))
-        .groupBy("row", "column")
-        .agg(F.sum(expected - F.col("failed_invoices")), F.sum(expected * (1 - F.col("chance"))))
-    )
-    gradient, curvature = coefficients.copy(), np.eye(len(coefficients))
-    for row, column, residual, weight in entries.collect():
-        curvature[row, column] += weight
+class _Design:
+    """The cells, one row for each of their levels, and the two passes over them that a step takes."""
+
+    _KEY = ["factor", "factor_level"]
+
+    def __init__(self, cells: DataFrame, levels: DataFrame) -> None:
+        self._cells = cells
+        self._hot = None if is_small(levels) else find_hot_keys(cells, self._KEY)
+
+    def with_derivatives(self, levels: DataFrame) -> DataFrame:
+        """Add each level's ``gradient`` and ``curvature`` of the penalised negative log-likelihood."""
+        members = self._fitted_cells(levels, F.struct(*self._KEY)).select("residual", "weight", F.inline("carried"))
+        sums = members.groupBy(*self._KEY).agg(F.sum("residual").alias("gradient"), F.sum("weight").alias("curvature"))
+        penalised = {"gradient": F.col("gradient") + F.col("coefficient"), "curvature": F.col("curvature") + 1}
+        return levels.join(sums, self._KEY).withColumns(penalised)
+
+    def after_step(self, levels: DataFrame) -> DataFrame:
+        """Move the coefficients by one Newton step within the subspace."""
+        levels = levels.withColumn("moves", _moves())
+        fitted = self._fitted_cells(levels, F.col("moves")).selectExpr("flatten(carried) AS moves", "residual", "weight")
+        pairs = (
+            fitted.union(levels.select("moves", "coefficient", F.lit(1.0)))
+            .withColumn("row", F.explode("moves"))
+            .withColumn("column", F.explode("moves"))
+            .groupBy("row.direction", "column.direction")
+        )
+        sums = ["sum(weight * row.pace * column.pace)", "sum(residual * row.pace)", "max(abs(row.pace))"]
+        step = _newton_step(pairs.agg(*map(F.expr, sums)).collect())
+        lengths = F.from_json(F.lit(str(step.tolist())), "array<double>")
+        moved = F.aggregate("moves", F.lit(0.0), lambda total, move: total + move["pace"] * lengths[move["direction"]])
+        changes = {"coefficient": F.col("coefficient") + moved, "last_step": moved}
+        return levels.withColumns(changes).drop("moves", "gradient", "curvature")
+
+    def _fitted_cells(self, levels: DataFrame, carried: Column) -> DataFrame:
+        """Each cell's ``residual`` and ``weight``, and a list of what is ``carried`` along from each of its levels."""
+        lookup = levels.drop("invoices", "failed_invoices")
+        if self._hot is None:
+            joined = self._cells.join(F.broadcast(lookup), self._KEY)
+        else:
+            joined = lookup_join(self._cells, lookup, self._KEY, "inner", "cell", self._hot)
+        chance = (1 / (1 + F.exp(-F.sum("coefficient")))).alias("chance")
+        cells = joined.groupBy("cell", "invoices", "failed_invoices").agg(chance, F.collect_list(carried).alias("carried"))
+        return cells.selectExpr(
+            "carried", "invoices * chance - failed_invoices AS residual", "invoices * chance * (1 - chance) AS weight"
+        )
+
+
+def _moves() -> Column:
+    """The directions that a level takes part in, and its ``pace`` along each."""
+    factor = F.array_position(F.lit(list(FACTORS)), F.col("factor")) - 1
+    first = OWN_DIRECTIONS + len(_SHARED_DIRECTIONS) * factor
+
+    def move(direction: Column, pace: str) -> Column:
+        return F.struct(direction.alias("direction"), F.expr(pace).alias("pace"))
+
+    shared = F.array(*[move(first + number, pace) for number, pace in enumerate(_SHARED_DIRECTIONS)])
+    return F.when(F.isnull("own_direction"), shared).otherwise(F.array(move(F.col("own_direction"), "1D")))
+
+
+def _newton_step(entries: list) -> np.ndarray:
+    """How far to go along each direction. No coefficient moves by more than 1, since a long step can overshoot."""
+    size = OWN_DIRECTIONS + len(_SHARED_DIRECTIONS) * len(FACTORS)
+    curvature, gradient, pace = np.zeros((size, size)), np.zeros(size), np.zeros(size)
+    for row, column, product, slope, fastest in entries:
+        curvature[row, column] = product
         if row == column:
-            gradient[row] += residual
-    return gradient, curvature
-
-
-def _fit_by_lbfgs(cells: DataFrame, names: list[str]) -> np.ndarray:
-    """The same objective for any number of levels, at the price of many more passes over the cells."""
-    counts = F.array(F.col("invoices") - F.col("failed_invoices"), "failed_invoices")
-    outcomes = cells.select("terms", F.posexplode(counts).alias("label", "weight"))
-    # MLlib leaves out features that never vary, such as the baseline. A row without terms makes them vary, and its
-    # loss is the same for all coefficients.
-    total = cells.agg(F.sum("invoices")).first()[0]
-    blank = cells.agg(F.array().cast("array<string>"), F.lit(0), F.sum("invoices"))
-    encoder = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="features")
-    regression = LogisticRegression(
-        weightCol="weight",
-        family="binomial",
-        fitIntercept=False,
-        standardization=False,
-        regParam=1 / (2 * total),
-        tol=1e-12,
-        maxIter=1_000,
-    )
-    return regression.fit(encoder.transform(outcomes.union(blank))).coefficients.toArray()
+            gradient[row], pace[row] = slope, fastest
+    used = np.flatnonzero(curvature.diagonal())
+    scale, step = curvature.diagonal()[used] ** -0.5, np.zeros(size)
+    balanced = curvature[np.ix_(used, used)] * np.outer(scale, scale)
+    step[used] = -scale * np.linalg.lstsq(balanced, scale * gradient[used], rcond=math.ulp(16.0))[0]
+    reach = np.abs(step) * pace
+    return step / max(1.0, reach.max(), reach[OWN_DIRECTIONS:].reshape(len(FACTORS), -1).sum(axis=1).max())

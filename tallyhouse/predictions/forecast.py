@@ -18,10 +18,12 @@ TREND_MONTHS = 6
 DAMPING = 0.9
 
 
-def forecast_revenue_by_plan(billing: DataFrame, cutoff: date, months: int = 3) -> DataFrame:
+def forecast_revenue_by_plan(
+    billing: DataFrame, cutoff: date, months: int = 3, trend_months: int = TREND_MONTHS
+) -> DataFrame:
     """Each plan's forecast for the ``months`` from ``cutoff``, a month's first day, beside what was really billed.
 
-    A line is fitted to the plan's last months before the cutoff and continued with a damped slope. Months without
+    A line is fitted to the plan's last ``trend_months`` and continued with a damped slope. Months without
     billing count as 0 once a plan has started, so a retired plan fades out; a plan with one month stays level.
     """
     if cutoff.day != 1:
@@ -32,7 +34,7 @@ def forecast_revenue_by_plan(billing: DataFrame, cutoff: date, months: int = 3)
 
     time, amount = month_number("month") - month_number(last_month), F.col("revenue_usd").cast("double")
     lines = (
-        history.where(time > -TREND_MONTHS)
+        history.where(time > -trend_months)
         .groupBy("plan_id")
         .agg(
             F.coalesce(F.regr_intercept(amount, time), F.avg(amount)).alias("level"),

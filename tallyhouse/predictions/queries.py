@@ -42,9 +42,11 @@ def customer_behavior_clusters(spark: SparkSession, data_dir: str, clusters: int
     return segments.customer_behavior_clusters(logs.billing, logs.payments, logs.product, customers, clusters)
 
 
-def forecast_revenue_by_plan(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Each plan's forecast revenue for the quarter after the cutoff, beside what was really billed."""
-    return forecast.forecast_revenue_by_plan(StagedLogs(spark, data_dir).billing, cutoff)
+def forecast_revenue_by_plan(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, trend_months: int = forecast.TREND_MONTHS
+) -> DataFrame:
+    """Each plan's forecast for the quarter after the cutoff, from its last months, beside what was really billed."""
+    return forecast.forecast_revenue_by_plan(StagedLogs(spark, data_dir).billing, cutoff, trend_months=trend_months)
 
 
 def failure_fix_impact(spark: SparkSession, data_dir: str, fix_rate: float = 1.0) -> DataFrame:

@@ -1,5 +1,7 @@
 """Behavioural customer segments."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.marts.customers import activity_counters, customer_events
 from tallyhouse.session import materialize, run_together
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
 BEHAVIOUR = ("invoice_events", "failure_events", "sessions", "feature_actions", "cancel_intents")
 SEEDS = (1, 2, 3, 4)
 POINTS_PER_TASK = 10_000
@@ -35,11 +40,13 @@ def customer_behavior_clusters(
     points = ordered.withColumn("features", point)
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=clusters, seed=seed, weightCol="customers", predictionCol="cluster_id", maxIter=100, tol=1e-2)
+        means = KMeans(k=clusters, seed=seed, weightCol="customers", predictionCol="cluster_id", tol=1e-2)
         # The block solver crashes if the start finds fewer distinct centres than clusters.
-        return means.setSolver("row").fit(points)
+        return means.setMaxIter(MAX_ITERATIONS).setSolver("row").fit(points)
 
     best = min(run_together(counts.sparkSession, fit, SEEDS), key=lambda model: round(model.summary.trainingCost, 6))
+    if best.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("The clusters had not settled after %d iterations", MAX_ITERATIONS)
     return best.transform(counts.withColumn("features", point)).drop("features")
 
 

@@ -1,6 +1,7 @@
 """Models: accuracy on held-out data, blindness to the future, and optimality where there is an exact answer."""
 
 from collections import defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -114,7 +115,27 @@ def test_without_both_labels_the_score_is_the_smoothed_base_rate(spark, tmp_path
     assert rows_of(queries.predict_payment_failure(spark, data)) == [("NEW", "C1", None, pytest.approx(1 / 3))]
 
 
-@pytest.mark.parametrize("data", ["large_data", "awkward_data"])
+@pytest.fixture
+def many_levels(tmp_path):
+    """Invoices with 600 countries, as uncleaned free text might give, some of them with channels of their own."""
+    random = Random(5)
+
+    def invoice(number):
+        country = number % 600
+        return {
+            "invoice_id": f"I{number}",
+            "subscription_id": "S1",
+            "customer_id": "C1",
+            "plan_id": random.choice("ABC"),
+            "country": f"country {country}",
+            "channel": f"own {country}" if country < 20 and random.random() < 0.8 else random.choice("xy"),
+            "final_status": "failed" if random.random() < 0.1 + country / 1_500 else "succeeded",
+        }
+
+    return data_folder(tmp_path, invoices=map(invoice, range(4_000)))
+
+
+@pytest.mark.parametrize("data", ["large_data", "awkward_data", "many_levels"])
 def test_odds_zero_the_gradient_of_the_penalised_likelihood(spark, request, data):
     data_dir = request.getfixturevalue(data)
     fitted = {(row.factor, row.factor_level): row for row in queries.failure_factor_odds(spark, data_dir).collect()}
@@ -138,10 +159,9 @@ def test_odds_zero_the_gradient_of_the_penalised_likelihood(spark, request, data
     assert max(map(abs, gradient.values())) < 1e-6
 
 
-def test_the_solver_for_many_levels_finds_the_same_odds(spark, awkward_data):
-    invoices = read_table(spark, awkward_data, "invoices")
-    newton, lbfgs = rows_of(failure_odds(invoices)), rows_of(failure_odds(invoices, max_newton_levels=0))
-    assert lbfgs == [(*level, pytest.approx(odds, rel=1e-4)) for *level, odds in newton]
+def test_odds_that_have_not_settled_are_an_error(spark, awkward_data):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        failure_odds(read_table(spark, awkward_data, "invoices"), max_steps=1)
 
 
 @pytest.mark.parametrize("data", ["small_data", "large_data"])
