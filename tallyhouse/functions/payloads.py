@@ -44,8 +44,17 @@ def nan_to_json_null(payload: Column) -> Column:
 
 
 def payload_text(payload: Column, key: str) -> Column:
-    """A top-level value as text: the last one if the key repeats, null if it is absent or the payload unreadable."""
-    return F.when(is_json(payload), F.from_json(payload, StructType([StructField(key, StringType())]))[key])
+    """A top-level value as text: the last one if the key repeats, null if it is absent or the payload unreadable.
+
+    A number keeps its own characters. The JSON reader respells it, so it is read again with quotes around it.
+    """
+    schema = StructType([StructField(key, StringType())])
+    numbers_quoted = F.regexp_replace(payload, rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})', '$1"$2"')
+
+    def as_written(value: Column) -> Column:
+        return F.when(value.rlike(r'\A"?-?(?:\d|Infinity)'), F.from_json(numbers_quoted, schema)[key]).otherwise(value)
+
+    return F.when(is_json(payload), F.transform(F.array(F.from_json(payload, schema)[key]), as_written)[0])
 
 
 def payload_shape(payload: Column) -> Column:

@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small, null_safe_join
+from tallyhouse.operators.joins import is_small, null_safe_join
 from tallyhouse.session import materialize
 
 # In microseconds: nearly three hours, a tenth of a second, and the value itself.
@@ -38,9 +38,16 @@ def median_duration(rows: DataFrame, keys: Sequence[str], micros: str) -> DataFr
         .withColumn("_rank", F.col("_middle"))
     )
     for wide, narrow in pairwise(BUCKET_WIDTHS):
-        targets = broadcast_if_small(materialize(_bucket_holding_rank(counts, keys)))
-        inside = null_safe_join(durations.withColumn("_bucket", bucket(wide)), targets, [*keys, "_bucket"], "inner")
-        counts = inside.groupBy(*keys, "_middle", "_rank", bucket(narrow).alias("_bucket")).count()
+        targets = materialize(_bucket_holding_rank(counts, keys))
+        tallies = durations.select(*keys, bucket(wide).alias("_bucket"), bucket(narrow).alias("_narrow"))
+        if is_small(targets):
+            tallies, targets = tallies.withColumn("count", F.lit(1)), F.broadcast(targets)
+        else:
+            # Counted before they are shuffled, a bucket's rows are at most one per narrow bucket, however hot it is.
+            tallies = tallies.groupBy(*tallies.columns).count()
+        inside = null_safe_join(tallies, targets, [*keys, "_bucket"], "inner")
+        zoomed = inside.groupBy(*keys, "_middle", "_rank", F.col("_narrow").alias("_bucket"))
+        counts = zoomed.agg(F.sum("count").alias("count"))
     return _bucket_holding_rank(counts, keys).groupBy(*keys).agg(F.avg("_bucket").alias("median_micros"))
 
 

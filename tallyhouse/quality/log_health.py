@@ -14,6 +14,7 @@ from tallyhouse.operators.grouping import union_all
 from tallyhouse.operators.joins import find_hot_keys
 from tallyhouse.operators.medians import median_duration
 from tallyhouse.schemas import AMOUNT
+from tallyhouse.session import materialize
 
 
 def _stack(logs: Mapping[str, DataFrame], columns: Callable[[DataFrame], list[Column | str]]) -> DataFrame:
@@ -47,14 +48,21 @@ def resent_events(logs: Mapping[str, DataFrame]) -> DataFrame:
 def ingestion_lag_daily(logs: Mapping[str, DataFrame], late_after_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """Per log and day of arrival: how late events came, and how many restate a month that was already over."""
     keys = ["log_name", "ingest_date"]
-    lags = _stack(logs, lambda _: ["event_ts", "ingested_ts"]).withColumns(
-        {"ingest_date": utc_date("ingested_ts"), "lag": micros_between("event_ts", "ingested_ts")}
+    times = _stack(logs, lambda _: ["event_ts", "ingested_ts"])
+    # The counts and each pass of the median read these few columns, so the logs are scanned once.
+    lags = materialize(
+        times.select(
+            "log_name",
+            utc_date("ingested_ts").alias("ingest_date"),
+            micros_between("event_ts", "ingested_ts").alias("lag"),
+            (utc_month("event_ts") < utc_month("ingested_ts")).alias("restates"),
+        )
     )
     days = lags.groupBy(*keys).agg(
         F.count("*").alias("event_count"),
         F.count_if(F.col("lag") > late_after_seconds * MICROS_PER_SECOND).alias("late_events"),
         F.count_if(F.col("lag") < 0).alias("future_events"),
-        F.count_if(utc_month("event_ts") < utc_month("ingested_ts")).alias("earlier_month_events"),
+        F.count_if("restates").alias("earlier_month_events"),
         F.max("lag").alias("max_micros"),
     )
     seconds = {f"{kind}_lag_seconds": F.col(f"{kind}_micros") / MICROS_PER_SECOND for kind in ("median", "max")}

@@ -12,7 +12,7 @@ from tallyhouse.functions.events import gateway_reason
 from tallyhouse.functions.identifiers import derived_id, numbered_id
 from tallyhouse.functions.numbers import rounded_ratio
 from tallyhouse.functions.parsing import parse_amount, parse_date, parse_instant, parse_int
-from tallyhouse.functions.payloads import is_json, nan_to_json_null, payload_shape, shape_entries
+from tallyhouse.functions.payloads import is_json, nan_to_json_null, payload_shape, payload_text, shape_entries
 from tallyhouse.functions.times import utc_midnight, utc_month
 from tests.builders import at
 
@@ -174,3 +174,10 @@ def test_derived_ids_tell_similar_keys_apart(spark):
     keys = [("a", "bc"), ("ab", "c"), ("a|b", "c"), ("a", "b|c"), ("a", None), (None, "a"), ("a", "")]
     ids = spark.createDataFrame(keys, "x string, y string").select(derived_id("ID-", F.col("x"), F.col("y")))
     assert ids.distinct().count() == len(keys)
+
+
+def test_a_number_in_a_payload_keeps_its_own_characters(spark):
+    written = ["1.50", "12345678.5", "-0", "1E+2", "1e999", "7", "[1,2]", "true"]
+    payloads = [(f'{{"a1": "x\\"2", "b": 3.0, "reason": {value}}}',) for value in written] + [('{"reason": "1.50 due"}',)]
+    values = spark.createDataFrame(payloads, "payload string").select(payload_text(F.col("payload"), "reason"))
+    assert [row[0] for row in values.collect()] == [*written, "1.50 due"]

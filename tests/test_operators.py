@@ -76,7 +76,9 @@ def test_totals_as_of_handle_ties_at_the_probe(spark, inclusive):
     assert rows_of(actual) == expected
 
 
-def test_median_is_exact_for_odd_even_tied_and_negative_groups(spark):
+@pytest.mark.parametrize("few_groups", [True, False])
+def test_median_is_exact_for_odd_even_tied_and_negative_groups(spark, monkeypatch, few_groups):
+    monkeypatch.setattr("tallyhouse.operators.medians.is_small", lambda _: few_groups)
     random = Random(3)
     values = [-(10**10) - 1, -100_001, -100_000, -1, 0, 0, 1, 99_999, 100_000, 10**10 - 1, 10**10, 10**15]
     rows = [(str(size), random.choice(values)) for size in range(1, 40) for _ in range(size)]
@@ -86,6 +88,13 @@ def test_median_is_exact_for_odd_even_tied_and_negative_groups(spark):
     assert dict(median_duration(frame, ["key"], "micros").collect()) == expected
 
 
+def test_median_of_very_many_groups_shuffles_counts_and_not_rows(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.medians.is_small", lambda _: False)
+    tree = physical_plan(median_duration(spark.range(9).selectExpr("id % 2 AS key", "id"), ["key"], "id"))
+    below_first_shuffle = tree.split("Range")[0].rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in below_first_shuffle and "Join" not in below_first_shuffle
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, skewed, how):
     lookup = spark.range(0, 997, 2).selectExpr("id AS key", "-id AS value")
