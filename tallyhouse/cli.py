@@ -22,8 +22,11 @@ from tallyhouse.quality.report import QualityOutcome, check_warehouse
 from tallyhouse.reports import available_queries, parse_options, query_options
 from tallyhouse.schemas import BILLING_LOG, PAYMENT_LOG, PRODUCT_LOG
 from tallyhouse.session import build_session
+from tallyhouse.sources.entity_files import CsvLayout
 from tallyhouse.sources.event_store import EventStore
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import FORMAT_OPTIONS, read_table
+from tallyhouse.sources.versioned import Versions
 from tallyhouse.streaming.alerts import CHURN_ALERTS, alert_table, start_churn_alerts
 from tallyhouse.streaming.ingest import start_ingest
 from tallyhouse.streaming.live_tables import LIVE_TABLES
@@ -48,12 +51,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _prepare(args: argparse.Namespace) -> None:
     """Clean raw entity CSV files into base files."""
-    _emit(entity_files.prepare_entity_files(build_session(args.master), args.raw_dir, args.base_dir, args.as_of), args)
+    spark = build_session(args.master)
+    _emit(entity_files.prepare_entity_files(spark, args.raw_dir, args.base_dir, args.as_of, _layout(args)), args)
 
 
 def _profile(args: argparse.Namespace) -> None:
     """Profile a folder of entity CSV files."""
-    _emit(entity_files.profile_entity_files(build_session(args.master), args.entity_dir), args)
+    _emit(entity_files.profile_entity_files(build_session(args.master), args.entity_dir, _layout(args)), args)
 
 
 def _bootstrap(args: argparse.Namespace) -> None:
@@ -65,12 +69,13 @@ def _bootstrap(args: argparse.Namespace) -> None:
 
 def _load_billing(args: argparse.Namespace) -> None:
     """Load subscriptions and invoices into the billing log."""
-    loading.load_billing_events(_store(args), args.entity_dir, [args.only] if args.only else loading.BILLING_SOURCES)
+    sources = [args.only] if args.only else loading.BILLING_SOURCES
+    loading.load_billing_events(_store(args), args.entity_dir, sources, _layout(args))
 
 
 def _load_payments(args: argparse.Namespace) -> None:
     """Load an invoice file's attempts and outcomes into the payment log."""
-    loading.load_payment_events(_store(args), args.invoice_file)
+    loading.load_payment_events(_store(args), args.invoice_file, _layout(args))
 
 
 def _ingest(args: argparse.Namespace) -> int:
@@ -101,7 +106,7 @@ def _run(args: argparse.Namespace) -> int:
     """Load entity files, then build and test the warehouse."""
     warehouse = _warehouse(args)
     product = read_table(warehouse.store.spark, args.product_dir, PRODUCT_LOG.name) if args.product_dir else None
-    return _verdict(loading.entity_files_to_marts(warehouse, args.entity_dir, product))
+    return _verdict(loading.entity_files_to_marts(warehouse, args.entity_dir, product, _layout(args)))
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -129,6 +134,12 @@ def _show(args: argparse.Namespace) -> None:
     _emit(rows, args)
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders that earlier runs left in a versioned table and that no reader needs any more."""
+    for folder in Versions(Folder(build_session(args.master), args.table_dir)).superseded():
+        print(folder.path)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a report, audit or model on a store or any other data folder."""
     query = available_queries()[args.name]
@@ -151,6 +162,10 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_store(args), args.store)
 
 
+def _layout(args: argparse.Namespace) -> CsvLayout:
+    return CsvLayout(args.file_name, quoted_line_breaks=not args.one_line_rows)
+
+
 def _pace(args: argparse.Namespace) -> Pace:
     return Pace(args.interval, args.files_per_batch)
 
@@ -186,37 +201,42 @@ def _parser() -> argparse.ArgumentParser:
     pace = argparse.ArgumentParser(add_help=False)
     pace.add_argument("--interval", help='keep running, e.g. every "1 minute"; without it, catch up and stop')
     pace.add_argument("--files-per-batch", type=int, help="most files of each input in one micro-batch")
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument("--file-name", default=CsvLayout.file_name, help="what the files are called, e.g. base_{table}.csv")
+    csv.add_argument("--one-line-rows", action="store_true", help="no value has a line break, so tasks can share a file")
 
-    def command(name: str, run: Callable, *paths: str, options: argparse.ArgumentParser | None = None):
-        parents = [options] if options else []
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(name: str, run: Callable, *paths: str, options: Sequence[argparse.ArgumentParser] = ()):
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(path)
         return added
 
-    command("prepare", _prepare, "raw_dir", "base_dir", options=output).add_argument(
+    command("prepare", _prepare, "raw_dir", "base_dir", options=[output, csv]).add_argument(
         "--as-of", type=date.fromisoformat, required=True, help="last day of the history window"
     )
-    command("profile", _profile, "entity_dir", options=output)
+    command("profile", _profile, "entity_dir", options=[output, csv])
     command("bootstrap", _bootstrap, "store").add_argument("--history", help="data folder with the three logs")
-    load_billing = command("load-billing", _load_billing, "store", "entity_dir")
+    load_billing = command("load-billing", _load_billing, "store", "entity_dir", options=[csv])
     load_billing.add_argument("--only", choices=loading.BILLING_SOURCES)
-    command("load-payments", _load_payments, "store", "invoice_file")
-    for ingest in command("ingest", _ingest, "store"), command("stream-ingest", _stream_ingest, "store", options=pace):
+    command("load-payments", _load_payments, "store", "invoice_file", options=[csv])
+    batch_ingest = command("ingest", _ingest, "store")
+    for ingest in batch_ingest, command("stream-ingest", _stream_ingest, "store", options=[pace]):
         ingest.add_argument("log", choices=LOGS)
         ingest.add_argument("inbox_dir", help="data folder with the log's inbox")
         ingest.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     command("build", _build, "store").add_argument("--mart", action="append", choices=MARTS, help="by default all")
     command("check", _check, "store")
-    command("run", _run, "store", "entity_dir").add_argument("--product-dir", help="data folder with product events")
+    run = command("run", _run, "store", "entity_dir", options=[csv])
+    run.add_argument("--product-dir", help="data folder with product events")
     refresh = command("refresh", _refresh, "store")
     refresh.add_argument("mart", choices=INCREMENTAL_MARTS)
     refresh.add_argument("--until", type=_instant, help="merge only events ingested before this time (UTC)")
-    command("follow", _follow, "store", options=pace).add_argument("table", choices=LIVE)
+    command("follow", _follow, "store", options=[pace]).add_argument("table", choices=LIVE)
     stored = [*MARTS, *[f"incremental/{name}" for name in INCREMENTAL_MARTS], *[f"live/{name}" for name in LIVE]]
-    command("show", _show, "store", options=output).add_argument("table", choices=stored)
-    query = command("query", _query, "data_dir", options=output)
+    command("show", _show, "store", options=[output]).add_argument("table", choices=stored)
+    command("superseded", _superseded, "table_dir")
+    query = command("query", _query, "data_dir", options=[output])
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="e.g. cutoff=2025-04-01")
     command("list", _list)

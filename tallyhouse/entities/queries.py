@@ -12,7 +12,7 @@ from tallyhouse.entities.cleaning import HistoryWindow
 from tallyhouse.operators.grouping import union_all
 from tallyhouse.schemas import ENTITY_SCHEMAS
 from tallyhouse.session import new_work_folder
-from tallyhouse.sources.entity_files import read_entity_file, write_entity_file
+from tallyhouse.sources.entity_files import blanks_as_null, read_entity_file, write_entity_file
 from tallyhouse.sources.tables import read_table, read_tables
 
 logger = logging.getLogger(__name__)
@@ -71,25 +71,29 @@ def cap_users(spark: SparkSession, data_dir: str, caps: Sequence[int] = (130_000
     return population.cap_users(read_table(spark, data_dir, "app_users"), caps, seed)
 
 
+def _as_loaded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return blanks_as_null(read_table(spark, data_dir, table))
+
+
 def subscription_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the events that loading the subscriptions would offer to the billing log."""
-    subscriptions = events.loadable(read_table(spark, data_dir, "subscriptions"), events.SUBSCRIPTION_NEEDS)
-    return events.subscription_events(subscriptions, read_table(spark, data_dir, "customers"))
+    subscriptions = events.loadable(_as_loaded(spark, data_dir, "subscriptions"), events.SUBSCRIPTION_NEEDS)
+    return events.subscription_events(subscriptions, _as_loaded(spark, data_dir, "customers"))
 
 
 def invoice_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the events that loading the invoices would offer to the billing log."""
-    return events.invoice_events(events.loadable(read_table(spark, data_dir, "invoices"), events.INVOICE_NEEDS))
+    return events.invoice_events(events.loadable(_as_loaded(spark, data_dir, "invoices"), events.INVOICE_NEEDS))
 
 
 def payment_attempt_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the attempts that loading the invoices would offer to the payment log."""
-    return events.payment_attempt_events(events.loadable(read_table(spark, data_dir, "invoices"), events.CHARGE_NEEDS))
+    return events.payment_attempt_events(events.loadable(_as_loaded(spark, data_dir, "invoices"), events.CHARGE_NEEDS))
 
 
 def payment_terminal_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the outcomes that loading the invoices would offer to the payment log."""
-    return events.payment_terminal_events(events.loadable(read_table(spark, data_dir, "invoices"), events.CHARGE_NEEDS))
+    return events.payment_terminal_events(events.loadable(_as_loaded(spark, data_dir, "invoices"), events.CHARGE_NEEDS))
 
 
 def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ def quarantine_rejects(store: EventStore, gate: Gate, deliveries: DataFrame) ->
 
 def ingest_events(store: EventStore, log: EventLog, deliveries: DataFrame) -> None:
     """Take deliveries one by one: an invalid one is quarantined alone and claims no id. Payloads stay as sent."""
+    _require(deliveries, "delivery_id", "received_ts")
     gate = Gate(log, repair_nan=False)
     refused = quarantine_rejects(store, gate, deliveries).count()
     if refused:
@@ -52,11 +53,15 @@ def ingest_batches(store: EventStore, log: EventLog, deliveries: DataFrame) -> D
     Returns a receipt per batch, which is also kept under ``receipts`` in the store: how many deliveries were
     ``submitted`` and ``invalid``, whether the batch was ``accepted``, and how many of an accepted batch's deliveries
     were ``inserted`` or ``skipped`` because their id was taken.
+
+    A delivery that lacks its number, batch or time of arrival cannot be answered for. Nothing at all is then written.
     """
+    _require(deliveries, "delivery_id", "batch_id", "received_ts")
     gate = Gate(log, repair_nan=True)
-    rejected = quarantine_rejects(store, gate, deliveries)
-    refused_batches = rejected.select("batch_id").distinct()
-    accepted = lookup_join(deliveries, refused_batches, ["batch_id"], "left_anti", spread_by="delivery_id")
+    rejected, accepted = quarantine_rejects(store, gate, deliveries), deliveries
+    if not rejected.isEmpty():
+        refused_batches = rejected.select("batch_id").distinct()
+        accepted = lookup_join(deliveries, refused_batches, ["batch_id"], "left_anti", spread_by="delivery_id")
     offered = first_deliveries(gate.typed(accepted))
     ingested_ts = store.append(log, offered)
     inserted = offered.join(store.appended_at(log, ingested_ts).select("event_id"), "event_id")
@@ -75,6 +80,12 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return materialize(first_per_key(events, ["event_id"], ["delivery_id"]))
 
 
+def _require(deliveries: DataFrame, *columns: str) -> None:
+    if incomplete := deliveries.select(*columns).where(" OR ".join(f"{name} IS NULL" for name in columns)).first():
+        missing = [name for name in columns if incomplete[name] is None]
+        raise ValueError(f"A delivery has no {' or '.join(missing)}, so nothing was ingested.")
+
+
 def _receipts(**deliveries: DataFrame) -> DataFrame:
     marks = union_all(rows.select("batch_id", F.lit(True).alias(kind)) for kind, rows in deliveries.items())
     counts = marks.groupBy("batch_id").agg(*[F.count(kind).alias(kind) for kind in deliveries])

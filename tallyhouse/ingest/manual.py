@@ -12,8 +12,8 @@ from tallyhouse.sources.event_store import EventStore
 def submit_events(store: EventStore, log: EventLog, events: Sequence[Mapping[str, object]]) -> int:
     """Submit the events as one batch, and return how many of them had a new id.
 
-    If any is invalid, nothing is added and ``ValueError`` says why. Each call reads the log's ids, so anything in
-    bulk belongs in an inbox.
+    If any is invalid, nothing is added and ``ValueError`` says why. Each call writes a file, so anything in bulk
+    belongs in an inbox.
     """
     if unknown := {name for event in events for name in event} - set(log.event_columns):
         raise ValueError(f"{log.name} takes no {', '.join(sorted(unknown))}.")

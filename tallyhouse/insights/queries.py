@@ -1,10 +1,13 @@
-"""The business reports of a data folder, computed straight from its logs."""
+"""The business reports of a data folder.
+
+Those that rest on a mart read its last build if the folder has one. The others are computed from the logs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.insights import estimates, failures, leakage, lifecycle, retries, revenue, risk, timelines, usage
 from tallyhouse.marts.staging import StagedLogs
-from tallyhouse.marts.warehouse import PLAN_MONTH, compute_mart
+from tallyhouse.marts.warehouse import PLAN_MONTH, read_mart
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.versioned import VersionedTable
@@ -72,12 +75,12 @@ def realized_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether payment failures and retries are increasing, month on month."""
-    return failures.reliability_trend(compute_mart(spark, data_dir, "payment_reliability"))
+    return failures.reliability_trend(read_mart(spark, data_dir, "payment_reliability"))
 
 
 def failure_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's overall payment failure rate, and its worst month."""
-    return failures.failure_rate_by_plan(compute_mart(spark, data_dir, "payment_reliability_by_plan"))
+    return failures.failure_rate_by_plan(read_mart(spark, data_dir, "payment_reliability_by_plan"))
 
 
 def failure_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,27 +117,27 @@ def recovery_by_first_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer-month as high, medium or low risk, with the revenue at stake."""
-    return risk.customer_risk_segments(compute_mart(spark, data_dir, "customer_360"))
+    return risk.customer_risk_segments(read_mart(spark, data_dir, "customer_360"))
 
 
 def highest_risk_customers(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The customers whom the retention team should call first."""
-    return risk.highest_risk_customers(compute_mart(spark, data_dir, "customer_360"), top)
+    return risk.highest_risk_customers(read_mart(spark, data_dir, "customer_360"), top)
 
 
 def engagement_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether use drops in the month after a payment failure."""
-    return risk.engagement_after_failure(compute_mart(spark, data_dir, "customer_360"))
+    return risk.engagement_after_failure(read_mart(spark, data_dir, "customer_360"))
 
 
 def failure_cancel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly payment failures and cancel intents go together within a month."""
-    return risk.failure_cancel_correlation(compute_mart(spark, data_dir, "customer_360"))
+    return risk.failure_cancel_correlation(read_mart(spark, data_dir, "customer_360"))
 
 
 def risk_state_outlook(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
     """How many customers to expect in each risk segment over the coming months."""
-    return risk.risk_state_outlook(compute_mart(spark, data_dir, "customer_360"), months)
+    return risk.risk_state_outlook(read_mart(spark, data_dir, "customer_360"), months)
 
 
 def failure_to_cancel_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +171,7 @@ def plan_change_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers, sessions and feature use per month."""
-    return usage.engagement_trend(compute_mart(spark, data_dir, "engagement"))
+    return usage.engagement_trend(read_mart(spark, data_dir, "engagement"))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,12 @@ def customer_360_columns() -> list[Column | str]:
 
 def customer_360(billing: DataFrame, payments: DataFrame, product: DataFrame) -> DataFrame:
     """Revenue, payment health and engagement in one row per customer and month."""
-    return customer_months(billing, payments, product).select(*customer_360_columns())
+    return customer_360_of(customer_months(billing, payments, product))
+
+
+def customer_360_of(months: DataFrame) -> DataFrame:
+    """The same from ``customer_months``."""
+    return months.select(*customer_360_columns())
 
 
 def engagement(product: DataFrame) -> DataFrame:
@@ -92,9 +97,16 @@ def engagement(product: DataFrame) -> DataFrame:
     months = events.groupBy(event_month(), "customer_id").agg(
         count_named(SESSION_STARTED).alias("sessions"),
         count_named(FEATURE_USED).alias("feature_actions"),
-        (count_named(CANCEL_INTENT) > 0).cast("int").alias("has_cancel_intent"),
+        count_named(CANCEL_INTENT).alias("cancel_intents"),
     )
-    return months.where(F.col("sessions") + F.col("feature_actions") > 0)
+    return engagement_of(months)
+
+
+def engagement_of(months: DataFrame) -> DataFrame:
+    """The same from ``customer_months``."""
+    has_intent = (F.col("cancel_intents") > 0).cast("int").alias("has_cancel_intent")
+    in_use = months.where(F.col("sessions") + F.col("feature_actions") > 0)
+    return in_use.select(*CUSTOMER_MONTH, "sessions", "feature_actions", has_intent)
 
 
 def warning_events(payments: DataFrame, product: DataFrame, *columns: str) -> DataFrame:
@@ -106,10 +118,17 @@ def warning_events(payments: DataFrame, product: DataFrame, *columns: str) -> Da
 
 def failure_to_churn_signal(payments: DataFrame, product: DataFrame) -> DataFrame:
     """Customer-months with a payment failure or a cancel intent, flagged if they hold both in either order."""
-    failures, intents = count_named(PAYMENT_FAILED), count_named(CANCEL_INTENT)
     months = warning_events(payments, product).groupBy(*CUSTOMER_MONTH)
-    return months.agg(
-        failures.alias("failed_invoices"),
-        intents.alias("cancel_intents"),
-        ((failures > 0) & (intents > 0)).cast("int").alias("failure_and_cancel_same_month"),
+    counts = [count_named(PAYMENT_FAILED).alias("failure_events"), count_named(CANCEL_INTENT).alias("cancel_intents")]
+    return churn_signal_of(months.agg(*counts))
+
+
+def churn_signal_of(months: DataFrame) -> DataFrame:
+    """The same from ``customer_months``."""
+    has_failure, has_intent = F.col("failure_events") > 0, F.col("cancel_intents") > 0
+    return months.where(has_failure | has_intent).select(
+        *CUSTOMER_MONTH,
+        F.col("failure_events").alias("failed_invoices"),
+        "cancel_intents",
+        (has_failure & has_intent).cast("int").alias("failure_and_cancel_same_month"),
     )

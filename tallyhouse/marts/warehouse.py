@@ -11,7 +11,7 @@ from tallyhouse.marts import customers, reliability, revenue
 from tallyhouse.marts.customers import CUSTOMER_MONTH
 from tallyhouse.marts.staging import STAGE_BILLING, STAGE_PAYMENTS, STAGE_PRODUCT, STAGES, Stage, StagedLogs
 from tallyhouse.operators.grouping import union_all
-from tallyhouse.session import run_together
+from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -20,12 +20,16 @@ PLAN_MONTH = ("month", "plan_id")
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart: how it is computed and from what, its unique grain, and the column whose sum vouches for a build."""
+    """A mart: how it is computed and from what, its unique grain, and the column whose sum vouches for a build.
+
+    Marts with ``from_customer_months`` can share one pass over the logs when they are built together.
+    """
 
     compute: Callable[..., DataFrame]
     inputs: tuple[Stage, ...]
     grain: tuple[str, ...]
     control_column: str
+    from_customer_months: Callable[[DataFrame], DataFrame] | None = None
 
 
 MARTS = {
@@ -37,10 +41,14 @@ MARTS = {
     "failure_reason_monthly": Mart(
         reliability.failure_reason_monthly, (STAGE_PAYMENTS,), ("month_start", "failure_reason"), "failed_invoices"
     ),
-    "engagement": Mart(customers.engagement, (STAGE_PRODUCT,), CUSTOMER_MONTH, "sessions"),
-    "customer_360": Mart(customers.customer_360, STAGES, CUSTOMER_MONTH, "revenue_usd"),
+    "engagement": Mart(customers.engagement, (STAGE_PRODUCT,), CUSTOMER_MONTH, "sessions", customers.engagement_of),
+    "customer_360": Mart(customers.customer_360, STAGES, CUSTOMER_MONTH, "revenue_usd", customers.customer_360_of),
     "failure_to_churn_signal": Mart(
-        customers.failure_to_churn_signal, (STAGE_PAYMENTS, STAGE_PRODUCT), CUSTOMER_MONTH, "failed_invoices"
+        customers.failure_to_churn_signal,
+        (STAGE_PAYMENTS, STAGE_PRODUCT),
+        CUSTOMER_MONTH,
+        "failed_invoices",
+        customers.churn_signal_of,
     ),
 }
 
@@ -50,6 +58,12 @@ def compute_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return MARTS[name].compute(*map(StagedLogs(spark, data_dir).read, MARTS[name].inputs))
 
 
+def read_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A mart as it was last built in the data folder, without opening a log; if it never was, ``compute_mart``."""
+    table = Warehouse(EventStore(spark, data_dir), data_dir).table(name)
+    return table.read() if table.versions.current() else compute_mart(spark, data_dir, name)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The models over the logs of ``store``, which are only read. The marts are kept under ``root``."""
@@ -69,11 +83,20 @@ class Warehouse:
         stages = {stage.name: stage for name in names for stage in MARTS[name].inputs}
         views = {name: stage.publish(self.store) for name, stage in stages.items()}
 
-        def rebuild(name: str) -> None:
-            rows = MARTS[name].compute(*[views[stage.name] for stage in MARTS[name].inputs])
+        def keep(name: str, rows: DataFrame) -> None:
             self.store.catalog.publish_table(name, self.table(name).replace(rows), rows.schema)
 
-        run_together(self.store.spark, rebuild, names)
+        def rebuild(group: Sequence[str]) -> None:
+            if len(group) == 1:
+                mart = MARTS[group[0]]
+                keep(group[0], mart.compute(*[views[stage.name] for stage in mart.inputs]))
+            else:
+                months = materialize(customers.customer_months(*[views[stage.name] for stage in STAGES]))
+                run_together(self.store.spark, lambda name: keep(name, MARTS[name].from_customer_months(months)), group)
+
+        shared = [name for name in names if MARTS[name].from_customer_months and "customer_360" in names]
+        alone = [[name] for name in names if name not in shared]
+        run_together(self.store.spark, rebuild, [shared, *alone] if shared else alone)
         return self
 
     def read_sorted(self, name: str) -> DataFrame:

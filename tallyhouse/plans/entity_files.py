@@ -11,10 +11,12 @@ from tallyhouse.functions.numbers import total_count
 from tallyhouse.operators.grouping import union_all
 from tallyhouse.schemas import ENTITY_SCHEMAS
 from tallyhouse.session import materialize, run_together
-from tallyhouse.sources.entity_files import read_entity_file, write_entity_file
+from tallyhouse.sources.entity_files import CsvLayout, read_entity_file, write_entity_file
 
 
-def prepare_entity_files(spark: SparkSession, raw_dir: str, base_dir: str, as_of: date) -> DataFrame:
+def prepare_entity_files(
+    spark: SparkSession, raw_dir: str, base_dir: str, as_of: date, layout: CsvLayout = CsvLayout()
+) -> DataFrame:
     """Write cleaned copies of the four raw files, row for row, in place of any earlier base files.
 
     Returns, per table and column, the rows and nulls of the base file as read back and the values that were changed.
@@ -22,7 +24,10 @@ def prepare_entity_files(spark: SparkSession, raw_dir: str, base_dir: str, as_of
     rules = {"customers": customer_rules(HistoryWindow(as_of)), "invoices": invoice_rules()}
 
     def prepare(name: str) -> DataFrame:
-        raw = read_entity_file(spark, raw_dir, name)
+        raw = read_entity_file(spark, raw_dir, name, layout)
+        if name in rules:
+            # Read twice below, but parsed once.
+            raw = materialize(raw)
         write_entity_file(raw.withColumns(rules.get(name, {})), base_dir, name)
         counts = [null_counts(read_entity_file(spark, base_dir, name))]
         if name in rules:
@@ -33,11 +38,11 @@ def prepare_entity_files(spark: SparkSession, raw_dir: str, base_dir: str, as_of
     return columns.agg(*[total_count(count).alias(count) for count in ("row_count", "null_values", "changed_values")])
 
 
-def profile_entity_files(spark: SparkSession, folder: str) -> DataFrame:
+def profile_entity_files(spark: SparkSession, folder: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Row counts, category mixes, the failure rate, top failure reasons and mean amounts of the files in ``folder``."""
 
     def parse_once(name: str) -> DataFrame:
-        rows = read_entity_file(spark, folder, name)
+        rows = read_entity_file(spark, folder, name, layout)
         return materialize(rows.select(*PROFILED_COLUMNS[name])) if name in PROFILED_COLUMNS else rows
 
     names = list(ENTITY_SCHEMAS)

@@ -3,9 +3,9 @@
 Each job can be run again at any time: it adds only the events that are missing.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import events
 from tallyhouse.marts.warehouse import PLAN_MONTH, Warehouse
@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.quality.report import QualityOutcome, check_warehouse
 from tallyhouse.schemas import BILLING_LOG, PAYMENT_LOG, PRODUCT_LOG, EventLog
 from tallyhouse.session import materialize, run_together
-from tallyhouse.sources.entity_files import entity_path, read_entity_csv, read_entity_file
+from tallyhouse.sources.entity_files import CsvLayout, read_entity_csv, read_entity_file
 from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -26,47 +26,54 @@ def set_aside(store: EventStore, log: EventLog, table: str) -> VersionedTable:
     return VersionedTable(store.spark, f"{store.root}/set_aside/{log.name}/{table}", keys=())
 
 
-def _screen(store: EventStore, log: EventLog, table: str, rows: DataFrame, needs: Sequence[str]) -> DataFrame:
-    set_aside(store, log, table).replace(events.unloadable(rows, needs))
-    # Adding to a log reads the events several times, and CSV is slow to parse.
-    return materialize(events.loadable(rows, needs))
-
-
-def load_billing_events(store: EventStore, entity_dir: str, sources: Collection[str] = BILLING_SOURCES) -> None:
+def load_billing_events(
+    store: EventStore, entity_dir: str, sources: Collection[str] = BILLING_SOURCES, layout: CsvLayout = CsvLayout()
+) -> None:
     """Load the subscriptions, the invoices or both from a folder of entity files into the billing log."""
     if not sources or not set(sources) <= set(BILLING_SOURCES):
         raise ValueError(f"Billing events come from {' and '.join(BILLING_SOURCES)}, not from {sources}.")
+    names = {*sources, "customers"} if "subscriptions" in sources else set(sources)
+    append_billing_events(store, _parsed(store.spark, entity_dir, sorted(names), layout))
+
+
+def load_payment_events(store: EventStore, invoice_file: str, layout: CsvLayout = CsvLayout()) -> None:
+    """Load each invoice of a file into the payment log as its attempts and their outcome."""
+    append_payment_events(store, materialize(read_entity_csv(store.spark, invoice_file, "invoices", layout)))
+
+
+def append_billing_events(store: EventStore, tables: Mapping[str, DataFrame]) -> None:
+    """Add the events of whichever of ``subscriptions``, which need ``customers``, and ``invoices`` are given."""
 
     def events_of(table: str) -> DataFrame:
-        rows = read_entity_file(store.spark, entity_dir, table)
         if table == "invoices":
-            return events.invoice_events(_screen(store, BILLING_LOG, table, rows, events.INVOICE_NEEDS))
-        subscriptions = _screen(store, BILLING_LOG, table, rows, events.SUBSCRIPTION_NEEDS)
-        return events.subscription_events(subscriptions, read_entity_file(store.spark, entity_dir, "customers"))
+            return events.invoice_events(_screen(store, BILLING_LOG, table, tables[table], events.INVOICE_NEEDS))
+        subscriptions = _screen(store, BILLING_LOG, table, tables[table], events.SUBSCRIPTION_NEEDS)
+        return events.subscription_events(subscriptions, tables["customers"])
 
-    store.append(BILLING_LOG, union_all(run_together(store.spark, events_of, sorted(set(sources)))))
+    sources = [table for table in BILLING_SOURCES if table in tables]
+    store.append(BILLING_LOG, union_all(run_together(store.spark, events_of, sources)))
 
 
-def load_payment_events(store: EventStore, invoice_file: str) -> None:
-    """Load each invoice of a file into the payment log as its attempts and their outcome."""
-    rows = read_entity_csv(store.spark, invoice_file, "invoices")
-    invoices = _screen(store, PAYMENT_LOG, "invoices", rows, events.CHARGE_NEEDS)
-    store.append(PAYMENT_LOG, events.payment_attempt_events(invoices).union(events.payment_terminal_events(invoices)))
+def append_payment_events(store: EventStore, invoices: DataFrame) -> None:
+    """Add each invoice's attempts and their outcome."""
+    charged = _screen(store, PAYMENT_LOG, "invoices", invoices, events.CHARGE_NEEDS)
+    store.append(PAYMENT_LOG, events.payment_attempt_events(charged).union(events.payment_terminal_events(charged)))
 
 
-def entity_files_to_marts(warehouse: Warehouse, entity_dir: str, product_events: DataFrame | None) -> QualityOutcome:
+def entity_files_to_marts(
+    warehouse: Warehouse, entity_dir: str, product_events: DataFrame | None, layout: CsvLayout = CsvLayout()
+) -> QualityOutcome:
     """Fill the logs from entity files and any exported product events, then build and test the warehouse.
 
     The marts are stored whether or not their tests pass.
     """
-    store = warehouse.store.create_logs()
-    loads = [
-        lambda: load_billing_events(store, entity_dir),
-        lambda: load_payment_events(store, entity_path(entity_dir, "invoices")),
-    ]
+    store = warehouse.store
+    tables = _parsed(store.spark, entity_dir, ["customers", *BILLING_SOURCES], layout)
+    loads = [lambda: append_billing_events(store, tables), lambda: append_payment_events(store, tables["invoices"])]
     if product_events is not None:
         loads.append(lambda: store.restore(PRODUCT_LOG, product_events))
     run_together(store.spark, lambda load: load(), loads)
+    store.create_logs(PRODUCT_LOG)
     return check_warehouse(warehouse.build())
 
 
@@ -74,3 +81,15 @@ def plan_overview(warehouse: Warehouse) -> DataFrame:
     """The stored revenue of each month and plan, beside its stored payment reliability if it has any."""
     revenue, reliability = warehouse.table("revenue_monthly"), warehouse.table("payment_reliability_by_plan")
     return null_safe_join(revenue.read(), reliability.read(), PLAN_MONTH, "left")
+
+
+def _parsed(spark: SparkSession, entity_dir: str, names: Sequence[str], layout: CsvLayout) -> dict[str, DataFrame]:
+    """Parse each file once, into Parquet, which every later step can read by column and with any number of tasks."""
+    tables = run_together(spark, lambda name: materialize(read_entity_file(spark, entity_dir, name, layout)), names)
+    return dict(zip(names, tables))
+
+
+def _screen(store: EventStore, log: EventLog, table: str, rows: DataFrame, needs: Sequence[str]) -> DataFrame:
+    set_aside(store, log, table).replace(events.unloadable(rows, needs))
+    # Adding to a log reads the events several times.
+    return materialize(events.loadable(rows, needs))

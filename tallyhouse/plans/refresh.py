@@ -1,10 +1,12 @@
-"""Marts that are kept current by merging in newly ingested events instead of being rebuilt.
+"""Marts that are kept current by merging in newly stored events instead of being rebuilt.
 
-A load is a span of ``ingested_ts``, so a late event is picked up when it arrives and restates the month in which it
-happened. The tables hold counters that can be added up; rates and means are derived from them on reading.
+A late event is picked up when it arrives and restates the month in which it happened. The tables hold counters that
+can be added up; rates and means are derived from them on reading.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from typing import ClassVar
 
@@ -17,9 +19,11 @@ from tallyhouse.marts.reliability import mean_attempts, plan_reliability_counter
 from tallyhouse.marts.staging import STAGE_BILLING, STAGE_PAYMENTS, STAGES, Stage
 from tallyhouse.marts.warehouse import PLAN_MONTH
 from tallyhouse.operators.grouping import union_all
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import is_small, lookup_join
 from tallyhouse.session import materialize, run_together
-from tallyhouse.sources.event_store import EventStore
+from tallyhouse.sources.event_store import EventStore, ingested_between
+from tallyhouse.sources.locks import sole_writer
+from tallyhouse.sources.snapshots import Snapshot
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.vocabulary import CHARGE_EVENTS, INVOICE_CREATED
 
@@ -30,6 +34,36 @@ _INVOICE_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class LogLoad:
+    """One log's part in a refresh.
+
+    Before it, the mart holds the events of the ``seen`` files that were ingested before ``since``. After it, the mart
+    holds those of all the snapshot's files before ``until``. An append that finishes late, or restored history, bears
+    old stamps but comes in new files, and so is not missed.
+    """
+
+    stage: Stage
+    snapshot: Snapshot
+    seen: Sequence[str]
+    since: datetime | None
+    until: datetime | None
+
+    def added(self) -> DataFrame:
+        """The staged events that the refresh brings. Files of earlier loads and months are not opened."""
+        events, is_new = self.snapshot.rows, self.snapshot.is_new(self.seen)
+        parts = [events.where(is_new & ingested_between(None, self.until))]
+        if self.seen:
+            parts.append(events.where(~is_new & ingested_between(self.since, self.until)))
+        return self.stage.apply(union_all(parts), "ingested_ts")
+
+    def history(self) -> DataFrame:
+        """All staged events that the mart holds afterwards, and whether each ``was_merged`` before."""
+        was_merged = ~self.snapshot.is_new(self.seen) & ingested_between(None, self.since)
+        events = self.snapshot.rows.where(ingested_between(None, self.until))
+        return self.stage.apply(events.withColumn("was_merged", was_merged), "was_merged")
+
+
 class IncrementalMart(ABC):
     """A mart under ``root`` that remembers how far it has merged the logs of ``store``.
 
@@ -40,73 +74,82 @@ class IncrementalMart(ABC):
     name: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
     inputs: ClassVar[tuple[Stage, ...]]
+    partition_by: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, store: EventStore, root: str) -> None:
         self.store = store
-        self.table = VersionedTable(store.spark, f"{root}/incremental/{self.name}", self.keys)
+        path = f"{root}/incremental/{self.name}"
+        self.table = VersionedTable(store.spark, path, self.keys, partition_by=self.partition_by)
 
     def refresh(self, until: datetime | None = None) -> bool:
         """Merge the events ingested before ``until``, or all that are stored. Returns whether that was a new load.
 
-        The first call builds the table. Events are stamped when their write starts, so while loaders are running
-        ``until`` must lie before the start of the oldest one.
+        The first call builds the table. Loaders may be running meanwhile; a second refresh of this mart may not.
         """
-        progress = self.table.progress()
-        since = datetime.fromisoformat(progress["merged_until"]) if progress else None
-        until = until or self._end_of_logs(since)
-        if until.tzinfo is None:
+        if until and until.tzinfo is None:
             raise ValueError("The end of a load needs a time zone.")
-        if since and until <= since:
-            return False
-        load = progress["load"] + 1 if progress else 0
-        rows = self._merged_rows(since, until) if since else self._first_rows(until)
-        self.table.upsert(rows.withColumn("last_load", F.lit(load)), {"merged_until": until.isoformat(), "load": load})
-        return True
+        with sole_writer(self.table.versions.folder):
+            progress = self.table.progress()
+            since = datetime.fromisoformat(progress["merged_until"]) if progress else None
+            seen = progress["files"] if progress else {}
+            loads = [
+                LogLoad(stage, self.store.snapshot(stage.log), seen.get(stage.log.name, []), since, until)
+                for stage in self.inputs
+            ]
+            until = max(filter(None, [since, until or _end_of(loads)]))
+            if until == since and not any(load.snapshot.files_since(load.seen) for load in loads):
+                return False
+
+            loads, number = [replace(load, until=until) for load in loads], progress["load"] + 1 if progress else 0
+            rows = self._merged_rows(loads) if progress else self._first_rows([load.added() for load in loads])
+            files = {load.stage.log.name: load.snapshot.files for load in loads}
+            reached = {"merged_until": until.isoformat(), "load": number, "files": files}
+            self.table.upsert(rows.withColumn("last_load", F.lit(number)), reached)
+            return True
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The mart as of the last load."""
 
     @abstractmethod
-    def _first_rows(self, until: datetime) -> DataFrame:
+    def _first_rows(self, staged: Sequence[DataFrame]) -> DataFrame:
         """The rows of the first build."""
 
     @abstractmethod
-    def _merged_rows(self, since: datetime, until: datetime) -> DataFrame:
+    def _merged_rows(self, loads: Sequence[LogLoad]) -> DataFrame:
         """The new state of the rows that a later load affects."""
 
-    def _staged(self, since: datetime | None, until: datetime) -> list[DataFrame]:
-        return [stage.apply(self.store.read_ingested(stage.log, since, until)) for stage in self.inputs]
-
-    def _end_of_logs(self, since: datetime | None) -> datetime:
-        stamps = union_all(self.store.read_ingested(stage.log, since).select("ingested_ts") for stage in self.inputs)
-        latest = stamps.agg(F.unix_micros(F.max("ingested_ts"))).first()[0]
-        return (since or _EPOCH) if latest is None else _EPOCH + timedelta(microseconds=latest + 1)
-
 
 class IncrementalCustomer360(IncrementalMart):
-    """``customer_360`` with ``last_load``, the latest load that had an event for the row. Old events are never read."""
+    """``customer_360`` with ``last_load``, the latest load that had an event for the row.
+
+    A refresh reads no old events, and of the table only the months that the load touches.
+    """
 
     name = "customer_360"
     keys = CUSTOMER_MONTH
     inputs = STAGES
+    partition_by = ("month",)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*customer_360_columns(), "last_load")
 
-    def _first_rows(self, until: datetime) -> DataFrame:
-        return customer_months(*self._staged(None, until))
+    def _first_rows(self, staged: Sequence[DataFrame]) -> DataFrame:
+        return customer_months(*staged)
 
-    def _merged_rows(self, since: datetime, until: datetime) -> DataFrame:
-        added = materialize(customer_months(*self._staged(since, until)))
-        stored = self.table.read().join(added, list(self.keys), "left_semi").drop("last_load")
+    def _merged_rows(self, loads: Sequence[LogLoad]) -> DataFrame:
+        added = materialize(customer_months(*[load.added() for load in loads]))
+        # No more than the calendar has.
+        months = [row[0] for row in added.select(F.unix_date("month")).distinct().collect()]
+        touched = self.table.read(F.unix_date("month").isin(months))
+        stored = touched.join(added, list(self.keys), "left_semi").drop("last_load")
         counters = [field for field in added.schema if field.name not in self.keys]
         sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in counters]
         return stored.unionByName(added).groupBy(*self.keys).agg(*sums)
 
 
 class IncrementalPlanReliability(IncrementalMart):
-    """``payment_reliability_by_plan`` with ``change_kind``: what the latest load did to the row.
+    """``payment_reliability_by_plan`` with ``change_kind``: how the row differs from the first build.
 
     Only the invoices that a load mentions are evaluated again. What they contributed before it is taken off their
     plan-months, and what they contribute now is added.
@@ -117,38 +160,45 @@ class IncrementalPlanReliability(IncrementalMart):
     inputs = (STAGE_BILLING, STAGE_PAYMENTS)
 
     def read(self) -> DataFrame:
-        rows = reliability_measures(self.table.read())
-        in_latest_load = F.col("last_load") == self.table.progress()["load"]
-        change_kind = F.when(in_latest_load, F.col("last_change")).otherwise("unchanged")
-        return rows.withColumn("change_kind", change_kind).drop("last_change", "last_load")
+        change = F.when(F.isnull("first_built"), "inserted").when(F.col("first_built") != _shown_values(), "updated")
+        rows = self.table.read().withColumn("change_kind", change.otherwise("unchanged"))
+        measured = reliability_measures(rows.drop("first_built", "last_load"))
+        return measured.select(*measured.drop("change_kind").columns, "change_kind")
 
-    def _first_rows(self, until: datetime) -> DataFrame:
-        return plan_reliability_counters(*self._staged(None, until)).withColumn("last_change", F.lit("inserted"))
+    def _first_rows(self, staged: Sequence[DataFrame]) -> DataFrame:
+        return plan_reliability_counters(*staged).withColumn("first_built", _shown_values())
 
-    def _merged_rows(self, since: datetime, until: datetime) -> DataFrame:
-        billing, payments = self._staged(since, until)
+    def _merged_rows(self, loads: Sequence[LogLoad]) -> DataFrame:
+        billing, payments = (load.added() for load in loads)
         mentions = [billing.where(named(INVOICE_CREATED)), payments.where(named(*CHARGE_EVENTS))]
         mentioned = materialize(union_all(events.select("invoice_id") for events in mentions).distinct())
+        few = is_small(mentioned)
 
-        def history(stage: Stage) -> DataFrame:
+        def history(load: LogLoad) -> DataFrame:
             """All events of the mentioned invoices, found in one narrow pass over the log."""
-            events = self.store.read_ingested(stage.log, None, until)
-            staged = stage.apply(events, "ingested_ts").select("ingested_ts", *_INVOICE_COLUMNS[stage.name])
-            return materialize(lookup_join(staged, mentioned, ["invoice_id"], "left_semi", spread_by="event_id"))
+            events = load.history().select("was_merged", *_INVOICE_COLUMNS[load.stage.name])
+            if few:
+                return materialize(events.join(F.broadcast(mentioned), "invoice_id", "left_semi"))
+            return materialize(lookup_join(events, mentioned, ["invoice_id"], "left_semi", spread_by="event_id"))
 
-        histories = run_together(self.store.spark, history, self.inputs)
-        before = plan_reliability_counters(*[events.where(F.col("ingested_ts") < F.lit(since)) for events in histories])
+        histories = run_together(self.store.spark, history, loads)
+        before = plan_reliability_counters(*[events.where("was_merged") for events in histories])
         after = plan_reliability_counters(*histories)
         counters = [name for name in after.columns if name not in self.keys]
-        stored = self.table.read().withColumn("shown", _shown_values())
-        parts = union_all([stored, after, before.withColumns({name: -F.col(name) for name in counters})])
+        parts = union_all([self.table.read(), after, before.withColumns({name: -F.col(name) for name in counters})])
         merged = parts.groupBy(*self.keys).agg(
             *[F.sum(name).alias(name) for name in counters],
-            F.max("shown").alias("shown"),
-            F.bool_or(F.isnull("shown")).alias("affected"),
+            F.max("first_built").alias("first_built"),
+            F.bool_or(F.isnull("last_load")).alias("affected"),
         )
-        change = F.when(F.isnull("shown"), "inserted").when(F.col("shown") != _shown_values(), "updated")
-        return merged.where("affected").select(*after.columns, change.otherwise("unchanged").alias("last_change"))
+        return merged.where("affected").drop("affected")
+
+
+def _end_of(loads: Sequence[LogLoad]) -> datetime:
+    """Just after the latest stamp among the events that are yet to be merged."""
+    stamps = union_all(load.added().select("ingested_ts") for load in loads)
+    latest = stamps.agg(F.unix_micros(F.max("ingested_ts"))).first()[0]
+    return _EPOCH if latest is None else _EPOCH + timedelta(microseconds=latest + 1)
 
 
 def _shown_values() -> Column:

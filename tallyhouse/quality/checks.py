@@ -65,29 +65,52 @@ class ValueBetween(RowCheck):
         return ~F.col(self.target).between(self.low, self.high)
 
 
+class KeyCheck(Check):
+    """A test that no ``key`` occurs twice. The table's row checks can be counted in the same aggregation."""
+
+    @abstractmethod
+    def key(self) -> Column:
+        """What must be unique."""
+
+    def is_repeated(self, key: Column, rows: Column) -> Column:
+        """Whether a key with so many rows is a failure."""
+        return rows > 1
+
+    def _repeats(self, rows: DataFrame, key: str, count: str) -> DataFrame:
+        counted = rows.groupBy(self.key().alias(key)).agg(F.count("*").alias(count))
+        return counted.where(self.is_repeated(F.col(key), F.col(count)))
+
+
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(KeyCheck):
     """No value of the column occurs twice. Nulls pass."""
 
     name = "unique"
     target: str
 
+    def key(self) -> Column:
+        return F.col(self.target)
+
+    def is_repeated(self, key: Column, rows: Column) -> Column:
+        return key.isNotNull() & (rows > 1)
+
     def violations(self, rows: DataFrame) -> DataFrame:
-        values = rows.where(F.isnotnull(self.target)).groupBy(F.col(self.target).alias("repeated_id"))
-        return values.agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+        return self._repeats(rows, "repeated_id", "occurrences")
 
 
 @dataclass(frozen=True)
-class GrainUnique(Check):
+class GrainUnique(KeyCheck):
     """No combination of the columns occurs twice. All rows with a null among them share one key."""
 
     name = "grain_unique"
     target = "grain"
     columns: tuple[str, ...]
 
+    def key(self) -> Column:
+        return composite_key(*self.columns)
+
     def violations(self, rows: DataFrame) -> DataFrame:
-        keys = rows.groupBy(composite_key(*self.columns).alias("grain_key"))
-        return keys.agg(F.count("*").alias("cnt")).where("cnt > 1")
+        return self._repeats(rows, "grain_key", "cnt")
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import total_count
 from tallyhouse.marts.warehouse import MARTS, Warehouse
 from tallyhouse.operators.grouping import union_all
-from tallyhouse.quality.checks import Check, GrainUnique, NotFlat, NotNull, RowCheck, Unique, ValueBetween, flag_rows
+from tallyhouse.quality.checks import Check, GrainUnique, KeyCheck, NotFlat, NotNull, RowCheck, Unique, ValueBetween
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.vocabulary import MAX_FAILURE_RATE
 
@@ -55,26 +56,29 @@ WAREHOUSE_CHECKS: dict[str, list[Check]] = {
 
 def run_checks(models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
     """One row per declared check with its number of ``failures``. A failing check never stops the others."""
-    spark = next(iter(models.values())).sparkSession
-    declared = [F.struct(F.lit(model).alias("model"), *check.labels()) for model in checks for check in checks[model]]
-    failures = [
-        rows.select(F.lit(model).alias("model"), "*", F.lit(True).alias("failure"))
+    counts = union_all(
+        rows.select(F.lit(model).alias("model"), "*")
         for model in checks
-        for rows in _failures(models[model], checks[model])
-    ]
-    # Every check also gets one row that is no failure, so that it is reported even if it finds nothing.
-    marks = union_all([spark.range(1, numPartitions=1).select(F.inline(F.array(*declared))), *failures])
-    counts = marks.groupBy(*REPORT_KEYS).agg(F.count("failure").alias("failures"))
+        for rows in _failure_counts(models[model], checks[model])
+    )
     return counts.withColumn("passed", F.col("failures") == 0)
 
 
-def _failures(rows: DataFrame, checks: Sequence[Check]) -> Iterator[DataFrame]:
-    row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    if row_checks:
-        yield flag_rows(rows, row_checks)
+def _failure_counts(rows: DataFrame, checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """All row checks and one key check share a scan. Any further check has its own."""
+    counts = {check: F.count_if(check.is_violated()) for check in checks if isinstance(check, RowCheck)}
+    scanned = rows
+    if keyed := next((check for check in checks if isinstance(check, KeyCheck)), None):
+        per_key = [count.alias(f"violations_{number}") for number, count in enumerate(counts.values())]
+        scanned = rows.groupBy(keyed.key().alias("key")).agg(F.count("*").alias("rows"), *per_key)
+        counts = {check: total_count(f"violations_{number}") for number, check in enumerate(counts)}
+        counts[keyed] = F.count_if(keyed.is_repeated(F.col("key"), F.col("rows")))
+    if counts:
+        labelled = [F.struct(*check.labels(), count.alias("failures")) for check, count in counts.items()]
+        yield scanned.agg(F.array(*labelled).alias("checks")).select(F.inline("checks"))
     for check in checks:
-        if not isinstance(check, RowCheck):
-            yield check.violations(rows).select(*check.labels())
+        if check not in counts:
+            yield check.violations(rows).select(*check.labels(), F.count("*").alias("failures"))
 
 
 @dataclass(frozen=True)

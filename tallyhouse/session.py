@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import Folder, TemporaryFolder
+from tallyhouse.sources.folders import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -26,7 +26,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_step_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("step_folders", default=None)
+_step_folders: ContextVar[list[Folder] | None] = ContextVar("step_folders", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,7 +38,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors share the machine, falls back to a temporary folder.
+    Only a local session, whose executors share the machine, falls back to that machine's temporary folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -46,13 +46,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def new_work_folder(spark: SparkSession) -> str:
     """Make a fresh folder inside the shared one. It, and nothing else, is removed when the application ends."""
-    folder = TemporaryFolder(Folder(spark, shared_folder(spark)))
+    folder = Folder(spark, shared_folder(spark)).temporary_child()
     if (made_in_step := _step_folders.get()) is not None:
         made_in_step.append(folder)
     return folder.path
@@ -61,14 +60,14 @@ def new_work_folder(spark: SparkSession) -> str:
 @contextmanager
 def self_contained_step() -> Iterator[None]:
     """Remove, at the end of the block, the work folders that this thread made in it. No DataFrame may outlive it."""
-    made: list[TemporaryFolder] = []
+    made: list[Folder] = []
     token = _step_folders.set(made)
     try:
         yield
     finally:
         _step_folders.reset(token)
         for folder in made:
-            folder.remove()
+            folder.remove_if_own()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ class Catalog:
         """The name as it is written in SQL."""
         return f"{_identifier(self.database)}.{_identifier(name)}" if self.database else _identifier(name)
 
-    def publish_table(self, name: str, path: str, schema: StructType, partition_by: str | None = None) -> None:
+    def publish_table(self, name: str, path: str, schema: StructType) -> None:
         """Make ``name`` read the Parquet files that are at ``path`` now."""
         if not self.database:
             files = self.spark.read.schema(schema).parquet(path)
@@ -34,20 +34,29 @@ class Catalog:
                 files.createOrReplaceTempView(name)
             return
         table, location = self.qualified(name), _literal(Folder(self.spark, path).absolute_path())
-        layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {layout} LOCATION {location}"
-        )
+        self._create_database()
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet LOCATION {location}")
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(table)
         self.spark.catalog.refreshTable(table)
 
+    def publish_files(self, name: str, path: str, schema: StructType) -> None:
+        """Make ``name`` read whatever Parquet files are at ``path`` when it is queried. There must be at least one.
+
+        A table would not do: each session keeps its list of a table's files until it is told to refresh it.
+        """
+        columns = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        self.publish_view(name, f"SELECT {columns} FROM parquet.{_identifier(Folder(self.spark, path).absolute_path())}")
+
     def publish_view(self, name: str, query: str) -> None:
         """Make ``name`` stand for a query, which is resolved anew each time it is read."""
         scope = "" if self.database else "TEMPORARY"
-        self.spark.sql(f"CREATE OR REPLACE {scope} VIEW {self.qualified(name)} AS {query}")
+        with self.lock:
+            self._create_database()
+            self.spark.sql(f"CREATE OR REPLACE {scope} VIEW {self.qualified(name)} AS {query}")
+
+    def _create_database(self) -> None:
+        if self.database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)}")
 
 
 def _identifier(name: str) -> str:

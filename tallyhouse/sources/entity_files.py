@@ -1,54 +1,71 @@
-"""Entity files: UTF-8 CSV with a header, one file or folder of files per table, called ``<table>.csv``.
+"""Entity files: UTF-8 CSV with a header, one file or folder of files per table.
 
-An empty field means a missing value, and so does NaN in a number. Quoted values may hold line breaks, so a file
-cannot be split between tasks: large tables must come as many files, which is how they are written here.
+An empty field means a missing value, and so does NaN in a number.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.numbers import nan_to_null
-from tallyhouse.schemas import DOUBLE, ENTITY_SCHEMAS
+from tallyhouse.schemas import DOUBLE, ENTITY_SCHEMAS, TEXT
+from tallyhouse.sources.exports import replace_export
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.versioned import Versions
 
 ROWS_PER_FILE = 1_000_000
 
 # RFC 4180: a quote is escaped by doubling it, and spaces are part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Unless it is named, the reader takes NUL for the character that escapes an escape, and drops it from values.
-_READING = {"charToEscapeQuoteEscaping": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-
+_READING = {"charToEscapeQuoteEscaping": '"', "enforceSchema": False, "mode": "FAILFAST"}
 
-def entity_path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.csv"
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """What a folder's files are called, and whether quoted values may hold line breaks.
 
-def read_entity_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the entity table ``name`` from a CSV file, a folder of them, or the latest export to ``path``.
-
-    A header that names other columns, or a value that does not fit its type, fails the job rather than being taken
-    for missing.
+    If they may, a file can only be read from its start, by one task. If not, any number of tasks share it.
     """
-    export = Versions(Folder(spark, path)).current()
-    files = f"{path}/{export.versions[-1]}" if export else path
-    return _without_nan(spark.read.options(**_DIALECT, **_READING).schema(ENTITY_SCHEMAS[name]).csv(files))
+
+    file_name: str = "{table}.csv"
+    quoted_line_breaks: bool = True
 
 
-def read_entity_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the entity table ``name`` from its usual place in ``folder``."""
-    return read_entity_csv(spark, entity_path(folder, name), name)
+def entity_path(folder: str, name: str, layout: CsvLayout = CsvLayout()) -> str:
+    return f"{folder}/{layout.file_name.format(table=name)}"
 
 
-def write_entity_file(rows: DataFrame, folder: str, name: str) -> str:
-    """Export the entity table ``name`` to ``folder``, and return the subfolder that holds the new CSV files.
+def read_entity_csv(spark: SparkSession, path: str, name: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
+    """Read the entity table ``name`` from a CSV file, or from a folder of them that share one header.
 
-    Once complete, the export replaces the last one for every reader here. The earlier files are kept, not deleted.
+    Columns are found by name, and any others are ignored. A missing column, or a value that does not fit its type,
+    fails the job rather than being taken for null.
     """
+    declared = ENTITY_SCHEMAS[name]
+    reader = spark.read.options(**_DIALECT, **_READING, multiLine=layout.quoted_line_breaks)
+    header = reader.csv(path).columns
+    if missing := [column for column in declared.names if column not in header]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}.")
+    fields = [declared[column] if column in declared.names else StructField(column, TEXT) for column in header]
+    return blanks_as_null(reader.schema(StructType(fields)).csv(path).select(*declared.names))
+
+
+def read_entity_file(spark: SparkSession, folder: str, name: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
+    """Read the entity table ``name`` from its place in ``folder``."""
+    return read_entity_csv(spark, entity_path(folder, name, layout), name, layout)
+
+
+def write_entity_file(rows: DataFrame, folder: str, name: str) -> None:
+    """Export the entity table ``name`` as the CSV files in ``<folder>/<name>.csv``, in place of the last export."""
     if name not in ENTITY_SCHEMAS or rows.columns != ENTITY_SCHEMAS[name].names:
         raise ValueError(f"{name} with columns {rows.columns} is not an entity table.")
-    writer = _without_nan(rows).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    return Versions(Folder(rows.sparkSession, entity_path(folder, name))).add(writer.csv)
+    writer = blanks_as_null(rows).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    replace_export(Folder(rows.sparkSession, entity_path(folder, name)), writer.csv)
 
 
-def _without_nan(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({field.name: nan_to_null(field.name) for field in rows.schema if field.dataType == DOUBLE})
+def blanks_as_null(rows: DataFrame) -> DataFrame:
+    """The rows as an entity file means them, with null for empty text and for NaN."""
+    rules = {DOUBLE: nan_to_null, TEXT: lambda name: F.nullif(name, F.lit(""))}
+    return rows.withColumns({f.name: rules[f.dataType](f.name) for f in rows.schema if f.dataType in rules})

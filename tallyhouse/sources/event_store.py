@@ -8,7 +8,7 @@ promptly, Parquet's own statistics still skip most files for a filter on ``event
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -16,6 +16,7 @@ from tallyhouse.functions.times import utc_month
 from tallyhouse.schemas import DATE, EVENT_LOGS, EventLog
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.insert_only import InsertOnlyTable
+from tallyhouse.sources.snapshots import Snapshot, with_file
 from tallyhouse.sources.tables import read_table, table_path
 
 _MONTH = StructField("ingest_month", DATE)
@@ -25,7 +26,7 @@ _MONTH = StructField("ingest_month", DATE)
 class EventStore:
     """The logs under ``root``. The layout is that of a data folder, so every report can read a store directly.
 
-    Creating a log or adding to it also brings its name in SQL up to date.
+    Creating a log or adding to it also gives it its name in SQL.
     """
 
     spark: SparkSession
@@ -47,24 +48,20 @@ class EventStore:
         """The log called ``name`` as it is now, with its declared columns even while it is empty."""
         return read_table(self.spark, self.root, name)
 
-    def read_ingested(self, log: EventLog, since: datetime | None, until: datetime | None = None) -> DataFrame:
-        """The events that were ingested from ``since`` up to but not including ``until``; None leaves an end open."""
+    def snapshot(self, log: EventLog) -> Snapshot:
+        """The log as it is now, with each event's month of ingestion and file."""
         table = self._table(log)
-        events = table.read() if table.is_partitioned() else _with_month(self.read(log.name))
-        stamp, month = F.col("ingested_ts"), F.col(_MONTH.name)
-        if since:
-            events = events.where((stamp >= F.lit(since)) & (month >= utc_month(F.lit(since))))
-        if until:
-            events = events.where((stamp < F.lit(until)) & (month <= utc_month(F.lit(until))))
-        return events.drop(_MONTH.name)
+        return table.snapshot() if table.is_partitioned() else Snapshot(_exported(self.spark, self.root, log))
+
+    def read_ingested(self, log: EventLog, since: datetime | None, until: datetime | None = None) -> DataFrame:
+        """The events that were ``ingested_between`` two times."""
+        return self.snapshot(log).rows.where(ingested_between(since, until)).select(log.schema.names)
 
     def publish(self, log: EventLog) -> None:
-        """Make the log, as it is now, readable in SQL under its name."""
+        """Make the log readable in SQL under its name. Each query sees all that any session has added by then."""
         table = self._table(log)
-        if table.is_partitioned():
-            self.catalog.publish_table(log.name, table.path, table.schema, table.partition_by)
-        else:
-            self.catalog.publish_table(log.name, table.path, log.schema)
+        table.declare_columns()
+        self.catalog.publish_files(log.name, table.path, table.schema if table.is_partitioned() else log.schema)
 
     def append(self, log: EventLog, events: DataFrame) -> datetime:
         """Add the events whose id the log lacks, and return the ``ingested_ts`` that they were stamped with."""
@@ -114,7 +111,21 @@ class TrialStore(EventStore):
         """A trial leaves the names to the real logs unless it is asked to publish."""
 
     def _table(self, log: EventLog) -> InsertOnlyTable:
-        return replace(super()._table(log), underlay=_with_month(read_table(self.spark, self.base_dir, log.name)))
+        return replace(super()._table(log), underlay=_exported(self.spark, self.base_dir, log))
+
+
+def ingested_between(since: datetime | None, until: datetime | None) -> Column:
+    """Whether a snapshot's event was ingested from ``since`` up to but not including ``until``; None is open."""
+    stamp, month, condition = F.col("ingested_ts"), F.col(_MONTH.name), F.lit(True)
+    if since:
+        condition &= (stamp >= F.lit(since)) & (month >= utc_month(F.lit(since)))
+    if until:
+        condition &= (stamp < F.lit(until)) & (month <= utc_month(F.lit(until)))
+    return condition
+
+
+def _exported(spark: SparkSession, data_dir: str, log: EventLog) -> DataFrame:
+    return _with_month(with_file(read_table(spark, data_dir, log.name)))
 
 
 def _with_month(events: DataFrame) -> DataFrame:

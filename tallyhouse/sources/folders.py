@@ -1,4 +1,7 @@
-"""The few file operations that jobs need besides reading and writing tables, on any file system Spark can reach."""
+"""The few file operations that jobs need besides reading and writing tables, on any file system Spark can reach.
+
+Nothing is ever removed but a folder that this same run has made.
+"""
 
 import uuid
 from dataclasses import dataclass
@@ -6,6 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -17,6 +22,28 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def new_child(self, name: str) -> "Folder":
+        """A folder inside this one that does not exist yet, for this run to fill and, if it likes, to remove."""
+        child = self.child(name)
+        if self._files.exists(child._location):
+            raise FileExistsError(f"{child.path} exists already.")
+        _made_in_this_run.add(child.path)
+        return child
+
+    def remove_if_own(self) -> None:
+        """Remove the folder if this run made it. Any other is left as it is."""
+        if self.path in _made_in_this_run:
+            _made_in_this_run.discard(self.path)
+            self._files.delete(self._location, True)
+            self._files.cancelDeleteOnExit(self._location)
+
+    def temporary_child(self) -> "Folder":
+        """Make a uniquely named folder inside this one, which goes when the application ends or earlier on request."""
+        child = self.new_child(f"tallyhouse-{uuid.uuid4().hex}")
+        child.create()
+        self._files.deleteOnExit(child._location)
+        return child
+
     def absolute_path(self) -> str:
         """The path with its file system, which means the same from any working directory."""
         return self._files.makeQualified(self._location).toString()
@@ -32,6 +59,24 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def modification_times(self, pattern: str) -> dict[str, float]:
+        """For each path that matches the pattern, when it was last written, in seconds by the file system's clock."""
+        statuses = self._files.globStatus(self._inside(pattern)) or []
+        return {status.getPath().toString(): status.getModificationTime() / 1000 for status in statuses}
+
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry into another folder of the same file system."""
+        if not self._files.rename(self._inside(name), target._inside(name)):
+            raise OSError(f"Could not move {name} from {self.path} to {target.path}.")
+
+    def touch(self, name: str) -> None:
+        """Write an empty file, or write it again."""
+        self._files.create(self._inside(name), True).close()
+
     def read_text(self, name: str) -> str | None:
         """A small file's content, or None if there is no such file."""
         location = self._inside(name)
@@ -64,19 +109,3 @@ class Folder:
     @cached_property
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder inside ``parent``, and the only kind that is ever removed.
-
-    It goes when the application ends, or earlier on request.
-    """
-
-    def __init__(self, parent: Folder) -> None:
-        super().__init__(parent.spark, parent.child(f"tallyhouse-{uuid.uuid4().hex}").path)
-        self.create()
-        self._files.deleteOnExit(self._location)
-
-    def remove(self) -> None:
-        self._files.delete(self._location, True)
-        self._files.cancelDeleteOnExit(self._location)

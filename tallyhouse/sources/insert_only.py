@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import materialize
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.key_index import KeyIndex
+from tallyhouse.sources.locks import sole_writer
+from tallyhouse.sources.snapshots import Snapshot, with_file
 
 # Keys are broadcast as 8-byte hashes, so the broadcast is bounded however long the keys are.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -17,10 +20,10 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 @dataclass(frozen=True)
 class InsertOnlyTable:
-    """A partitioned table with non-null unique ``keys``, in which the first write of a key wins.
+    """A table that is partitioned by a date and has non-null unique ``keys``. The first write of a key wins.
 
-    Inserting is idempotent, so a job that stopped half way is repaired by running it again. Parquet has no locks:
-    a table must have one writer at a time. The rows of ``underlay``, which are kept elsewhere, count as stored.
+    Inserting is idempotent, so a job that stopped half way is repaired by running it again. While one job inserts,
+    any other is refused. The rows of ``underlay``, which are kept elsewhere and name their file, count as stored.
     """
 
     spark: SparkSession
@@ -32,40 +35,54 @@ class InsertOnlyTable:
 
     def create(self) -> "InsertOnlyTable":
         """Make the table, empty, if it is absent."""
-        Folder(self.spark, self.path).create()
+        self._folder.create()
         return self
 
+    def declare_columns(self) -> None:
+        """Give a table without files an empty one, from which a reader that knows only the path learns the columns."""
+        if not self._folder.names():
+            nothing = self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+            nothing.drop(self.partition_by).write.mode("ignore").parquet(f"{self.path}/{self.partition_by}=1970-01-01")
+
     def read(self) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
-        return rows if self.underlay is None else rows.unionByName(self.underlay)
+        return self.snapshot().rows.drop("file")
+
+    def snapshot(self) -> Snapshot:
+        """The table as it is now."""
+        rows = with_file(self.spark.read.schema(self.schema).parquet(self.path)).selectExpr(*self.schema.names, "file")
+        return Snapshot(rows if self.underlay is None else rows.unionByName(self.underlay))
 
     def is_partitioned(self) -> bool:
         """False for plain files that were exported by something else, which can be read but not added to."""
-        return self._all_partitions(Folder(self.spark, self.path).names())
+        return all(entry.startswith(f"{self.partition_by}=") for entry in self._folder.names())
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is in no partition yet. ``rows`` has unique keys and may be read several times."""
-        entries = Folder(self.spark, self.path).names()
-        if not self._all_partitions(entries):
+        if not self.is_partitioned():
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by}, so rows cannot be added to it.")
-        new_rows = self._without_stored(rows) if entries or self.underlay is not None else rows
-        writer = new_rows.selectExpr(*self.schema.names).write.mode("append").partitionBy(self.partition_by)
-        # All writes stage their files as attempt 0 by default, so a commit would also publish whatever a killed
-        # application left there, and double those rows.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)
+        with sole_writer(self._folder):
+            writer = self._without_stored(rows).selectExpr(*self.schema.names).write.partitionBy(self.partition_by)
+            # All writes stage their files as attempt 0 by default, so a commit would also publish whatever a killed
+            # application left there, and double those rows.
+            writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path, "append")
 
-    def _all_partitions(self, entries: list[str]) -> bool:
-        return all(entry.startswith(f"{self.partition_by}=") for entry in entries)
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def _without_stored(self, rows: DataFrame) -> DataFrame:
-        keys = list(self.keys)
-        stored = self.read().select(*keys)
-        offered = rows.count()
+        table, keys = self.snapshot(), list(self.keys)
+        if not table.files:
+            return rows
+        index = KeyIndex(self.spark, f"{self.path}/_keys", keys)
+        # Over an underlay the first insert may be the only one, and one scan costs less than an index.
+        if self._folder.names():
+            index.catch_up(table)
+        stored, offered = index.candidates(table, rows), rows.count()
         if offered <= MAX_BROADCAST_KEYS:
             # An anti join cannot broadcast its left side and would shuffle every stored key for the smallest delivery.
-            hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("offered_hash")))
-            suspects = stored.join(hashes, F.xxhash64(*keys) == F.col("offered_hash"), "left_semi")
-            return rows.join(suspects, keys, "left_anti")
+            hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("key_hash")))
+            return rows.join(stored.join(hashes, "key_hash", "left_semi"), keys, "left_anti")
         # A bulk load is usually all new or all known, so keys are compared alone and whole rows rarely shuffled.
         missing = materialize(rows.select(*keys).join(stored, keys, "left_anti"))
         return rows if missing.count() == offered else rows.join(missing, keys, "left_semi")

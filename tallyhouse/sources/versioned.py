@@ -1,11 +1,12 @@
-"""Outputs that are replaced or upserted without readers ever seeing half a write, and without deleting anything."""
+"""Outputs that are replaced or upserted without readers ever seeing half a write."""
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,8 @@ from tallyhouse.operators.grouping import last_per_key, union_all
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.sources.folders import Folder
 
+# A reader stays undisturbed while the commit that it started with is among so many latest ones.
+KEPT_COMMITS = 3
 _COMMIT_FILE = "_commit.json"
 _VERSION = re.compile(r"v\d{9}")
 
@@ -29,38 +32,40 @@ class Commit:
 class Versions:
     """The successive writes of one output, by one writer at a time.
 
-    Every write goes to a new numbered folder and counts only once its small commit file is there. Earlier folders
-    stay, so a long-running reader keeps the version that it started with.
+    Every write goes to a new numbered folder and counts only once a small commit file names it. A run removes the
+    folders that it wrote itself once they are ``superseded``. Those of earlier runs are only ever listed.
     """
 
     folder: Folder
 
     def current(self) -> Commit | None:
         """The last complete write, if there is one."""
-        for version in reversed(self._names()):
-            text = self.folder.child(version).read_text(_COMMIT_FILE)
-            if text is not None:
-                return Commit(**json.loads(text))
-        return None
-
-    def add(self, write: Callable[[str], None], on_top_of: Sequence[str] = (), **notes: object) -> str:
-        """Let ``write`` fill a new folder, commit it alone or on top of earlier versions, and return its path."""
+        return next(self._commits(), None)
+
+    def write(self, fill: Callable[[str], None]) -> str:
+        """Let ``fill`` write to the path of a new version, and return that version's name."""
         taken = self.folder.names()
         if not all(map(_VERSION.fullmatch, taken)):
             raise FileExistsError(f"{self.folder.path} holds files that something else wrote, and is left as it is.")
         version = f"v{int(taken[-1][1:]) + 1 if taken else 1:09d}"
-        target = self.folder.child(version)
-        write(target.path)
-        target.write_text(_COMMIT_FILE, json.dumps(asdict(Commit([*on_top_of, version], notes))))
-        return target.path
-
-    def superseded(self) -> list[str]:
-        """The folders of replaced or abandoned writes, which can be expired once no reader uses them."""
-        commit = self.current()
-        if commit is None:
-            return []
-        unused = [name for name in self._names() if name < commit.versions[-1] and name not in commit.versions]
-        return [self.folder.child(name).path for name in unused]
+        fill(self.folder.new_child(version).path)
+        return version
+
+    def commit(self, versions: Sequence[str], **notes: object) -> None:
+        """Make ``versions``, of which the last is the newest, the output."""
+        self.folder.child(versions[-1]).write_text(_COMMIT_FILE, json.dumps(asdict(Commit(list(versions), notes))))
+        for unused in self.superseded():
+            unused.remove_if_own()
+
+    def superseded(self) -> list[Folder]:
+        """The folders of replaced or abandoned writes that none of the last ``KEPT_COMMITS`` needs."""
+        needed = {version for commit in islice(self._commits(), KEPT_COMMITS) for version in commit.versions}
+        newest = max(needed, default="")
+        return [self.folder.child(name) for name in self._names() if name < newest and name not in needed]
+
+    def _commits(self) -> Iterator[Commit]:
+        texts = (self.folder.child(version).read_text(_COMMIT_FILE) for version in reversed(self._names()))
+        return (Commit(**json.loads(text)) for text in texts if text is not None)
 
     def _names(self) -> list[str]:
         return list(filter(_VERSION.fullmatch, self.folder.names()))
@@ -68,16 +73,19 @@ class Versions:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A Parquet table with unique ``keys``: a full build, and the changes since.
+    """A Parquet table with unique ``keys``, if it has any: a full build, and at most ``max_changes`` layers on it.
 
     A writer's ``progress`` through its input is committed together with the rows. An upsert writes just the changed
-    rows; after ``max_changes`` of them the table is rewritten whole, which keeps reading cheap.
+    rows, as a new layer. When there are too many, the newest are merged, but only down to one that is over twice their
+    size. The full build is thus rewritten only after changes of half its size, however many upserts that takes.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     max_changes: int = 8
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     @property
     def versions(self) -> Versions:
@@ -88,31 +96,48 @@ class VersionedTable:
         commit = self.versions.current()
         return commit.notes["progress"] if commit else None
 
-    def read(self) -> DataFrame:
-        """The table as of its last complete write."""
+    def read(self, condition: Column | None = None) -> DataFrame:
+        """The table as of its last complete write, or the rows that meet a ``condition`` on its keys."""
         commit = self.versions.current()
         if commit is None:
             raise FileNotFoundError(f"{self.path} has not been built yet.")
-        reader = self.spark.read.schema(StructType.fromJson(commit.notes["schema"]))
-        full, *changes = [reader.parquet(f"{self.path}/{version}") for version in commit.versions]
-        if not changes:
-            return full
-        changed = union_all(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(changes))
-        untouched = null_safe_join(full, changed.select(*self.keys), self.keys, "left_anti")
-        newest = last_per_key(changed, self.keys, ["_turn"]) if len(changes) > 1 else changed
-        return untouched.unionByName(newest.drop("_turn"))
+        return self._merged(commit.versions, StructType.fromJson(commit.notes["schema"]), condition)
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> str:
         """Make ``rows`` the whole table, and return the folder that holds them."""
-        return self._write(rows, [], progress)
+        version = self._write(rows)
+        self.versions.commit([version], schema=rows.schema.jsonValue(), progress=progress)
+        return f"{self.path}/{version}"
 
     def upsert(self, rows: DataFrame, progress: Mapping | None = None) -> None:
-        """Insert ``rows``, each in place of any stored row with its key. They are computed exactly once."""
+        """Insert ``rows``, each in place of any stored row with its key."""
         commit = self.versions.current()
-        earlier = commit.versions if commit else []
-        self._write(rows, earlier, progress)
-        if len(earlier) >= self.max_changes:
-            self.replace(self.read(), progress)
+        layers = [*(commit.versions if commit else []), self._write(rows)]
+        if len(layers) > self.max_changes + 1:
+            kept = self._layers_to_keep(layers)
+            layers[kept:] = [self._write(self._merged(layers[kept:], rows.schema))]
+        self.versions.commit(layers, schema=rows.schema.jsonValue(), progress=progress)
+
+    def _layers_to_keep(self, layers: Sequence[str]) -> int:
+        """How many of the oldest layers are each over twice the size of all that lies on them. Two are always left."""
+        sizes = [self.versions.folder.child(layer).size() for layer in layers]
+        outgrown = (place for place, size in enumerate(sizes[:-2]) if size <= 2 * sum(sizes[place + 1 :]))
+        return next(outgrown, len(sizes) - 2)
+
+    def _merged(self, layers: Sequence[str], schema: StructType, condition: Column | None = None) -> DataFrame:
+        scans = [self.spark.read.schema(schema).parquet(f"{self.path}/{layer}").select(schema.names) for layer in layers]
+        oldest, *changes = scans if condition is None else [scan.where(condition) for scan in scans]
+        if not changes or not self.keys:
+            return union_all([oldest, *changes])
+        changed = union_all(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(changes))
+        untouched = null_safe_join(oldest, changed.select(*self.keys), self.keys, "left_anti")
+        newest = last_per_key(changed, self.keys, ["_turn"]) if len(changes) > 1 else changed
+        return untouched.unionByName(newest.drop("_turn"))
 
-    def _write(self, rows: DataFrame, on_top_of: Sequence[str], progress: Mapping | None) -> str:
-        return self.versions.add(rows.write.parquet, on_top_of, schema=rows.schema.jsonValue(), progress=progress)
+    def _write(self, rows: DataFrame) -> str:
+        if self.sort_by:
+            rows = rows.orderBy(*self.sort_by)
+        elif self.partition_by:
+            # Few files per partition, yet a large partition is still written by many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        return self.versions.write(rows.write.partitionBy(*self.partition_by).parquet)

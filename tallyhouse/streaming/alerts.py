@@ -43,5 +43,8 @@ def start_churn_alerts(spark: SparkSession, data_dir: str, root: str, pace: Pace
     """
     alerts = alert_table(spark, root).create()
     logs = [stream_table(spark, data_dir, log.name, pace.files_per_batch) for log in (PAYMENT_LOG, PRODUCT_LOG)]
-    checkpoint = f"{root}/checkpoints/{CHURN_ALERTS}"
-    return start_stream(churn_warnings(*logs), lambda batch: alerts.insert_new(materialize(batch)), checkpoint, pace)
+
+    def raise_alerts(batch: DataFrame, _: int) -> None:
+        alerts.insert_new(materialize(batch))
+
+    return start_stream(churn_warnings(*logs), raise_alerts, f"{root}/checkpoints/{CHURN_ALERTS}", pace)

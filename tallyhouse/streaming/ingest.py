@@ -1,15 +1,24 @@
 """Appending deliveries to a log as they arrive."""
 
-from functools import partial
+import logging
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.functions.times import utc_month
 from tallyhouse.ingest.intake import ingest_events
-from tallyhouse.schemas import EventLog
+from tallyhouse.schemas import DATE, EventLog
 from tallyhouse.sources.event_store import EventStore
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.insert_only import InsertOnlyTable
 from tallyhouse.sources.tables import stream_table
+from tallyhouse.sources.versioned import Versions
 from tallyhouse.streaming.runner import Pace, start_stream
 
+logger = logging.getLogger(__name__)
+
 
 def start_ingest(
     store: EventStore,
@@ -19,12 +28,38 @@ def start_ingest(
     file_format: str = "parquet",
     checkpoint: str | None = None,
 ) -> StreamingQuery:
-    """Follow the log's inbox in ``inbox_dir``, whose files must appear in the order of their deliveries.
+    """Follow the log's inbox in ``inbox_dir``, taking its files in the order in which they appear.
 
     Ids are compared with the log itself rather than with streaming state. An id is therefore known however old it is,
-    and even a replay from a fresh checkpoint adds nothing.
+    and even a replay from a fresh checkpoint adds nothing. A delivery that turns up after one with a higher number is
+    taken like any other, and is also kept in ``out_of_order``, since a later delivery may have claimed its event id.
     """
     store.create_logs(log)
     deliveries = stream_table(store.spark, inbox_dir, log.inbox_name, pace.files_per_batch, file_format)
     checkpoint = checkpoint or f"{store.root}/checkpoints/{log.inbox_name}_{file_format}"
-    return start_stream(deliveries, partial(ingest_events, store, log), checkpoint, pace)
+    marks = Versions(Folder(store.spark, f"{checkpoint}/highest_delivery"))
+
+    def take(batch: DataFrame, number: int) -> None:
+        ingest_events(store, log, batch)
+        _report_overtaken(batch, number, marks, out_of_order(store, log))
+
+    return start_stream(deliveries, take, checkpoint, pace)
+
+
+def out_of_order(store: EventStore, log: EventLog) -> InsertOnlyTable:
+    """The deliveries, whole, that reached a stream only after it had handled a higher ``delivery_id``."""
+    schema = StructType([*log.inbox_schema, StructField("received_month", DATE)])
+    path = f"{store.root}/out_of_order/{log.name}"
+    return InsertOnlyTable(store.spark, path, schema, ["delivery_id"], "received_month")
+
+
+def _report_overtaken(batch: DataFrame, number: int, marks: Versions, report: InsertOnlyTable) -> None:
+    last = marks.current()
+    # A micro-batch that is handed over again is compared with the ones before it, not with itself.
+    handled = last.notes["before" if last.notes["batch"] == number else "after"] if last else None
+    is_overtaken = F.col("delivery_id") < F.lit(handled)
+    overtaken, highest = batch.agg(F.count_if(is_overtaken), F.greatest(F.max("delivery_id"), F.lit(handled))).first()
+    if overtaken:
+        report.insert_new(batch.where(is_overtaken).withColumn("received_month", utc_month("received_ts")))
+        logger.warning("%d deliveries came out of order; they are listed in %s", overtaken, report.path)
+    marks.commit([marks.write(lambda _: None)], batch=number, before=handled, after=highest)

@@ -110,7 +110,8 @@ class LiveTable:
         """Follow the logs in ``data_dir``, keeping the table and the stream's checkpoint under ``root``."""
         logs = [stream_table(spark, data_dir, stage.log.name, pace.files_per_batch) for stage in self.inputs]
         rows = self.compute(*[stage.apply(log) for stage, log in zip(self.inputs, logs)])
-        return start_stream(rows, self.table(spark, root).upsert, f"{root}/checkpoints/{self.name}", pace)
+        table = self.table(spark, root)
+        return start_stream(rows, lambda batch, _: table.upsert(batch), f"{root}/checkpoints/{self.name}", pace)
 
 
 LIVE_REVENUE = LiveTable("revenue_monthly", running_revenue, (STAGE_BILLING,), PLAN_MONTH)

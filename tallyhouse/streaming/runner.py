@@ -33,16 +33,18 @@ class Pace:
     files_per_batch: int | None = None
 
 
-def start_stream(rows: DataFrame, write: Callable[[DataFrame], None], checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows to ``write``, resuming from ``checkpoint`` if it exists.
+def start_stream(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Hand each micro-batch's new or changed rows, and its number, to ``write``, resuming from any ``checkpoint``.
 
     After a stop the last micro-batch can be handed over again, so ``write`` must be idempotent.
     """
 
-    def write_batch(batch: DataFrame, _: int) -> None:
+    def write_batch(batch: DataFrame, number: int) -> None:
         # A stream may run for months, so its intermediate results cannot wait for the application to end.
         with self_contained_step():
-            write(batch)
+            write(batch, number)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)

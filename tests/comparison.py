@@ -1,11 +1,14 @@
 """Looking at results, and comparing them with SQL that DuckDB runs over the same data folder."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyhouse.sql_definitions import expand_includes
 
@@ -46,6 +49,26 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def scan_totals(rows: DataFrame, metric: str) -> int:
+    """Run a query without shuffles, and add up one metric of its scans, such as the rows or files that they read."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply(metric).value() for number in range(scans.size()))
+
+
+@contextmanager
+def scans_in_writes() -> Iterator[Callable[[str], int]]:
+    """Count, for the Parquet writes in the block, the planned scans whose description holds a given text."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *args, **kwargs) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield lambda text: sum(") Scan " in node and text in node for plan in plans for node in plan.split("\n\n"))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     kinds = ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
     return list(zip(table.column_names, kinds))

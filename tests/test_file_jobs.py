@@ -6,16 +6,17 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.entities import queries as previews
 from tallyhouse.marts.warehouse import Warehouse
 from tallyhouse.plans import loading
 from tallyhouse.plans.entity_files import prepare_entity_files, profile_entity_files
 from tallyhouse.schemas import BILLING_LOG, ENTITY_SCHEMAS, PAYMENT_LOG, PRODUCT_LOG
-from tallyhouse.sources.entity_files import entity_path, read_entity_file
+from tallyhouse.sources.entity_files import entity_path, read_entity_file, write_entity_file
 from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.tables import read_table
 from tests.awkward_data import awkward_tables
 from tests.builders import data_folder
-from tests.comparison import as_lines, assert_same_rows, rows_of, run_sql
+from tests.comparison import as_lines, assert_same_rows, rows_of, run_sql, scans_in_writes
 
 AS_OF = date(2024, 12, 31)
 TABLES = {name: rows for name, rows in awkward_tables().items() if name in ENTITY_SCHEMAS}
@@ -108,16 +109,33 @@ def test_payment_load_sets_incomplete_invoices_aside(store, entity_dir, as_read)
     assert rows_of(set_aside) == sorted(gap for gap in gaps if gap[1])
 
 
+def test_previews_show_exactly_the_events_that_a_load_adds(spark, store, awkward_data, tmp_path):
+    files = str(tmp_path / "files")
+    for name in ("customers", "subscriptions", "invoices"):
+        write_entity_file(read_table(spark, awkward_data, name), files, name)
+    loading.load_billing_events(store, files)
+    loading.load_payment_events(store, entity_path(files, "invoices"))
+    assert not read_table(spark, awkward_data, "invoices").where("failure_reason = ''").isEmpty()
+    for log, first, second in [
+        (BILLING_LOG, previews.subscription_events, previews.invoice_events),
+        (PAYMENT_LOG, previews.payment_attempt_events, previews.payment_terminal_events),
+    ]:
+        shown = first(spark, awkward_data).union(second(spark, awkward_data))
+        assert_same_rows(shown, store.read(log.name).drop("ingested_ts"))
+
+
 def test_the_whole_chain_gives_the_same_marts_after_a_stop(spark, store, entity_dir, awkward_data, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     warehouse, product = Warehouse(store, store.root), read_table(spark, awkward_data, PRODUCT_LOG.name)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(loading, "load_payment_events", stop)
+        patch.setattr(loading, "append_payment_events", stop)
         loading.entity_files_to_marts(warehouse, entity_dir, product)
-    outcome = loading.entity_files_to_marts(warehouse, entity_dir, product)
+    with scans_in_writes() as scans:
+        outcome = loading.entity_files_to_marts(warehouse, entity_dir, product)
 
+    assert [scans(f"{name}.csv") for name in ("customers", "subscriptions", "invoices")] == [1, 1, 1]
     assert outcome.report.count() == 41 and not outcome.passed
     assert_same_rows(store.read(PRODUCT_LOG.name), product)
     assert_same_rows(warehouse.control_totals(), run_sql("{{warehouse_control_totals}}", store.root))

@@ -104,3 +104,13 @@ def test_an_inbox_of_json_lines_may_hold_plain_numbers_and_objects(store, tmp_pa
     (added,) = store.read(PAYMENT_LOG.name).where("event_id = 'json'").collect()
     assert (str(added.amount_usd), added.attempt_number) == ("4.01", 2)
     assert json.loads(added.raw_payload) == sent["raw_payload"]
+
+
+@pytest.mark.parametrize("absent", ["delivery_id", "batch_id", "received_ts"])
+def test_a_json_line_without_its_ids_adds_nothing(spark, store, tmp_path, absent):
+    lines = [delivery(1, 1, "fine"), delivery(2, 2, "broken", amount_usd="abc", raw_payload="{oops") | {absent: None}]
+    (tmp_path / "payment_inbox.json").write_text("\n".join(map(json.dumps, lines)))
+    with pytest.raises(ValueError, match=f"has no {absent}"):
+        ingest_batches(store, PAYMENT_LOG, read_table(spark, str(tmp_path), PAYMENT_LOG.inbox_name, "json"))
+    assert stored(store) == ["stored 10.00 None"]
+    assert not (tmp_path / "store/quarantine").exists()

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.ingest.history import trial_store
+from tallyhouse.insights.queries import highest_risk_customers
 from tallyhouse.marts.staging import STAGE_BILLING
 from tallyhouse.marts.warehouse import MARTS, Warehouse, compute_mart
 from tallyhouse.quality.report import check_warehouse
@@ -15,7 +16,7 @@ from tallyhouse.schemas import BILLING_LOG
 from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.tables import read_table
 from tests.builders import data_folder, event
-from tests.comparison import as_lines, assert_same_rows, physical_plan
+from tests.comparison import as_lines, assert_same_rows, physical_plan, scans_in_writes
 
 
 def invoice(when, customer, invoice_id, plan, amount):
@@ -139,13 +140,23 @@ def test_views_show_new_events_at_once_and_marts_after_a_rebuild(spark, ledger,
     events = read_table(spark, ledger, BILLING_LOG.name)
     store.append(BILLING_LOG, events.where("customer_id = 'C1'"))
     assert rows_in(STAGE_BILLING.name) == 2
-    store.append(BILLING_LOG, events)
+    elsewhere = spark.newSession()
+    replace(store, spark=elsewhere).append(BILLING_LOG, read_table(elsewhere, ledger, BILLING_LOG.name))
     assert (rows_in(STAGE_BILLING.name), rows_in("revenue_monthly")) == (6, 0)
     for _ in range(2):
         warehouse.build(["revenue_monthly"])
         assert rows_in("revenue_monthly") == 4
 
 
+def test_a_build_and_its_tests_each_scan_the_product_log_once_and_reports_never(spark, ledger, tmp_path):
+    with scans_in_writes() as scans:
+        warehouse = Warehouse(EventStore(spark, ledger), str(tmp_path)).build()
+        assert scans("product_events") == 1
+        check_warehouse(warehouse)
+        assert scans("product_events") == 2
+    assert_same_rows(highest_risk_customers(spark, str(tmp_path)), highest_risk_customers(spark, ledger))
+
+
 def test_marts_can_be_built_on_a_trial_ingest(spark, ledger, tmp_path):
     store = trial_store(spark, ledger, BILLING_LOG)
     events = read_table(spark, ledger, BILLING_LOG.name)

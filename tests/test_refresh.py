@@ -1,11 +1,15 @@
 """Incremental marts against full rebuilds."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.marts.warehouse import compute_mart
+from tallyhouse.plans.queries import refresh_reliability_by_plan
 from tallyhouse.plans.refresh import INCREMENTAL_MARTS, IncrementalCustomer360, IncrementalPlanReliability
+from tallyhouse.schemas import EVENT_LOGS
 from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.tables import read_table
 from tests.builders import add_file, at, data_folder, event
 from tests.comparison import as_lines, assert_same_rows
 
@@ -32,6 +36,41 @@ def test_repeated_and_stopped_loads_still_add_up_to_a_rebuild(spark, awkward_dat
     assert_same_rows(mart().read().select(rebuilt.columns), rebuilt)
 
 
+@pytest.mark.parametrize("name", INCREMENTAL_MARTS)
+def test_an_append_that_commits_late_and_restored_history_are_merged(spark, awkward_data, tmp_path, name):
+    store = EventStore(spark, str(tmp_path / "a store"))
+    mart = INCREMENTAL_MARTS[name](store, store.root)
+
+    def third(log, number):
+        return read_table(spark, awkward_data, log.name).where(f"pmod(hash(event_id), 3) = {number}")
+
+    started = min(store.append(log, third(log, 0)) for log in EVENT_LOGS)
+    assert mart.refresh()
+    # First events that were stamped before that refresh but became visible after it, then history with its own stamps.
+    for number, stamp in [(1, F.lit(started)), (2, F.col("ingested_ts"))]:
+        for log in EVENT_LOGS:
+            store.restore(log, third(log, number).withColumn("ingested_ts", stamp))
+        assert mart.refresh()
+        rebuilt = compute_mart(spark, store.root, name)
+        assert_same_rows(mart.read().select(rebuilt.columns), rebuilt)
+    assert not mart.refresh()
+
+
+def test_a_log_that_lost_a_merged_file_is_not_merged_twice(spark, tmp_path):
+    data = data_folder(tmp_path, product_events=[event("session_started", "2024-01-05")])
+    mart = IncrementalCustomer360(EventStore(spark, data), data)
+    mart.refresh()
+    (tmp_path / "product_events.parquet/part-0.parquet").rename(tmp_path / "product_events.parquet/compacted.parquet")
+    with pytest.raises(FileNotFoundError, match="built anew"):
+        mart.refresh()
+
+
+def test_an_empty_second_load_leaves_every_row_unchanged(spark, tmp_path):
+    billing, payments = [event("invoice_created", "2024-01-05", plan_id="PRO")], [event("payment_failed", "2024-01-06")]
+    data = data_folder(tmp_path, billing_events=billing, payment_events=payments)
+    assert as_lines(refresh_reliability_by_plan(spark, data)) == ["2024-01-01 PRO 1 0 1 1.0 None unchanged"]
+
+
 def test_a_load_writes_only_the_customer_months_that_it_affects(spark, tmp_path):
     data = data_folder(tmp_path, product_events=[event("session_started", "2024-01-05", name) for name in "AB"])
     mart = IncrementalCustomer360(EventStore(spark, data), data)

@@ -1,6 +1,8 @@
 """Logs, versioned tables, CSV files and work folders."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,14 +15,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schemas import ENTITY_SCHEMAS, EVENT_LOGS, PAYMENT_LOG
 from tallyhouse.session import materialize, self_contained_step, shared_folder
-from tallyhouse.sources import insert_only
-from tallyhouse.sources.entity_files import read_entity_file, write_entity_file
+from tallyhouse.sources import folders, insert_only, key_index, locks
+from tallyhouse.sources.entity_files import CsvLayout, read_entity_file, write_entity_file
 from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.key_index import KeyIndex
+from tallyhouse.sources.locks import TableBusyError, sole_writer
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.versioned import VersionedTable
 from tests.builders import at
-from tests.comparison import assert_same_rows, physical_plan, rows_of
+from tests.comparison import assert_same_rows, physical_plan, rows_of, scan_totals
 
 
 @pytest.fixture
@@ -84,8 +88,72 @@ def test_upserts_survive_null_keys_and_compaction(spark, tmp_path):
         expected |= dict.fromkeys(keys, step)
         assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
         assert table.progress() == {"step": step}
-    assert len(table.versions.superseded()) == 4
-    assert not any(old in file for old in table.versions.superseded() for file in table.read().inputFiles())
+    assert len(table.versions.current().versions) <= 4 and table.versions.superseded() == []
+
+
+def test_small_upserts_never_rewrite_the_table_or_fill_the_disk(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(200_000).withColumn("value", F.xxhash64("id")))
+    built, written = table.versions.folder.size(), {}
+    for step in range(100):
+        table.upsert(spark.range(step, step + 1, numPartitions=1).withColumn("value", F.lit(0).cast("long")))
+        written |= {path: path.stat().st_size for path in tmp_path.glob("*/*")}
+        assert len(table.versions.folder.names()) <= 13
+        assert table.versions.folder.size() < 1.02 * built
+    assert sum(written.values()) < 1.15 * built
+    assert table.read().agg(F.count("*"), F.count_if(F.col("value") == 0)).first() == (200_000, 100)
+
+
+def test_versions_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), ["id"])
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(folders, "_made_in_this_run", set())
+        first = table.replace(spark.range(1))
+    for _ in range(5):
+        table.replace(spark.range(2))
+    assert [folder.path for folder in table.versions.superseded()] == [first]
+    assert len(table.versions.folder.names()) == 4
+
+
+def test_a_condition_on_the_partition_skips_the_others_in_every_layer(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), keys=(), partition_by=["month"])
+    for _ in range(2):
+        table.upsert(spark.range(12).selectExpr("make_date(2024, id + 1, 1) AS month", "id"))
+    assert scan_totals(table.read(F.month("month") == 3), "numFiles") == 2
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table_of_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "MAX_UNINDEXED_ROWS", 1_000)
+
+    def rows(start, end):
+        return spark.range(start, end).selectExpr("md5(string(id)) AS key", "DATE '2024-01-01' AS month")
+
+    table = insert_only.InsertOnlyTable(spark, str(tmp_path), rows(0, 0).schema, ["key"], "month")
+    for start, end in [(0, 1_000_000), (999_998, 1_000_002), (999_000, 1_003_000), (1_002_999, 1_003_001)]:
+        table.insert_new(rows(start, end))
+        assert table.read().count() == end
+    candidates = KeyIndex(spark, f"{tmp_path}/_keys", ["key"]).candidates(table.snapshot(), rows(7, 10))
+    assert scan_totals(candidates, "numOutputRows") < 80_000
+    assert candidates.join(rows(7, 10), "key").count() == 3
+
+
+def test_a_second_writer_is_refused_however_long_the_first_one_takes(spark, store, payments, monkeypatch):
+    monkeypatch.setattr(locks, "LEASE_SECONDS", 3)
+    with sole_writer(Folder(spark, f"{store.root}/payment_events.parquet")):
+        time.sleep(3)
+        with pytest.raises(TableBusyError):
+            store.restore(PAYMENT_LOG, payments)
+        assert store.read(PAYMENT_LOG.name).isEmpty()
+    store.restore(PAYMENT_LOG, payments)
+
+
+def test_the_claim_of_a_killed_writer_runs_out(store, payments, tmp_path):
+    claim = tmp_path / "payment_events.parquet/_writers/killed/heartbeat"
+    claim.parent.mkdir(parents=True)
+    claim.touch()
+    os.utime(claim, (time.time() - locks.LEASE_SECONDS - 1,) * 2)
+    store.restore(PAYMENT_LOG, payments)
+    assert claim.exists() and store.read(PAYMENT_LOG.name).count() == payments.count()
 
 
 def test_a_write_that_stops_before_its_commit_is_invisible(spark, tmp_path, monkeypatch):
@@ -116,19 +184,51 @@ def test_csv_returns_every_value_unchanged_but_blanks_as_null(spark, tmp_path, r
 
 
 @pytest.mark.parametrize(
-    "text",
+    "files",
     [
-        "customer_id,user_id,user_role,created_date\nC1,U1,admin,2024-01-01\n",
-        "user_id,customer_id,user_role,created_date\nU1,C1,admin,soon\n",
+        ["user_id,customer_id,user_role\nU1,C1,admin\n"],
+        ["user_id,customer_id,user_role,created_date\nU1,C1,admin,soon\n"],
+        ["user_id,customer_id,user_role,created_date\nU1,C1,,\n", "customer_id,user_id,user_role,created_date\nC,U,,\n"],
     ],
-    ids=["swapped columns", "unreadable date"],
+    ids=["missing column", "unreadable date", "two headers"],
 )
-def test_a_damaged_csv_file_fails_instead_of_being_misread(spark, tmp_path, text):
-    (tmp_path / "app_users.csv").write_text(text)
-    with pytest.raises((PySparkException, Py4JJavaError)):
+def test_a_damaged_csv_file_fails_instead_of_being_misread(spark, tmp_path, files):
+    (tmp_path / "app_users.csv").mkdir()
+    for number, text in enumerate(files):
+        (tmp_path / f"app_users.csv/{number}.csv").write_text(text)
+    with pytest.raises((ValueError, PySparkException, Py4JJavaError)):
         read_entity_file(spark, str(tmp_path), "app_users").collect()
 
 
+def test_csv_columns_are_read_by_name_and_one_file_by_several_tasks(spark, tmp_path, configure):
+    lines = [f'C1,"a, b",,U{number},admin' for number in range(2_000)]
+    (tmp_path / "base_app_users.csv").write_text("\n".join(["customer_id,note,created_date,user_id,user_role", *lines]))
+    configure("spark.sql.files.maxPartitionBytes", "8k")
+    users = read_entity_file(spark, str(tmp_path), "app_users", CsvLayout("base_{table}.csv", quoted_line_breaks=False))
+    assert rows_of(users) == sorted((f"U{number}", "C1", "admin", None) for number in range(2_000))
+    assert users.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_any_tool_finds_just_the_last_export_at_its_path(spark, small_data, tmp_path, monkeypatch):
+    users, move = read_table(spark, small_data, "app_users").repartition(3), Folder.move
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(folders, "_made_in_this_run", set())
+        write_entity_file(users, str(tmp_path), "app_users")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", move_and_stop)
+        write_entity_file(users, str(tmp_path), "app_users")
+    for _ in range(2):
+        write_entity_file(users, str(tmp_path), "app_users")
+        for recursive in (False, True):
+            plain = spark.read.csv(str(tmp_path / "app_users.csv"), header=True, recursiveFileLookup=recursive)
+            assert plain.count() == users.count()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(Path(shared_folder(spark)).name in file for file in materialize(spark.range(5)).inputFiles())
 

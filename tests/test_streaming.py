@@ -13,7 +13,7 @@ from tallyhouse.sources.insert_only import InsertOnlyTable
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sql_definitions import sql_definition
 from tallyhouse.streaming.alerts import alert_table, start_churn_alerts
-from tallyhouse.streaming.ingest import start_ingest
+from tallyhouse.streaming.ingest import out_of_order, start_ingest
 from tallyhouse.streaming.live_tables import LIVE_ENGAGEMENT, LIVE_TABLES
 from tallyhouse.streaming.runner import STATE_SETTINGS, Pace
 from tests.awkward_data import awkward_tables
@@ -102,6 +102,17 @@ def test_ingestion_refuses_deliveries_alone_and_survives_crash_and_replay(spark,
         events = store.read(BILLING_LOG.name).select("event_id", "amount_usd")
         assert sorted(as_lines(events)) == ["mended 5.00", "new 2.00", "old 0.00"]
         assert rows_of(quarantine(store, BILLING_LOG).read().select("delivery_id")) == [(1,), (6,)]
+    assert out_of_order(store, BILLING_LOG).create().read().isEmpty()
+
+
+def test_a_delivery_out_of_order_is_taken_and_reported(spark, tmp_path):
+    data = data_folder(tmp_path / "data", billing_inbox=[delivery(3, 1, "twice", amount_usd="3")])
+    add_file(data, BILLING_LOG.inbox_name, [delivery(1, 1, "twice"), delivery(2, 1, "late"), delivery(4, 1, "next")])
+    store = EventStore(spark, str(tmp_path / "store"))
+    start_ingest(store, BILLING_LOG, data, FILE_BY_FILE).awaitTermination()
+    events = store.read(BILLING_LOG.name).select("event_id", "amount_usd")
+    assert sorted(as_lines(events)) == ["late 10.00", "next 10.00", "twice 3.00"]
+    assert rows_of(out_of_order(store, BILLING_LOG).read().select("delivery_id")) == [(1,), (2,)]
 
 
 def test_a_running_stream_follows_a_store_that_starts_empty(spark, awkward_data, tmp_path):
