@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import DOCUMENT_KEY, WORD, document_key, has_words, let, unpack
 from tallyhouse.llm.robust_covariance import McdSettings, chi_squared_quantile, fit_mcd, squared_distance, with_models
 from tallyhouse.llm.work import stored
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.session import materialize
 
 # The statistics, transformed to be roughly symmetric, each with the least deviation that is ordinary in clean prose.
@@ -53,7 +54,7 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     key = [*DOCUMENT_KEY, "origin"]
     rejected = _verdicts(docs, rules).where("NOT kept").select(*key)
     rows = docs.select(*document_key(), _origin(), F.struct("*").alias("row"))
-    return unpack(rows.join(rejected, key, "left_anti"), {})
+    return unpack(rows.join(broadcast_if_small(rejected), key, "left_anti"), {})
 
 
 def text_statistics(text: Column, repeat_words: int = 5) -> Column:
