@@ -24,16 +24,19 @@ def test_windows_of_sorted_arrays_count_the_collisions():
     assert (SortedArrays(projected).collisions(centres, reach) == expected).all()
 
 
-@pytest.mark.parametrize(("dimensions", "length_spread"), [(64, 0.0), (64, 1.0), (3, 0.3), (300, 0.1)])
-def test_recall_is_high_although_few_vectors_are_verified(dimensions, length_spread):
+@pytest.mark.parametrize(
+    ("dimensions", "length_spread", "projections", "verified_share"),
+    [(64, 0.0, 128, 0.3), (64, 1.0, 128, 0.3), (3, 0.3, 128, 0.3), (300, 0.1, 128, 0.8), (300, 0.1, 1_204, 0.3)],
+)
+def test_recall_is_high_and_more_projections_leave_less_to_verify(dimensions, length_spread, projections, verified_share):
     random, ids = np.random.default_rng(2), np.arange(8_000)
     vectors = random.normal(size=(len(ids), dimensions))
     vectors *= (random.lognormal(0, length_spread, len(ids)) / np.linalg.norm(vectors, axis=1))[:, None]
-    search = Search(ids[:100], vectors[:100], 20, CollisionSettings())
+    search = Search(ids[:100], vectors[:100], 20, CollisionSettings(projections))
     search.scan(ids, vectors)
     found = {(query, other) for query, row in enumerate(search.ids) for other in row}
     assert len(found & true_pairs(ids, vectors, ids < 100, 20)) >= 0.95 * 2_000
-    assert search.verified < 0.3 * 100 * len(ids)
+    assert search.verified < verified_share * 100 * len(ids)
 
 
 def test_recall_scores_and_ranks_on_the_embeddings(spark, large_data):
