@@ -89,11 +89,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """``write_bytes`` for text."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new small file, which readers see either whole or not at all."""
         draft = self._inside(f"{name}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._inside(name)):
