@@ -202,8 +202,8 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--interval", help='keep running, e.g. every "1 minute"; without it, catch up and stop')
     pace.add_argument("--files-per-batch", type=int, help="most files of each input in one micro-batch")
     csv = argparse.ArgumentParser(add_help=False)
-    csv.add_argument("--file-name", default=CsvLayout.file_name, help="what the files are called, e.g. base_{table}.csv")
-    csv.add_argument("--one-line-rows", action="store_true", help="no value has a line break, so tasks can share a file")
+    csv.add_argument("--file-name", default=CsvLayout.file_name, help="the files' names, e.g. base_{table}.csv")
+    csv.add_argument("--one-line-rows", action="store_true", help="no value has a line break, so files can be split")
 
     def command(name: str, run: Callable, *paths: str, options: Sequence[argparse.ArgumentParser] = ()):
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)

@@ -7,7 +7,7 @@ combination of levels, so the iterations never touch them again.
 Uncleaned text can have any number of levels, so they and their coefficients stay in a table. Each step is Newton's
 within a subspace of fixed size. The most frequent levels are one direction each. All other levels of a factor move
 together: along their scaled gradient, along their last step (which makes this a conjugate-gradient method) and by a
-common shift. Only that subspace's matrix reaches the driver program.
+common shift. Only that subspace's matrix is collected.
 """
 
 import math
@@ -93,9 +93,11 @@ class _Design:
     def after_step(self, levels: DataFrame) -> DataFrame:
         """Move the coefficients by one Newton step within the subspace."""
         levels = levels.withColumn("moves", _moves())
-        fitted = self._fitted_cells(levels, F.col("moves")).selectExpr("flatten(carried) AS moves", "residual", "weight")
+        fitted = self._fitted_cells(levels, F.col("moves"))
         pairs = (
-            fitted.union(levels.select("moves", "coefficient", F.lit(1.0)))
+            fitted.selectExpr("flatten(carried) AS moves", "residual", "weight")
+            # The penalty acts on each level like a cell of its own.
+            .union(levels.select("moves", "coefficient", F.lit(1.0)))
             .withColumn("row", F.explode("moves"))
             .withColumn("column", F.explode("moves"))
             .groupBy("row.direction", "column.direction")
@@ -115,8 +117,8 @@ class _Design:
         else:
             joined = lookup_join(self._cells, lookup, self._KEY, "inner", "cell", self._hot)
         chance = (1 / (1 + F.exp(-F.sum("coefficient")))).alias("chance")
-        cells = joined.groupBy("cell", "invoices", "failed_invoices").agg(chance, F.collect_list(carried).alias("carried"))
-        return cells.selectExpr(
+        cells = joined.groupBy("cell", "invoices", "failed_invoices")
+        return cells.agg(chance, F.collect_list(carried).alias("carried")).selectExpr(
             "carried", "invoices * chance - failed_invoices AS residual", "invoices * chance * (1 - chance) AS weight"
         )
 

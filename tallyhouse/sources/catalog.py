@@ -44,8 +44,9 @@ class Catalog:
 
         A table would not do: each session keeps its list of a table's files until it is told to refresh it.
         """
-        columns = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-        self.publish_view(name, f"SELECT {columns} FROM parquet.{_identifier(Folder(self.spark, path).absolute_path())}")
+        columns = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+        files = _identifier(Folder(self.spark, path).absolute_path())
+        self.publish_view(name, f"SELECT {', '.join(columns)} FROM parquet.{files}")
 
     def publish_view(self, name: str, query: str) -> None:
         """Make ``name`` stand for a query, which is resolved anew each time it is read."""

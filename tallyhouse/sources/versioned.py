@@ -125,7 +125,8 @@ class VersionedTable:
         return next(outgrown, len(sizes) - 2)
 
     def _merged(self, layers: Sequence[str], schema: StructType, condition: Column | None = None) -> DataFrame:
-        scans = [self.spark.read.schema(schema).parquet(f"{self.path}/{layer}").select(schema.names) for layer in layers]
+        reader = self.spark.read.schema(schema)
+        scans = [reader.parquet(f"{self.path}/{layer}").select(schema.names) for layer in layers]
         oldest, *changes = scans if condition is None else [scan.where(condition) for scan in scans]
         if not changes or not self.keys:
             return union_all([oldest, *changes])

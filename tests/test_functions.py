@@ -178,6 +178,7 @@ def test_derived_ids_tell_similar_keys_apart(spark):
 
 def test_a_number_in_a_payload_keeps_its_own_characters(spark):
     written = ["1.50", "12345678.5", "-0", "1E+2", "1e999", "7", "[1,2]", "true"]
-    payloads = [(f'{{"a1": "x\\"2", "b": 3.0, "reason": {value}}}',) for value in written] + [('{"reason": "1.50 due"}',)]
+    payloads = [(f'{{"a1": "x\\"2", "b": 3.0, "reason": {value}}}',) for value in written]
+    payloads.append(('{"reason": "1.50 due"}',))
     values = spark.createDataFrame(payloads, "payload string").select(payload_text(F.col("payload"), "reason"))
     assert [row[0] for row in values.collect()] == [*written, "1.50 due"]

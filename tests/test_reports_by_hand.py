@@ -25,7 +25,7 @@ def report(spark, tmp_path):
 
 
 def billed(day, invoice, amount="10", plan="pro", customer="C1", **values):
-    return event("invoice_created", f"2024-{day}", customer, invoice_id=invoice, amount_usd=amount, plan_id=plan, **values)
+    return used("invoice_created", day, customer, invoice_id=invoice, amount_usd=amount, plan_id=plan, **values)
 
 
 def paid(day, invoice, customer="C1", **values):
@@ -50,8 +50,8 @@ def exported(invoice, amount, **values):
 
 def test_executive_kpis(report):
     billing = [billed("01-05", "A"), billed("01-05", "A"), billed("02-05", "B", None, customer="C2")]
-    payments = [failed("01-06", "A"), failed("01-07", "A"), paid("02-01", "A"), paid("02-06", "B"), paid("02-06", "C", "C3")]
-    payments += [tried("01-05", "A", 1), tried("01-06", "A", 4), tried("02-05", "B", 1)]
+    payments = [failed("01-06", "A"), failed("01-07", "A"), paid("02-01", "A"), paid("02-06", "B")]
+    payments += [paid("02-06", "C", "C3"), tried("01-05", "A", 1), tried("01-06", "A", 4), tried("02-05", "B", 1)]
     product = [used("cancel_intent", "03-01"), used("cancel_intent", "04-01"), used("payment_failed", "03-01", "C4")]
     found = report("executive_kpis", billing_events=billing, payment_events=payments, product_events=product)
     assert found == ["20.00 2 25 2.5 25"]
@@ -113,7 +113,7 @@ def test_failure_rate_by_plan(report):
 
 
 def test_failure_rate_by_segment(report):
-    billing = [billed("01-05", "A"), billed("01-06", "A"), billed("01-05", "B", customer="unknown"), billed("01-05", "open")]
+    billing = [billed("01-05", "A"), billed("01-06", "A"), billed("01-05", "B", customer="C9"), billed("01-05", "open")]
     tables = {"payment_events": [failed("01-07", "A"), paid("01-07", "B")]}
     tables["customers"] = [{"customer_id": "C1", "country": "us", "channel": "Paid"}]
     assert report("failure_rate_by_segment", billing_events=billing, **tables) == [
@@ -136,7 +136,8 @@ def test_failure_rate_by_segment(report):
 
 def test_failure_spike_days(report):
     payments = [tried("01-01", "A", status=status) for status in ("FAILED", " failed", None, "succeeded", "succeeded")]
-    payments += [*[tried("01-29", "B") for _ in range(4)], tried("01-29", "B", 2), tried("01-30", "C"), tried("03-01", "D")]
+    payments += [*[tried("01-29", "B") for _ in range(4)], tried("01-29", "B", 2)]
+    payments += [tried("01-30", "C"), tried("03-01", "D")]
     # On 29 January: (4 - 4 * 0.2) / sqrt(4 * 0.2 * 0.8). A day later, 1 January has left the baseline.
     assert report("failure_spike_days", payment_events=payments) == [
         "01-01 5 1 None None False",
@@ -161,11 +162,16 @@ def test_retry_funnel(report):
     payments = [tried("01-01", "A", event_id="a"), tried("01-01", "A", status="succeeded", event_id="b")]
     payments += [tried("01-01 04:30", "A", 2, "Succeeded"), tried("01-01 01:00", "B"), tried("01-01", "B", 2, None)]
     payments += [tried("01-01", "C"), tried("01-02", "C", 3), tried("01-01", "D", status="succeeded")]
-    assert report("retry_funnel", payment_events=payments) == ["1 4 1 3 0.25 2 1.75", "2 2 1 0 0.5 0 None", "3 1 0 1 0 0 None"]
+    assert report("retry_funnel", payment_events=payments) == [
+        "1 4 1 3 0.25 2 1.75",
+        "2 2 1 0 0.5 0 None",
+        "3 1 0 1 0 0 None",
+    ]
 
 
 def test_recovery_by_first_reason(report):
-    payments = [tried("01-02", name, failure_reason=reason) for name, reason in zip("ABCD", ("card", " CARD ", "card", " "))]
+    reasons = {"A": "card", "B": " CARD ", "C": "card", "D": " "}
+    payments = [tried("01-02", name, failure_reason=reason) for name, reason in reasons.items()]
     payments += [paid("01-02 05:00", "A"), paid("01-09", "A"), paid("01-01 22:00", "B")]
     payments += [tried("01-02", "E", status="succeeded", event_id="a"), tried("01-02", "E", event_id="b")]
     assert report("recovery_by_first_reason", payment_events=payments) == [
@@ -176,7 +182,8 @@ def test_recovery_by_first_reason(report):
 
 def test_engagement_after_failure(report):
     product = [used("session_started", day) for day in ("01-05", "01-05", "01-09", "02-05", "04-05")]
-    tables = {"billing_events": [billed("03-05", "A")], "payment_events": [failed("01-31", "A"), failed("02-01", "B", "C2")]}
+    tables = {"billing_events": [billed("03-05", "A")]}
+    tables["payment_events"] = [failed("01-31", "A"), failed("02-01", "B", "C2")]
     # With a failure: 3 then 1 session, and 0 then 0. Without: 1 then 0, and 0 then 1. April is the last month.
     assert report("engagement_after_failure", product_events=product, **tables) == [
         "False 2 0.5 0.5 0 0.5",
@@ -206,7 +213,7 @@ def test_cancel_intent_survival(report):
 
 def test_session_summary(report):
     features = [("01-31 23:00", None, "a"), ("02-01", "Reports", "c"), ("02-01", "reports", "b")]
-    product = [used("feature_used", day, session_id="S", feature_name=name, event_id=key) for day, name, key in features]
+    product = [used("feature_used", day, session_id="S", feature_name=name, event_id=n) for day, name, n in features]
     product += [used("session_started", "03-01", session_id="S", user_id="U2"), used("session_started", "03-01")]
     product += [used("cancel_intent", "09-01", session_id="S")]
     assert report("session_summary", product_events=product) == [
@@ -267,7 +274,8 @@ def test_payment_sequence_violations(report):
 def test_invoice_load_reconciliation(report):
     amounts = {"same": "10", "both null": None, "A": "1", "C": "20", "D": None}
     invoices = [exported(name, amount) for name, amount in amounts.items()] * 2
-    billing = [billed("01-05", name) for name in ("same", "B", "C", "C", "D", None)] + [billed("01-05", "both null", None)]
+    billing = [billed("01-05", name) for name in ("same", "B", "C", "C", "D", None)]
+    billing += [billed("01-05", "both null", None)]
     assert report("invoice_load_reconciliation", invoices=invoices, billing_events=billing) == [
         "A not_in_log 0 1.00 None",
         "B not_in_file 1 None 10.00",

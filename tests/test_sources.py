@@ -188,7 +188,7 @@ def test_csv_returns_every_value_unchanged_but_blanks_as_null(spark, tmp_path, r
     [
         ["user_id,customer_id,user_role\nU1,C1,admin\n"],
         ["user_id,customer_id,user_role,created_date\nU1,C1,admin,soon\n"],
-        ["user_id,customer_id,user_role,created_date\nU1,C1,,\n", "customer_id,user_id,user_role,created_date\nC,U,,\n"],
+        [f"{ids},user_role,created_date\n1,2,,\n" for ids in ("user_id,customer_id", "customer_id,user_id")],
     ],
     ids=["missing column", "unreadable date", "two headers"],
 )
