@@ -68,6 +68,16 @@ def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(flags & ~joined[:-1]), np.flatnonzero(flags & ~joined[1:]) + 1
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of the ``width`` values from every position that has so many left."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the words of flat texts. Words are separated by ASCII white space."""
     return true_runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)

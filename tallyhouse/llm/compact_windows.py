@@ -57,12 +57,15 @@ def compact_windows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, sp
     There is one tree for each range from a start to an end, and all grow together, a level at a time. Of equal values
     the leftmost is the ancestor; their chain is built in one step, so repetitive text does not make the loop long.
     """
+    possible = _half_span_minima(values, span)
     nodes = [np.empty((3, 0), np.int64)]
     while (wide := ends - starts >= span).any():
-        starts, ends = starts[wide], ends[wide]
-        positions, offsets = arrays.ranges(starts, ends - starts), arrays.offsets_of(ends - starts)
+        starts, ends = np.sort(starts[wide]), np.sort(ends[wide])
+        first = np.searchsorted(possible, starts)
+        counts = np.searchsorted(possible, ends) - first
+        positions, offsets = possible[arrays.ranges(first, counts)], arrays.offsets_of(counts)
         level = values[positions]
-        roots = np.flatnonzero(level == np.repeat(np.minimum.reduceat(level, offsets[:-1]), ends - starts))
+        roots = np.flatnonzero(level == np.repeat(np.minimum.reduceat(level, offsets[:-1]), counts))
         subtree, centre = arrays.owners(offsets, roots), positions[roots]
         heads_chain = arrays.starts_run(subtree)
         left, right = np.where(heads_chain, starts[subtree], np.roll(centre, 1) + 1), ends[subtree]
@@ -85,7 +88,8 @@ def band_signatures(shingles: Shingles, band: int, settings: PassageSettings) ->
         left, centre, right = compact_windows(values, shingles.offsets[:-1], shingles.ends, span)
         windows.append(np.stack([np.maximum(left, centre - span + 1), np.minimum(centre, right - span), centre]))
 
-    first = np.unique(np.concatenate([window[0] for window in windows]))
+    first = np.sort(np.concatenate([window[0] for window in windows]))
+    first = first[arrays.starts_run(first)]
     _, lasts, centres = np.stack([window[:, arrays.owners(window[0], first)] for window in windows], axis=1)
     signature = np.full(len(first), seeds[0])
     for centre in centres:
@@ -115,6 +119,14 @@ def verified_runs(
     return first[long_enough], last[long_enough] + settings.shingle_words - 1
 
 
+def _half_span_minima(values: np.ndarray, span: int) -> np.ndarray:
+    """The positions that are least for half the span on one side. No other can be a node that covers the span."""
+    least, possible = arrays.sliding_minimum(values, span // 2 + 1), np.zeros(len(values), bool)
+    for side in slice(len(least)), slice(len(values) - len(least), None):
+        possible[side] |= values[side] == least
+    return np.flatnonzero(possible)
+
+
 def _paired_shingles(
     later: Shingles, earlier: Shingles, whole: np.ndarray, may_overlap: np.ndarray, span: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from tallyhouse.llm.spans import cut_spans, merge_spans
 from tallyhouse.llm.work import stored
 from tallyhouse.operators.joins import SALTS, find_hot_keys, lookup_join
 
-_BATCH_BYTES = 2**19
+_BATCH_BYTES = 2**20
 # Longer matches are checked in parts that start within so many words, which bounds the size of a candidate.
 _CANDIDATE_WORDS = 512
 # A run is one number: its anchor, and in 16 bits each how far before the anchor its first and last passage start.

@@ -30,7 +30,7 @@ def parse(texts: pa.Array, depth: int, window: int) -> dict[str, np.ndarray]:
     # All triggers get the same, least priority, and the position in the low half makes the first one win.
     choice = np.maximum(hashes, np.uint64(2**64 // TRIGGER_SPACING)) & ~_LOW_HALF
     choice |= np.arange(len(choice), dtype=np.uint64)
-    choice = _sliding_minimum(choice, depth - window + 1)
+    choice = arrays.sliding_minimum(choice, depth - window + 1)
 
     suffix_ends = offsets[1:] - depth + 1
     cuts = np.unique(np.concatenate([np.flatnonzero(arrays.starts_run(choice)), offsets[:-1], suffix_ends]))
@@ -95,12 +95,3 @@ def _sort_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     rows[:, -2], rows[:, -1] = np.divmod(lengths, 256)
     ordered, example, ranks = np.unique(rows.view(f"S{width}").ravel(), return_index=True, return_inverse=True)
     return ordered.view(np.uint8).reshape(-1, width), example, ranks
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
