@@ -29,8 +29,8 @@ class PassageSettings:
     band_size: int = 2
 
     def __post_init__(self) -> None:
-        if not 1 <= self.span < 2**16:
-            raise ValueError("A passage must hold between 1 and 65,535 shingles.")
+        if not 1 <= self.span <= 30_000:
+            raise ValueError("A passage must hold between 1 and 30,000 shingles.")
 
     @property
     def span(self) -> int:
@@ -97,6 +97,24 @@ def band_signatures(shingles: Shingles, band: int, settings: PassageSettings) ->
     return signature.view(np.int64), first, lasts.min(axis=0), centres[0]
 
 
+def self_repeat_shifts(
+    shingles: Shingles, signature: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray, span: int
+) -> np.ndarray:
+    """For each run, how far back its text last had the same signature, if it had the very same words there; else 0."""
+    row = arrays.owners(shingles.offsets, anchor)
+    order = np.argsort(signature, kind="stable")
+    follows = np.flatnonzero(~arrays.starts_run(signature[order]))
+    run = order[follows]
+    back = anchor[run] - anchor[order[follows - 1]]
+    inside = (back > 0) & (first[run] - back >= shingles.offsets[row[run]])
+    run, back = run[inside], back[inside]
+
+    words, start, end = arrays.RollingHash(shingles.hashes), first[run], last[run] + span
+    shift = np.zeros(len(signature), np.int64)
+    shift[run] = np.where(words.between(start, end) == words.between(start - back, end - back), back, 0)
+    return shift
+
+
 def verified_runs(
     later: Shingles, earlier: Shingles, may_overlap: np.ndarray, settings: PassageSettings
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.compact_windows import PassageSettings, Shingles, band_signatures, verified_runs
+from tallyhouse.llm.compact_windows import PassageSettings, Shingles, band_signatures, self_repeat_shifts, verified_runs
 from tallyhouse.llm.corpus import DOCUMENT_KEY, doc_id_of, keyed_texts, unpack
 from tallyhouse.llm.occurrences import later_occurrences, salted_occurrences
 from tallyhouse.llm.spans import cut_spans, merge_spans
@@ -110,12 +110,36 @@ def _signed_runs(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -
         shingles = Shingles(batch["text"], settings.shingle_words)
         bands = [band_signatures(shingles, band, settings) for band in range(settings.bands)]
         signature, first, last, anchor = map(np.concatenate, zip(*bands))
+        shift = self_repeat_shifts(shingles, signature, first, last, anchor, settings.span)
+        runs = np.stack([signature, first, last, anchor])
+        stand_ins = _runs_for_self_repeats(batch, shingles, first[shift > 0], last[shift > 0], shift[shift > 0])
+        signature, first, last, anchor = np.hstack([runs[:, shift == 0], stand_ins])
+
         row = arrays.owners(shingles.offsets, anchor)
         run = (anchor - shingles.offsets[row]) << 32 | (anchor - first) << 16 | (anchor - last)
         keys = batch.select(DOCUMENT_KEY).take(row)
         yield keys.append_column("signature", pa.array(signature)).append_column("run", pa.array(run))
 
 
+def _runs_for_self_repeats(
+    batch: pa.RecordBatch, shingles: Shingles, first: np.ndarray, last: np.ndarray, shift: np.ndarray
+) -> np.ndarray:
+    """Merge the runs that a text repeats at one distance into a single pair of runs with a signature of its own.
+
+    A text that says one sentence a thousand times would else make a thousand candidates, each with another shift.
+    """
+    row = arrays.owners(shingles.offsets, first)
+    identity = [batch[name].to_numpy()[row] for name in DOCUMENT_KEY]
+    signature = np.zeros(len(row), np.uint64)
+    for value in (*identity, shift, (first - shingles.offsets[row]) // _CANDIDATE_WORDS):
+        signature = arrays.mix(signature ^ value.view(np.uint64))
+    order = np.lexsort((signature, row))
+    groups = np.flatnonzero(arrays.starts_run(signature[order]) | arrays.starts_run(row[order]))
+    first, last = np.minimum.reduceat(first[order], groups), np.maximum.reduceat(last[order], groups)
+    signature, shift = signature[order[groups]].view(np.int64), shift[order[groups]]
+    return np.hstack([[signature, first, last, last], [signature, first - shift, last - shift, last - shift]])
+
+
 def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _small_batches(batches):
         data, offsets = arrays.flat_bytes(batch["text"])
