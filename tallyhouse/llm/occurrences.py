@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.session import materialize
 
 HOT_KEY_ROWS = 2_000
@@ -38,13 +39,15 @@ def later_occurrences(salted: DataFrame, key: str, position: Sequence[str], cont
     """
     in_salt = Window.partitionBy(key, "salt", *content).orderBy(*position).rowsBetween(Window.unboundedPreceding, 0)
     is_first, is_salted = F.col("here") == F.col("first"), F.col("salt").isNotNull()
+    kept = {key: is_salted} | dict.fromkeys(content, is_first)
     linked = materialize(
         salted.withColumn("first", F.struct(*[F.first(name).over(in_salt).alias(name) for name in position]))
         .withColumn("here", F.struct(*position))
         .where(is_salted | ~is_first)
-        .select(key, "salt", "here", "first", *[F.when(is_first, F.col(name)).alias(name) for name in content])
+        .select("here", "first", *[F.when(needed, F.col(name)).alias(name) for name, needed in kept.items()])
     )
     leaders = linked.where(is_first).select(key, *content, "first").distinct()
-    overall = leaders.select(key, "first", F.min("first").over(Window.partitionBy(key, *content)).alias("overall"))
-    relinked = linked.where(is_salted).join(overall, [key, "first"]).select("here", F.col("overall").alias("first"))
-    return linked.where(~is_salted).select("here", "first").unionByName(relinked.where(~is_first))
+    overall = F.min("first").over(Window.partitionBy(key, *content)).alias("overall")
+    overruled = materialize(leaders.select(key, "first", overall).where("overall != first"))
+    relinked = linked.join(broadcast_if_small(overruled), [key, "first"], "left")
+    return relinked.select("here", F.coalesce("overall", "first").alias("first")).where(~is_first)
