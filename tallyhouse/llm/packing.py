@@ -80,7 +80,7 @@ def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4
     identified = with_row_ids(pieces)
     demands = identified.select(
         "row_id",
-        F.xxhash64(F.to_json("row")).alias("hash"),
+        F.xxhash64(F.col("row").cast("string")).alias("hash"),
         *[F.zeroifnull(F.col(f"row.{name}")).cast("long").alias(name) for name in ("length", "loss_tokens")],
     )
     placed = identified.join(_places(demands, limits, pool_size), "row_id")

@@ -67,15 +67,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
+    pieces = checksummed_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids", "loss_mask")
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"]
+    return packing.pack_pieces(pieces).select(columns)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack any documents, with a checksum in place of each piece's ids."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' tokens in pieces that fit a sequence, each with a checksum of its ids."""
     pieces = packing.document_pieces(docs, vocabulary_path(BYTE_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).select(*columns, "loss_tokens"))
-    return packed.select(*columns, "sequence_id", "offset", "loss_tokens")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,4 +111,4 @@ def test_conversations_keep_their_loss_mask_and_all_three_limits(spark, small_da
 
 
 def test_empty_table(spark):
-    assert records(queries.packing_manifest(documents(spark, []))) == []
+    assert records(pack_pieces(queries.checksummed_pieces(documents(spark, [])))) == []
