@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.corpus import shorten
 from tallyhouse.llm.line_dedup import remove_repeated_chunks
+from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.passage_dedup import remove_repeated_passages
 from tallyhouse.llm.quality import keep_good_documents
-from tallyhouse.llm.queries import packing_manifest, read_documents
+from tallyhouse.llm.queries import checksummed_pieces, read_documents
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.work import stored
 
@@ -38,8 +39,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 2,048 tokens."""
-    return packing_manifest(docs)
+    """Tokenise the documents and give each piece, with its ids, a place in a sequence of 2,048 tokens."""
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [
