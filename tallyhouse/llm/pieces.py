@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.piece_model import Kind, Piece, PieceModel, read_piece_model
+from tallyhouse.llm.shipping import ship_library
 from tallyhouse.llm.transducer import SPACE, Transducer
 
 _BATCH_BYTES = 2 * 2**20
@@ -23,6 +24,7 @@ class PieceCodec:
     """A model file's encoder and decoder. The model, whose size is that of its vocabulary, is broadcast."""
 
     def __init__(self, spark: SparkSession, model_path: str) -> None:
+        ship_library(spark)
         self._model = spark.sparkContext.broadcast(read_piece_model(model_path))
 
     def encode(self, text: Column) -> Column:

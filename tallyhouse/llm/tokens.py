@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.shipping import ship_library
 
 ID_BYTES = 4
 MAX_CACHE_BYTES = 24 * 2**20
@@ -36,6 +37,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
 
     The file is read where the job is submitted, and broadcast. Its size is that of the vocabulary.
     """
+    ship_library(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -7,6 +7,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.shipping import ship_library
 from tallyhouse.session import materialize, new_work_folder, self_contained_step
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -21,6 +22,7 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(step)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
+        ship_library(spark)
         path = f"{new_work_folder(spark)}/rows"
         with self_contained_step(), _shuffles_released(spark):
             result = step(rows, *args, **kwargs)
