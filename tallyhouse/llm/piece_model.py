@@ -40,6 +40,7 @@ class PieceModel:
 
     pieces: tuple[Piece, ...]
     is_bpe: bool
+    character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
     unknown_surface: str
@@ -53,7 +54,6 @@ def read_piece_model(path: str) -> PieceModel:
     unsupported = {
         "a word or character model": trainer.get(_ALGORITHM, _UNIGRAM) not in (_UNIGRAM, _BPE),
         "no byte fallback": not trainer.get(_BYTE_FALLBACK),
-        "a character map": normaliser.get(_CHARACTER_MAP),
         "unescaped or trailing spaces": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True),
         "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
     }
@@ -62,6 +62,7 @@ def read_piece_model(path: str) -> PieceModel:
     return PieceModel(
         pieces,
         is_bpe=trainer.get(_ALGORITHM) == _BPE,
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
         adds_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
         squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
         unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),

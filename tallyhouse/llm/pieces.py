@@ -11,9 +11,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.normaliser import SPACE
 from tallyhouse.llm.piece_model import Kind, Piece, PieceModel, read_piece_model
 from tallyhouse.llm.shipping import ship_library
-from tallyhouse.llm.transducer import SPACE, Transducer
+from tallyhouse.llm.transducer import Transducer
 
 _BATCH_BYTES = 2 * 2**20
 _BATCH_IDS = 2**19

@@ -2,7 +2,7 @@
 
 A text is composed with three machines, and weights are tropical: they add along a path, and the least sum wins.
 
-- The normaliser rewrites spaces and adds the leading one.
+- The normaliser applies the model's character map, rewrites spaces and adds the leading one.
 - The lexicon is a trie that reads characters and writes pieces, with a byte-fallback arc for any character that is no
   piece. For a unigram model an arc weighs the piece's negative log-probability.
 - A BPE model's scores are merge ranks, whose sums mean nothing. Its encodings are instead exactly the sequences in
@@ -19,31 +19,15 @@ import pandas as pd
 import pyarrow as pa
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.normaliser import Normaliser
 from tallyhouse.llm.piece_model import Kind, PieceModel
 
-SPACE = "▁"
 _CODE_POINT_BITS = 21
 _TABLE_BITS = 21
 # A unigram model scores an unknown character so far below its rarest piece.
 _UNKNOWN_PENALTY = 10.0
 
 
-class Normaliser:
-    """A sequential transducer whose state is whether it is at the start, after a space or after something else."""
-
-    def __init__(self, model: PieceModel) -> None:
-        self._adds_prefix, self._squeezes_spaces = model.adds_prefix, model.squeezes_spaces
-
-    def apply(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The code points that it writes for the texts, end to end, and the offsets between them."""
-        if self._squeezes_spaces:
-            texts = [" ".join(filter(None, text.split(" "))).rstrip(" " + SPACE) for text in texts]
-        if self._adds_prefix:
-            texts = [text and " " + text for text in texts]
-        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.int32)
-        return np.where(points == ord(" "), np.int32(ord(SPACE)), points), arrays.offsets_of(list(map(len, texts)))
-
-
 class Lexicon:
     """The trie of the pieces. The output ``fallback`` stands for the bytes of the one character that was read."""
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.piece_model import Kind, read_piece_model
@@ -16,6 +16,7 @@ from tests.comparison import physical_plan
 from tests.llm.samples import documents, records
 
 FRAGMENTS = [*" \n\t\x00▁abcé漢🙂\U0010ffff-=", "  ", " " * 17, "the", "ing", "----", "1234", "<s>", "<0x41>", "при"]
+FRAGMENTS += ["ａ", "ﬁ", "e", "\u0301", "\u00a0", "\u200b", "㍿", "¨", "\x01"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), min_size=1, max_size=5)
 
 
@@ -27,23 +28,26 @@ def field(number, value):
     return (bytes([tag]) if tag < 128 else bytes([tag & 127 | 128, tag >> 7])) + payload[kind]()
 
 
-def unigram_model(byte_fallback=1):
+def unigram_model(byte_fallback=1, rules="identity"):
     """A made-up model with random scores, which squeezes spaces."""
     rng = random.Random(0)
     texts = {rng.choice(["", "▁"]) + "".join(rng.sample("abct", rng.randint(1, 4))) for _ in range(60)} | set("▁abc")
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("</s>", 0.0, Kind.CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256)]
     pieces += [(text, -rng.randint(100, 900) / 64, Kind.NORMAL) for text in sorted(texts)]
-    entries = [field(1, field(1, text.encode()) + field(2, score) + field(3, int(kind))) for text, score, kind in pieces]
-    return b"".join([*entries, field(2, field(3, 1) + field(35, byte_fallback)), field(3, field(1, b"identity"))])
+    entries = [field(1, text.encode()) + field(2, score) + field(3, int(kind)) for text, score, kind in pieces]
+    trainer = field(2, field(3, 1) + field(35, byte_fallback))
+    spaces = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
+    normaliser = SentencePieceNormalizer(rule_name=rules, **spaces).serialized_model_proto()
+    return b"".join([*(field(1, entry) for entry in entries), trainer, normaliser])
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram"])
+@pytest.fixture(scope="module", params=["bpe", "identity", "nmt_nfkc"])
 def machines(request, tmp_path_factory):
     path = vocabulary_path(queries.PIECE_MODEL)
-    if request.param == "unigram":
+    if request.param != "bpe":
         path = tmp_path_factory.mktemp("model") / "unigram.model"
-        path.write_bytes(unigram_model())
+        path.write_bytes(unigram_model(rules=request.param))
     model = read_piece_model(str(path))
     return Transducer(model), Decoder(model), SentencePieceProcessor(model_file=str(path))
 
