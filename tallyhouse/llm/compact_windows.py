@@ -13,6 +13,9 @@ import pyarrow as pa
 
 from tallyhouse.llm import arrays
 
+# Hashing takes many times the memory of its input, so words are hashed a little at a time.
+_HASHED_BYTES = 2**15
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -44,12 +47,19 @@ class Shingles:
     def __init__(self, texts: pa.Array, width: int) -> None:
         data, self.byte_offsets = arrays.flat_bytes(texts)
         self.word_starts, self.word_ends = arrays.word_bounds(data, self.byte_offsets)
-        words = arrays.RollingHash(data).between(self.word_starts, self.word_ends)
-        self.hashes = arrays.RollingHash(np.pad(words, (0, width - 1))).windows(width)
+        words = np.zeros(len(self.word_starts) + width - 1, np.uint64)
+        for part in arrays.slices(self.word_ends - self.word_starts, _HASHED_BYTES):
+            starts, ends = self.word_starts[part], self.word_ends[part]
+            words[part] = arrays.RollingHash(data[starts[0] : ends[-1]]).between(starts - starts[0], ends - starts[0])
+        self.hashes = arrays.RollingHash(words).windows(width)
         self.offsets = np.searchsorted(self.word_starts, self.byte_offsets)
         # The positions from a text's end up to the next text's offset start no whole shingle.
         self.ends = np.maximum(self.offsets[1:] - width + 1, self.offsets[:-1])
 
+    def room(self) -> np.ndarray:
+        """For each position, how many whole shingles its text has from there on."""
+        return np.repeat(self.ends, np.diff(self.offsets)) - np.arange(len(self.hashes))
+
 
 def compact_windows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, span: int) -> np.ndarray:
     """Rows left, centre and right (exclusive) of the Cartesian-tree nodes that cover ``span`` values or more.
@@ -123,9 +133,8 @@ def verified_runs(
     Each passage is compared with the one at the same place in the other excerpt. Matching passages that overlap form a
     run, which is trimmed to its outermost shared shingles and must then still have the least length.
     """
-    span, size, lengths = settings.span, len(later.hashes), np.diff(later.offsets)
-    room = np.repeat(later.ends, lengths) - np.arange(size)
-    here, there = _paired_shingles(later, earlier, room > 0, np.repeat(may_overlap, lengths), span)
+    span, size, room = settings.span, len(later.hashes), later.room()
+    here, there = _paired_shingles(later, earlier, room > 0, np.repeat(may_overlap, np.diff(later.offsets)), span)
 
     shared = _depth(np.maximum(np.maximum(here, there) - span + 1, 0), np.minimum(here, there) + 1, size)
     matches = np.flatnonzero((room >= span) & (shared >= settings.similarity * (2 * span - shared)))
@@ -137,6 +146,12 @@ def verified_runs(
     return first[long_enough], last[long_enough] + settings.shingle_words - 1
 
 
+def unmatched_passages(later: Shingles, first: np.ndarray, last: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """The first words of the passages of the least length that lie in none of the runs from ``first`` to ``last``."""
+    in_run = _depth(first, last - settings.min_words + 2, len(later.hashes)) > 0
+    return np.flatnonzero((later.room() >= settings.span) & ~in_run)
+
+
 def _half_span_minima(values: np.ndarray, span: int) -> np.ndarray:
     """The positions that are least for half the span on one side. No other can be a node that covers the span."""
     least, possible = arrays.sliding_minimum(values, span // 2 + 1), np.zeros(len(values), bool)

@@ -3,8 +3,10 @@
 1. Compact windows give every run of passages a min-hash signature per band.
 2. Each run is linked to the corpus's first run with its signature, so a passage in a million documents makes a
    million links and no pairs among them.
-3. Linked runs are intersected, and those that line up the same two places are merged into a candidate.
+3. Links that line up the same two places are merged into a candidate.
 4. Only the candidates' words are fetched, and their shingles are compared.
+5. The first run with a signature may share just a part of a passage. Passages that do not match it are therefore
+   compared among themselves, by a 128-bit digest, so that no exact repeat can hide behind such a run.
 """
 
 from collections.abc import Iterator
@@ -13,11 +15,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import arrays
-from tallyhouse.llm.compact_windows import PassageSettings, Shingles, band_signatures, self_repeat_shifts, verified_runs
+from tallyhouse.llm import arrays, compact_windows
+from tallyhouse.llm.compact_windows import PassageSettings, Shingles
 from tallyhouse.llm.corpus import DOCUMENT_KEY, doc_id_of, keyed_texts, unpack
 from tallyhouse.llm.occurrences import later_occurrences, salted_occurrences
 from tallyhouse.llm.spans import cut_spans, merge_spans
@@ -29,6 +31,8 @@ _BATCH_BYTES = 2**20
 _CANDIDATE_WORDS = 512
 # A run is one number: its anchor, and in 16 bits each how far before the anchor its first and last passage start.
 _POSITION = [*DOCUMENT_KEY, "run"]
+# Fills an excerpt where it reaches beyond its text. No UTF-8 holds this byte.
+_NO_WORD = b" \xff "
 
 
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -50,14 +54,25 @@ def find_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageS
 
 @stored
 def _matches(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    texts = keyed_texts(docs)
-    excerpts = _excerpts(texts, _candidates(texts, settings))
+    checked = _checked_candidates(keyed_texts(docs), settings)
+    position = [*DOCUMENT_KEY, "start", "end"]
+    unmatched = salted_occurrences(checked.where("source IS NULL"), lambda rows: rows, "digest", position)
+    repeats = later_occurrences(unmatched, "digest", position, ["more_digest"])
+    verified = checked.where("source IS NOT NULL").select(*position, "source")
+    return verified.unionByName(repeats.select("here.*", F.col("first.doc").alias("source")))
+
+
+@stored
+def _checked_candidates(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Byte ranges of the later sides: matches with their ``source``, and the unmatched passages with their digest."""
+    excerpts = _excerpts(texts, settings)
     later = excerpts.where("is_later")
     earlier = excerpts.where("NOT is_later").select(
         "candidate", F.col("doc").alias("source"), F.col("text_hash").alias("source_hash"), F.col("text").alias("seen")
     )
     pairs = later.join(earlier, "candidate").withColumn("same_text", F.expr("doc = source AND text_hash = source_hash"))
-    return pairs.mapInArrow(partial(_verify, settings), "doc long, text_hash long, source long, start long, end long")
+    schema = "doc long, text_hash long, source long, start long, end long, digest long, more_digest long"
+    return pairs.mapInArrow(partial(_verify, settings), schema)
 
 
 @stored
@@ -67,21 +82,18 @@ def _candidates(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     def runs_in(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(partial(_signed_runs, settings), "doc long, text_hash long, signature long, run long")
 
-    def fields(side: str) -> tuple[Column, Column, Column]:
-        run = F.col(f"{side}.run")
-        return F.shiftright(run, 32), F.shiftright(run, 16).bitwiseAND(0xFFFF), run.bitwiseAND(0xFFFF)
-
     links = later_occurrences(salted_occurrences(texts, runs_in, "signature", _POSITION), "signature", _POSITION)
-    (anchor, to_first, to_last), (source_anchor, source_to_first, source_to_last) = fields("here"), fields("first")
-    overlaps = links.select(
+    run = F.col("here.run")
+    anchor = F.shiftright(run, 32)
+    lined_up = links.select(
         F.col("here").dropFields("run").alias("later"),
         F.col("first").dropFields("run").alias("earlier"),
-        (anchor - source_anchor).alias("shift"),
-        (anchor - F.least(to_first, source_to_first)).alias("first_start"),
-        (anchor - F.greatest(to_last, source_to_last)).alias("last_start"),
-    ).where("first_start <= last_start")
+        (anchor - F.shiftright("first.run", 32)).alias("shift"),
+        (anchor - F.shiftright(run, 16).bitwiseAND(0xFFFF)).alias("first_start"),
+        (anchor - run.bitwiseAND(0xFFFF)).alias("last_start"),
+    ).where("later != earlier OR shift > 0")
     part = F.floor(F.col("first_start") / _CANDIDATE_WORDS)
-    merged = overlaps.groupBy("later", "earlier", "shift", part).agg(
+    merged = lined_up.groupBy("later", "earlier", "shift", part).agg(
         F.min("first_start").alias("word"),
         (F.max("last_start") - F.min("first_start") + settings.min_words).alias("words"),
     )
@@ -94,8 +106,9 @@ def _candidates(texts: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 @stored
-def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Fetch the wanted words. A text is split into words once for all requests, or once per salt if they are many."""
+def _excerpts(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Fetch the candidates' words. A text is split once for all its requests, or once per salt if they are many."""
+    wanted = _candidates(texts, settings)
     hot = find_hot_keys(wanted, DOCUMENT_KEY)
     bundle = F.when(hot.matches(), F.pmod(F.hash("candidate"), F.lit(SALTS)))
     requests = F.collect_list(F.struct("candidate", "is_later", "word", "words")).alias("requests")
@@ -108,9 +121,9 @@ def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def _signed_runs(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _small_batches(batches):
         shingles = Shingles(batch["text"], settings.shingle_words)
-        bands = [band_signatures(shingles, band, settings) for band in range(settings.bands)]
+        bands = [compact_windows.band_signatures(shingles, band, settings) for band in range(settings.bands)]
         signature, first, last, anchor = map(np.concatenate, zip(*bands))
-        shift = self_repeat_shifts(shingles, signature, first, last, anchor, settings.span)
+        shift = compact_windows.self_repeat_shifts(shingles, signature, first, last, anchor, settings.span)
         runs = np.stack([signature, first, last, anchor])
         stand_ins = _runs_for_self_repeats(batch, shingles, first[shift > 0], last[shift > 0], shift[shift > 0])
         signature, first, last, anchor = np.hstack([runs[:, shift == 0], stand_ins])
@@ -146,25 +159,48 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         word_starts, word_ends = arrays.word_bounds(data, offsets)
         requests = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
         row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["requests"]))
-        word = np.searchsorted(word_starts, offsets)[row] + requests["word"].to_numpy()
-        starts, ends = word_starts[word], word_ends[word + requests["words"].to_numpy() - 1]
+        word_offsets = np.searchsorted(word_starts, offsets)
+        first = word_offsets[row] + requests["word"].to_numpy()
+        end = first + requests["words"].to_numpy()
+        before, after = np.maximum(word_offsets[row] - first, 0), np.maximum(end - word_offsets[row + 1], 0)
+        starts, ends = word_starts[first + before], word_ends[end - after - 1]
+
         keys = {name: batch[name].take(row) for name in DOCUMENT_KEY}
         labels = {"candidate": requests["candidate"], "is_later": requests["is_later"], "start": starts - offsets[row]}
-        described = pa.record_batch(keys | labels)
+        described, cuts = pa.record_batch(keys | labels), np.column_stack([before, starts, ends, after])
         for part in arrays.slices(ends - starts, _BATCH_BYTES):
-            excerpts = [data[start:end].tobytes() for start, end in zip(starts[part].tolist(), ends[part].tolist())]
+            excerpts = [
+                _NO_WORD * ahead + data[start:stop].tobytes() + _NO_WORD * behind
+                for ahead, start, stop, behind in cuts[part].tolist()
+            ]
             yield described[part].append_column("text", pa.array(excerpts, pa.binary()))
 
 
 def _verify(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _small_batches(batches):
         later, earlier = (Shingles(batch[name], settings.shingle_words) for name in ("text", "seen"))
-        first, last = verified_runs(later, earlier, batch["same_text"].to_numpy(zero_copy_only=False), settings)
+        same_text = batch["same_text"].to_numpy(zero_copy_only=False)
+        first, last = compact_windows.verified_runs(later, earlier, same_text, settings)
+        unmatched = compact_windows.unmatched_passages(later, first, last, settings)
+        is_match = np.arange(len(first) + len(unmatched)) < len(first)
+        first, last = np.append(first, unmatched), np.append(last, unmatched + settings.min_words - 1)
+
         row = arrays.owners(later.offsets, first)
         origin = batch["start"].to_numpy()[row] - later.byte_offsets[row]
-        keys = {name: batch[name].take(row) for name in [*DOCUMENT_KEY, "source"]}
-        span = {"start": origin + later.word_starts[first], "end": origin + later.word_ends[last]}
-        yield pa.record_batch(keys | span)
+        digests = [
+            pa.array(arrays.RollingHash(hashes).between(first, first + settings.span).view(np.int64), mask=is_match)
+            for hashes in (later.hashes, arrays.mix(later.hashes))
+        ]
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(row) for name in DOCUMENT_KEY},
+                "source": pa.array(batch["source"].to_numpy()[row], mask=~is_match),
+                "start": origin + later.word_starts[first],
+                "end": origin + later.word_ends[last],
+                "digest": digests[0],
+                "more_digest": digests[1],
+            }
+        )
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,19 +40,30 @@ def test_planted_passages_go_and_everything_else_stays(spark, eager_salting):
     common, short, long = prose(20, 50), prose(21, 49), words_of(prose(22, 1_500))
     edited = " ".join([*long[:200], "changed", *long[201:700], "two more", *long[700:1_100], *long[1_101:]])
     rows = [(number, amid(number, common)) for number in range(100, 200)]
-    rows += [(201, amid(201, short)), (202, amid(202, short)), (203, amid(203, " ".join(long))), (204, amid(204, edited))]
+    rows += [(201, amid(201, short)), (202, amid(202, short))]
+    rows += [(203, amid(203, " ".join(long))), (204, amid(204, edited))]
     rows += [(205, amid(205, "to and fro " * 4)), (206, amid(206, common.replace(" ", "\n  ")))]
     found = records(remove_repeated_passages(documents(spark, rows + ODD_DOCUMENTS)))
 
     # One changed or missing word leaves 50 words similar enough. Two inserted words do not, so they stay.
     left = dict.fromkeys([*range(101, 200), 206], "") | {204: " two more "}
     expected = [(number, amid(number, left[number]) if number in left else text) for number, text in rows]
-    changed = {(9007, "again and " * 400): "again and  ", (None, prose(5, 90, 9)): ""}
-    expected += [(row[0], changed.get(row, row[1])) for row in ODD_DOCUMENTS]
+    first_turns = {9005: dict(ODD_DOCUMENTS)[9005][:24] + " ", 9007: "again and  "}
+    expected += [(doc_id, first_turns.get(doc_id, text) if doc_id else text and "") for doc_id, text in ODD_DOCUMENTS]
     assert sorted(((row["doc_id"], row["text"]) for row in found), key=str) == sorted(expected, key=str)
     assert extras_survive(found)
 
 
+def test_an_earlier_document_with_part_of_a_passage_hides_no_repeat(spark):
+    rows, expected = [], {}
+    for number in range(1_000, 1_300, 3):
+        words = words_of(prose(number + 10**5, 50))
+        part = " ".join(words[: 40 + number % 9] if number % 2 else words[1 + number % 9 :])
+        rows += [(number, part), *((copy, amid(copy, " ".join(words))) for copy in (number + 1, number + 2))]
+        expected |= dict(rows[-3:]) | {number + 2: amid(number + 2, "")}
+    assert {row["doc_id"]: row["text"] for row in records(remove_repeated_passages(documents(spark, rows)))} == expected
+
+
 def test_a_match_names_its_bytes_and_its_source(spark):
     passage = prose(30, 60)
     rows = [(2, f"é {passage} ü"), (1, amid(31, passage))]
