@@ -46,8 +46,8 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     thresholds = [threshold for threshold in (max_distance // 2, (max_distance - 1) // 2) if threshold >= 0]
     halves = _halves(fingerprints, len(thresholds))
 
-    numbered = row_numbers(halves.select(F.col("home").alias("anchor"), "fingerprint"), ["anchor"], ["fingerprint"], "n")
-    block = F.ceil(F.col("n") / RESIDENTS_PER_BLOCK)
+    numbered = row_numbers(halves.selectExpr("home AS anchor", "fingerprint"), ["anchor"], ["fingerprint"], "number")
+    block = F.ceil(F.col("number") / RESIDENTS_PER_BLOCK)
     residents = numbered.groupBy("anchor", block).agg(F.collect_list("fingerprint").alias("residents"))
 
     # One row per half and syndrome, whatever the data.

@@ -28,7 +28,7 @@ def test_windows_of_sorted_arrays_count_the_collisions():
     ("dimensions", "length_spread", "projections", "verified_share"),
     [(64, 0.0, 128, 0.3), (64, 1.0, 128, 0.3), (3, 0.3, 128, 0.3), (300, 0.1, 128, 0.8), (300, 0.1, 1_204, 0.3)],
 )
-def test_recall_is_high_and_more_projections_leave_less_to_verify(dimensions, length_spread, projections, verified_share):
+def test_recall_is_high_and_projections_spare_verifying(dimensions, length_spread, projections, verified_share):
     random, ids = np.random.default_rng(2), np.arange(8_000)
     vectors = random.normal(size=(len(ids), dimensions))
     vectors *= (random.lognormal(0, length_spread, len(ids)) / np.linalg.norm(vectors, axis=1))[:, None]
@@ -56,7 +56,7 @@ def test_recall_scores_and_ranks_on_the_embeddings(spark, large_data):
 
 
 def test_odd_vectors_ties_and_fewer_candidates_than_wanted(spark):
-    usable = [(0, [1, 0]), (0, [1, 0]), (2, [2, 1]), (1, [2, -1]), (3, [-5, 0]), (4, [1, 0]), (4, [9, 9]), (5, [1, 0, 0])]
+    usable = [(0, [1, 0]), (0, [1, 0]), (2, [2, 1]), (1, [2, -1]), (3, [-5, 0]), (4, [1, 0]), (4, [9, 9]), (5, [1])]
     rows = [(vec_id, list(map(float, vector)), "extra") for vec_id, vector in usable]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows += [(20 * (n + 1), vector, None) for n, vector in enumerate(unusable)] + [(None, [7.0, 7.0], None)]

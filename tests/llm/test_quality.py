@@ -62,7 +62,8 @@ def test_what_is_normal_depends_on_the_source(spark):
     docs = documents(spark, rows).withColumn("source", F.when(F.col("doc_id").between(200, 299), "tables"))
     kept = keep_good_documents(docs)
     found = records(kept)
-    assert Counter(row["doc_id"] for row in found) == Counter([*range(100, 240), 9008, 9009, 9009, 9010, 9010, -5, None])
+    expected = [*range(100, 240), 9008, 9009, 9009, 9010, 9010, -5, None]
+    assert Counter(row["doc_id"] for row in found) == Counter(expected)
     assert kept.columns == docs.columns and extras_survive(found)
 
 

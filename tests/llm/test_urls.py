@@ -43,7 +43,8 @@ def test_parts_of_urls_and_the_longest_rule(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = spark.createDataFrame([(row[0], 1, 2, 3) for row in expected], "url string, host int, row int, features int")
+    schema = "url string, host int, row int, features int"
+    pages = spark.createDataFrame([(row[0], 1, 2, 3) for row in expected], schema)
     found = records(judge_urls(pages, train_url_model(spark.createDataFrame([], LABELS)), RULES))
     assert [tuple(row[name] for name in ("url", "host", "path", "rule", "verdict")) for row in found] == expected
     assert all((row["row"], row["features"]) == (2, 3) for row in found)
