@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.entities.cleaning import invoice_failed
+from tallyhouse.functions.events import named
 from tallyhouse.functions.numbers import ratio, total_usd
-from tallyhouse.marts.invoices import billed_rows, invoice_payments, join_invoices, lost_rows
+from tallyhouse.functions.times import month_number, utc_date, utc_month
+from tallyhouse.marts.invoices import billed_rows, invoice_payments, issued_invoices, join_invoices, lost_rows
 from tallyhouse.operators.monthly import in_other_month
 from tallyhouse.schemas import AMOUNT_TOTAL
 from tallyhouse.session import materialize
+from tallyhouse.vocabulary import PAYMENT_SUCCEEDED
 
 
 def _split_amounts(classes: dict[str, Column]) -> list[Column]:
@@ -84,6 +87,36 @@ def recoverable_revenue(billing: DataFrame, payments: DataFrame, recovery_rate:
     )
 
 
+def receivables_aging(billing: DataFrame, payments: DataFrame) -> DataFrame:
+    """At each month's end up to the last invoice's: the unpaid invoices by age, and how much of that came in later.
+
+    Invoices are first summed by their day and month of payment, so only calendar cells are spread over the months.
+    """
+    successes = payments.where(named(PAYMENT_SUCCEEDED))
+    paid = successes.groupBy("invoice_id").agg(utc_month(F.min("event_ts")).alias("paid_month"))
+    cells = materialize(
+        issued_invoices(billing, "amount_usd")
+        .join(paid, "invoice_id", "left")
+        .groupBy(utc_date("event_ts").alias("day"), "paid_month")
+        .agg(F.count("*").alias("invoices"), total_usd("amount_usd").alias("amount_usd"))
+    )
+    closed = F.least(month_number("paid_month"), month_number(cells.agg(F.max("day")).scalar()) + 1)
+    age = F.date_diff(F.last_day("month"), "day")
+    band = F.when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90").otherwise("91+")
+    return (
+        cells.withColumn("month_ends", closed - month_number("day"))
+        .where("month_ends > 0")
+        .withColumn("months_on", F.explode(F.sequence(F.lit(0), F.col("month_ends") - 1)))
+        .withColumn("month", F.add_months(F.trunc("day", "month"), "months_on"))
+        .groupBy("month", band.alias("age_band"))
+        .agg(
+            F.sum("invoices").alias("open_invoices"),
+            total_usd("amount_usd").alias("open_usd"),
+            total_usd("amount_usd", F.isnotnull("paid_month")).alias("paid_later_usd"),
+        )
+    )
+
+
 def fix_priorities(billing: DataFrame, payments: DataFrame) -> DataFrame:
     """Pairs of plan and failure reason ranked by lost revenue, with their shares of all losses and of all billing."""
     billed = billed_rows(billing)

@@ -7,9 +7,42 @@ from tallyhouse.functions.events import event_month, named
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.times import hours_between
 from tallyhouse.marts.customers import warning_events
-from tallyhouse.operators.running import totals_as_of
+from tallyhouse.operators.grouping import last_per_key
+from tallyhouse.operators.running import totals_as_of, with_previous
 from tallyhouse.schemas import AMOUNT_TOTAL
-from tallyhouse.vocabulary import CANCEL_INTENT, PAYMENT_FAILED, PLAN_CHANGED, SUBSCRIPTION_CANCELLED
+from tallyhouse.vocabulary import (
+    CANCEL_INTENT,
+    PAYMENT_FAILED,
+    PLAN_CHANGED,
+    SUBSCRIPTION_CANCELLED,
+    SUBSCRIPTION_CREATED,
+)
+
+
+def subscription_history(billing_log: DataFrame) -> DataFrame:
+    """The gapless periods in which each subscription was active on one plan, or cancelled. The last has no end.
+
+    Every event sets the state and plan whatever came before. Of simultaneous ones a change outranks a creation, a
+    cancellation both, and then the highest id counts. Reads the unstaged log, which alone has the new plan.
+    """
+    plans = {SUBSCRIPTION_CREATED: "plan_id", PLAN_CHANGED: "new_plan_id", SUBSCRIPTION_CANCELLED: F.lit(None)}
+    events = billing_log.where(named(*plans) & F.isnotnull("subscription_id")).select(
+        "subscription_id",
+        F.col("event_ts").alias("valid_from"),
+        F.array_position(F.lit(list(plans)), F.col("event_name")).alias("kind"),
+        "event_id",
+        "customer_id",
+        F.when(named(SUBSCRIPTION_CANCELLED), "cancelled").otherwise("active").alias("state"),
+        F.coalesce(*[F.when(named(name), F.upper(plan)) for name, plan in plans.items()]).alias("plan_id"),
+    )
+    counted = last_per_key(events, ["subscription_id", "valid_from"], ["kind", "event_id"]).drop("kind", "event_id")
+    openings = with_previous(counted, ["subscription_id"], "valid_from", ["state", "plan_id"]).where(
+        "NOT (state <=> previous.state AND plan_id <=> previous.plan_id)"
+    )
+    newest_first = openings.drop("previous").withColumn("age", -F.unix_micros("valid_from"))
+    return with_previous(newest_first, ["subscription_id"], "age", ["valid_from"]).selectExpr(
+        "subscription_id", "valid_from", "previous.valid_from AS valid_to", "customer_id", "state", "plan_id"
+    )
 
 
 def plan_change_flows(billing_log: DataFrame, prices: DataFrame) -> DataFrame:

@@ -62,6 +62,12 @@ def recoverable_revenue(spark: SparkSession, data_dir: str, recovery_rate: float
     return leakage.recoverable_revenue(logs.billing, logs.payments, recovery_rate)
 
 
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much billed revenue was unpaid at each month's end, how old it was and how much of it came in later."""
+    logs = StagedLogs(spark, data_dir)
+    return leakage.receivables_aging(logs.billing, logs.payments)
+
+
 def fix_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to fix first: pairs of plan and failure reason, ranked by the revenue that they lose."""
     logs = StagedLogs(spark, data_dir)
@@ -164,6 +170,11 @@ def cancellation_warnings(spark: SparkSession, data_dir: str, days: int = 60) ->
     return lifecycle.cancellation_warnings(logs.billing, logs.payments, logs.product, days)
 
 
+def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each subscription was on a plan or cancelled, for reporting as of any moment."""
+    return lifecycle.subscription_history(read_table(spark, data_dir, "billing_events"))
+
+
 def plan_change_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly upgrades and downgrades between plans, and what they do to list revenue."""
     return lifecycle.plan_change_flows(*read_tables(spark, data_dir, "billing_events", "plan_prices").values())

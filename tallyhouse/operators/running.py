@@ -87,3 +87,10 @@ def totals_as_of(
         timeline, keys, order, {name: F.col(name) for name in sums}, {name: F.col(name) for name in maxima}
     )
     return totals.where("_is_probe").drop("_is_probe", "_tie")
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``, a struct of the columns of the key's row before, if there is one. ``order`` has no ties."""
+    rows = materialize(rows)
+    history = rows.select(*keys, order, F.struct(order, *columns).alias("previous"))
+    return totals_as_of(rows, history, keys, order, sums=[], maxima=["previous"])

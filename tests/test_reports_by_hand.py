@@ -297,3 +297,36 @@ def test_billing_payment_reconciliation(report):
         "F 10.00 2 20.00 -10.00 overpaid",
         "G 0.00 0 0.00 0.00 matched",
     ]
+
+
+def test_subscription_history(report):
+    steps = [
+        ("plan_changed", "01-01", {"new_plan_id": "pro"}),
+        ("subscription_created", "01-01", {"plan_id": "basic"}),
+        ("plan_changed", "02-01", {"new_plan_id": "PRO"}),
+        ("subscription_cancelled", "03-01", {"plan_id": "pro"}),
+        ("subscription_cancelled", "04-01", {}),
+        ("subscription_created", "05-01", {"customer": "C2", "event_id": "b"}),
+        ("subscription_created", "05-01", {"plan_id": "team", "event_id": "a"}),
+        ("plan_changed", "06-01", {}),
+    ]
+    billing = [used(name, day, subscription_id="S1", **values) for name, day, values in steps]
+    assert report("subscription_history", billing_events=[*billing, used("subscription_created", "01-01")]) == [
+        "S1 01-01/00 03-01/00 C1 active PRO",
+        "S1 03-01/00 05-01/00 C1 cancelled None",
+        "S1 05-01/00 None C2 active None",
+    ]
+
+
+def test_receivables_aging(report):
+    billing = [billed("01-01", "A"), billed("04-09", "A", "99"), billed("01-31", "B", "-3"), billed("04-30", "C", None)]
+    billing += [billed("03-05", "paid early"), billed("03-05", None)]
+    payments = [paid("03-01", "A"), paid("09-09", "A"), paid("02-01", "paid early"), failed("02-01", "B")]
+    assert report("receivables_aging", billing_events=billing, payment_events=payments) == [
+        "01-01 0-30 2 7.00 10.00",
+        "02-01 0-30 1 -3.00 0.00",
+        "02-01 31-60 1 10.00 10.00",
+        "03-01 31-60 1 -3.00 0.00",
+        "04-01 0-30 1 0.00 0.00",
+        "04-01 61-90 1 -3.00 0.00",
+    ]
