@@ -13,16 +13,19 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.entities.synthesis import SEED_TABLES
 from tallyhouse.ingest.history import bootstrap
 from tallyhouse.ingest.intake import ingest_batches, receipt_totals
 from tallyhouse.marts.warehouse import MARTS, Warehouse
 from tallyhouse.plans import entity_files, loading
+from tallyhouse.plans.cycle import run_cycle
+from tallyhouse.plans.dashboard import SUMMARIES, publish_dashboard
 from tallyhouse.plans.refresh import INCREMENTAL_MARTS
 from tallyhouse.quality.report import QualityOutcome, check_warehouse
 from tallyhouse.reports import available_queries, parse_options, query_options
-from tallyhouse.schemas import BILLING_LOG, PAYMENT_LOG, PRODUCT_LOG
+from tallyhouse.schemas import BILLING_LOG, ENTITY_SCHEMAS, PAYMENT_LOG, PRODUCT_LOG
 from tallyhouse.session import build_session
-from tallyhouse.sources.entity_files import CsvLayout
+from tallyhouse.sources.entity_files import CsvLayout, entity_path
 from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import FORMAT_OPTIONS, read_table
@@ -60,6 +63,14 @@ def _profile(args: argparse.Namespace) -> None:
     _emit(entity_files.profile_entity_files(build_session(args.master), args.entity_dir, _layout(args)), args)
 
 
+def _synthesize(args: argparse.Namespace) -> None:
+    """Export a synthetic population that looks like the one in a folder of entity CSV files."""
+    layout, prices = _layout(args), read_table(build_session(args.master), args.price_dir, "plan_prices")
+    seed_files = {name: entity_path(args.entity_dir, name, layout) for name in SEED_TABLES}
+    outputs = {name: entity_path(args.output_dir, name) for name in ENTITY_SCHEMAS}
+    entity_files.synthesize_entity_files(seed_files, outputs, prices, args.as_of, args.size, args.seed, layout)
+
+
 def _bootstrap(args: argparse.Namespace) -> None:
     """Create the event logs if they are absent, and optionally fill them with exported history."""
     store = _store(args).create_logs()
@@ -78,6 +89,11 @@ def _load_payments(args: argparse.Namespace) -> None:
     loading.load_payment_events(_store(args), args.invoice_file, _layout(args))
 
 
+def _load_product(args: argparse.Namespace) -> None:
+    """Draw sessions, feature use and cancel intents for a file of users, and load them into the product log."""
+    loading.load_product_events(_store(args), args.customer_file, args.user_file, args.as_of, args.seed, _layout(args))
+
+
 def _ingest(args: argparse.Namespace) -> int:
     """Submit an inbox to its log in all-or-nothing batches."""
     store, log = _store(args), LOGS[args.log]
@@ -94,7 +110,19 @@ def _stream_ingest(args: argparse.Namespace) -> None:
 
 def _build(args: argparse.Namespace) -> None:
     """Publish the staging views and rebuild the marts."""
-    _warehouse(args).build(args.mart or list(MARTS))
+    _warehouse(args).build(args.mart or list(MARTS), None if args.mart else SUMMARIES)
+
+
+def _cycle(args: argparse.Namespace) -> int:
+    """Ingest all three inboxes, rebuild and test the marts, and show the months that were restated."""
+    outcome = run_cycle(_warehouse(args), args.inbox_dir, args.format, SUMMARIES)
+    _emit(outcome.restatements, args)
+    return _verdict(outcome.quality) or (FAULTY_DATA if outcome.refused_batches else 0)
+
+
+def _dashboard(args: argparse.Namespace) -> None:
+    """Publish the dashboard's figures from the last whole build."""
+    _emit(publish_dashboard(_warehouse(args)), args)
 
 
 def _check(args: argparse.Namespace) -> int:
@@ -204,6 +232,10 @@ def _parser() -> argparse.ArgumentParser:
     csv = argparse.ArgumentParser(add_help=False)
     csv.add_argument("--file-name", default=CsvLayout.file_name, help="the files' names, e.g. base_{table}.csv")
     csv.add_argument("--one-line-rows", action="store_true", help="no value has a line break, so files can be split")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--as-of", type=date.fromisoformat, required=True, help="last day of the history window")
+    drawn = argparse.ArgumentParser(add_help=False, parents=[dated])
+    drawn.add_argument("--seed", type=int, default=42, help="the same seed gives the same rows")
 
     def command(name: str, run: Callable, *paths: str, options: Sequence[argparse.ArgumentParser] = ()):
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
@@ -212,14 +244,15 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
-    command("prepare", _prepare, "raw_dir", "base_dir", options=[output, csv]).add_argument(
-        "--as-of", type=date.fromisoformat, required=True, help="last day of the history window"
-    )
+    command("prepare", _prepare, "raw_dir", "base_dir", options=[output, csv, dated])
+    synthesize = command("synthesize", _synthesize, "entity_dir", "price_dir", "output_dir", options=[csv, drawn])
+    synthesize.add_argument("--size", type=int, help="number of customers; by default the input's, at least 25,000")
     command("profile", _profile, "entity_dir", options=[output, csv])
     command("bootstrap", _bootstrap, "store").add_argument("--history", help="data folder with the three logs")
     load_billing = command("load-billing", _load_billing, "store", "entity_dir", options=[csv])
     load_billing.add_argument("--only", choices=loading.BILLING_SOURCES)
     command("load-payments", _load_payments, "store", "invoice_file", options=[csv])
+    command("load-product", _load_product, "store", "customer_file", "user_file", options=[csv, drawn])
     batch_ingest = command("ingest", _ingest, "store")
     for ingest in batch_ingest, command("stream-ingest", _stream_ingest, "store", options=[pace]):
         ingest.add_argument("log", choices=LOGS)
@@ -227,6 +260,9 @@ def _parser() -> argparse.ArgumentParser:
         ingest.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     command("build", _build, "store").add_argument("--mart", action="append", choices=MARTS, help="by default all")
     command("check", _check, "store")
+    cycle = command("cycle", _cycle, "store", "inbox_dir", options=[output])
+    cycle.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+    command("dashboard", _dashboard, "store", options=[output])
     run = command("run", _run, "store", "entity_dir", options=[csv])
     run.add_argument("--product-dir", help="data folder with product events")
     refresh = command("refresh", _refresh, "store")

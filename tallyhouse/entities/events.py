@@ -16,7 +16,7 @@ from tallyhouse.functions.payloads import to_payload
 from tallyhouse.functions.times import add_hours, utc_midnight
 from tallyhouse.operators.grouping import first_per_key
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.schemas import BILLING_LOG, ENTITY_SCHEMAS, PAYMENT_LOG, EventLog
+from tallyhouse.schemas import BILLING_LOG, ENTITY_SCHEMAS, PAYMENT_LOG, PRODUCT_LOG, EventLog
 from tallyhouse.vocabulary import (
     FAILED,
     INVOICE_CREATED,
@@ -31,7 +31,11 @@ from tallyhouse.vocabulary import (
 # The envelope of loaded events.
 EVENT_VERSION = 1
 ENVIRONMENT = "prod"
-SOURCE_SYSTEMS = {BILLING_LOG.name: "billing_system", PAYMENT_LOG.name: "payment_gateway"}
+SOURCE_SYSTEMS = {
+    BILLING_LOG.name: "billing_system",
+    PAYMENT_LOG.name: "payment_gateway",
+    PRODUCT_LOG.name: "product_app",
+}
 
 HOURS_BETWEEN_ATTEMPTS = 2
 
@@ -57,14 +61,14 @@ def subscription_events(subscriptions: DataFrame, customers: DataFrame) -> DataF
     origins = first_per_key(customers.select("customer_id", "channel", "country"), ["customer_id"], order=())
     rows = lookup_join(subscriptions, origins, ["customer_id"], "left", spread_by="subscription_id")
     payload = to_payload("subscription_id", "customer_id", "plan_id", "start_date", "channel", "country")
-    return _events(rows, BILLING_LOG, SUBSCRIPTION_CREATED, ["subscription_id"], utc_midnight("start_date"), payload)
+    return as_events(rows, BILLING_LOG, SUBSCRIPTION_CREATED, ["subscription_id"], utc_midnight("start_date"), payload)
 
 
 def invoice_events(invoices: DataFrame) -> DataFrame:
     """One ``invoice_created`` event per invoice, with the whole uncleaned row as its payload."""
     rows = invoices.withColumn("attempts", nan_to_null("attempts"))
     payload = to_payload(*ENTITY_SCHEMAS["invoices"].names)
-    return _events(rows, BILLING_LOG, INVOICE_CREATED, ["invoice_id"], utc_midnight("invoice_date"), payload)
+    return as_events(rows, BILLING_LOG, INVOICE_CREATED, ["invoice_id"], utc_midnight("invoice_date"), payload)
 
 
 def payment_attempt_events(invoices: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def payment_attempt_events(invoices: DataFrame) -> DataFrame:
         .withColumn("failure_reason", F.when(~succeeded, F.coalesce("failure_reason", F.lit(UNKNOWN_REASON))))
     )
     payload = _charge_payload("attempt_number", F.col("status").alias("attempt_status"))
-    return _events(rows, PAYMENT_LOG, PAYMENT_ATTEMPTED, ["invoice_id", "attempt_number"], _attempt_time(), payload)
+    return as_events(rows, PAYMENT_LOG, PAYMENT_ATTEMPTED, ["invoice_id", "attempt_number"], _attempt_time(), payload)
 
 
 def payment_terminal_events(invoices: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def payment_terminal_events(invoices: DataFrame) -> DataFrame:
     rows = _charges(invoices).withColumns({"attempt_number": F.col("attempts"), "status": F.col("final_status")})
     name = F.when(F.col("status") == FAILED, PAYMENT_FAILED).otherwise(PAYMENT_SUCCEEDED)
     payload = _charge_payload("attempts", "final_status")
-    return _events(rows, PAYMENT_LOG, name, ["invoice_id"], _attempt_time(), payload)
+    return as_events(rows, PAYMENT_LOG, name, ["invoice_id"], _attempt_time(), payload)
 
 
 def _charges(invoices: DataFrame) -> DataFrame:
@@ -100,7 +104,7 @@ def _charge_payload(*outcome: Column | str) -> Column:
     return to_payload("invoice_id", "payment_id", "amount_usd", "failure_reason", *outcome)
 
 
-def _events(
+def as_events(
     rows: DataFrame, log: EventLog, name: Column | str, key: Sequence[str], time: Column, payload: Column
 ) -> DataFrame:
     """Rows in the log's shape. Columns that the rows share with the log are copied, and the rest are null."""

@@ -39,7 +39,11 @@ def failure_rate_by_plan(reliability_by_plan: DataFrame) -> DataFrame:
 
 def failure_reason_breakdown(payments: DataFrame) -> DataFrame:
     """Failures per reason and their share of all. An invoice counts once in each month in which it failed."""
-    per_month = failed_invoices_by_reason(payments)
+    return reason_shares(failed_invoices_by_reason(payments))
+
+
+def reason_shares(per_month: DataFrame) -> DataFrame:
+    """The same from the ``failed_invoices`` of each month and reason."""
     reasons = per_month.groupBy("failure_reason").agg(F.sum("failed_invoices").alias("failed_invoices"))
     return reasons.withColumn("failure_share", ratio("failed_invoices", reasons.agg(F.sum("failed_invoices")).scalar()))
 

@@ -41,19 +41,27 @@ def executive_kpis(billing: DataFrame, payments: DataFrame, product: DataFrame)
 
 def revenue_trend(billing: DataFrame) -> DataFrame:
     """Revenue and billed customers per month, with growth on the calendar month before (null across a gap)."""
-    return (
-        billed_rows(billing)
-        .groupBy("month")
-        .agg(total_usd("amount_usd").alias("revenue_usd"), F.count_distinct("customer_id").alias("paying_customers"))
-        .withColumn("previous_revenue_usd", in_other_month("revenue_usd", -1))
-        .withColumn("growth_rate", ratio(F.col("revenue_usd") - F.col("previous_revenue_usd"), "previous_revenue_usd"))
-    )
+    months = billed_rows(billing).groupBy("month")
+    paying = F.count_distinct("customer_id").alias("paying_customers")
+    return with_growth(months.agg(total_usd("amount_usd").alias("revenue_usd"), paying))
+
+
+def with_growth(months: DataFrame) -> DataFrame:
+    """Add to each month's ``revenue_usd`` that of the month before, and the growth on it."""
+    growth = ratio(F.col("revenue_usd") - F.col("previous_revenue_usd"), "previous_revenue_usd")
+    previous = in_other_month("revenue_usd", -1)
+    return months.withColumn("previous_revenue_usd", previous).withColumn("growth_rate", growth)
 
 
 def revenue_by_plan(billing: DataFrame) -> DataFrame:
     """Each plan's share of a month's revenue, and its change on the calendar month before."""
+    return with_plan_shares(monthly_revenue_per(billing, "plan_id"))
+
+
+def with_plan_shares(plan_months: DataFrame) -> DataFrame:
+    """Add those two to the ``revenue_usd`` of each month and plan."""
     change = F.col("revenue_usd") - in_other_month("revenue_usd", -1, ["plan_id"])
-    return monthly_revenue_per(billing, "plan_id").select(
+    return plan_months.select(
         "*",
         ratio("revenue_usd", F.sum("revenue_usd").over(Window.partitionBy("month"))).alias("revenue_share"),
         change.cast(AMOUNT_TOTAL).alias("change_usd"),

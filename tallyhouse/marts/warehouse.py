@@ -1,7 +1,9 @@
 """Building the warehouse: publishing the staging views and storing the marts."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from tallyhouse.sources.versioned import VersionedTable
 
 PLAN_MONTH = ("month", "plan_id")
 
+Summaries = Mapping[str, Callable[[DataFrame, DataFrame, DataFrame], DataFrame]]
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -75,28 +79,38 @@ class Warehouse:
         """The stored mart called ``name``."""
         return VersionedTable(self.store.spark, f"{self.root}/marts/{name}", MARTS[name].grain)
 
-    def build(self, names: Sequence[str] = tuple(MARTS)) -> "Warehouse":
+    def summary(self, name: str) -> VersionedTable:
+        """The stored summary called ``name``."""
+        return VersionedTable(self.store.spark, f"{self.root}/summaries/{name}", keys=())
+
+    def build(self, names: Sequence[str] = tuple(MARTS), summaries: Summaries | None = None) -> "Warehouse":
         """Publish the staging views that the named marts read, and rebuild those marts side by side.
 
         A mart's name moves to the new build only when that is complete, so a stopped build leaves the last one.
+        ``summaries`` of the three views are stored too. All tables see the same events and record one build id.
         """
-        stages = {stage.name: stage for name in names for stage in MARTS[name].inputs}
-        views = {name: stage.publish(self.store) for name, stage in stages.items()}
+        spark, progress = self.store.spark, {"build": uuid.uuid4().hex}
+        needed = [stage for stage in STAGES if summaries or any(stage in MARTS[name].inputs for name in names)]
+        views = {stage.name: stage.publish(self.store) for stage in needed}
 
         def keep(name: str, rows: DataFrame) -> None:
-            self.store.catalog.publish_table(name, self.table(name).replace(rows), rows.schema)
+            self.store.catalog.publish_table(name, self.table(name).replace(rows, progress), rows.schema)
 
         def rebuild(group: Sequence[str]) -> None:
             if len(group) == 1:
                 mart = MARTS[group[0]]
                 keep(group[0], mart.compute(*[views[stage.name] for stage in mart.inputs]))
-            else:
-                months = materialize(customers.customer_months(*[views[stage.name] for stage in STAGES]))
-                run_together(self.store.spark, lambda name: keep(name, MARTS[name].from_customer_months(months)), group)
+            elif group:
+                months = materialize(customers.customer_months(*views.values()))
+                run_together(spark, lambda name: keep(name, MARTS[name].from_customer_months(months)), group)
+
+        def summarise(name: str) -> None:
+            self.summary(name).replace(summaries[name](*views.values()), progress)
 
         shared = [name for name in names if MARTS[name].from_customer_months and "customer_360" in names]
-        alone = [[name] for name in names if name not in shared]
-        run_together(self.store.spark, rebuild, [shared, *alone] if shared else alone)
+        groups = [shared, *([name] for name in names if name not in shared)]
+        jobs = [partial(rebuild, group) for group in groups] + [partial(summarise, name) for name in summaries or ()]
+        run_together(spark, lambda job: job(), jobs)
         return self
 
     def read_sorted(self, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Jobs on a folder of entity CSV files: cleaning it into base files, and profiling it."""
+"""Jobs on a folder of entity CSV files: cleaning it into base files, profiling it, and making up more like it."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entities.cleaning import HistoryWindow, count_changes, customer_rules, invoice_rules
 from tallyhouse.entities.profile import PROFILED_COLUMNS, null_counts, profile_entities
+from tallyhouse.entities.synthesis import SEED_TABLES, synthesize
 from tallyhouse.functions.numbers import total_count
 from tallyhouse.operators.grouping import union_all
 from tallyhouse.schemas import ENTITY_SCHEMAS
 from tallyhouse.session import materialize, run_together
-from tallyhouse.sources.entity_files import CsvLayout, read_entity_file, write_entity_file
+from tallyhouse.sources.entity_files import (
+    CsvLayout,
+    read_entity_csv,
+    read_entity_file,
+    write_entity_csv,
+    write_entity_file,
+)
 
 
 def prepare_entity_files(
@@ -47,3 +55,23 @@ def profile_entity_files(spark: SparkSession, folder: str, layout: CsvLayout = C
 
     names = list(ENTITY_SCHEMAS)
     return profile_entities(dict(zip(names, run_together(spark, parse_once, names))))
+
+
+def synthesize_entity_files(
+    seed_files: Mapping[str, str],
+    outputs: Mapping[str, str],
+    prices: DataFrame,
+    as_of: date,
+    size: int | None = None,
+    seed: int = 42,
+    layout: CsvLayout = CsvLayout(),
+) -> None:
+    """Learn from the customer, user and invoice files, and export a synthetic population. Both map tables to paths."""
+    spark = prices.sparkSession
+
+    def parse_once(name: str) -> DataFrame:
+        return materialize(read_entity_csv(spark, seed_files[name], name, layout))
+
+    real = dict(zip(SEED_TABLES, run_together(spark, parse_once, SEED_TABLES)))
+    tables = synthesize(real, prices, HistoryWindow(as_of), size, seed)
+    run_together(spark, lambda name: write_entity_csv(tables[name], outputs[name], name), list(tables))

@@ -3,14 +3,18 @@
 Each job can be run again at any time: it adds only the events that are missing.
 """
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import events
+from tallyhouse.entities.cleaning import HistoryWindow, clean_customers
+from tallyhouse.entities.usage import usage_events
 from tallyhouse.marts.warehouse import PLAN_MONTH, Warehouse
 from tallyhouse.operators.grouping import union_all
-from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.joins import lookup_join, null_safe_join
 from tallyhouse.quality.report import QualityOutcome, check_warehouse
 from tallyhouse.schemas import BILLING_LOG, PAYMENT_LOG, PRODUCT_LOG, EventLog
 from tallyhouse.session import materialize, run_together
@@ -18,6 +22,8 @@ from tallyhouse.sources.entity_files import CsvLayout, read_entity_csv, read_ent
 from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 BILLING_SOURCES = ("subscriptions", "invoices")
 
 
@@ -41,6 +47,21 @@ def load_payment_events(store: EventStore, invoice_file: str, layout: CsvLayout
     append_payment_events(store, materialize(read_entity_csv(store.spark, invoice_file, "invoices", layout)))
 
 
+def load_product_events(
+    store: EventStore, customer_file: str, user_file: str, as_of: date, seed: int, layout: CsvLayout = CsvLayout()
+) -> None:
+    """Load the use that is drawn for each user into the product log. Users of unknown customers are set aside."""
+    customers = events.loadable(read_entity_csv(store.spark, customer_file, "customers", layout), ["customer_id"])
+    listed = materialize(read_entity_csv(store.spark, user_file, "app_users", layout))
+    cleaned = clean_customers(customers, HistoryWindow(as_of))
+    users = materialize(lookup_join(listed, cleaned, ["customer_id"], "left", spread_by="user_id"))
+    # Every known customer has a signup date once it is cleaned.
+    known = _screen(store, PRODUCT_LOG, "app_users", users, ("user_id", "signup_date"))
+    if unknown := set_aside(store, PRODUCT_LOG, "app_users").read().count():
+        logger.warning("%d rows of users without an id or a known customer were set aside", unknown)
+    store.append(PRODUCT_LOG, usage_events(known.repartition("user_id"), seed))
+
+
 def append_billing_events(store: EventStore, tables: Mapping[str, DataFrame]) -> None:
     """Add the events of whichever of ``subscriptions``, which need ``customers``, and ``invoices`` are given."""
 

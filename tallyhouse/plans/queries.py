@@ -1,4 +1,4 @@
-"""Incremental marts, caught up with a data folder's logs load by load in a work folder."""
+"""The jobs that keep a warehouse current, tried on a data folder. All that they write goes to a work folder."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,6 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import start_of_day
+from tallyhouse.ingest.history import trial_store
+from tallyhouse.marts.warehouse import Warehouse
+from tallyhouse.plans.cycle import run_cycle
+from tallyhouse.plans.dashboard import SUMMARIES, publish_dashboard
 from tallyhouse.plans.refresh import IncrementalCustomer360, IncrementalMart, IncrementalPlanReliability
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources.event_store import EventStore
@@ -30,3 +34,14 @@ def refresh_reliability_by_plan(
 ) -> DataFrame:
     """The per-plan reliability mart merged likewise, showing which earlier months the last load restated."""
     return _caught_up(IncrementalPlanReliability(EventStore(spark, data_dir), new_work_folder(spark)), load_ends)
+
+
+def inboxes_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, run one cycle with the folder's inboxes, and show how it restated each mart's months."""
+    store = trial_store(spark, data_dir)
+    return run_cycle(Warehouse(store, store.root).build(), data_dir).restatements
+
+
+def dashboard_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, and publish every figure of the dashboard from what it stored."""
+    return publish_dashboard(Warehouse(EventStore(spark, data_dir), new_work_folder(spark)).build(summaries=SUMMARIES))

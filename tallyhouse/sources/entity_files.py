@@ -58,11 +58,16 @@ def read_entity_file(spark: SparkSession, folder: str, name: str, layout: CsvLay
 
 
 def write_entity_file(rows: DataFrame, folder: str, name: str) -> None:
-    """Export the entity table ``name`` as the CSV files in ``<folder>/<name>.csv``, in place of the last export."""
+    """Export the entity table ``name`` to its usual place in ``folder``."""
+    write_entity_csv(rows, entity_path(folder, name), name)
+
+
+def write_entity_csv(rows: DataFrame, path: str, name: str) -> None:
+    """Export the entity table ``name`` as the CSV files in the folder ``path``, in place of the last export."""
     if name not in ENTITY_SCHEMAS or rows.columns != ENTITY_SCHEMAS[name].names:
         raise ValueError(f"{name} with columns {rows.columns} is not an entity table.")
     writer = blanks_as_null(rows).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    replace_export(Folder(rows.sparkSession, entity_path(folder, name)), writer.csv)
+    replace_export(Folder(rows.sparkSession, path), writer.csv)
 
 
 def blanks_as_null(rows: DataFrame) -> DataFrame:

@@ -54,12 +54,16 @@ class Versions:
     def commit(self, versions: Sequence[str], **notes: object) -> None:
         """Make ``versions``, of which the last is the newest, the output."""
         self.folder.child(versions[-1]).write_text(_COMMIT_FILE, json.dumps(asdict(Commit(list(versions), notes))))
-        for unused in self.superseded():
+        self.expire()
+
+    def expire(self, kept_commits: int = KEPT_COMMITS) -> None:
+        """Remove those ``superseded`` folders that this run wrote."""
+        for unused in self.superseded(kept_commits):
             unused.remove_if_own()
 
-    def superseded(self) -> list[Folder]:
-        """The folders of replaced or abandoned writes that none of the last ``KEPT_COMMITS`` needs."""
-        needed = {version for commit in islice(self._commits(), KEPT_COMMITS) for version in commit.versions}
+    def superseded(self, kept_commits: int = KEPT_COMMITS) -> list[Folder]:
+        """The folders of replaced or abandoned writes that none of the last ``kept_commits`` needs."""
+        needed = {version for commit in islice(self._commits(), kept_commits) for version in commit.versions}
         newest = max(needed, default="")
         return [self.folder.child(name) for name in self._names() if name < newest and name not in needed]
 
@@ -98,10 +102,15 @@ class VersionedTable:
 
     def read(self, condition: Column | None = None) -> DataFrame:
         """The table as of its last complete write, or the rows that meet a ``condition`` on its keys."""
+        return self.read_with_progress(condition)[0]
+
+    def read_with_progress(self, condition: Column | None = None) -> tuple[DataFrame, dict | None]:
+        """The rows and the progress of one and the same write."""
         commit = self.versions.current()
         if commit is None:
             raise FileNotFoundError(f"{self.path} has not been built yet.")
-        return self._merged(commit.versions, StructType.fromJson(commit.notes["schema"]), condition)
+        schema = StructType.fromJson(commit.notes["schema"])
+        return self._merged(commit.versions, schema, condition), commit.notes["progress"]
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> str:
         """Make ``rows`` the whole table, and return the folder that holds them."""
