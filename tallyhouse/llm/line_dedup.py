@@ -56,10 +56,11 @@ def line_chunks(text: Column, window: int = 2, divisor: int = 3) -> Column:
             return F.filter(F.sequence(F.lit(0), count), is_cut)
 
         def between(cuts: Column) -> Column:
-            return F.transform(
-                F.slice(cuts, 2, F.size(cuts)),
-                lambda end, number: F.array_join(F.slice(lines, cuts[number] + 1, end - cuts[number]), "\n"),
-            )
+            def chunk(end: Column, number: Column) -> Column:
+                # Not ``slice``, which inside a lambda copies the whole array every time.
+                return F.array_join(F.transform(F.sequence(cuts[number], end - 1), lambda line: lines[line]), "\n")
+
+            return F.transform(F.slice(cuts, 2, F.size(cuts)), chunk)
 
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
         return let(let(let(hashes, lambda bound: _marks(bound, window, divisor)), cuts_by), between)

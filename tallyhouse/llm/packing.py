@@ -150,7 +150,9 @@ def _cut(spans: DataFrame, kept: list[str], limits: Limits) -> DataFrame:
     cuts = F.sort_array(F.array_distinct(F.filter(candidates, lambda cut: cut >= 0)))
     skip, length = F.col("skip"), F.col("length")
     start, loss_before = F.col("start") + skip, F.col("loss_before") + skip * weight
-    return spans.select("*", F.inline(let(cuts, between))).select(
+    # Exploding a plain column is compiled, and so does not copy a long text's ids for each of its parts.
+    parts = spans.withColumn("parts", let(cuts, between)).select("*", F.inline_outer("parts"))
+    return parts.select(
         *kept,
         (F.floor(start / limits.tokens) + F.floor(loss_before / limits.loss_tokens)).alias("piece"),
         start.alias("start"),

@@ -107,8 +107,9 @@ def _repeated_words(words: Column, width: int) -> Column:
         repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    all_windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
+    # Not ``slice``, which inside a lambda copies the whole array every time.
+    starts = F.sequence(F.lit(0), F.size(words) - width)
+    all_windows = F.transform(starts, lambda start: F.concat_ws(" ", *[words[start + step] for step in range(width)]))
     return F.when(F.size(words) > width, let(all_windows, count_in)).otherwise(0)
 
 

@@ -16,6 +16,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize
 
 HASH_SEED = 42
+_VOTES_AT_ONCE = 2**15
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -59,7 +60,10 @@ def _fingerprint(text: bytes, width: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(width, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 

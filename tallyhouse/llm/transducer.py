@@ -12,6 +12,7 @@ A text is composed with three machines, and weights are tropical: they add along
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +27,8 @@ _CODE_POINT_BITS = 21
 _TABLE_BITS = 21
 # A unigram model scores an unknown character so far below its rarest piece.
 _UNKNOWN_PENALTY = 10.0
+# Fewer lattices than this are relaxed faster arc by arc than all together.
+_FEW_LATTICES = 24
 
 
 class Lexicon:
@@ -37,7 +40,7 @@ class Lexicon:
         # The n-th transition leads to state n + 1.
         self._transitions = pd.Index([states[text[:-1]] << _CODE_POINT_BITS | ord(text[-1]) for text in prefixes[1:]])
         self._outputs = np.array([pieces.get(prefix, -1) for prefix in prefixes], np.int32)
-        self._fallback = fallback
+        self._fallback, self.longest = fallback, max(map(len, pieces))
         neighbours = np.array([list(map(ord, pair)) for text in pieces for pair in pairwise(text)], np.int32)
         self._may_join = np.zeros(2**_TABLE_BITS, bool)
         self._may_join[_slots(*neighbours.reshape(-1, 2).T)] = True
@@ -89,11 +92,12 @@ class MergeGrammar:
         arcs = self._cached_arcs[slots]
         if len(missing := np.flatnonzero(arcs & ~1 != keys)):
             new, which = np.unique(keys[missing], return_inverse=True)
-            new |= np.array([self._allows(key >> 32, (key & 0xFFFFFFFF) >> 1) for key in new.tolist()])
+            new |= np.array([self.allows(key >> 32, (key & 0xFFFFFFFF) >> 1) for key in new.tolist()])
             arcs[missing] = self._cached_arcs[slots[missing]] = new[which]
         return np.where(arcs & 1, 0.0, np.inf)
 
-    def _allows(self, state: int, piece: int) -> bool:
+    def allows(self, state: int, piece: int) -> bool:
+        """Whether one piece may follow another. Anything may stand beside a byte fallback, or come first."""
         if max(state, piece) >= len(self._texts):
             return True
         pair = [self._texts[state], self._texts[piece]]
@@ -160,7 +164,9 @@ class Transducer:
 
         distance = np.full(len(points) + 1, np.inf)
         previous, output = np.zeros((2, len(points) + 1), np.int32)
-        for first, last in pairwise(arrays.offsets_of(np.bincount(levels)).tolist()):
+        crowded_levels = np.count_nonzero(np.bincount(depth) >= _FEW_LATTICES)
+        level_offsets = arrays.offsets_of(np.bincount(levels)[: max(crowded_levels, self._lexicon.longest)]).tolist()
+        for first, last in pairwise(level_offsets):
             start, end, piece = arcs[:, first:last]
             inner = depth[start] > 0
             total = np.where(inner, distance[start], 0.0) + self._weights[piece]
@@ -169,8 +175,18 @@ class Transducer:
             np.minimum.at(distance, end, total)
             best = np.flatnonzero(total == distance[end])
             previous[end[best]], output[end[best]] = start[best], piece[best]
+        self._relax_in_turn(arcs[:, level_offsets[-1] :], *map(memoryview, (distance, previous, output)))
         return previous, output
 
+    def _relax_in_turn(self, arcs: np.ndarray, distance: memoryview, previous: memoryview, output: memoryview) -> None:
+        """Finish the few longest lattices, such as that of a megabyte without a space."""
+        allows = lru_cache(2**16)(self._grammar.allows) if self._grammar else lambda *_: True
+        weights = self._weights.tolist()
+        for start, end, piece in zip(*map(memoryview, arcs)):
+            total = distance[start] + weights[piece]
+            if total <= distance[end] and allows(output[start], piece):
+                distance[end], previous[end], output[end] = total, start, piece
+
 
 def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash pairs of 32-bit numbers to places in a table."""
