@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import DOCUMENT_KEY, keyed_rows, keyed_texts, let, unpack
 from tallyhouse.llm.occurrences import later_occurrences, salted_occurrences
 from tallyhouse.llm.work import stored
+from tallyhouse.operators.joins import broadcast_if_small
 
 # Blank lines stay with the line before them, so paragraph spacing does not count towards a chunk's lines.
 _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
@@ -34,7 +35,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 3) -
 
     text = F.col("row.text")
     shortened = F.when(removed.isNull(), text).otherwise(let(line_chunks(text, window, divisor), without_removed))
-    joined = keyed_rows(docs).join(_repeated_chunks(docs, window, divisor), DOCUMENT_KEY, "left")
+    joined = keyed_rows(docs).join(broadcast_if_small(_repeated_chunks(docs, window, divisor)), DOCUMENT_KEY, "left")
     return unpack(joined, {"text": shortened, "n_removed_chunks": F.zeroifnull(F.array_size(removed)).cast("long")})
 
 
