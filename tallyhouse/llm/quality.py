@@ -18,6 +18,7 @@ FEATURES = {
     "sqrt(n_non_letters / word_chars)": 0.06,
     "sqrt(n_capitals / word_chars)": 0.06,
     "n_dup_lines / n_lines": 0.08,
+    "n_echoes / n_words": 0.03,
 }
 _WHOLE_CORPUS = 0
 
@@ -62,7 +63,7 @@ def text_statistics(text: Column, repeat_words: int = 5) -> Column:
 
     ``word_chars`` counts code points in words, ``n_symbols`` the characters ``#*$%&|<>``, ``n_lines`` the lines with a
     word, ``n_dup_lines`` those of them that equal an earlier one, and ``n_repeat_words`` the words in any window of
-    ``repeat_words`` that the text has twice or more.
+    ``repeat_words`` that the text has twice or more. ``n_echoes`` counts the words that equal the one before them.
     """
     text = F.coalesce(text, F.lit(""))
     parts = F.struct(
@@ -81,6 +82,7 @@ def text_statistics(text: Column, repeat_words: int = 5) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words, repeat_words),
             "n_lines": F.size(lines),
+            "n_echoes": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_capitals": F.length(F.regexp_replace(rest, r"\P{Lu}+", "")),
             "n_non_letters": F.length(F.regexp_replace(rest, r"[\p{L}\p{M}]+", "")),
         }

@@ -58,7 +58,8 @@ def test_verdicts_agree_with_labels_that_the_method_never_sees(spark, small_data
 def test_what_is_normal_depends_on_the_source(spark):
     plain = [(number, prose(number, 200)) for number in range(100, 200)]
     tables = [(number, prose(number, 200).replace(" ", " | ")) for number in (*range(200, 240), 1)]
-    rows = plain + tables + ODD_DOCUMENTS
+    stutter = (2, " ".join(f"{word} {word}" for word in words_of(prose(80, 15))))
+    rows = [*plain, *tables, stutter, *ODD_DOCUMENTS]
     docs = documents(spark, rows).withColumn("source", F.when(F.col("doc_id").between(200, 299), "tables"))
     kept = keep_good_documents(docs)
     found = records(kept)
