@@ -32,8 +32,8 @@ class PassageSettings:
     band_size: int = 2
 
     def __post_init__(self) -> None:
-        if not 1 <= self.span <= 30_000:
-            raise ValueError("A passage must hold between 1 and 30,000 shingles.")
+        if not (1 <= self.span <= 7_000 and 1 <= self.bands <= 60):
+            raise ValueError("A passage must hold 1 to 7,000 shingles, and there must be 1 to 60 bands.")
 
     @property
     def span(self) -> int:
@@ -146,10 +146,9 @@ def verified_runs(
     return first[long_enough], last[long_enough] + settings.shingle_words - 1
 
 
-def unmatched_passages(later: Shingles, first: np.ndarray, last: np.ndarray, settings: PassageSettings) -> np.ndarray:
-    """The first words of the passages of the least length that lie in none of the runs from ``first`` to ``last``."""
-    in_run = _depth(first, last - settings.min_words + 2, len(later.hashes)) > 0
-    return np.flatnonzero((later.room() >= settings.span) & ~in_run)
+def in_runs(later: Shingles, first: np.ndarray, last: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """For each word, whether the passage that starts with it lies within one of the runs from ``first`` to ``last``."""
+    return _depth(first, last - settings.min_words + 2, len(later.hashes)) > 0
 
 
 def _half_span_minima(values: np.ndarray, span: int) -> np.ndarray:

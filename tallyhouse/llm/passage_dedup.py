@@ -5,8 +5,8 @@
    million links and no pairs among them.
 3. Links that line up the same two places are merged into a candidate.
 4. Only the candidates' words are fetched, and their shingles are compared.
-5. The first run with a signature may share just a part of a passage. Passages that do not match it are therefore
-   compared among themselves, by a 128-bit digest, so that no exact repeat can hide behind such a run.
+5. The first run with a signature may share just a part of a passage. A passage that is shadowed so in every band, and
+   does not match, is compared with its like by a 128-bit digest. No exact repeat can therefore hide.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, compact_windows
@@ -29,7 +29,9 @@ from tallyhouse.operators.joins import SALTS, find_hot_keys, lookup_join
 _BATCH_BYTES = 2**20
 # Longer matches are checked in parts that start within so many words, which bounds the size of a candidate.
 _CANDIDATE_WORDS = 512
-# A run is one number: its anchor, and in 16 bits each how far before the anchor its first and last passage start.
+# A run travels as one number. These are the lowest bit and the width of its fields; the last two say how far before
+# the anchor its first and last passage start.
+_RUN_FIELDS = {"anchor": (32, 31), "band": (26, 6), "to_first": (13, 13), "to_last": (0, 13)}
 _POSITION = [*DOCUMENT_KEY, "run"]
 # Fills an excerpt where it reaches beyond its text. No UTF-8 holds this byte.
 _NO_WORD = b" \xff "
@@ -64,7 +66,7 @@ def _matches(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 
 @stored
 def _checked_candidates(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Byte ranges of the later sides: matches with their ``source``, and the unmatched passages with their digest."""
+    """Byte ranges of the later sides: matches with their ``source``, and shadowed passages with their digest."""
     excerpts = _excerpts(texts, settings)
     later = excerpts.where("is_later")
     earlier = excerpts.where("NOT is_later").select(
@@ -83,26 +85,33 @@ def _candidates(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         return rows.mapInArrow(partial(_signed_runs, settings), "doc long, text_hash long, signature long, run long")
 
     links = later_occurrences(salted_occurrences(texts, runs_in, "signature", _POSITION), "signature", _POSITION)
-    run = F.col("here.run")
-    anchor = F.shiftright(run, 32)
+    anchor = _run_field("here", "anchor")
     lined_up = links.select(
         F.col("here").dropFields("run").alias("later"),
         F.col("first").dropFields("run").alias("earlier"),
-        (anchor - F.shiftright("first.run", 32)).alias("shift"),
-        (anchor - F.shiftright(run, 16).bitwiseAND(0xFFFF)).alias("first_start"),
-        (anchor - run.bitwiseAND(0xFFFF)).alias("last_start"),
+        (anchor - _run_field("first", "anchor")).alias("shift"),
+        (anchor - _run_field("here", "to_first")).alias("first_start"),
+        (anchor - _run_field("here", "to_last")).alias("last_start"),
+        _run_field("here", "band").alias("band"),
     ).where("later != earlier OR shift > 0")
     part = F.floor(F.col("first_start") / _CANDIDATE_WORDS)
     merged = lined_up.groupBy("later", "earlier", "shift", part).agg(
         F.min("first_start").alias("word"),
         (F.max("last_start") - F.min("first_start") + settings.min_words).alias("words"),
+        F.expr("bit_or(shiftleft(1L, int(band)))").alias("bands"),
+        F.count("*").alias("links"),
     )
     sides = F.array(
         F.struct(F.lit(True).alias("is_later"), "later.*", "word"),
         F.struct(F.lit(False).alias("is_later"), "earlier.*", (F.col("word") - F.col("shift")).alias("word")),
     )
     candidate = F.unhex(F.md5(F.to_json(F.struct("later", "earlier", "shift", "word"))))
-    return merged.select(candidate.alias("candidate"), "words", F.inline(sides))
+    return merged.select(candidate.alias("candidate"), "words", "bands", "links", F.inline(sides))
+
+
+def _run_field(side: str, name: str) -> Column:
+    lowest_bit, width = _RUN_FIELDS[name]
+    return F.shiftright(f"{side}.run", lowest_bit).bitwiseAND(2**width - 1)
 
 
 @stored
@@ -110,12 +119,12 @@ def _excerpts(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """Fetch the candidates' words. A text is split once for all its requests, or once per salt if they are many."""
     wanted = _candidates(texts, settings)
     hot = find_hot_keys(wanted, DOCUMENT_KEY)
-    bundle = F.when(hot.matches(), F.pmod(F.hash("candidate"), F.lit(SALTS)))
-    requests = F.collect_list(F.struct("candidate", "is_later", "word", "words")).alias("requests")
-    bundles = wanted.groupBy(*DOCUMENT_KEY, bundle.alias("bundle")).agg(requests)
+    bundle = F.when(hot.matches() & ~F.col("is_later"), F.pmod(F.hash("candidate"), F.lit(SALTS)))
+    requests = F.sort_array(F.collect_list(F.struct("links", "candidate", "is_later", "word", "words", "bands")))
+    bundles = wanted.groupBy(*DOCUMENT_KEY, bundle.alias("bundle")).agg(requests.alias("requests"))
     joined = lookup_join(bundles, texts.dropDuplicates(DOCUMENT_KEY), DOCUMENT_KEY, "inner", "bundle", hot)
-    schema = "doc long, text_hash long, candidate binary, is_later boolean, start long, text binary"
-    return joined.mapInArrow(_cut_excerpts, schema)
+    schema = "doc long, text_hash long, candidate binary, is_later boolean, start long, shadowed binary, text binary"
+    return joined.mapInArrow(partial(_cut_excerpts, settings), schema)
 
 
 def _signed_runs(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,12 +133,14 @@ def _signed_runs(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -
         bands = [compact_windows.band_signatures(shingles, band, settings) for band in range(settings.bands)]
         signature, first, last, anchor = map(np.concatenate, zip(*bands))
         shift = compact_windows.self_repeat_shifts(shingles, signature, first, last, anchor, settings.span)
-        runs = np.stack([signature, first, last, anchor])
+        band = np.repeat(np.arange(settings.bands), [len(signatures) for signatures, *_ in bands])
+        runs = np.stack([signature, first, last, anchor, band])
         stand_ins = _runs_for_self_repeats(batch, shingles, first[shift > 0], last[shift > 0], shift[shift > 0])
-        signature, first, last, anchor = np.hstack([runs[:, shift == 0], stand_ins])
+        signature, first, last, anchor, band = np.hstack([runs[:, shift == 0], stand_ins])
 
         row = arrays.owners(shingles.offsets, anchor)
-        run = (anchor - shingles.offsets[row]) << 32 | (anchor - first) << 16 | (anchor - last)
+        fields = zip([anchor - shingles.offsets[row], band, anchor - first, anchor - last], _RUN_FIELDS.values())
+        run = sum(value << lowest_bit for value, (lowest_bit, _) in fields)
         keys = batch.select(DOCUMENT_KEY).take(row)
         yield keys.append_column("signature", pa.array(signature)).append_column("run", pa.array(run))
 
@@ -150,10 +161,10 @@ def _runs_for_self_repeats(
     groups = np.flatnonzero(arrays.starts_run(signature[order]) | arrays.starts_run(row[order]))
     first, last = np.minimum.reduceat(first[order], groups), np.maximum.reduceat(last[order], groups)
     signature, shift = signature[order[groups]].view(np.int64), shift[order[groups]]
-    return np.hstack([[signature, first, last, last], [signature, first - shift, last - shift, last - shift]])
+    return np.hstack([[signature, first - back, last - back, last - back, np.zeros_like(shift)] for back in (0, shift)])
 
 
-def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_excerpts(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _small_batches(batches):
         data, offsets = arrays.flat_bytes(batch["text"])
         word_starts, word_ends = arrays.word_bounds(data, offsets)
@@ -167,6 +178,7 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
         keys = {name: batch[name].take(row) for name in DOCUMENT_KEY}
         labels = {"candidate": requests["candidate"], "is_later": requests["is_later"], "start": starts - offsets[row]}
+        labels["shadowed"] = _shadowed(requests, first, len(word_starts), settings)
         described, cuts = pa.record_batch(keys | labels), np.column_stack([before, starts, ends, after])
         for part in arrays.slices(ends - starts, _BATCH_BYTES):
             excerpts = [
@@ -176,12 +188,29 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield described[part].append_column("text", pa.array(excerpts, pa.binary()))
 
 
+def _shadowed(requests: pa.RecordBatch, first: np.ndarray, words: int, settings: PassageSettings) -> pa.Array:
+    """A byte for each passage of each later side: whether it is linked to an earlier run in every band.
+
+    A passage that is first in some band needs no digest, as its copies are linked to it. Of the candidates that hold a
+    passage only one marks it: that with the most links, which is the likeliest to match it anyway.
+    """
+    is_later = requests["is_later"].to_numpy(zero_copy_only=False)
+    counts = np.where(is_later, requests["words"].to_numpy() - settings.min_words + 1, 0)
+    starts, request = arrays.ranges(first, counts), np.repeat(np.arange(len(requests)), counts)
+    bands, best = np.zeros((2, words), np.int64)
+    np.bitwise_or.at(bands, starts, requests["bands"].to_numpy()[request])
+    np.maximum.at(best, starts, request)
+    marks = (bands[starts] == 2**settings.bands - 1) & (best[starts] == request)
+    return arrays.binary_array(marks.view(np.uint8), arrays.offsets_of(counts)).cast(pa.binary())
+
+
 def _verify(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _small_batches(batches):
         later, earlier = (Shingles(batch[name], settings.shingle_words) for name in ("text", "seen"))
         same_text = batch["same_text"].to_numpy(zero_copy_only=False)
         first, last = compact_windows.verified_runs(later, earlier, same_text, settings)
-        unmatched = compact_windows.unmatched_passages(later, first, last, settings)
+        shadowed = np.flatnonzero(later.room() >= settings.span)[arrays.flat_bytes(batch["shadowed"])[0] > 0]
+        unmatched = shadowed[~compact_windows.in_runs(later, first, last, settings)[shadowed]]
         is_match = np.arange(len(first) + len(unmatched)) < len(first)
         first, last = np.append(first, unmatched), np.append(last, unmatched + settings.min_words - 1)
 
