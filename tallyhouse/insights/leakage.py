@@ -12,7 +12,14 @@ from tallyhouse.entities.cleaning import invoice_failed
 from tallyhouse.functions.events import named
 from tallyhouse.functions.numbers import ratio, total_usd
 from tallyhouse.functions.times import month_number, utc_date, utc_month
-from tallyhouse.marts.invoices import billed_rows, invoice_payments, issued_invoices, join_invoices, lost_rows
+from tallyhouse.marts.invoices import (
+    billed_rows,
+    invoice_payments,
+    issued_invoices,
+    join_invoices,
+    lost_invoices,
+    lost_rows,
+)
 from tallyhouse.operators.monthly import in_other_month
 from tallyhouse.schemas import AMOUNT_TOTAL
 from tallyhouse.session import materialize
@@ -119,12 +126,15 @@ def receivables_aging(billing: DataFrame, payments: DataFrame) -> DataFrame:
 
 def fix_priorities(billing: DataFrame, payments: DataFrame) -> DataFrame:
     """Pairs of plan and failure reason ranked by lost revenue, with their shares of all losses and of all billing."""
-    billed = billed_rows(billing)
-    causes = materialize(
-        lost_rows(billed, payments)
+    # Rows that are not lost have no reason. They stay in the aggregation, which so yields the billed total too.
+    is_lost = F.isnotnull("failure_reason")
+    lost_ids = F.count_distinct(F.when(is_lost, F.col("invoice_id")))
+    totals = materialize(
+        join_invoices(billed_rows(billing), lost_invoices(payments), "left")
         .groupBy("plan_id", "failure_reason")
-        .agg(F.count_distinct("invoice_id").alias("lost_invoices"), total_usd("amount_usd").alias("lost_usd"))
+        .agg(lost_ids.alias("lost_invoices"), total_usd("amount_usd").alias("lost_usd"))
     )
+    causes = totals.where(is_lost)
     # Reasons are free text, so there can be any number of causes. Only their distinct totals are ranked: n different
     # totals take some n * n cents, so they stay few.
     worst_first = Window.orderBy(F.desc("lost_usd"))
@@ -141,7 +151,7 @@ def fix_priorities(billing: DataFrame, payments: DataFrame) -> DataFrame:
         *causes.columns,
         "priority",
         F.col("share").alias("cumulative_share"),
-        ratio("lost_usd", billed.agg(F.sum("amount_usd")).scalar()).alias("billed_share"),
+        ratio("lost_usd", totals.agg(F.sum("lost_usd")).scalar()).alias("billed_share"),
     )
 
 

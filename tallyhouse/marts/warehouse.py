@@ -91,7 +91,7 @@ class Warehouse:
         """
         spark, progress = self.store.spark, {"build": uuid.uuid4().hex}
         needed = [stage for stage in STAGES if summaries or any(stage in MARTS[name].inputs for name in names)]
-        views = {stage.name: stage.publish(self.store) for stage in needed}
+        views = self._staged(needed)
 
         def keep(name: str, rows: DataFrame) -> None:
             self.store.catalog.publish_table(name, self.table(name).replace(rows, progress), rows.schema)
@@ -110,6 +110,7 @@ class Warehouse:
         shared = [name for name in names if MARTS[name].from_customer_months and "customer_360" in names]
         groups = [shared, *([name] for name in names if name not in shared)]
         jobs = [partial(rebuild, group) for group in groups] + [partial(summarise, name) for name in summaries or ()]
+        jobs += [partial(stage.publish, self.store) for stage in needed]
         run_together(spark, lambda job: job(), jobs)
         return self
 
@@ -118,9 +119,8 @@ class Warehouse:
         return self.table(name).read().orderBy(*[F.asc_nulls_last(column) for column in MARTS[name].grain])
 
     def models(self) -> dict[str, DataFrame]:
-        """The published views and the stored marts, by name."""
-        views = {stage.name: stage.publish(self.store) for stage in STAGES}
-        return views | {name: self.table(name).read() for name in MARTS}
+        """The staging views and the stored marts, by name."""
+        return self._staged(STAGES) | {name: self.table(name).read() for name in MARTS}
 
     def control_totals(self) -> DataFrame:
         """Each model's row count and the sum of its control column, for reconciling one build with another."""
@@ -133,3 +133,6 @@ class Warehouse:
             )
             for name, rows in self.models().items()
         )
+
+    def _staged(self, stages: Sequence[Stage]) -> dict[str, DataFrame]:
+        return {stage.name: stage.apply(self.store.read(stage.log.name)) for stage in stages}
