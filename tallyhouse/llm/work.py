@@ -42,10 +42,12 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Have Spark remove each query's shuffle files when it ends, unless the session or an outer step has decided."""
+    undecided = spark.conf.get(_RELEASE_SHUFFLES, None) is None
+    if undecided:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+        if undecided:
+            spark.conf.unset(_RELEASE_SHUFFLES)
