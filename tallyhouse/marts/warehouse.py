@@ -15,6 +15,8 @@ from tallyhouse.marts.staging import STAGE_BILLING, STAGE_PAYMENTS, STAGE_PRODUC
 from tallyhouse.operators.grouping import union_all
 from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.event_store import EventStore
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.locks import sole_writer
 from tallyhouse.sources.versioned import VersionedTable
 
 PLAN_MONTH = ("month", "plan_id")
@@ -88,6 +90,7 @@ class Warehouse:
 
         A mart's name moves to the new build only when that is complete, so a stopped build leaves the last one.
         ``summaries`` of the three views are stored too. All tables see the same events and record one build id.
+        A second build at the same time is refused.
         """
         spark, progress = self.store.spark, {"build": uuid.uuid4().hex}
         needed = [stage for stage in STAGES if summaries or any(stage in MARTS[name].inputs for name in names)]
@@ -111,7 +114,8 @@ class Warehouse:
         groups = [shared, *([name] for name in names if name not in shared)]
         jobs = [partial(rebuild, group) for group in groups] + [partial(summarise, name) for name in summaries or ()]
         jobs += [partial(stage.publish, self.store) for stage in needed]
-        run_together(spark, lambda job: job(), jobs)
+        with sole_writer(Folder(spark, f"{self.root}/marts")):
+            run_together(spark, lambda job: job(), jobs)
         return self
 
     def read_sorted(self, name: str) -> DataFrame:
