@@ -90,7 +90,7 @@ def test_billing_payloads_keep_every_key_and_hold_no_nan(spark, awkward_data):
         assert payload["invoice_id"] == row.invoice_id and "NaN" not in row.raw_payload
 
     customers = read_table(spark, awkward_data, "customers").collect()
-    origins = {row.customer_id: [row.channel, row.country] for row in customers}
+    origins = {row.customer_id: [row.channel or None, row.country or None] for row in customers}
     for row in queries.subscription_events(spark, awkward_data).collect():
         payload = json.loads(row.raw_payload)
         assert list(payload) == ["subscription_id", "customer_id", "plan_id", "start_date", "channel", "country"]
