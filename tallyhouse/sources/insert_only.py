@@ -41,8 +41,8 @@ class InsertOnlyTable:
     def declare_columns(self) -> None:
         """Give a table without files an empty one, from which a reader that knows only the path learns the columns."""
         if not self._folder.names():
-            nothing = self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-            nothing.drop(self.partition_by).write.mode("ignore").parquet(f"{self.path}/{self.partition_by}=1970-01-01")
+            nothing = self.read().drop(self.partition_by).limit(0)
+            nothing.write.mode("ignore").parquet(f"{self.path}/{self.partition_by}=1970-01-01")
 
     def read(self) -> DataFrame:
         return self.snapshot().rows.drop("file")
@@ -74,7 +74,7 @@ class InsertOnlyTable:
         table, keys = self.snapshot(), list(self.keys)
         if not table.files:
             return rows
-        index = KeyIndex(self.spark, f"{self.path}/_keys", keys)
+        index = KeyIndex(self.spark, f"{self.path}.keys", keys)
         # Over an underlay the first insert may be the only one, and one scan costs less than an index.
         if self._folder.names():
             index.catch_up(table)

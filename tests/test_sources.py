@@ -80,6 +80,12 @@ def test_an_exported_folder_is_never_written_to(spark, awkward_data, payments):
         EventStore(spark, awkward_data).append(PAYMENT_LOG, payments)
 
 
+def test_publishing_a_log_that_is_absent_fails_and_creates_nothing(spark, tmp_path):
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        EventStore(spark, str(tmp_path)).publish(PAYMENT_LOG)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_upserts_survive_null_keys_and_compaction(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"], max_changes=3)
     expected = {}
@@ -128,11 +134,11 @@ def test_a_small_batch_reads_a_small_part_of_a_large_table_of_keys(spark, tmp_pa
     def rows(start, end):
         return spark.range(start, end).selectExpr("md5(string(id)) AS key", "DATE '2024-01-01' AS month")
 
-    table = insert_only.InsertOnlyTable(spark, str(tmp_path), rows(0, 0).schema, ["key"], "month")
+    table = insert_only.InsertOnlyTable(spark, f"{tmp_path}/table", rows(0, 0).schema, ["key"], "month")
     for start, end in [(0, 1_000_000), (999_998, 1_000_002), (999_000, 1_003_000), (1_002_999, 1_003_001)]:
         table.insert_new(rows(start, end))
         assert table.read().count() == end
-    candidates = KeyIndex(spark, f"{tmp_path}/_keys", ["key"]).candidates(table.snapshot(), rows(7, 10))
+    candidates = KeyIndex(spark, f"{tmp_path}/table.keys", ["key"]).candidates(table.snapshot(), rows(7, 10))
     assert scan_totals(candidates, "numOutputRows") < 80_000
     assert candidates.join(rows(7, 10), "key").count() == 3
 
