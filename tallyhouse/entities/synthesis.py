@@ -73,10 +73,9 @@ def _customers(profiles: DataFrame, size: int, draws: Draws) -> DataFrame:
     customers = _with_drawn_row(ids, profiles, draws.uniform("profile"), "inner")
     for attribute in ("signup_date", *CUSTOMER_BOUNDS):
         # Cleaning leaves each of these a few thousand values at most, which bounds the window and the broadcasts.
-        below = F.sum("count").over(Window.orderBy(attribute)) - F.col("count")
-        scale = _QUANTILES / F.sum("count").over(Window.partitionBy())
-        counts = profiles.groupBy(attribute).count()
-        ranks = counts.select(attribute, (below * scale).alias("low"), ((below + F.col("count")) * scale).alias("high"))
+        up_to, total = F.sum("count").over(Window.orderBy(attribute)), F.sum("count").over(Window.partitionBy())
+        low, high = (rank * _QUANTILES / total for rank in (up_to - F.col("count"), up_to))
+        ranks = profiles.groupBy(attribute).count().select(attribute, low.alias("low"), high.alias("high"))
         held = F.explode(F.sequence(F.floor("low"), F.floor("high") - 1)).alias("quantile")
         quantiles = ranks.where(F.floor("low") < F.floor("high")).select(attribute, held)
 

@@ -76,6 +76,13 @@ def test_the_layout_of_the_seed_tables_changes_nothing(spark, awkward_data):
         assert_same_rows(first[name], second[name])
 
 
+def test_no_customer_is_lost_to_the_rounding_of_ranks(spark, small_data):
+    real, prices = read_tables(spark, small_data, *SEED_TABLES), read_table(spark, small_data, "plan_prices")
+    # In floating point, 49 times a 49th is just under one.
+    real["customers"] = real["customers"].orderBy("customer_id").limit(49)
+    assert synthesize(real, prices, WINDOW, 20_000, 1)["customers"].count() == 20_000
+
+
 def test_product_use_follows_the_customers_and_loads_once(spark, seed_dir, tmp_path):
     store, counts = EventStore(spark, str(tmp_path)), []
     for _ in range(2):
