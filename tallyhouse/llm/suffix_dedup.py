@@ -76,18 +76,25 @@ def _fragments(texts: DataFrame, depth: int) -> DataFrame:
 @stored
 def _sorted_runs(fragments: DataFrame, depth: int, window: int) -> DataFrame:
     """The byte ranges of runs of repeated suffixes, and of runs still ``undecided``, which come with their bytes."""
+    contexts = _contexts(fragments, depth, window)
+    buckets = max(1, contexts.count() // BUCKET_PHRASES)
+    in_buckets = contexts.withColumn("part", F.pmod("part", F.lit(buckets))).groupBy("part")
+    schema = "doc long, text_hash long, start long, end long, undecided binary"
+    return in_buckets.applyInArrow(lambda bucket: _sort_bucket(bucket, depth), schema)
+
+
+@stored
+def _contexts(fragments: DataFrame, depth: int, window: int) -> DataFrame:
+    """The phrases that may hold a repeat, each with its bytes and those that its last suffix reaches."""
     phrases = _phrases_with_shared_trigger(fragments, depth, window)
-    buckets = max(1, phrases.count() // BUCKET_PHRASES)
-    contexts = phrases.join(fragments.dropDuplicates(_FRAGMENT_KEY), _FRAGMENT_KEY).select(
-        F.pmod("part", F.lit(buckets)).alias("bucket"),
+    return phrases.join(fragments.dropDuplicates(_FRAGMENT_KEY), _FRAGMENT_KEY).select(
+        "part",
         *DOCUMENT_KEY,
         (F.col("offset") + F.col("start")).alias("start"),
         "is_split",
         "phrase_length",
         F.substring("data", F.col("start") + 1, F.col("suffixes") + depth - 1).alias("context"),
     )
-    schema = "doc long, text_hash long, start long, end long, undecided binary"
-    return contexts.groupBy("bucket").applyInArrow(lambda bucket: _sort_bucket(bucket, depth), schema)
 
 
 @stored
