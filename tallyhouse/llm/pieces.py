@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding of columns. Both are narrow maps: nothing is shuffled."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -16,7 +16,7 @@ from tallyhouse.llm.piece_model import Kind, Piece, PieceModel, read_piece_model
 from tallyhouse.llm.shipping import ship_library
 from tallyhouse.llm.transducer import Transducer
 
-_BATCH_BYTES = 2 * 2**20
+_BATCH_BYTES = 2**20
 _BATCH_IDS = 2**19
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -33,14 +33,24 @@ class PieceCodec:
         model = self._model
 
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            transducer = _transducer(model.value)
-            for batch in batches:
-                for part in arrays.text_slices(batch, _BATCH_BYTES):
-                    ids, offsets = transducer.encode(batch[part].fill_null("").to_pylist())
-                    yield pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=batch[part].is_null())
+            return (ids for _, ids in _encoded(model.value, batches))
+
+        return _over_texts(encode_texts, "array<int>", text)
 
-        # Marked so that the optimiser does not copy so costly a call into every use of its result.
-        return F.arrow_udf(encode_texts, "array<int>").asNondeterministic()(F.make_valid_utf8(text))
+    def encode_checked(self, text: Column) -> Column:
+        """A struct of the ``ids`` and of ``round_trip``: whether decoding them gives exactly the text again.
+
+        This takes one Python worker per task, where ``encode`` and then ``decode`` would take two.
+        """
+        model = self._model
+
+        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decoder = Decoder(model.value)
+            for texts, ids in _encoded(model.value, batches):
+                round_trip = pc.equal(decoder.decode(ids), texts).fill_null(True)
+                yield pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
+
+        return _over_texts(encode_texts, "struct<ids: array<int>, round_trip: boolean>", text)
 
     def decode(self, ids: Column) -> Column:
         """The text that the ids stand for, which is the encoded one as normalised; null for null.
@@ -100,6 +110,20 @@ class Decoder:
         return count
 
 
+def _over_texts(function: Callable, result_type: str, text: Column) -> Column:
+    # Marked so that the optimiser does not copy so costly a call into every use of its result.
+    return F.arrow_udf(function, result_type).asNondeterministic()(F.make_valid_utf8(text))
+
+
+def _encoded(model: PieceModel, batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    transducer = _transducer(model)
+    for batch in batches:
+        for part in arrays.text_slices(batch, _BATCH_BYTES):
+            texts = batch[part]
+            ids, offsets = transducer.encode(texts.fill_null("").to_pylist())
+            yield texts, pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=texts.is_null())
+
+
 def _text(data: bytes) -> str:
     try:
         return data.decode()

@@ -21,10 +21,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     codec = PieceCodec(spark, vocabulary_path(PIECE_MODEL, tokenizer_dir))
-    text, ids = F.col("text"), F.col("ids")
-    encoded = read_documents(spark, data_dir).select("doc_id", F.md5(text).alias("md5"), codec.encode(text).alias("ids"))
-    round_trip = F.md5(codec.decode(ids)).eqNullSafe(F.col("md5"))
-    return encoded.select("doc_id", ids, F.array_size(ids).cast("long").alias("n_ids"), round_trip.alias("round_trip"))
+    encoded = read_documents(spark, data_dir).select("doc_id", codec.encode_checked(F.col("text")).alias("result"))
+    return encoded.select("doc_id", "result.*").withColumn("n_ids", F.array_size("ids").cast("long"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
