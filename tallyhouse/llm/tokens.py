@@ -45,6 +45,8 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
         for texts in batches:
             for part in arrays.text_slices(texts, _BATCH_BYTES):
                 yield encoder.encode(texts[part]).cast(pa.binary())
+        # The worker outlives the task, and should not sit on freed memory while other jobs run.
+        pa.default_memory_pool().release_unused()
 
     # Marked so that the optimiser does not copy so costly a call into filters.
     return F.arrow_udf(encode, "binary").asNondeterministic()(F.make_valid_utf8(text))
