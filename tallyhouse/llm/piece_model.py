@@ -36,32 +36,44 @@ class Piece:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or BPE vocabulary with byte fallback, and how text is normalised for it."""
+    """A unigram or BPE vocabulary, with or without byte fallback, and how text is normalised for it."""
 
     pieces: tuple[Piece, ...]
     is_bpe: bool
+    has_byte_fallback: bool
     character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
     unknown_surface: str
 
+    def ids_of(self, kind: Kind) -> dict[str, int]:
+        """The id of each piece of one kind, by its text."""
+        return {piece.text: number for number, piece in enumerate(self.pieces) if piece.kind == kind}
+
+    @property
+    def unknown_id(self) -> int:
+        return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
+
 
 def read_piece_model(path: str) -> PieceModel:
     """Read a ``.model`` file. One that needs a feature which the transducer lacks is refused, not approximated."""
     fields = list(_fields(Path(path).read_bytes()))
     trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALISER))
     pieces = tuple(_piece(dict(_fields(value))) for number, value in fields if number == _PIECE)
+    kinds, is_bpe = {piece.kind for piece in pieces}, trainer.get(_ALGORITHM) == _BPE
     unsupported = {
         "a word or character model": trainer.get(_ALGORITHM, _UNIGRAM) not in (_UNIGRAM, _BPE),
-        "no byte fallback": not trainer.get(_BYTE_FALLBACK),
         "unescaped or trailing spaces": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True),
-        "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
+        "unused pieces": Kind.UNUSED in kinds,
+        "user-defined pieces in a unigram model": Kind.USER_DEFINED in kinds and not is_bpe,
+        "user-defined pieces beside a character map": Kind.USER_DEFINED in kinds and normaliser.get(_CHARACTER_MAP),
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"{path} is not supported: it has {' and '.join(found)}.")
     return PieceModel(
         pieces,
-        is_bpe=trainer.get(_ALGORITHM) == _BPE,
+        is_bpe=is_bpe,
+        has_byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
         character_map=normaliser.get(_CHARACTER_MAP, b""),
         adds_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
         squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),

@@ -29,7 +29,11 @@ class PieceCodec:
         self._model = spark.sparkContext.broadcast(read_piece_model(model_path))
 
     def encode(self, text: Column) -> Column:
-        """The piece ids of the whole text, however long: none for an empty text and null for null."""
+        """The piece ids of the whole text, however long: none for an empty text and null for null.
+
+        A character that is no piece is spelled in bytes. Without byte fallback, a run of them is one unknown piece.
+        Each row is encoded by itself, so ids, repeated rows and other columns play no part.
+        """
         model = self._model
 
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -82,7 +86,7 @@ class Decoder:
         self._model = model
         self._surfaces = pa.array(map(surface, model.pieces), pa.large_binary())
         self._is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
-        self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
+        self._unknown = model.unknown_id
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""

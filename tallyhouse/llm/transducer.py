@@ -4,7 +4,8 @@ A text is composed with three machines, and weights are tropical: they add along
 
 - The normaliser applies the model's character map, rewrites spaces and adds the leading one.
 - The lexicon is a trie that reads characters and writes pieces, with a byte-fallback arc for any character that is no
-  piece. For a unigram model an arc weighs the piece's negative log-probability.
+  piece. For a unigram model an arc weighs the piece's negative log-probability. In a model without bytes that arc
+  writes the unknown piece, once for a run of such characters.
 - A BPE model's scores are merge ranks, whose sums mean nothing. Its encodings are instead exactly the sequences in
   which every two neighbours, merged afresh, come out as themselves (Berglund et al., "Constructing a BPE Tokenization
   DFA", 2024). The merge grammar accepts those pairs with weight 0 and gives all others infinite weight.
@@ -25,6 +26,7 @@ from tallyhouse.llm.piece_model import Kind, PieceModel
 
 _CODE_POINT_BITS = 21
 _TABLE_BITS = 21
+_NO_OUTPUT = -1
 # A unigram model scores an unknown character so far below its rarest piece.
 _UNKNOWN_PENALTY = 10.0
 # Fewer lattices than this are relaxed faster arc by arc than all together.
@@ -34,12 +36,12 @@ _FEW_LATTICES = 24
 class Lexicon:
     """The trie of the pieces. The output ``fallback`` stands for the bytes of the one character that was read."""
 
-    def __init__(self, pieces: dict[str, int], fallback: int) -> None:
+    def __init__(self, pieces: dict[str, int], fallback: int = _NO_OUTPUT) -> None:
         prefixes = ["", *sorted({text[:end] for text in pieces for end in range(1, len(text) + 1)})]
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         # The n-th transition leads to state n + 1.
         self._transitions = pd.Index([states[text[:-1]] << _CODE_POINT_BITS | ord(text[-1]) for text in prefixes[1:]])
-        self._outputs = np.array([pieces.get(prefix, -1) for prefix in prefixes], np.int32)
+        self._outputs = np.array([pieces.get(prefix, _NO_OUTPUT) for prefix in prefixes], np.int32)
         self._fallback, self.longest = fallback, max(map(len, pieces))
         neighbours = np.array([list(map(ord, pair)) for text in pieces for pair in pairwise(text)], np.int32)
         self._may_join = np.zeros(2**_TABLE_BITS, bool)
@@ -52,6 +54,19 @@ class Lexicon:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
+    def isolate(self, points: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Change the cuts so that each longest match of a piece, taken from the left, is a part by itself."""
+        ends, is_cut, reached = np.zeros(len(points), np.int32), np.zeros(len(points) + 1, bool), 0
+        for start, end, _ in self.compose(points, offsets):
+            ends[start] = end
+        is_cut[cuts] = True
+        for start in np.flatnonzero(ends).tolist():
+            if start >= reached:
+                reached = ends[start]
+                is_cut[start:reached] = False
+                is_cut[start] = is_cut[reached] = True
+        return np.flatnonzero(is_cut)
+
     def compose(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """The lattice of the inputs: rows start, end and output of its arcs, those of one length at a time."""
         limits = np.repeat(offsets[1:], np.diff(offsets))
@@ -108,7 +123,7 @@ class Transducer:
     """The compiled machines of one model."""
 
     def __init__(self, model: PieceModel) -> None:
-        normal = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == Kind.NORMAL}
+        normal, user_defined, byte_ids = map(model.ids_of, (Kind.NORMAL, Kind.USER_DEFINED, Kind.BYTE))
         self._fallback = len(model.pieces)
         self._grammar = MergeGrammar(model) if model.is_bpe else None
         if self._grammar:
@@ -117,19 +132,30 @@ class Transducer:
         else:
             rarest = min(model.pieces[number].score for number in normal.values())
             self._weights = -np.array([*(piece.score for piece in model.pieces), rarest - _UNKNOWN_PENALTY])
-        self._normaliser, self._lexicon = Normaliser(model), Lexicon(normal, self._fallback)
-        byte_ids = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == Kind.BYTE}
-        self._byte_ids = np.array([byte_ids[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
+        self._normaliser, self._lexicon = Normaliser(model), Lexicon(normal | user_defined, self._fallback)
+        self._user_defined = Lexicon(user_defined) if user_defined else None
+        self._unknown, self._has_byte_fallback = model.unknown_id, model.has_byte_fallback
+        self._byte_ids = np.array([byte_ids.get(f"<0x{byte:02X}>", self._unknown) for byte in range(256)], np.int32)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets between them. Equal parts are searched only once."""
         points, offsets = self._normaliser.apply(texts)
         cuts = self._lexicon.cuts(points, offsets)
+        if self._user_defined:
+            # Such a piece merges with nothing, and in a part of its own its one arc is the shortest path.
+            cuts = self._user_defined.isolate(points, offsets, cuts)
         parts = arrays.binary_array(points, cuts).dictionary_encode()
         distinct, byte_offsets = arrays.flat_bytes(parts.dictionary)
         encoded = self._encode_parts(distinct.view(np.int32), byte_offsets // points.itemsize)
         ids, byte_offsets = arrays.flat_bytes(encoded.take(parts.indices))
-        return ids.view(np.int32), byte_offsets[np.searchsorted(cuts, offsets)] // self._byte_ids.itemsize
+        ids, offsets = ids.view(np.int32), byte_offsets[np.searchsorted(cuts, offsets)] // self._byte_ids.itemsize
+        return (ids, offsets) if self._has_byte_fallback else self._merge_unknown_runs(ids, offsets)
+
+    def _merge_unknown_runs(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kept = ids != self._unknown
+        run_starts, _ = arrays.true_runs(~kept, offsets)
+        kept[run_starts] = True
+        return ids[kept], arrays.offsets_of(kept)[offsets]
 
     def _encode_parts(self, points: np.ndarray, offsets: np.ndarray) -> pa.Array:
         previous, output = self._shortest_paths(points, offsets)

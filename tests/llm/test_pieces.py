@@ -18,6 +18,15 @@ from tests.llm.samples import documents, records
 FRAGMENTS = [*" \n\t\x00▁abcé漢🙂\U0010ffff-=", "  ", " " * 17, "the", "ing", "----", "1234", "<s>", "<0x41>", "при"]
 FRAGMENTS += ["ａ", "ﬁ", "e", "\u0301", "\u00a0", "\u200b", "㍿", "¨", "\x01"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), min_size=1, max_size=5)
+UNIGRAM, BPE, WORDS = 1, 2, 3
+OVERLAPPING = ["\n", "\n\n", "▁▁", "▁▁▁▁▁", "--", "-=", "the", "he", "ea", "bc", "🙂a"]
+MADE_UP_MODELS = {
+    "unigram": {},
+    "unigram with NFKC": {"rules": "nmt_nfkc"},
+    "unigram without bytes": {"rules": "nmt_nfkc", "byte_fallback": 0},
+    "BPE without bytes": {"algorithm": BPE, "byte_fallback": 0},
+    "BPE with user-defined pieces": {"algorithm": BPE, "user_defined": OVERLAPPING, "squeezes": False},
+}
 
 
 def field(number, value):
@@ -28,26 +37,27 @@ def field(number, value):
     return (bytes([tag]) if tag < 128 else bytes([tag & 127 | 128, tag >> 7])) + payload[kind]()
 
 
-def unigram_model(byte_fallback=1, rules="identity"):
-    """A made-up model with random scores, which squeezes spaces."""
+def made_up_model(algorithm=UNIGRAM, byte_fallback=1, rules="identity", user_defined=(), squeezes=True):
+    """A made-up model with random scores."""
     rng = random.Random(0)
     texts = {rng.choice(["", "▁"]) + "".join(rng.sample("abct", rng.randint(1, 4))) for _ in range(60)} | set("▁abc")
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("</s>", 0.0, Kind.CONTROL)]
-    pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256)]
-    pieces += [(text, -rng.randint(100, 900) / 64, Kind.NORMAL) for text in sorted(texts)]
+    pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256) if byte_fallback]
+    pieces += [(text, -rng.randint(100, 900) / 64, Kind.NORMAL) for text in sorted(texts - set(user_defined))]
+    pieces += [(text, 0.0, Kind.USER_DEFINED) for text in user_defined]
     entries = [field(1, text.encode()) + field(2, score) + field(3, int(kind)) for text, score, kind in pieces]
-    trainer = field(2, field(3, 1) + field(35, byte_fallback))
-    spaces = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
+    trainer = field(2, field(3, algorithm) + field(35, byte_fallback))
+    spaces = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": squeezes}
     normaliser = SentencePieceNormalizer(rule_name=rules, **spaces).serialized_model_proto()
     return b"".join([*(field(1, entry) for entry in entries), trainer, normaliser])
 
 
-@pytest.fixture(scope="module", params=["bpe", "identity", "nmt_nfkc"])
+@pytest.fixture(scope="module", params=["BPE", *MADE_UP_MODELS])
 def machines(request, tmp_path_factory):
     path = vocabulary_path(queries.PIECE_MODEL)
-    if request.param != "bpe":
-        path = tmp_path_factory.mktemp("model") / "unigram.model"
-        path.write_bytes(unigram_model(rules=request.param))
+    if request.param in MADE_UP_MODELS:
+        path = tmp_path_factory.mktemp("model") / "made_up.model"
+        path.write_bytes(made_up_model(**MADE_UP_MODELS[request.param]))
     model = read_piece_model(str(path))
     return Transducer(model), Decoder(model), SentencePieceProcessor(model_file=str(path))
 
@@ -64,6 +74,7 @@ def test_shortest_path_is_the_encoding_of_the_library(machines, texts):
 @given(st.lists(st.lists(st.integers(0, 295) | st.integers(0, 2), max_size=8), min_size=1, max_size=4))
 def test_any_ids_decode_as_in_the_library(machines, lists):
     _, decoder, library = machines
+    lists = [[number % len(library) for number in ids] for ids in lists]
     assert decoder.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in lists]
 
 
@@ -84,7 +95,21 @@ def test_query_round_trips_without_a_shuffle(spark, small_data):
     assert "Exchange" not in physical_plan(encodings)
 
 
-def test_an_unsupported_model_is_refused(tmp_path):
-    (tmp_path / "plain.model").write_bytes(unigram_model(byte_fallback=0))
-    with pytest.raises(ValueError, match="no byte fallback"):
+def test_long_mixtures_of_all_fragments_are_encoded_as_by_the_library(machines):
+    transducer, _, library = machines
+    texts = ["".join(random.Random(seed).choices(FRAGMENTS, k=2_000)) for seed in range(10)]
+    assert transducer.encode(texts)[0].tolist() == [number for text in texts for number in library.encode(text)]
+
+
+@pytest.mark.parametrize(
+    ("features", "reason"),
+    [
+        ({"algorithm": WORDS}, "word or character model"),
+        ({"user_defined": ["--"]}, "in a unigram model"),
+        ({"algorithm": BPE, "user_defined": ["--"], "rules": "nmt_nfkc"}, "beside a character map"),
+    ],
+)
+def test_an_unsupported_model_is_refused(tmp_path, features, reason):
+    (tmp_path / "plain.model").write_bytes(made_up_model(**features))
+    with pytest.raises(ValueError, match=reason):
         read_piece_model(str(tmp_path / "plain.model"))
