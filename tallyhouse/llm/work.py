@@ -21,17 +21,22 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(step)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        spark = rows.sparkSession
-        ship_library(spark)
-        path = f"{new_work_folder(spark)}/rows"
-        with self_contained_step(), _shuffles_released(spark):
-            result = step(rows, *args, **kwargs)
-            result.write.parquet(path)
-        return spark.read.schema(result.schema).parquet(path)
+        path = f"{new_work_folder(rows.sparkSession)}/rows"
+        return write_step(rows, lambda given: step(given, *args, **kwargs), path)
 
     return run
 
 
+def write_step(rows: DataFrame, step: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Write ``step(rows)`` to a new folder, release what it needed on the way, and read the result back."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    with self_contained_step(), _shuffles_released(spark):
+        result = step(rows)
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Store each row as the struct ``row`` beside a unique ``row_id``, which tells even equal rows apart.
 
