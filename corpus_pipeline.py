@@ -4,7 +4,7 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 columns that they were given. Nulls, repeated rows and empty tables are treated as each operator describes.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.passage_dedup import remove_repeated_passages
 from tallyhouse.llm.quality import keep_good_documents
 from tallyhouse.llm.queries import checksummed_pieces, read_documents
+from tallyhouse.llm.resuming import run_once
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.work import stored
 
@@ -52,14 +53,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    The results go when the application ends, unless ``keep_in`` names a folder for them. A later run with that folder
+    and unchanged documents then skips the stages that are finished.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = _run_stage(docs, stage, sf_dir)
+    for name, stage in STAGES:
+        step = partial(stage, spark, sf_dir=sf_dir)
+        docs = run_once(docs, step, f"{keep_in}/{name}") if keep_in else stored(step)(docs)
     return docs
-
-
-@stored
-def _run_stage(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
-    return stage(docs.sparkSession, docs, sf_dir)
