@@ -30,7 +30,7 @@ from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import FORMAT_OPTIONS, read_table
 from tallyhouse.sources.versioned import Versions
-from tallyhouse.streaming.alerts import CHURN_ALERTS, alert_table, start_churn_alerts
+from tallyhouse.streaming.alerts import CHURN_ALERTS, read_alerts, start_churn_alerts
 from tallyhouse.streaming.ingest import start_ingest
 from tallyhouse.streaming.live_tables import LIVE_TABLES
 from tallyhouse.streaming.runner import Pace
@@ -155,8 +155,10 @@ def _show(args: argparse.Namespace) -> None:
     kind, _, name = args.table.rpartition("/")
     if kind == "incremental":
         rows = INCREMENTAL_MARTS[name](store, args.store).read()
+    elif kind == "live" and name == CHURN_ALERTS:
+        rows = read_alerts(store.spark, args.store)
     elif kind == "live":
-        rows = (alert_table if name == CHURN_ALERTS else LIVE_TABLES[name].table)(store.spark, args.store).read()
+        rows = LIVE_TABLES[name].table(store.spark, args.store).read()
     else:
         rows = Warehouse(store, args.store).read_sorted(name)
     _emit(rows, args)

@@ -1,5 +1,7 @@
 """One alert per customer and month, as soon as it holds both a payment failure and a cancel intent."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +13,12 @@ from tallyhouse.schemas import DATE, INSTANT, PAYMENT_LOG, PRODUCT_LOG, TEXT
 from tallyhouse.session import materialize
 from tallyhouse.sources.insert_only import InsertOnlyTable
 from tallyhouse.sources.tables import stream_table
+from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runner import Pace, start_stream
 from tallyhouse.vocabulary import CANCEL_INTENT, PAYMENT_FAILED
 
+logger = logging.getLogger(__name__)
+
 CHURN_ALERTS = "churn_alerts"
 
 _ALERT = StructType([StructField("month", DATE), StructField("customer_id", TEXT), StructField("known_ts", INSTANT)])
@@ -31,20 +36,49 @@ def churn_warnings(payment_log: DataFrame, product_log: DataFrame) -> DataFrame:
 
 
 def alert_table(spark: SparkSession, root: str) -> InsertOnlyTable:
-    """The alerts raised so far."""
+    """The alerts so far, each as it was raised."""
     return InsertOnlyTable(spark, f"{root}/live/{CHURN_ALERTS}", _ALERT, CUSTOMER_MONTH, "month")
 
 
+def correction_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The true ``known_ts`` of those alerts that were raised before an older file of a log had been read."""
+    return VersionedTable(spark, f"{root}/live/{CHURN_ALERTS}_corrections", CUSTOMER_MONTH)
+
+
+def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts with any corrections applied, which are the same whatever the order of the logs' files."""
+    alerts, corrections = alert_table(spark, root).read(), correction_table(spark, root)
+    if corrections.versions.current() is None:
+        return alerts
+    return alerts.unionByName(corrections.read()).groupBy(*CUSTOMER_MONTH).agg(F.min("known_ts").alias("known_ts"))
+
+
 def start_churn_alerts(spark: SparkSession, data_dir: str, root: str, pace: Pace = Pace()) -> StreamingQuery:
     """Follow the payment and product logs in ``data_dir``, keeping the alerts and the checkpoint under ``root``.
 
-    The stream emits a customer-month again whenever it gets another event; the table takes only the first. An alert
-    is never revised, so its ``known_ts`` is exact as long as each log's files appear in the order of ingestion.
+    The stream emits a customer-month again whenever it gets another event; the table takes only the first. Files
+    need not appear in the order of ingestion, so a later one can show that both signs were known sooner. That raises
+    no second alert, but is logged and kept in the ``correction_table``.
     """
     alerts = alert_table(spark, root).create()
     logs = [stream_table(spark, data_dir, log.name, pace.files_per_batch) for log in (PAYMENT_LOG, PRODUCT_LOG)]
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
-        alerts.insert_new(materialize(batch))
+        warnings = materialize(batch)
+        _correct_known_times(warnings, alerts, correction_table(spark, root))
+        alerts.insert_new(warnings)
 
     return start_stream(churn_warnings(*logs), raise_alerts, f"{root}/checkpoints/{CHURN_ALERTS}", pace)
+
+
+def _correct_known_times(warnings: DataFrame, alerts: InsertOnlyTable, corrections: VersionedTable) -> None:
+    stored = alerts.snapshot()
+    if not stored.files:
+        return
+    # No more than the calendar has.
+    months = [row[0] for row in warnings.select(F.unix_date("month")).distinct().collect()]
+    raised = stored.rows.where(F.unix_date("month").isin(months)).withColumnRenamed("known_ts", "raised_ts")
+    sooner = materialize(warnings.join(raised, list(CUSTOMER_MONTH)).where("known_ts < raised_ts").select(_ALERT.names))
+    if count := sooner.count():
+        corrections.upsert(sooner)
+        logger.warning("%d alerts were known sooner than they say; they are corrected in %s", count, corrections.path)

@@ -6,7 +6,7 @@ from tallyhouse.ingest.history import trial_store
 from tallyhouse.schemas import BILLING_LOG, PAYMENT_LOG, PRODUCT_LOG, EventLog
 from tallyhouse.session import new_work_folder
 from tallyhouse.streaming import live_tables
-from tallyhouse.streaming.alerts import alert_table, start_churn_alerts
+from tallyhouse.streaming.alerts import read_alerts, start_churn_alerts
 from tallyhouse.streaming.ingest import start_ingest
 
 
@@ -61,4 +61,4 @@ def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each customer and month with both a payment failure and a cancel intent."""
     root = new_work_folder(spark)
     start_churn_alerts(spark, data_dir, root).awaitTermination()
-    return alert_table(spark, root).read()
+    return read_alerts(spark, root)

@@ -12,7 +12,7 @@ from tallyhouse.sources.event_store import EventStore
 from tallyhouse.sources.insert_only import InsertOnlyTable
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sql_definitions import sql_definition
-from tallyhouse.streaming.alerts import alert_table, start_churn_alerts
+from tallyhouse.streaming.alerts import alert_table, correction_table, read_alerts, start_churn_alerts
 from tallyhouse.streaming.ingest import out_of_order, start_ingest
 from tallyhouse.streaming.live_tables import LIVE_ENGAGEMENT, LIVE_TABLES
 from tallyhouse.streaming.runner import STATE_SETTINGS, Pace
@@ -84,6 +84,19 @@ def test_each_alert_is_raised_once_and_as_soon_as_it_is_known(spark, tmp_path, m
         assert_same_rows(alert_table(spark, root).read(), run_sql("{{stream_churn_alerts}}", data))
 
 
+def test_a_file_with_older_stamps_corrects_an_alert_and_raises_no_second(spark, tmp_path):
+    failures = [event("payment_failed", "2024-03-20", customer) for customer in ("C1", "C2")]
+    intents = [event("cancel_intent", "2024-03-10", customer) for customer in ("C1", "C2")]
+    data, root = data_folder(tmp_path / "data", payment_events=failures, product_events=intents), str(tmp_path / "out")
+    further = [event("payment_failed", "2024-03-05", "C1"), event("payment_failed", "2024-03-25", "C2")]
+    add_file(data, "payment_events", further)
+    start_churn_alerts(spark, data, root, FILE_BY_FILE).awaitTermination()
+
+    assert_same_rows(read_alerts(spark, root), run_sql("{{stream_churn_alerts}}", data))
+    assert alert_table(spark, root).read().count() == 2
+    assert rows_of(correction_table(spark, root).read().select("customer_id")) == [("C1",)]
+
+
 def test_ingestion_refuses_deliveries_alone_and_survives_crash_and_replay(spark, tmp_path, monkeypatch):
     first = [delivery(1, 1, "mended", event_ts="soon"), delivery(2, 1, "new", amount_usd="2"), delivery(3, 1, "old")]
     history = [event("invoice_created", "2023-01-01", event_id="old", amount_usd="0")]
