@@ -1,94 +1,70 @@
-"""Removing runs of lines that the corpus repeats, by content-defined chunking.
+"""Removing runs of lines that the corpus repeats, by overlapping chunks.
 
-Where a chunk ends depends only on the few lines before that place. A block of lines is therefore cut alike wherever
-it stands, and apart from its edges it yields the same chunks in every document that holds it.
+Every two neighbouring lines are a chunk. A repeated run of any length consists of repeated chunks, so it is found from
+its first line to its last, whatever stands around it.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import DOCUMENT_KEY, keyed_rows, keyed_texts, let, unpack
 from tallyhouse.llm.occurrences import later_occurrences, salted_occurrences
+from tallyhouse.llm.spans import merge_spans
 from tallyhouse.llm.work import stored
 from tallyhouse.operators.joins import broadcast_if_small
 
 # Blank lines stay with the line before them, so paragraph spacing does not count towards a chunk's lines.
 _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
 _TWO_LINES = r"\S[^\S\n]*+\n\s*+\S"
-_POSITION = [*DOCUMENT_KEY, "chunk_number"]
+_POSITION = [*DOCUMENT_KEY, "line"]
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 3) -> DataFrame:
-    """Remove every chunk of two or more lines that stands, byte for byte, earlier in the corpus or its own text.
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Remove every run of two or more lines that stands, byte for byte, earlier in the corpus or its own text.
 
-    Returns all rows with the shortened ``text`` and ``n_removed_chunks``. A single repeated line is never a chunk
-    and stays. Null, empty and one-line texts are unchanged, and a text that is repeated whole becomes empty. Null
-    and repeated ids and extra columns are treated as ``corpus`` describes.
+    Returns all rows with the shortened ``text`` and ``n_removed_chunks``, the number of unbroken stretches removed. A
+    single repeated line is never a chunk and stays, and of a run of equal lines the corpus's first two stay. Null,
+    empty and one-line texts are unchanged, and a text that is repeated whole loses all its words. Null and repeated
+    ids and extra columns are treated as ``corpus`` describes.
     """
-    removed = F.col("removed")
+    spans = F.col("spans")
 
-    def without_removed(chunks: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), removed)
-        return F.array_join(F.transform(kept, lambda number: chunks[number]), "\n")
+    def without_removed(lines: Column) -> Column:
+        removed = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     text = F.col("row.text")
-    shortened = F.when(removed.isNull(), text).otherwise(let(line_chunks(text, window, divisor), without_removed))
-    joined = keyed_rows(docs).join(broadcast_if_small(_repeated_chunks(docs, window, divisor)), DOCUMENT_KEY, "left")
-    return unpack(joined, {"text": shortened, "n_removed_chunks": F.zeroifnull(F.array_size(removed)).cast("long")})
-
+    shortened = F.when(spans.isNull(), text).otherwise(let(F.split(text, _LINE_BREAK), without_removed))
+    joined = keyed_rows(docs).join(broadcast_if_small(_repeated_lines(docs)), DOCUMENT_KEY, "left")
+    return unpack(joined, {"text": shortened, "n_removed_chunks": F.zeroifnull(F.array_size(spans)).cast("long")})
 
-def line_chunks(text: Column, window: int = 2, divisor: int = 3) -> Column:
-    """The chunks of a text, which joined by line breaks give it back.
 
-    A line is marked if ``divisor`` divides the rolling hash of the ``window`` lines up to it. A chunk ends after a
-    marked line, unless that could leave a chunk of one line.
-    """
+def line_chunks(text: Column) -> Column:
+    """For each line but the last, the text from its start to the end of the next line that is not blank."""
 
     def chunks_of(lines: Column) -> Column:
-        count = F.size(lines)
-
-        def cuts_by(marks: Column) -> Column:
-            def is_cut(line: Column) -> Column:
-                inner = line.between(2, count - 2) & F.get(marks, line - 1) & ~F.get(marks, line - 2)
-                return (line == 0) | (line == count) | inner
-
-            return F.filter(F.sequence(F.lit(0), count), is_cut)
-
-        def between(cuts: Column) -> Column:
-            def chunk(end: Column, number: Column) -> Column:
-                # Not ``slice``, which inside a lambda copies the whole array every time.
-                return F.array_join(F.transform(F.sequence(cuts[number], end - 1), lambda line: lines[line]), "\n")
-
-            return F.transform(F.slice(cuts, 2, F.size(cuts)), chunk)
+        def chunk(following: Column, number: Column) -> Column:
+            return F.concat_ws("\n", lines[number], F.substring_index(following, "\n", 1))
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(let(hashes, lambda bound: _marks(bound, window, divisor)), cuts_by), between)
+        return F.transform(F.slice(lines, 2, F.size(lines)), chunk)
 
     return F.when(text.isNotNull(), let(F.split(text, _LINE_BREAK), chunks_of))
 
 
-def _marks(hashes: Column, window: int, divisor: int) -> Column:
-    """Apply a cyclic-polynomial rolling hash: each line's hash, rotated by its age in the window, is XORed in."""
-
-    def rotated(value: Column, bits: int) -> Column:
-        return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
-
-    def is_marked(_: Column, line: Column) -> Column:
-        terms = [rotated(F.zeroifnull(F.get(hashes, line - age)), age) for age in range(window)]
-        return reduce(lambda left, right: left.bitwiseXOR(right), terms) % divisor == 0
-
-    return F.transform(hashes, is_marked)
-
-
 @stored
-def _repeated_chunks(docs: DataFrame, window: int, divisor: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """Each document's ``spans`` of line numbers to remove."""
+
     def chunks_in(texts: DataFrame) -> DataFrame:
-        chunks = F.posexplode_outer(line_chunks(F.col("text"), window, divisor)).alias("chunk_number", "chunk")
+        chunks = F.posexplode_outer(line_chunks(F.col("text"))).alias("line", "chunk")
         multi_line = texts.select(*DOCUMENT_KEY, chunks).where(F.col("chunk").rlike(_TWO_LINES))
         return multi_line.withColumn("chunk_hash", F.xxhash64("chunk"))
 
     occurrences = salted_occurrences(keyed_texts(docs), chunks_in, "chunk_hash", _POSITION)
-    later = later_occurrences(occurrences, "chunk_hash", _POSITION, content=["chunk"]).select("here.*")
-    return later.groupBy(*DOCUMENT_KEY).agg(F.collect_set("chunk_number").alias("removed"))
+    later = later_occurrences(occurrences, "chunk_hash", _POSITION, content=["chunk"])
+    line = F.col("here.line")
+    # Among equal lines a chunk can begin inside its own first copy, which must stay whole.
+    overlaps_first = F.col("here").withField("line", line - 1) == F.col("first")
+    start, end = line + overlaps_first.cast("int"), line + 2
+    return merge_spans(later.select("here.doc", "here.text_hash", start.alias("start"), end.alias("end")))

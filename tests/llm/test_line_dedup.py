@@ -12,18 +12,27 @@ def chunks_by_text(spark, rows):
     return {row["text"]: row["chunks"] for row in chunked}
 
 
+def scanned(rows):
+    """Each document's id, kept text and number of removed stretches, by looking up every two lines in corpus order."""
+    seen, expected = {}, {}
+    for document in in_corpus_order(rows):
+        doc_id, text = document
+        lines = (text or "").split("\n")
+        filled = [number for number, line in enumerate(lines) if words_of(line)] + [len(lines)]
+        removed = set()
+        for first, second, end in zip(filled, filled[1:], filled[2:]):
+            earliest_end = seen.setdefault(tuple(lines[first : second + 1]), (document, second))
+            if earliest_end != (document, second):
+                removed.update(range(second if earliest_end == (document, first) else first, end))
+        kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
+        expected[document] = doc_id, text and kept, sum(number - 1 not in removed for number in removed)
+    return expected
+
+
 def test_equals_a_scan_in_corpus_order(spark, mixed_documents, eager_salting):
     block = prose(40, 150, 5)
     rows = mixed_documents + [(number, f"{prose(number, number % 30, 6)}\n{block}") for number in range(5_000, 5_100)]
-    chunks, seen, expected = chunks_by_text(spark, rows), set(), {}
-    for doc_id, text in in_corpus_order(rows):
-        kept = []
-        for chunk in chunks[text] or []:
-            if chunk not in seen or sum(bool(words_of(line)) for line in chunk.split("\n")) < 2:
-                kept.append(chunk)
-            seen.add(chunk)
-        expected[doc_id, text] = doc_id, text and "\n".join(kept), len(chunks[text] or []) - len(kept)
-        assert text is None or "\n".join(chunks[text]) == text
+    expected = scanned(rows)
 
     found = records(remove_repeated_chunks(documents(spark, rows)))
     assert Counter((row["doc_id"], row["text"], row["n_removed_chunks"]) for row in found) == Counter(
@@ -33,13 +42,32 @@ def test_equals_a_scan_in_corpus_order(spark, mixed_documents, eager_salting):
     assert extras_survive(found)
 
 
+def test_short_blocks_and_runs_of_equal_lines_go_whole(spark):
+    def amid(number, *lines):
+        return "\n".join([prose(number, 18, 6), *lines, prose(number + 1_000, 18, 6)])
+
+    cases = {
+        1: (amid(1, *["same"] * 40), amid(1, "same", "same")),
+        2: (amid(2, *["same"] * 5), amid(2)),
+        3: (amid(3, "same"), amid(3, "same")),
+        4: ("last\n\nlines", "last\n\nlines"),
+        5: (amid(5, "last", "", "lines", ""), amid(5)),
+    }
+    for number in range(100, 140):
+        block = prose(number + 2_000, 6 * (2 + number % 5), 6)
+        cases[number] = amid(number, block), amid(number, block)
+        cases[number + 100] = amid(number + 100, block), amid(number + 100)
+    found = records(remove_repeated_chunks(documents(spark, [(number, text) for number, (text, _) in cases.items()])))
+    assert {row["doc_id"]: row["text"] for row in found} == {number: kept for number, (_, kept) in cases.items()}
+
+
 def test_boundaries_resist_shifts_and_leave_no_single_lines(spark):
     block = prose(41, 600, 3)
     texts = [block, *(f"{prose(shift, 3 * shift, 3)}\n{block}" for shift in range(1, 8))]
     chunks = chunks_by_text(spark, enumerate(texts))
-    assert 25 < len(chunks[block]) < 70
+    assert len(chunks[block]) == block.count("\n")
     for text in texts:
-        assert set(chunks[block][2:]) <= set(chunks[text])
+        assert set(chunks[block]) <= set(chunks[text])
         assert all("\n" in chunk for chunk in chunks[text])
 
 
