@@ -126,29 +126,34 @@ def self_repeat_shifts(
 
 
 def verified_runs(
-    later: Shingles, earlier: Shingles, may_overlap: np.ndarray, settings: PassageSettings
+    later: np.ndarray, earlier: np.ndarray, offsets: np.ndarray, may_overlap: np.ndarray, settings: PassageSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Check pairs of excerpts of equal length; return the first and last word of the matching runs in ``later``.
+    """Check pairs of excerpts, given as shingle hashes between ``offsets``; return the ``matching_runs`` in ``later``.
 
-    Each passage is compared with the one at the same place in the other excerpt. Matching passages that overlap form a
-    run, which is trimmed to its outermost shared shingles and must then still have the least length.
+    Each passage is compared with the one at the same place in the other excerpt.
     """
-    span, size, room = settings.span, len(later.hashes), later.room()
-    here, there = _paired_shingles(later, earlier, room > 0, np.repeat(may_overlap, np.diff(later.offsets)), span)
+    here, there = _paired_shingles(later, earlier, offsets, np.repeat(may_overlap, np.diff(offsets)), settings.span)
+    return matching_runs(here, there, offsets, settings)
 
+
+def matching_runs(
+    here: np.ndarray, there: np.ndarray, offsets: np.ndarray, settings: PassageSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last shingle of the runs that match, if the shingles ``here`` have their like ``there``.
+
+    Matching passages that overlap form a run, which is trimmed to its outermost shared shingles and must then still
+    have the least length.
+    """
+    span, size = settings.span, offsets[-1]
+    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(size)
     shared = _depth(np.maximum(np.maximum(here, there) - span + 1, 0), np.minimum(here, there) + 1, size)
     matches = np.flatnonzero((room >= span) & (shared >= settings.similarity * (2 * span - shared)))
-    starts, ends = arrays.true_runs(_depth(matches, matches + span, size) > 0, later.offsets)
+    starts, ends = arrays.true_runs(_depth(matches, matches + span, size) > 0, offsets)
 
-    here.sort()
+    here = np.sort(here)
     first, last = here[np.searchsorted(here, starts)], here[np.searchsorted(here, ends) - 1]
     long_enough = last - first + 1 >= span
-    return first[long_enough], last[long_enough] + settings.shingle_words - 1
-
-
-def in_runs(later: Shingles, first: np.ndarray, last: np.ndarray, settings: PassageSettings) -> np.ndarray:
-    """For each word, whether the passage that starts with it lies within one of the runs from ``first`` to ``last``."""
-    return _depth(first, last - settings.min_words + 2, len(later.hashes)) > 0
+    return first[long_enough], last[long_enough]
 
 
 def _half_span_minima(values: np.ndarray, span: int) -> np.ndarray:
@@ -160,14 +165,14 @@ def _half_span_minima(values: np.ndarray, span: int) -> np.ndarray:
 
 
 def _paired_shingles(
-    later: Shingles, earlier: Shingles, whole: np.ndarray, may_overlap: np.ndarray, span: int
+    later: np.ndarray, earlier: np.ndarray, offsets: np.ndarray, may_overlap: np.ndarray, span: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pair equal shingles one to one: those in the same place, then those that an insertion or deletion has moved."""
-    in_place = whole & (later.hashes == earlier.hashes)
+    in_place = later == earlier
     # In overlapping excerpts of one text, a moved shingle might be paired with itself.
-    rest = np.flatnonzero(whole & ~in_place & ~may_overlap)
-    excerpt = arrays.mix(arrays.owners(later.offsets, rest).astype(np.uint64))
-    _, here, there = np.intersect1d(later.hashes[rest] ^ excerpt, earlier.hashes[rest] ^ excerpt, return_indices=True)
+    rest = np.flatnonzero(~in_place & ~may_overlap)
+    excerpt = arrays.mix(arrays.owners(offsets, rest).astype(np.uint64))
+    _, here, there = np.intersect1d(later[rest] ^ excerpt, earlier[rest] ^ excerpt, return_indices=True)
     here, there, same = rest[here], rest[there], np.flatnonzero(in_place)
     near = np.abs(here - there) < span
     return np.concatenate([same, here[near]]), np.concatenate([same, there[near]])

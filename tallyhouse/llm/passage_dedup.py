@@ -3,10 +3,11 @@
 1. Compact windows give every run of passages a min-hash signature per band.
 2. Each run is linked to the corpus's first run with its signature, so a passage in a million documents makes a
    million links and no pairs among them.
-3. Links that line up the same two places are merged into a candidate.
-4. Only the candidates' words are fetched, and their shingles are compared.
-5. The first run with a signature may share just a part of a passage. A passage that is shadowed so in every band, and
-   does not match, is compared with its like by a 128-bit digest. No exact repeat can therefore hide.
+3. The links into one part of a text form a group, which thus has all holders of their signatures, lined up by that
+   text. A document's links that line up alike are merged into a candidate.
+4. Only the candidates' words are fetched. Exact copies within a group are settled by a 128-bit digest.
+5. Each other candidate is compared with all earlier ones of its group, as the first holder of a signature may share
+   just a part of a passage that later holders share whole.
 """
 
 from collections.abc import Iterator
@@ -22,19 +23,22 @@ from tallyhouse.llm import arrays, compact_windows
 from tallyhouse.llm.compact_windows import PassageSettings, Shingles
 from tallyhouse.llm.corpus import DOCUMENT_KEY, doc_id_of, keyed_texts, unpack
 from tallyhouse.llm.occurrences import later_occurrences, salted_occurrences
+from tallyhouse.llm.passage_groups import matches_in_groups
 from tallyhouse.llm.spans import cut_spans, merge_spans
 from tallyhouse.llm.work import stored
-from tallyhouse.operators.joins import SALTS, find_hot_keys, lookup_join
+from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.session import materialize
 
+# A group with more text is dealt into blocks of this size, of which a task holds two at a time.
+BLOCK_BYTES = 2**23
 _BATCH_BYTES = 2**20
-# Longer matches are checked in parts that start within so many words, which bounds the size of a candidate.
+# Longer matches are checked in parts anchored within so many words, which bounds the size of a candidate.
 _CANDIDATE_WORDS = 512
 # A run travels as one number. These are the lowest bit and the width of its fields; the last two say how far before
 # the anchor its first and last passage start.
 _RUN_FIELDS = {"anchor": (32, 31), "band": (26, 6), "to_first": (13, 13), "to_last": (0, 13)}
 _POSITION = [*DOCUMENT_KEY, "run"]
-# Fills an excerpt where it reaches beyond its text. No UTF-8 holds this byte.
-_NO_WORD = b" \xff "
+_CANDIDATE = ["group", *DOCUMENT_KEY, "shift"]
 
 
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -50,63 +54,65 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
 
 def find_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """The byte ranges (doc_id, start, end) that would be removed, each with the ``source_id`` that it repeats."""
-    matches = _matches(docs, settings)
+    matches = _matches(docs, settings).groupBy(*DOCUMENT_KEY, "start", "end").agg(F.min("source").alias("source"))
     return matches.select(doc_id_of("doc").alias("doc_id"), "start", "end", doc_id_of("source").alias("source_id"))
 
 
 @stored
 def _matches(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    checked = _checked_candidates(keyed_texts(docs), settings)
-    position = [*DOCUMENT_KEY, "start", "end"]
-    unmatched = salted_occurrences(checked.where("source IS NULL"), lambda rows: rows, "digest", position)
-    repeats = later_occurrences(unmatched, "digest", position, ["more_digest"])
-    verified = checked.where("source IS NOT NULL").select(*position, "source")
-    return verified.unionByName(repeats.select("here.*", F.col("first.doc").alias("source")))
+    excerpts = _excerpts(keyed_texts(docs), settings)
+    copies = _copies(excerpts)
+    distinct = excerpts.join(copies.select(*_CANDIDATE), _CANDIDATE, "left_anti")
+    groups = _split_large_groups(distinct).select(*_CANDIDATE, "place", "lead", "words", "origin", "text")
+    in_order = groups.repartition("group").sortWithinPartitions(*_CANDIDATE)
+    schema = "doc long, text_hash long, start long, end long, source long"
+    verified = in_order.mapInArrow(partial(matches_in_groups, settings), schema)
+    return verified.unionByName(copies.select(*verified.columns))
 
 
 @stored
-def _checked_candidates(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Byte ranges of the later sides: matches with their ``source``, and shadowed passages with their digest."""
-    excerpts = _excerpts(texts, settings)
-    later = excerpts.where("is_later")
-    earlier = excerpts.where("NOT is_later").select(
-        "candidate", F.col("doc").alias("source"), F.col("text_hash").alias("source_hash"), F.col("text").alias("seen")
-    )
-    pairs = later.join(earlier, "candidate").withColumn("same_text", F.expr("doc = source AND text_hash = source_hash"))
-    schema = "doc long, text_hash long, source long, start long, end long, digest long, more_digest long"
-    return pairs.mapInArrow(partial(_verify, settings), schema)
+def _copies(excerpts: DataFrame) -> DataFrame:
+    """The candidates that equal an earlier one of their group, margins included, and so add nothing as partners."""
+    position = [*_CANDIDATE, "start", "end"]
+    salted = salted_occurrences(excerpts, lambda rows: rows.withColumn("kind", F.xxhash64("digest")), "kind", position)
+    return later_occurrences(salted, "kind", position, ["digest"]).select("here.*", F.col("first.doc").alias("source"))
+
+
+def _split_large_groups(excerpts: DataFrame) -> DataFrame:
+    """Deal a large group into blocks and make a group of every two of them, so that all its pairs still meet."""
+    sizes = excerpts.groupBy("group").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
+    large = broadcast_if_small(materialize(sizes.where("blocks > 2")))
+    own = F.pmod(F.xxhash64(*_CANDIDATE), F.col("blocks"))
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
+    paired = excerpts.join(large, "group", "left").withColumn("other", F.explode_outer(others))
+    return paired.withColumn("group", F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other")))
 
 
 @stored
 def _candidates(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Two rows per candidate, for its later and its earlier side: the document and the words to fetch from it."""
+    """The words to fetch for each member of a group. They stand ``shift`` words further on than in its first text."""
 
     def runs_in(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(partial(_signed_runs, settings), "doc long, text_hash long, signature long, run long")
 
     links = later_occurrences(salted_occurrences(texts, runs_in, "signature", _POSITION), "signature", _POSITION)
-    anchor = _run_field("here", "anchor")
-    lined_up = links.select(
+    anchor, reach = _run_field("first", "anchor"), 2 * settings.span
+    # Parts overlap, so that two passages that touch share one, and a match is not trimmed where a part ends.
+    parts = F.sequence(*[F.floor(F.greatest(anchor - back, F.lit(0)) / _CANDIDATE_WORDS) for back in (reach, 0)])
+    lined_up = links.withColumn("part", F.explode(parts)).select(
+        F.xxhash64("first.doc", "first.text_hash", "part").alias("group"),
         F.col("here").dropFields("run").alias("later"),
         F.col("first").dropFields("run").alias("earlier"),
-        (anchor - _run_field("first", "anchor")).alias("shift"),
+        (_run_field("here", "anchor") - anchor).alias("shift"),
         (anchor - _run_field("here", "to_first")).alias("first_start"),
         (anchor - _run_field("here", "to_last")).alias("last_start"),
-        _run_field("here", "band").alias("band"),
     ).where("later != earlier OR shift > 0")
-    part = F.floor(F.col("first_start") / _CANDIDATE_WORDS)
-    merged = lined_up.groupBy("later", "earlier", "shift", part).agg(
-        F.min("first_start").alias("word"),
+    sides = F.array(F.struct("later.*", "shift"), F.struct("earlier.*", F.lit(0).cast("long").alias("shift")))
+    members = lined_up.select("group", "first_start", "last_start", F.inline(sides))
+    return members.groupBy(*_CANDIDATE).agg(
+        (F.min("first_start") + F.col("shift")).alias("word"),
         (F.max("last_start") - F.min("first_start") + settings.min_words).alias("words"),
-        F.expr("bit_or(shiftleft(1L, int(band)))").alias("bands"),
-        F.count("*").alias("links"),
-    )
-    sides = F.array(
-        F.struct(F.lit(True).alias("is_later"), "later.*", "word"),
-        F.struct(F.lit(False).alias("is_later"), "earlier.*", (F.col("word") - F.col("shift")).alias("word")),
     )
-    candidate = F.unhex(F.md5(F.to_json(F.struct("later", "earlier", "shift", "word"))))
-    return merged.select(candidate.alias("candidate"), "words", "bands", "links", F.inline(sides))
 
 
 def _run_field(side: str, name: str) -> Column:
@@ -116,15 +122,15 @@ def _run_field(side: str, name: str) -> Column:
 
 @stored
 def _excerpts(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Fetch the candidates' words. A text is split once for all its requests, or once per salt if they are many."""
-    wanted = _candidates(texts, settings)
-    hot = find_hot_keys(wanted, DOCUMENT_KEY)
-    bundle = F.when(hot.matches() & ~F.col("is_later"), F.pmod(F.hash("candidate"), F.lit(SALTS)))
-    requests = F.sort_array(F.collect_list(F.struct("links", "candidate", "is_later", "word", "words", "bands")))
-    bundles = wanted.groupBy(*DOCUMENT_KEY, bundle.alias("bundle")).agg(requests.alias("requests"))
-    joined = lookup_join(bundles, texts.dropDuplicates(DOCUMENT_KEY), DOCUMENT_KEY, "inner", "bundle", hot)
-    schema = "doc long, text_hash long, candidate binary, is_later boolean, start long, shadowed binary, text binary"
-    return joined.mapInArrow(partial(_cut_excerpts, settings), schema)
+    """Fetch the candidates' words. A text is split once for all its requests."""
+    requests = F.collect_list(F.struct("group", "shift", "word", "words")).alias("requests")
+    wanted = _candidates(texts, settings).groupBy(*DOCUMENT_KEY).agg(requests)
+    joined = wanted.join(texts.dropDuplicates(DOCUMENT_KEY), DOCUMENT_KEY)
+    numbers = [*_CANDIDATE, "place", "lead", "words", "origin", "start", "end"]
+    schema = ", ".join([*(f"{name} long" for name in numbers), "text binary"])
+    content = F.concat(F.to_json(F.struct("group", "place", "lead", "words")).cast("binary"), "text")
+    excerpts = joined.mapInArrow(partial(_cut_excerpts, settings), schema)
+    return excerpts.withColumns({"digest": F.unhex(F.md5(content)), "bytes": F.octet_length("text")})
 
 
 def _signed_runs(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,65 +177,29 @@ def _cut_excerpts(settings: PassageSettings, batches: Iterator[pa.RecordBatch])
         requests = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
         row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["requests"]))
         word_offsets = np.searchsorted(word_starts, offsets)
-        first = word_offsets[row] + requests["word"].to_numpy()
-        end = first + requests["words"].to_numpy()
-        before, after = np.maximum(word_offsets[row] - first, 0), np.maximum(end - word_offsets[row + 1], 0)
-        starts, ends = word_starts[first + before], word_ends[end - after - 1]
-
-        keys = {name: batch[name].take(row) for name in DOCUMENT_KEY}
-        labels = {"candidate": requests["candidate"], "is_later": requests["is_later"], "start": starts - offsets[row]}
-        labels["shadowed"] = _shadowed(requests, first, len(word_starts), settings)
-        described, cuts = pa.record_batch(keys | labels), np.column_stack([before, starts, ends, after])
-        for part in arrays.slices(ends - starts, _BATCH_BYTES):
-            excerpts = [
-                _NO_WORD * ahead + data[start:stop].tobytes() + _NO_WORD * behind
-                for ahead, start, stop, behind in cuts[part].tolist()
-            ]
-            yield described[part].append_column("text", pa.array(excerpts, pa.binary()))
-
-
-def _shadowed(requests: pa.RecordBatch, first: np.ndarray, words: int, settings: PassageSettings) -> pa.Array:
-    """A byte for each passage of each later side: whether it is linked to an earlier run in every band.
-
-    A passage that is first in some band needs no digest, as its copies are linked to it. Of the candidates that hold a
-    passage only one marks it: that with the most links, which is the likeliest to match it anyway.
-    """
-    is_later = requests["is_later"].to_numpy(zero_copy_only=False)
-    counts = np.where(is_later, requests["words"].to_numpy() - settings.min_words + 1, 0)
-    starts, request = arrays.ranges(first, counts), np.repeat(np.arange(len(requests)), counts)
-    bands, best = np.zeros((2, words), np.int64)
-    np.bitwise_or.at(bands, starts, requests["bands"].to_numpy()[request])
-    np.maximum.at(best, starts, request)
-    marks = (bands[starts] == 2**settings.bands - 1) & (best[starts] == request)
-    return arrays.binary_array(marks.view(np.uint8), arrays.offsets_of(counts)).cast(pa.binary())
-
-
-def _verify(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _small_batches(batches):
-        later, earlier = (Shingles(batch[name], settings.shingle_words) for name in ("text", "seen"))
-        same_text = batch["same_text"].to_numpy(zero_copy_only=False)
-        first, last = compact_windows.verified_runs(later, earlier, same_text, settings)
-        shadowed = np.flatnonzero(later.room() >= settings.span)[arrays.flat_bytes(batch["shadowed"])[0] > 0]
-        unmatched = shadowed[~compact_windows.in_runs(later, first, last, settings)[shadowed]]
-        is_match = np.arange(len(first) + len(unmatched)) < len(first)
-        first, last = np.append(first, unmatched), np.append(last, unmatched + settings.min_words - 1)
-
-        row = arrays.owners(later.offsets, first)
-        origin = batch["start"].to_numpy()[row] - later.byte_offsets[row]
-        digests = [
-            pa.array(arrays.RollingHash(hashes).between(first, first + settings.span).view(np.int64), mask=is_match)
-            for hashes in (later.hashes, arrays.mix(later.hashes))
-        ]
-        yield pa.record_batch(
+        asked = word_offsets[row] + requests["word"].to_numpy()
+        asked_end = asked + requests["words"].to_numpy()
+        # The margins hold every passage around an anchor, wherever a partner's run may start or end.
+        bounds = [asked - settings.span + 1, asked, asked_end, asked_end + settings.span - 1]
+        wide_first, first, end, wide_end = np.clip(bounds, word_offsets[row], word_offsets[row + 1])
+        starts, ends = word_starts[wide_first], word_ends[wide_end - 1]
+
+        described = pa.record_batch(
             {
+                "group": requests["group"],
                 **{name: batch[name].take(row) for name in DOCUMENT_KEY},
-                "source": pa.array(batch["source"].to_numpy()[row], mask=~is_match),
-                "start": origin + later.word_starts[first],
-                "end": origin + later.word_ends[last],
-                "digest": digests[0],
-                "more_digest": digests[1],
+                "shift": requests["shift"],
+                "place": wide_first - word_offsets[row] - requests["shift"].to_numpy(),
+                "lead": first - wide_first,
+                "words": end - first,
+                "origin": starts - offsets[row],
+                "start": word_starts[first] - offsets[row],
+                "end": word_ends[end - 1] - offsets[row],
             }
         )
+        for part in arrays.slices(ends - starts, _BATCH_BYTES):
+            excerpts = [data[start:stop].tobytes() for start, stop in zip(starts[part].tolist(), ends[part].tolist())]
+            yield described[part].append_column("text", pa.array(excerpts, pa.binary()))
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

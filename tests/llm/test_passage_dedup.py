@@ -1,9 +1,10 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import passage_dedup, queries
 from tallyhouse.llm.compact_windows import PassageSettings, Shingles, band_signatures, compact_windows
 from tallyhouse.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm.samples import ODD_DOCUMENTS, documents, extras_survive, given_documents, prose, records, words_of
@@ -64,6 +65,59 @@ def test_an_earlier_document_with_part_of_a_passage_hides_no_repeat(spark):
     assert {row["doc_id"]: row["text"] for row in records(remove_repeated_passages(documents(spark, rows)))} == expected
 
 
+def left_by_brute_force(family):
+    """What stays of each text when it is compared with every earlier one at every shift."""
+    left = []
+    for number, text in enumerate(family):
+        own, removed = windows_of(text, 5), set()
+        for other in (windows_of(earlier, 5) for earlier in family[:number]):
+            equal = [(here, here - there) for here, a in enumerate(own) for there, b in enumerate(other) if a == b]
+            for shift in {shift for _, shift in equal}:
+                shared = {here for here, distance in equal if distance == shift}
+                passages = (shared & set(range(start, start + 46)) for start in range(len(own) - 45))
+                run = set().union(*(common for common in passages if len(common) / (92 - len(common)) >= 0.8))
+                if run and max(run) - min(run) >= 45:
+                    removed.update(range(min(run), max(run) + 5))
+        left.append([word for place, word in enumerate(words_of(text)) if place not in removed])
+    return left
+
+
+@pytest.fixture(scope="module")
+def hidden_near_copies():
+    """Near copies behind partial holders, behind variants of a template, and of a passage that is itself a copy."""
+
+    def changed(words, places, word):
+        return [word if place in places else own for place, own in enumerate(words)]
+
+    texts, expected = [], []
+    for seed in range(45):
+        words = words_of(prose(seed + 2 * 10**5, 60))
+        ahead = [
+            [words[:49], words[-49:]],
+            [changed(words, (12, 47), f"variant{number}") for number in range(10)],
+            [changed(words, (20,), "original")],
+        ][seed % 3]
+        passages = [*ahead, words, changed(words, (30,), "changed")]
+        family = [amid(number, " ".join(passage)) for number, passage in enumerate(passages, len(texts))]
+        texts += family
+        expected += left_by_brute_force(family)
+        assert expected[-1] == words_of(amid(len(texts) - 1, ""))
+    return list(enumerate(texts)), dict(enumerate(expected))
+
+
+def test_earlier_holders_of_a_signature_hide_no_near_copy(spark, hidden_near_copies):
+    rows, expected = hidden_near_copies
+    found = records(remove_repeated_passages(documents(spark, rows)))
+    assert {row["doc_id"]: words_of(row["text"]) for row in found} == expected
+
+
+def test_a_group_that_is_split_into_blocks_loses_no_pair(spark, hidden_near_copies, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "BLOCK_BYTES", 2_000)
+    rows, expected = hidden_near_copies
+    found = records(remove_repeated_passages(documents(spark, rows)))
+    assert {row["doc_id"]: words_of(row["text"]) for row in found} == expected
+
+
 def test_a_match_names_its_bytes_and_its_source(spark):
     passage = prose(30, 60)
     rows = [(2, f"é {passage} ü"), (1, amid(31, passage))]
